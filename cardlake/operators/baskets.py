@@ -1,0 +1,144 @@
+"""Overlaps in a table of distinct ``basket, item`` pairs of integers.
+
+Both operators are exact, and both use a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006)
+to leave out the largest groups, whose pairs would outnumber all others.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from cardlake.functions.sql import named
+from cardlake.operators.dedupe import top_per_key
+from cardlake.operators.joins import skew_join, tiled_join
+from cardlake.operators.ordering import scan_in_order
+from cardlake.sources.scratch import materialize
+
+
+def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
+    """``item_a, item_b, n_both, n_a, n_b`` for items that share at least ``min_support`` baskets.
+
+    Such a pair shares a basket that is not among the ``min_support - 1`` largest of either item.
+    So each item's largest baskets are set aside and pair nothing up, and a basket that holds a
+    good part of all items is set aside by all of them. They are looked up for the pairs found.
+    """
+    sizes = pairs.groupBy("basket").agg(*named(size="count(*)"))
+    pairs = materialize(skew_join(pairs, sizes, "basket"))
+    largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
+    items = materialize(
+        largest.groupBy("item")
+        .agg(
+            *named(
+                cutoff="min(struct(size, basket))",
+                set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support})",
+            )
+        )
+        .join(pairs.groupBy("item").agg(*named(n="count(*)")), "item")
+        .where(f"n >= {min_support}")
+    )
+
+    probes = pairs.join(items, "item").where("struct(size, basket) <= cutoff")
+    found = (
+        tiled_join(
+            probes.selectExpr("basket", "size", "item AS item_a"),
+            probes.selectExpr("basket", "size", "item AS item_b"),
+            on="basket",
+            size="size",
+            ids=("item_a", "item_b"),
+        )
+        .where("item_a < item_b")
+        .groupBy("item_a", "item_b")
+        .agg(*named(n_probed="count(*)"))
+    )
+
+    # All shared baskets up to the lower cutoff are counted. Above it, one item has only those it set aside.
+    for side in "ab":
+        found = found.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
+    result = ["item_a", "item_b", "n_a", "n_b"]
+    open_questions = found.selectExpr(
+        *result,
+        "n_probed",
+        "IF(cutoff_a < cutoff_b, item_b, item_a) AS item",
+        "explode_outer(IF(cutoff_a < cutoff_b, set_aside_a, set_aside_b)) AS basket",
+    )
+    return (
+        open_questions.join(pairs, ["basket", "item"], "left")
+        .groupBy(*result)
+        .agg(*named(n_both="max(n_probed) + count(size)"))
+        .where(f"n_both >= {min_support}")
+    )
+
+
+def similar_baskets(pairs: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """``basket_a, basket_b, n_shared, similarity`` where Jaccard similarity reaches ``threshold``.
+
+    Baskets with the same items, recognised by a 128-bit fingerprint, are compared through one
+    of them, so a crowd of copies costs no more than its rows in the result.
+    """
+    baskets = materialize(_with_originals(pairs, min_size))
+    originals = baskets.where("basket = original").select("basket", "size")
+    contents = materialize(pairs.join(originals, "basket"))
+
+    shared = (
+        _candidates(contents, threshold)
+        .join(contents.selectExpr("basket AS a", "item"), "a")
+        .join(contents.selectExpr("basket AS b", "item"), ["b", "item"], "semi")
+        .groupBy("a", "b")
+        .agg(*named(n_shared="count(*)", n_either="max(size_a + size_b) - count(*)"))
+        .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
+    )
+    near = (
+        shared.join(baskets.selectExpr("original AS a", "basket AS one"), "a")
+        .join(baskets.selectExpr("original AS b", "basket AS other"), "b")
+        .selectExpr("one", "other", "n_shared", "n_shared / n_either AS similarity")
+    )
+
+    copies = baskets.where("n_copies > 1")
+    equal = tiled_join(
+        copies.selectExpr("original", "n_copies", "basket AS one", "size"),
+        copies.selectExpr("original", "n_copies", "basket AS other"),
+        on="original",
+        size="n_copies",
+        ids=("one", "other"),
+    ).where("one < other")
+    return near.union(equal.selectExpr("one", "other", "size", "1D")).selectExpr(
+        "least(one, other) AS basket_a", "greatest(one, other) AS basket_b", "n_shared", "similarity"
+    )
+
+
+def _with_originals(pairs: DataFrame, min_size: int) -> DataFrame:
+    """Each basket with its size, the lowest basket with the same items, and how many those are."""
+    fingerprints = (
+        pairs.groupBy("basket")
+        .agg(*named(size="count(*)", high="bit_xor(xxhash64(1, item))", low="bit_xor(xxhash64(2, item))"))
+        .where(f"size >= {min_size}")
+    )
+    content = ["size", "high", "low"]
+    kinds = fingerprints.groupBy(*content).agg(*named(original="min(basket)", n_copies="count(*)"))
+    return skew_join(fingerprints, kinds, content).select("basket", "size", "original", "n_copies")
+
+
+def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of baskets of like size that meet in their rarest items, the smaller one as ``a``."""
+    top, bottom = threshold.numerator, threshold.denominator
+    frequencies = contents.groupBy("item").agg(*named(frequency="count(*)"))
+    ranked = scan_in_order(
+        skew_join(contents, frequencies, "item"), ["basket"], ["frequency", "item"], number="rank"
+    )
+    # If an item is the rarest that two baskets share, they share at most those from it onwards.
+    ranked = ranked.where("frequency > 1").selectExpr("*", "size - rank + 1 AS rest")
+    prefixes = materialize(ranked.where(f"rest * {bottom} >= size * {top}"))
+    smaller = prefixes.where(f"rest * {top + bottom} >= 2 * size * {top}")
+    met = tiled_join(
+        smaller.selectExpr("item", "frequency", "basket AS a", "size AS size_a", "rest AS rest_a"),
+        prefixes.selectExpr("item", "frequency", "basket AS b", "size AS size_b", "rest AS rest_b"),
+        on="item",
+        size="frequency",
+        ids=("a", "b"),
+    )
+    return (
+        met.where("size_a < size_b OR (size_a = size_b AND a < b)")
+        .where(f"least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}")
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
+    )

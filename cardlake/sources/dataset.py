@@ -1,0 +1,55 @@
+"""A folder with one ``<table name>.parquet`` per raw input and warehouse table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardlake import tables
+from cardlake.session import apply_defaults
+from cardlake.sources.dumps import write_dump
+from cardlake.sources.scratch import new_folder
+from cardlake.sources.store import Store, read_table
+from cardlake.tables import Table
+
+
+def _scan(table: Table) -> property:
+    return property(lambda dataset: dataset.read(table), doc=f"A scan of ``{table.name}``.")
+
+
+class Dataset:
+    """Read-only access to such a folder. Whatever a job writes goes to shared scratch storage."""
+
+    feed = _scan(tables.CARD_FEED)
+    responses = _scan(tables.API_RESPONSES)
+    requests = _scan(tables.COLLECTION_REQUESTS)
+    signups = _scan(tables.ACCOUNT_REQUESTS)
+    lookups = _scan(tables.LOOKUPS)
+    sets = _scan(tables.SETS)
+    cards = _scan(tables.CARDS)
+    faces = _scan(tables.FACES)
+    links = _scan(tables.LINKS)
+    type_lines = _scan(tables.TYPE_LINES)
+    accounts = _scan(tables.ACCOUNTS)
+    holdings = _scan(tables.HOLDINGS)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = apply_defaults(spark)
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def read(self, table: Table) -> DataFrame:
+        return read_table(self.spark, table, self.path(table))
+
+    def new_store(self, label: str) -> Store:
+        """An empty store of its own for a job's output."""
+        return Store(self.spark, new_folder(self.spark, label))
+
+    def warehouse_copy(self) -> Store:
+        """A warehouse that starts as the one in the folder and can be changed without touching it."""
+        return self.new_store("warehouse").adopt({table: self.path(table) for table in tables.WAREHOUSE_TABLES})
+
+    def feed_as_dump(self) -> str:
+        """Write the feed as the JSON files that upstream would deliver, and return their folder."""
+        folder = new_folder(self.spark, "dump")
+        write_dump(self.feed, folder)
+        return folder
