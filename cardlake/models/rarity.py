@@ -1,6 +1,6 @@
 """Suggesting a rarity for cards that arrive without one and so can't be loaded."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardlake.errors import InputError
 from cardlake.models import card_features as features
 from cardlake.models.evaluation import Evaluation
-from cardlake.sources.scratch import materialize, measure
+from cardlake.sources.scratch import materialize, measure, new_folder
 
 
 def predict_rarity(documents: DataFrame, vocabulary_size: int = 8192) -> tuple[DataFrame, Evaluation]:
@@ -36,6 +36,8 @@ def predict_rarity(documents: DataFrame, vocabulary_size: int = 8192) -> tuple[D
     model = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=30).fit(
         labels.transform(vocabulary.transform(training))
     )
+    if model.numClasses <= 2:
+        model = _without_summary(model, new_folder(documents.sparkSession, "model"))
 
     scored = model.transform(vocabulary.transform(cards.where("role <> 'train'")))
     scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels).transform(scored)
@@ -46,3 +48,9 @@ def predict_rarity(documents: DataFrame, vocabulary_size: int = 8192) -> tuple[D
     accuracies = [F.avg((F.col("rarity") == guess).cast("int")) for guess in guesses]
     scores = predictions.where("role = 'test'").agg(*accuracies, F.count("id")).first()
     return predictions, Evaluation("rarity", "accuracy", *scores)
+
+
+def _without_summary(model: LogisticRegressionModel, folder: str) -> LogisticRegressionModel:
+    """The training summary of a binary model holds the session, which Spark 4.1 can't send to tasks."""
+    model.save(folder)
+    return LogisticRegressionModel.load(folder)

@@ -1,6 +1,7 @@
 """Integer keys: giving them to new rows and finding them for natural keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,19 @@ from cardlake.operators.ordering import number_rows
 from cardlake.sources.scratch import Measured
 
 
-def assign_keys(new: DataFrame, stored: DataFrame, order: Sequence[str], **aggregates: str) -> Measured:
-    """Give new rows an ``id`` that counts up, in ``order``, from the highest stored one.
+def assign_keys(new: DataFrame, order: Sequence[str], after: int, **aggregates: str) -> Measured:
+    """Give new rows an ``id`` that counts up from ``after + 1`` in ``order``.
 
     The ids have no gaps and depend on nothing but the rows. ``aggregates`` are taken over the
     new rows on the way.
     """
-    numbered = number_rows(new, order, "_number", **aggregates)
-    offset = highest_id(stored) if numbered.count else 0
-    return numbered._replace(rows=numbered.rows.selectExpr(f"{offset}L + _number AS id", *new.columns))
+    return number_rows(new, order, "id", after + 1, **aggregates)
 
 
-def highest_id(stored: DataFrame) -> int:
-    """The highest ``id`` of a table, or 0 if it is empty."""
-    top = stored.select("id").orderBy(F.desc("id")).first()
+def highest_id(*stored: DataFrame) -> int:
+    """The highest ``id`` in any of the tables, or 0 if there is none."""
+    ids = reduce(DataFrame.union, [table.select("id") for table in stored])
+    top = ids.where("id IS NOT NULL").orderBy(F.desc("id")).first()
     return top["id"] if top else 0
 
 

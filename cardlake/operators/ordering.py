@@ -28,16 +28,16 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], **aggregates: str) ->
     return measure(placed, is_split="max(_slice) > min(_slice)", **aggregates)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, /, **aggregates: str) -> Measured:
-    """Number all rows from 1, in ``order``, and take ``aggregates`` over them on the way.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1, /, **aggregates: str) -> Measured:
+    """Number all rows from ``first``, in ``order``, and take ``aggregates`` over them on the way.
 
     This costs one shuffle: a row's number is its position plus the sizes of the earlier slices.
     """
     sliced, count, figures = slice_in_order(rows, order, **aggregates)
-    start = "1L"
+    start = f"{first}L"
     if figures.pop("is_split"):
         sizes = dict(sliced.groupBy("_slice").count().collect())
-        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=1)
+        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first)
         start = f"array({', '.join(f'{value}L' for value in starts)})[_slice]"
     return Measured(sliced.selectExpr(*rows.columns, f"{start} + _position AS {name}"), count, figures)
 

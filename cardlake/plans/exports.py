@@ -1,22 +1,18 @@
 """Publishing the warehouse to its consumers. Each export replaces the previous one in one step."""
 
-import logging
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.payloads import encode_payload
 from cardlake.functions.sql import named
 from cardlake.operators.keys import follow_key
 from cardlake.operators.ordering import scan_in_order
+from cardlake.plans.holdings import CURRENT_HOLDINGS
+from cardlake.reports.catalog import card_catalog
+from cardlake.reports.collections import collection_listing
 from cardlake.schemas import text
-from cardlake.sources.database import Database
-from cardlake.sources.scratch import measure, scratch_scope
 from cardlake.sources.store import Store
-from cardlake.tables import CARDS, SETS, Table
-
-log = logging.getLogger(__name__)
+from cardlake.tables import ACCOUNTS, CARDS, FACES, LINKS, LOOKUPS, SETS, TYPE_LINES, Table
 
 CARD_DOCUMENTS = Table(
     "card_documents",
@@ -57,21 +53,48 @@ CARD_CATALOG = Table(
     partition_by=("set_type_folder",),
 )
 
-# Folder names can't hold every text, nor tell empty from null, so the set type is also a column.
-_SET_TYPE_FOLDER = "'t-' || left(url_encode(set_type), 64)"
+
+def export_catalog(warehouse: Store, target: Store) -> int:
+    """Write ``CARD_CATALOG``, one readable row per card, with a folder per set type."""
+    catalog = card_catalog(*map(warehouse.read, (CARDS, SETS, LOOKUPS, FACES, TYPE_LINES)))
+    return target.replace(CARD_CATALOG, catalog.withColumn("set_type_folder", _folder_name(F.col("set_type"))))
+
+
+def export_documents(warehouse: Store, target: Store) -> int:
+    """Write ``CARD_DOCUMENTS``, one line of JSON per card, for an API cache or a search index."""
+    return target.replace(CARD_DOCUMENTS, card_documents(*map(warehouse.read, (CARDS, SETS, LOOKUPS, FACES, LINKS))))
+
+
+def export_listing(warehouse: Store, target: Store) -> int:
+    """Write ``COLLECTION_LISTING``, every collection in the pages in which it is served."""
+    tables = map(warehouse.read, (CARDS, SETS, LOOKUPS, ACCOUNTS))
+    return target.replace(COLLECTION_LISTING, collection_listing(CURRENT_HOLDINGS.read(warehouse), *tables))
 
 
-def publish_catalog(target: Store, catalog: DataFrame) -> int:
-    """Write the rows of ``reports.catalog.card_catalog`` with a folder per set type."""
-    foldered = catalog.selectExpr("*", f"{_SET_TYPE_FOLDER} AS set_type_folder")
-    return target.replace(CARD_CATALOG, foldered)
+def export_payloads(warehouse: Store, target: Store) -> int:
+    """Write ``COLLECTION_PAYLOADS``, a backup of every collection in the format of a request."""
+    payloads = collection_payloads(CURRENT_HOLDINGS.read(warehouse), warehouse.read(CARDS), warehouse.read(SETS))
+    return target.replace(COLLECTION_PAYLOADS, payloads)
 
 
-def published_catalog(target: Store, set_type: str | None = None) -> DataFrame:
-    """The published catalog, or the one folder of it that holds a set type."""
+EXPORTS = {
+    "catalog": export_catalog,
+    "documents": export_documents,
+    "listing": export_listing,
+    "payloads": export_payloads,
+}
+
+
+def _folder_name(set_type: Column) -> Column:
+    """Folder names can't hold every text, nor tell empty from null, so the set type stays a column too."""
+    return F.concat(F.lit("t-"), F.left(F.url_encode(set_type), F.lit(64)))
+
+
+def exported_catalog(target: Store, set_type: str | None = None) -> DataFrame:
+    """The exported catalog, or the one folder of it that holds a set type."""
     rows = target.read(CARD_CATALOG)
     if set_type is not None:
-        folder = F.concat(F.lit("t-"), F.left(F.url_encode(F.lit(set_type)), F.lit(64)))
+        folder = _folder_name(F.lit(set_type))
         rows = rows.where((F.col("set_type_folder") == folder) & (F.col("set_type") == set_type))
     return rows.drop("set_type_folder")
 
@@ -109,30 +132,3 @@ def collection_payloads(holdings: DataFrame, cards: DataFrame, sets: DataFrame,
         .agg(*named(n_items="count(*)", items=items))
         .selectExpr("user_id", "batch_no", "n_items", f"{encode_payload('items')} AS payload")
     )
-
-
-def publish_to_database(database: Database, sets: DataFrame, cards: DataFrame) -> dict[str, int]:
-    """Insert the sets, then the cards, whose ``source_id`` the database lacks, and count them."""
-    with scratch_scope(database.spark):
-        return {
-            "sets": _insert_missing(database, SETS, sets),
-            "cards": _insert_missing(database, CARDS, cards),
-        }
-
-
-def _insert_missing(database: Database, table: Table, rows: DataFrame, attempts: int = 3) -> int:
-    """A task that is lost after its commit fails on the unique index when Spark repeats it.
-
-    The difference is then taken again, and only what is still missing is sent.
-    """
-    database.ensure_table(table)
-    missing = measure(rows.join(database.read(table).select("source_id"), "source_id", "anti"))
-    if missing.count:
-        try:
-            database.append(table, missing.rows)
-        except Py4JJavaError:
-            if attempts == 1:
-                raise
-            log.warning("inserting into %s failed; sending what is still missing", table.name)
-            _insert_missing(database, table, missing.rows, attempts - 1)
-    return missing.count

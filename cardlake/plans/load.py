@@ -16,6 +16,7 @@ from cardlake.operators.diff import unseen_keys, unseen_rows
 from cardlake.operators.joins import matching
 from cardlake.operators.keys import assign_keys, resolve_key
 from cardlake.plans import normalise
+from cardlake.plans.ids import highest_id_in_use
 from cardlake.schemas import text
 from cardlake.sources.dumps import read_dump, refusing_malformed
 from cardlake.sources.scratch import materialize, measure, scratch_scope
@@ -117,11 +118,12 @@ class CatalogLoad:
 
     def add_names(self, names: DataFrame) -> None:
         """Insert the ``kind, name`` pairs that are not stored."""
-        stored = self.warehouse.read(LOOKUPS)
+        unseen = unseen_rows(names.select("kind", "name"), self.warehouse.read(LOOKUPS))
+        last_id = highest_id_in_use(self.warehouse, LOOKUPS)
         per_kind = {kind: f"count_if(kind = '{kind}')" for kind in LOOKUP_KINDS}
-        new = assign_keys(unseen_rows(names.select("kind", "name"), stored), stored, ["kind", "name"], **per_kind)
+        new = assign_keys(unseen, ["kind", "name"], last_id, **per_kind)
         if new.count:
-            self.warehouse.append(LOOKUPS, new.rows)
+            self.warehouse.write(Append(LOOKUPS, new.rows, last_id + new.count))
         self.report.added.update(new.figures)
 
     def add_sets(self, sets: DataFrame) -> None:
@@ -222,17 +224,18 @@ class CatalogLoad:
 
         ``new_base`` replaces the stored rows in the same write.
         """
-        order = ["reason IS NOT NULL", "source_id"]
-        rows, count, figures = assign_keys(checked, self.warehouse.read(table), order, rejected="count(reason)")
-        self.report.added[label] += count - figures["rejected"]
+        order, last_id = ["reason IS NOT NULL", "source_id"], highest_id_in_use(self.warehouse, table)
+        rows, count, figures = assign_keys(checked, order, last_id, rejected="count(reason)")
+        n_accepted = count - figures["rejected"]
+        self.report.added[label] += n_accepted
         self.report.rejected[label] += figures["rejected"]
 
         writes: list[Write] = []
         accepted = rows.where("reason IS NULL").select(*table.fields)
         if new_base is not None:
             writes.append(Replace(table, new_base.unionByName(accepted)))
-        elif count > figures["rejected"]:
-            writes.append(Append(table, accepted))
+        elif n_accepted:
+            writes.append(Append(table, accepted, last_id + n_accepted))
         if figures["rejected"] or (count and self.warehouse.folders(quarantine)):
             earlier = self.warehouse.read(quarantine)
             untouched = earlier.join(rows, earlier["source_id"].eqNullSafe(rows["source_id"]), "anti")

@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a folder as described in ``cardlake.sources.dataset``. It is never written to: a
+``data_dir`` is a folder as described in ``cardlake.queries.dataset``. It is never written to: a
 job runs on a copy of the warehouse and returns what it wrote, read back. That makes each of
 these a dry run of the job on real data.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import accounts
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 from cardlake.streaming import inbox, signups
 from cardlake.tables import ACCOUNT_REQUESTS, ACCOUNTS
 
@@ -20,7 +20,7 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse_copy()
     accounts.register_accounts(warehouse, data.signups)
     winners = warehouse.read(accounts.SIGNUP_STATUS).where("status = 'accepted'")
-    added = warehouse.read_appended(ACCOUNTS).join(winners, "username")
+    added = warehouse.read_own(ACCOUNTS).join(winners, "username")
     return added.select("username", "request_id", "password_hash", "id", "uid")
 
 

@@ -1,5 +1,7 @@
 """The results of ``cardlake.queries.accounts`` in DuckDB SQL."""
 
+from cardlake.queries.loads_sql import NEXT_ID
+
 _SIGNUPS = """
 screened AS (
     SELECT DISTINCT *, CASE WHEN coalesce(length(username), 0) < 6 THEN 'short_username'
@@ -21,7 +23,7 @@ NEW_ACCOUNTS = f"""
 WITH {_SIGNUPS}
 SELECT *, upper(md5(id || ':' || username)::UUID::VARCHAR) AS uid FROM (
     SELECT username, request_id, password_hash,
-           (SELECT coalesce(max(id), 0) FROM db_accounts) + row_number() OVER (ORDER BY request_id) AS id
+           {NEXT_ID.format("db_accounts UNION SELECT user_id FROM db_holdings", "request_id")}
     FROM signups WHERE status = 'accepted')"""
 
 ACCOUNT_LOOKUPS = """

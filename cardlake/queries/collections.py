@@ -5,15 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.plans import exports
 from cardlake.plans.normalise import first_documents
 from cardlake.reports import collections
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 
 
 def collection_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published listing of every collection, in numbered lines and pages."""
     data = Dataset(spark, data_dir)
     target = data.new_store("listing")
-    listing = collections.collection_listing(data.holdings, data.cards, data.sets, data.lookups, data.accounts)
-    target.replace(exports.COLLECTION_LISTING, listing)
+    exports.export_listing(data.warehouse_copy(), target)
     return target.read(exports.COLLECTION_LISTING)
 
 
@@ -21,7 +20,7 @@ def export_collection_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported change requests that would rebuild every collection."""
     data = Dataset(spark, data_dir)
     target = data.new_store("payloads")
-    target.replace(exports.COLLECTION_PAYLOADS, exports.collection_payloads(data.holdings, data.cards, data.sets))
+    exports.export_payloads(data.warehouse_copy(), target)
     return target.read(exports.COLLECTION_PAYLOADS)
 
 

@@ -6,7 +6,7 @@ from cardlake.plans import sync
 from cardlake.reports import crawls
 from cardlake.schemas import CARD, pick
 from cardlake.sources import responses as saved
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 from cardlake.streaming import inbox, pages
 from cardlake.tables import API_RESPONSES
 

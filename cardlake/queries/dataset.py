@@ -1,8 +1,13 @@
-"""A folder with one ``<table name>.parquet`` per raw input and warehouse table."""
+"""The folder that a query reads.
+
+It holds one ``<table name>.parquet`` per raw input and warehouse table. Or it is a live warehouse,
+whose raw inputs lie beside its tables in the same way or were adopted by it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake import tables
+from cardlake.plans.holdings import CURRENT_HOLDINGS
 from cardlake.session import apply_defaults
 from cardlake.sources.dumps import write_dump
 from cardlake.sources.scratch import new_folder
@@ -28,17 +33,26 @@ class Dataset:
     links = _scan(tables.LINKS)
     type_lines = _scan(tables.TYPE_LINES)
     accounts = _scan(tables.ACCOUNTS)
-    holdings = _scan(tables.HOLDINGS)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self._live = Store(spark, self.folder)
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+    def paths(self, table: Table) -> list[str]:
+        """Where the table's files are."""
+        stored = self._live.contents()
+        if table.name in stored or (stored and table in tables.WAREHOUSE_TABLES):
+            return self._live.folders(table)
+        return [f"{self.folder}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
-        return read_table(self.spark, table, self.path(table))
+        return read_table(self.spark, table, *self.paths(table))
+
+    @property
+    def holdings(self) -> DataFrame:
+        """The holdings, with any changes that a stream has not settled yet."""
+        return CURRENT_HOLDINGS.read(self._live) if self._live.contents() else self.read(tables.HOLDINGS)
 
     def new_store(self, label: str) -> Store:
         """An empty store of its own for a job's output."""
@@ -46,7 +60,8 @@ class Dataset:
 
     def warehouse_copy(self) -> Store:
         """A warehouse that starts as the one in the folder and can be changed without touching it."""
-        return self.new_store("warehouse").adopt({table: self.path(table) for table in tables.WAREHOUSE_TABLES})
+        contents = self._live.contents() or {table.name: self.paths(table) for table in tables.WAREHOUSE_TABLES}
+        return self.new_store("warehouse").adopt(contents)
 
     def feed_as_dump(self) -> str:
         """Write the feed as the JSON files that upstream would deliver, and return their folder."""

@@ -8,7 +8,7 @@ from cardlake.plans import loader, normalise
 from cardlake.reports import feed_quality
 from cardlake.schemas import CARD
 from cardlake.sources import responses as saved
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 from cardlake.sources.dumps import read_dump
 from cardlake.tables import CARD_FEED
 

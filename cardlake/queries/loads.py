@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
-from cardlake.operators.keys import assign_keys, follow_key
+from cardlake.operators.keys import assign_keys, follow_key, highest_id
 from cardlake.plans import load, loader, normalise, sync
 from cardlake.reports.catalog import assemble_type_lines
 from cardlake.reports.drift import cards_per_set, with_card_names
 from cardlake.schemas import text
 from cardlake.sources import responses as saved
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 from cardlake.sources.store import Store
 from cardlake.streaming import inbox
 from cardlake.streaming.feed import stream_feed
@@ -136,7 +136,7 @@ def run_loader(spark: SparkSession, data_dir: str) -> DataFrame:
         "warehouse": warehouse.root,
         "snapshot": data.new_store("snapshot").root,
         "delivery": data.feed_as_dump(),
-        "responses": data.path(API_RESPONSES),
+        "responses": data.paths(API_RESPONSES)[0],
     }
     for strategy in ("DOWNLOAD", "API"):
         loader.run_loader(spark, loader.LoaderSettings(strategy, **locations))
@@ -153,7 +153,7 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     inbox.replay(CARD_FEED, inbox.split_in_order(data.feed, "feed_pos"), lambda feed: stream_feed(warehouse, feed))
-    added = warehouse.refresh().read_appended(CARDS)
+    added = warehouse.refresh().read_own(CARDS)
     added = follow_key(added, "card_set_id", warehouse.read(SETS), shorthand="shorthand")
     return _with_child_counts(warehouse, added).select("source_id", "name", "shorthand", *_CHILD_COUNTS)
 
@@ -163,7 +163,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     load.load_feed(warehouse, data.feed, stop_after="names")
-    return warehouse.read_appended(LOOKUPS).select("kind", "name", "id")
+    return warehouse.read_own(LOOKUPS).select("kind", "name", "id")
 
 
 def load_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def load_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     load.load_feed_sets(warehouse, data.feed)
-    return _typed_sets(warehouse, warehouse.read_appended(SETS))
+    return _typed_sets(warehouse, warehouse.read_own(SETS))
 
 
 def load_catalog_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def load_catalog_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     sync.load_catalog_sets(warehouse, data.responses)
-    return _typed_sets(warehouse, warehouse.read_appended(SETS))
+    return _typed_sets(warehouse, warehouse.read_own(SETS))
 
 
 def backfill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def assign_card_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer key of every stored card, and the next free ones for the feed's other cards."""
     data = Dataset(spark, data_dir)
     unseen = data.feed.selectExpr("id AS source_id").distinct().join(data.cards, "source_id", "anti")
-    new = assign_keys(unseen, data.cards, ["source_id"]).rows
+    new = assign_keys(unseen, ["source_id"], after=highest_id(data.cards)).rows
     return data.cards.selectExpr("source_id", "id", "false AS is_new").union(new.selectExpr("source_id", "id", "true"))
 
 
@@ -212,7 +212,7 @@ def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
     load.load_feed(warehouse, data.feed, stop_after="cards")
-    added = _named_cards(warehouse, warehouse.read_appended(CARDS))
+    added = _named_cards(warehouse, warehouse.read_own(CARDS))
     return added.select("source_id", *CARD_CONTENT, "shorthand", "rarity", "layout", "id")
 
 
@@ -253,7 +253,7 @@ def upsert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_children(data: Dataset, child: str) -> tuple[Store, DataFrame]:
     warehouse = data.warehouse_copy()
     load.load_feed(warehouse, data.feed, children=[child])
-    added = warehouse.read_appended(load.CHILD_TABLES[child])
+    added = warehouse.read_own(load.CHILD_TABLES[child])
     return warehouse, follow_key(added, "card_id", warehouse.read(CARDS), source_id="source_id")
 
 

@@ -74,8 +74,19 @@ backfilled AS (
     LEFT JOIN listed_sets u ON u.source_id = s.source_id AND (s.icon IS NULL OR s.release_date IS NULL)
 )"""
 
-_NEXT_SET_ID = "(SELECT coalesce(max(id), 0) FROM db_sets) + row_number() OVER (ORDER BY source_id) AS id"
-_NEXT_CARD_ID = "(SELECT coalesce(max(id), 0) FROM db_cards) + row_number() OVER (ORDER BY source_id) AS id"
+NEXT_ID = "(SELECT coalesce(max(id), 0) FROM (SELECT id FROM {})) + row_number() OVER (ORDER BY {}) AS id"
+
+_NEXT_NAME_ID = NEXT_ID.format(
+    """db_lookups UNION SELECT set_type_id FROM db_sets UNION SELECT greatest(rarity_id, layout_id) FROM db_cards
+       UNION SELECT type_id FROM db_type_lines""",
+    "kind, name",
+)
+_NEXT_SET_ID = NEXT_ID.format("db_sets UNION SELECT card_set_id FROM db_cards", "source_id")
+_NEXT_CARD_ID = NEXT_ID.format(
+    """db_cards UNION SELECT card_id FROM db_faces UNION SELECT card_id FROM db_links
+       UNION SELECT card_id FROM db_type_lines UNION SELECT card_id FROM db_holdings""",
+    "source_id",
+)
 
 INITIAL_CARDS = f"""
 WITH {FEED_RELATIONS}
@@ -151,10 +162,7 @@ final_codes AS (
 )
 SELECT *, (SELECT count(*) FROM final_codes WHERE code = shorthand) AS n_cards FROM final_sets"""
 
-NEW_NAMES = f"""
-WITH {LOAD_RELATIONS}
-SELECT *, (SELECT coalesce(max(id), 0) FROM db_lookups) + row_number() OVER (ORDER BY kind, name) AS id
-FROM new_names"""
+NEW_NAMES = f"WITH {LOAD_RELATIONS} SELECT *, {_NEXT_NAME_ID} FROM new_names"
 
 NEW_FEED_SETS = f"WITH {LOAD_RELATIONS} SELECT *, {_NEXT_SET_ID} FROM new_sets"
 
@@ -175,7 +183,7 @@ FROM (SELECT d.id,
 CARD_KEYS = f"""
 SELECT source_id, id, false AS is_new FROM db_cards
 UNION ALL
-SELECT source_id, {_NEXT_CARD_ID}, true
+SELECT source_id, {NEXT_ID.format("db_cards", "source_id")}, true
 FROM (SELECT id AS source_id FROM card_feed EXCEPT SELECT source_id FROM db_cards)"""
 
 NEW_CARDS = f"WITH {LOAD_RELATIONS} SELECT * RENAME (set_code AS shorthand), {_NEXT_CARD_ID} FROM new_cards"

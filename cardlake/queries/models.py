@@ -6,7 +6,7 @@ from cardlake.models import anomalies, prices, rarity, recommend, segments
 from cardlake.plans.changes import judge_log
 from cardlake.plans.normalise import first_documents
 from cardlake.reports.collections import held_cards
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 
 
 def recommend_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cardlake.plans import maintenance
 from cardlake.plans.normalise import first_documents
 from cardlake.reports import drift
 from cardlake.sources import responses as saved
-from cardlake.sources.dataset import Dataset
+from cardlake.queries.dataset import Dataset
 from cardlake.tables import LINKS, LOOKUPS, TYPE_LINES
 
 

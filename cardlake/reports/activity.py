@@ -106,6 +106,8 @@ def approx_hot_cards(items: DataFrame, share: float = 0.002) -> DataFrame:
         items.selectExpr("card_ref", "spark_partition_id() div 256 AS bundle")
         .groupBy("bundle")
         .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(card_ref, {tracked})"))
+        # With a key, even a constant one, no entries give no row instead of a merge of no sketches.
+        .groupBy(*named(everything="'all'"))
         .agg(*named(n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
     )
     return (

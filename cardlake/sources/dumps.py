@@ -20,6 +20,9 @@ PACKING_LIST = "_files.json"
 
 DUMP_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "allowSingleQuotes": "false"}
 
+# Files up to this size are opened to see whether they hold anything but white space.
+_BLANK_FILE_BYTES = 256
+
 
 def read_dump(spark: SparkSession, path: str, fields: Fields = BULK_CARD) -> DataFrame:
     """Scan one dump file or a folder of them, a task per file.
@@ -70,21 +73,24 @@ def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 20_0
         .write.option("maxRecordsPerFile", 0)
         .text(folder)
     )
-    Location(spark, f"{folder}/{PACKING_LIST}").write_text(json.dumps(_data_files(spark, folder)))
+    dump = Location(spark, folder)
+    dump.child(PACKING_LIST).write_text(json.dumps(_data_files(dump)))
 
 
-def _data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    sizes = Location(spark, path).file_sizes()
-    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+def _data_files(dump: Location) -> dict[str, int]:
+    return {name: size for name, size in dump.file_sizes().items() if not name.startswith(("_", "."))}
 
 
 def _check_files(spark: SparkSession, path: str) -> None:
     """Catch what Spark would pass over in silence: empty files and files that never arrived."""
-    sizes = _data_files(spark, path) if Location(spark, path).exists() else {}
+    dump = Location(spark, path)
+    sizes = _data_files(dump) if dump.exists() else {}
     if not sizes:
         raise InputError(f"there is no dump at {path}")
     packing_list = Location(spark, f"{path}/{PACKING_LIST}")
-    promised = json.loads(packing_list.read_text()) if packing_list.exists() else {}
+    promised = json.loads(packing_list.read_bytes()) if packing_list.exists() else {}
     for name, size in (sizes | promised).items():
-        if not size or sizes.get(name) != size:
+        if sizes.get(name) != size:
             raise InputError(f"{name} of the dump {path} is missing or cut off")
+        if size <= _BLANK_FILE_BYTES and not dump.child(name).read_bytes().strip():
+            raise InputError(f"{name} of the dump {path} is empty")

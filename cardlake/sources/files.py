@@ -25,6 +25,11 @@ class Location:
         entries = self._fs.listStatus(self._path)
         return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
+    def child(self, name: str) -> Location:
+        """The entry of this folder that has the name. A file is its own only entry."""
+        is_file = self._fs.getFileStatus(self._path).isFile()
+        return self if is_file else Location(self._spark, f"{self._path.toString()}/{name}")
+
     def subfolders(self) -> list[str]:
         """Names of the folders in this folder."""
         entries = self._fs.listStatus(self._path)
@@ -37,10 +42,10 @@ class Location:
             return None
         return Location(self._spark, matches[len(matches) - 1].getPath().toString())
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cardlake.errors import WriteConflictError
+from cardlake.errors import SettingsError, WriteConflictError
 from cardlake.functions.sql import named
 from cardlake.schemas import ddl
 from cardlake.sources.files import Location
@@ -26,10 +26,14 @@ from cardlake.tables import Table
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Columns are matched by name, and others are left out."""
+    """Add rows to a table. Columns are matched by name, and others are left out.
+
+    ``highest_id`` is remembered until the table's next write, which spares that a scan for it.
+    """
 
     table: Table
     rows: DataFrame
+    highest_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,9 @@ class Replace:
 
 Write = Append | Replace
 
+# The id of a stream's checkpoint and the number of a micro-batch in it.
+BatchId = tuple[str, int]
+
 
 def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     """Scan files under the table's declared schema. No paths give no rows."""
@@ -52,6 +59,11 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return reader.load(list(paths))
 
 
+def _is_adopted(folder: str) -> bool:
+    """The index names adopted files by URI, and a store's own relative to its root."""
+    return ":/" in folder
+
+
 class Store:
     """The tables under ``root`` as they were on opening or ``refresh``, plus this object's writes.
 
@@ -73,30 +85,43 @@ class Store:
         """The table's current rows; none if it was never written."""
         return read_table(self.spark, table, *self.folders(table))
 
-    def read_appended(self, table: Table) -> DataFrame:
-        """The rows appended since the table was adopted, first written or last replaced."""
-        return read_table(self.spark, table, *self.folders(table)[1:])
+    def read_own(self, table: Table) -> DataFrame:
+        """The rows that were written to this store, as opposed to adopted by it."""
+        own = [folder for folder in self._entry(table.name)["folders"] if not _is_adopted(folder)]
+        return read_table(self.spark, table, *map(self._resolve, own))
 
     def folders(self, table: Table) -> list[str]:
-        """Where the table's current files are, for readers outside this library."""
-        listed = self._index["folders"].get(table.name, [])
-        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in listed]
+        """Where the table's current files are, also for readers outside this library."""
+        return [self._resolve(folder) for folder in self._entry(table.name)["folders"]]
+
+    def contents(self) -> dict[str, list[str]]:
+        """The ``folders`` of every table, by its name."""
+        return {name: list(map(self._resolve, entry["folders"])) for name, entry in self._index["tables"].items()}
 
     def version(self, table: Table) -> int:
         """The number of the write that last changed the table, or 0."""
-        return self._index["versions"].get(table.name, 0)
-
-    def last_batch(self, stream: str) -> int:
-        """The last micro-batch of a stream whose results are in the tables, or -1."""
-        return self._index["batches"].get(stream, -1)
-
-    def adopt(self, paths: Mapping[Table, str]) -> Store:
-        """Start tables from existing files, which are neither copied nor ever changed."""
-        folders = {table.name: [Location(self.spark, path).uri()] for table, path in paths.items()}
-        self._publish(folders, batches={}, is_change=False)
+        return self._entry(table.name).get("version", 0)
+
+    def highest_id(self, table: Table) -> int | None:
+        """What the table's last write said of its ids, if anything."""
+        return self._entry(table.name).get("highest_id")
+
+    def last_batch(self, stream: str) -> BatchId | None:
+        """The last micro-batch of a stream whose results are in the tables."""
+        return self._index["batches"].get(stream)
+
+    def adopt(self, contents: Mapping[str, Sequence[str]]) -> Store:
+        """Start the named tables from existing files, which are neither copied nor ever changed."""
+        if taken := sorted(name for name in contents if self._entry(name)["folders"]):
+            raise SettingsError(f"{self.root} has {', '.join(taken)} already")
+        entries = {
+            name: {"folders": [Location(self.spark, path).uri() for path in paths], "version": 0}
+            for name, paths in contents.items()
+        }
+        self._publish(entries, batches={})
         return self
 
-    def write(self, *writes: Write, batches: Mapping[str, int] | None = None) -> dict[Table, int]:
+    def write(self, *writes: Write, batches: Mapping[str, BatchId] | None = None) -> dict[Table, int]:
         """Run writes to different tables in parallel, publish them at once and count their rows.
 
         ``batches`` records in the same step which micro-batch of which stream they came from.
@@ -104,15 +129,15 @@ class Store:
         write_files = inheritable_thread_target(self.spark)(self._write_files)
         with ThreadPoolExecutor() as pool:
             written = list(pool.map(write_files, writes))
-        folders = {}
-        for write, (folder, count) in zip(writes, written, strict=True):
+        entries = {}
+        for write, (folders, count) in zip(writes, written, strict=True):
             name = write.table.name
             if isinstance(write, Replace):
-                folders[name] = [folder] if folder else []
+                entries[name] = {"folders": folders}
             elif count:
-                folders[name] = [*self._index["folders"].get(name, []), folder]
-        if folders or batches:
-            self._publish(folders, batches or {})
+                entries[name] = {"folders": self._entry(name)["folders"] + folders, "highest_id": write.highest_id}
+        if entries or batches:
+            self._publish(entries, batches or {})
         return {write.table: count for write, (_, count) in zip(writes, written, strict=True)}
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -124,40 +149,40 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses. They may be expired once running jobs have ended."""
         unused = []
-        for name, current in self._index["folders"].items():
+        for name, entry in self._index["tables"].items():
             home = Location(self.spark, f"{self.root}/{name}")
             found = {f"{name}/{folder}" for folder in home.subfolders()} if home.exists() else set()
-            unused += [f"{self.root}/{folder}" for folder in found.difference(current)]
+            unused += map(self._resolve, found.difference(entry["folders"]))
         return sorted(unused)
 
-    def _write_files(self, write: Write) -> tuple[str | None, int]:
+    def _entry(self, name: str) -> dict:
+        return self._index["tables"].get(name, {"folders": []})
+
+    def _resolve(self, folder: str) -> str:
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
+
+    def _write_files(self, write: Write) -> tuple[list[str], int]:
         if write.rows is None:
-            return None, 0
+            return [], 0
         table, observation = write.table, Observation()
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows = write.rows.select(*table.fields).observe(observation, *named(rows="count(*)"))
-        rows.write.save(f"{self.root}/{folder}", table.format, partitionBy=table.partition_by or None)
-        return folder, observation.get["rows"]
+        rows.write.save(self._resolve(folder), table.format, partitionBy=table.partition_by or None)
+        return [folder], observation.get["rows"]
 
     def _latest_index(self) -> dict:
         newest = Location(self.spark, f"{self.root}/_index/*.json").last_match()
-        if newest is None:
-            return {"number": 0, "folders": {}, "versions": {}, "batches": {}}
-        return json.loads(newest.read_text())
+        return json.loads(newest.read_bytes()) if newest else {"number": 0, "tables": {}, "batches": {}}
 
-    def _publish(self, folders: dict, batches: Mapping[str, int], is_change: bool = True) -> None:
+    def _publish(self, entries: dict[str, dict], batches: Mapping[str, BatchId]) -> None:
         def changed(index: dict, number: int) -> dict:
-            return {
-                "number": number,
-                "folders": index["folders"] | folders,
-                "versions": index["versions"] | dict.fromkeys(folders, number if is_change else 0),
-                "batches": {**index["batches"], **batches},
-            }
+            numbered = {name: {"version": number} | entry for name, entry in entries.items()}
+            return {"number": number, "tables": index["tables"] | numbered, "batches": {**index["batches"], **batches}}
 
         while True:
             latest = self._latest_index()
-            for name in folders:
-                if latest["folders"].get(name) != self._index["folders"].get(name):
+            for name in entries:
+                if latest["tables"].get(name) != self._index["tables"].get(name):
                     raise WriteConflictError(f"{name} in {self.root} was changed by another job")
             number = latest["number"] + 1
             draft = Location(self.spark, f"{self.root}/_index/{uuid.uuid4().hex}.draft")

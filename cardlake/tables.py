@@ -107,3 +107,25 @@ HOLDINGS = Table("db_holdings", {"user_id": "bigint", "card_id": "bigint", "quan
 INPUT_TABLES = (CARD_FEED, API_RESPONSES, COLLECTION_REQUESTS, ACCOUNT_REQUESTS)
 CATALOG_TABLES = (LOOKUPS, SETS, CARDS, FACES, LINKS, TYPE_LINES)
 WAREHOUSE_TABLES = (*CATALOG_TABLES, ACCOUNTS, HOLDINGS)
+
+# Each child table and column that holds the id of a parent table.
+FOREIGN_KEYS = (
+    (SETS, "set_type_id", LOOKUPS),
+    (CARDS, "card_set_id", SETS),
+    (CARDS, "rarity_id", LOOKUPS),
+    (CARDS, "layout_id", LOOKUPS),
+    (FACES, "card_id", CARDS),
+    (LINKS, "card_id", CARDS),
+    (TYPE_LINES, "card_id", CARDS),
+    (TYPE_LINES, "type_id", LOOKUPS),
+    (HOLDINGS, "user_id", ACCOUNTS),
+    (HOLDINGS, "card_id", CARDS),
+)
+
+NATURAL_KEYS = {
+    LOOKUPS: ("kind", "name"),
+    SETS: ("shorthand",),
+    LINKS: tuple(LINKS.fields),
+    TYPE_LINES: ("card_id", "type_order"),
+    ACCOUNTS: ("username",),
+}
