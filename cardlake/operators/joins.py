@@ -16,15 +16,17 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def skew_join(rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a side that was aggregated or deduplicated by the same keys.
+    """Join rows with hot keys to a side that was aggregated or deduplicated by the same keys."""
+    return rows.join(_forget_partitioning(per_key, on), key_list(on), how)
 
-    Adaptive execution splits a hot key over many tasks only if both inputs of the join come
-    straight from a shuffle. An aggregate is already partitioned by its keys and would get none,
-    so the keys pass through an identity function that hides this from the planner.
+
+def _forget_partitioning(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Pass keys through an identity function that the planner doesn't see through.
+
+    Adaptive execution splits a hot key over many tasks only if both inputs of a join come straight
+    from a shuffle. A side that is partitioned by the keys already would get none.
     """
-    keys = key_list(on)
-    reshuffled = per_key.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
-    return rows.join(reshuffled, keys, how)
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in key_list(keys)})
 
 
 def matching(stored: DataFrame, batch: DataFrame, on: Keys, *, unique: bool = False) -> DataFrame:
@@ -36,7 +38,7 @@ def matching(stored: DataFrame, batch: DataFrame, on: Keys, *, unique: bool = Fa
     keys = batch.select(*key_list(on))
     if unique:
         return stored.join(keys, key_list(on), "semi")
-    return skew_join(stored, keys.distinct(), on, "semi")
+    return _forget_partitioning(skew_join(stored, keys.distinct(), on, "semi"), on)
 
 
 def tiled_join(

@@ -10,7 +10,7 @@ from cardlake.plans import changes
 from cardlake.plans.holdings import CURRENT_HOLDINGS, REQUEST_STATUS, quantity_changes, record_outcomes
 from cardlake.sources.scratch import Measured, materialize
 from cardlake.sources.store import Append, Store, Write
-from cardlake.streaming.requests import REQUEST_RANGE, judge_batch, unanswered
+from cardlake.streaming.requests import REQUEST_RANGE, judge_unanswered
 from cardlake.streaming.runner import start_stream
 from cardlake.tables import Table
 
@@ -39,8 +39,7 @@ def stream_changes(
 
 
 def _apply_batch(warehouse: Store, batch: Measured, card_ref: str, alerts: bool) -> list[Write]:
-    new = changes.distinct_requests(unanswered(batch, warehouse.read(REQUEST_STATUS)))
-    judged = materialize(judge_batch(warehouse, new, batch.rows, card_ref))
+    judged = materialize(judge_unanswered(warehouse, batch, warehouse.read(REQUEST_STATUS), card_ref))
     writes = record_outcomes(batch.rows, judged) + CURRENT_HOLDINGS.upsert(warehouse, quantity_changes(judged))
     if alerts:
         touched = partial(matching, batch=quantity_changes(judged), on=["user_id", "card_id"])
