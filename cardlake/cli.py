@@ -63,7 +63,7 @@ def _upsert_cards(spark: SparkSession, args: Namespace) -> object:
 def _update_collections(spark: SparkSession, args: Namespace) -> object:
     """Judge a log of collection requests and apply the accepted ones."""
     requests = _log(spark, tables.COLLECTION_REQUESTS, args.requests)
-    return holdings.update_collections(_existing(spark, args.warehouse), requests, args.card_ref)
+    return holdings.update_collections(_existing(spark, args.warehouse), requests, args.card_ref, settle=args.settle)
 
 
 def _replay_rejected(spark: SparkSession, args: Namespace) -> object:
@@ -120,7 +120,7 @@ def _repair_type_lines(spark: SparkSession, args: Namespace) -> object:
 def _tidy(spark: SparkSession, args: Namespace) -> object:
     """Merge tables that are scattered over many folders, and list the folders no longer in use."""
     warehouse = _existing(spark, args.warehouse)
-    return {"merged": maintenance.merge_small_folders(warehouse), "superseded": warehouse.superseded_folders()}
+    return {"merged": maintenance.merge_small_folders(warehouse), "superseded": warehouse.superseded_paths()}
 
 
 def _query(spark: SparkSession, args: Namespace) -> object:
@@ -174,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_upsert_cards, "warehouse", "snapshot")
 
     updating = command(_update_collections, "warehouse", "requests")
+    updating.add_argument("--no-settle", dest="settle", action="store_false", help="don't rewrite the holdings")
     replaying = command(_replay_rejected, "warehouse")
     registering = command(_register_accounts, "warehouse", "signups")
     streaming = command(_stream, "warehouse", "inbox")

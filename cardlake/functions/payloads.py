@@ -1,4 +1,8 @@
-"""The wire format of a collection change: ``{"ids": [[set code, card, amount], ...]}``."""
+"""The wire format of a collection change: ``{"ids": [[set code, card, amount], ...]}``.
+
+Set code and card are JSON strings. An amount is an optional minus sign and one to nine digits,
+bare or in quotes.
+"""
 
 from cardlake.functions.json_text import is_one_json_value, parse_json
 
@@ -11,26 +15,31 @@ _ENTRY_IS_WELL_FORMED = r"""
     AND string(get(entry, 2)) RLIKE r'\A-?[0-9]{1,9}\z'
 """
 
+# How clients nearly always spell a payload. Matching it is far cheaper than checking each value.
+_USUAL_ENTRY = r'\["[^"\\]*+", ?"[^"\\]*+", ?-?[0-9]{1,9}\]'
+_USUAL_PAYLOAD = rf'\A\{{"ids": ?\[{_USUAL_ENTRY}(?:, ?{_USUAL_ENTRY})*+\]\}}\z'
 
-def raw_entries(payload: str) -> str:
-    """The untyped entries of a payload; null unless it is an object with a list of lists."""
-    parsed = parse_json(payload, "ids array<array<variant>>")
-    return f"IF({is_one_json_value(payload)}, {parsed}.ids, NULL)"
 
-
-def typed_items(entries: str) -> str:
-    """Raw entries as structs of ``set_code, card_ref, amount``; null if any is misshapen."""
-    return f"""
-        IF(forall({entries}, entry -> {_ENTRY_IS_WELL_FORMED}),
-           transform({entries}, entry -> struct(
-               string(get(entry, 0)) AS set_code,
-               string(get(entry, 1)) AS card_ref,
-               try_cast(get(entry, 2) AS bigint) AS amount)),
-           NULL)
+def decode_payload(payload: str) -> str:
+    """The entries of a payload, each an array of three strings; null unless it is well formed."""
+    typed = parse_json(payload, "ids array<array<variant>>")
+    is_well_formed = f"""
+        {payload} RLIKE r'{_USUAL_PAYLOAD}'
+        OR ({is_one_json_value(payload)} AND forall({typed}.ids, entry -> {_ENTRY_IS_WELL_FORMED}))
     """
+    return f"IF({is_well_formed}, {parse_json(payload, 'ids array<array<string>>')}.ids, NULL)"
+
+
+def entry_columns(entry: str) -> list[str]:
+    """A decoded entry as the columns ``set_code, card_ref, amount``."""
+    return [f"{entry}[0] AS set_code", f"{entry}[1] AS card_ref", f"bigint({entry}[2]) AS amount"]
+
+
+def encode_entry(set_code: str, card_ref: str, amount: str) -> str:
+    """The JSON text of one entry."""
+    return f"trim(TRAILING ']' FROM to_json(array({set_code}, {card_ref}))) || ',' || {amount} || ']'"
 
 
-def encode_payload(items: str) -> str:
-    """The compact payload for an array of structs with ``set_code, card_ref, amount``."""
-    entry = "array(item.set_code::variant, item.card_ref::variant, item.amount::variant)"
-    return f"to_json(struct(transform({items}, item -> {entry}) AS ids))"
+def encode_payload(entries: str) -> str:
+    """The payload for an array of encoded entries."""
+    return f"""'{{"ids":[' || array_join({entries}, ',') || ']}}'"""

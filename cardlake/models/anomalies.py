@@ -62,7 +62,8 @@ def score_accounts(behaviour: DataFrame, threshold: float = 5.0) -> DataFrame:
     level counts as 0. From ``threshold`` up an account ``is_unusual`` and has a ``suspicion``.
     """
     signals = materialize(behaviour.select("user_id", "n_requests", *named(**{n: s[0] for n, s in SIGNALS.items()})))
-    summaries = {name: f"array_append(percentile_approx({name}, array(0.5, 0.95)), stddev_pop({name}))" for name in SIGNALS}
+    summary = "array_append(percentile_approx({0}, array(0.5, 0.95)), stddev_pop({0}))"
+    summaries = {name: summary.format(name) for name in SIGNALS}
     normal = signals.agg(*named(**summaries)).first()
 
     excesses = []

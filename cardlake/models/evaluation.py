@@ -13,7 +13,13 @@ log = logging.getLogger(__name__)
 
 MODEL_METRICS = Table(
     "model_metrics",
-    {**text("model", "metric"), "value": "double", "baseline": "double", "n_test": "bigint", "measured_at": "timestamp"},
+    {
+        **text("model", "metric"),
+        "value": "double",
+        "baseline": "double",
+        "n_test": "bigint",
+        "measured_at": "timestamp",
+    },
 )
 
 

@@ -25,7 +25,8 @@ def collector_segments(
     A user's profile gives, per colour, the share of their cards that have it. Profiles are
     clustered by k-means, and the best of several differently seeded fits is kept.
     """
-    coloured = materialize(cards.join(documents.selectExpr("id AS source_id", "colors"), "source_id").select("id", "colors"))
+    in_feed = cards.join(documents.selectExpr("id AS source_id", "colors"), "source_id")
+    coloured = materialize(in_feed.select("id", "colors"))
     colours = _colours(coloured)
     shares = [F.count_if(F.array_contains("colors", colour)) / F.count("card_id") for colour in colours]
     profiles, n_users, _ = measure(
@@ -36,7 +37,8 @@ def collector_segments(
 
     if n_users and colours:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        fits = [KMeans(k=n_segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points) for seed in range(restarts)]
+        k_means = KMeans(k=n_segments, tol=1e-3, predictionCol="segment")
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.selectExpr("*", "0 AS segment")

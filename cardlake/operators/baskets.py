@@ -14,6 +14,9 @@ from cardlake.operators.joins import skew_join, tiled_join
 from cardlake.operators.ordering import scan_in_order
 from cardlake.sources.scratch import materialize
 
+# The 64-bit words of the bitmap into which an item's baskets are hashed.
+_WORDS = range(4)
+
 
 def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
     """``item_a, item_b, n_both, n_a, n_b`` for items that share at least ``min_support`` baskets.
@@ -21,32 +24,23 @@ def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
     Such a pair shares a basket that is not among the ``min_support - 1`` largest of either item.
     So each item's largest baskets are set aside and pair nothing up, and a basket that holds a
     good part of all items is set aside by all of them. They are looked up for the pairs found.
+
+    In the other baskets, two items are paired only if their bitmaps allow for enough shared
+    baskets (Sandes, Teodoro and Melo, Information Systems 2020).
     """
     sizes = pairs.groupBy("basket").agg(*named(size="count(*)"))
     pairs = materialize(skew_join(pairs, sizes, "basket"))
-    largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
-    items = materialize(
-        largest.groupBy("item")
-        .agg(
-            *named(
-                cutoff="min(struct(size, basket))",
-                set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support})",
-            )
-        )
-        .join(pairs.groupBy("item").agg(*named(n="count(*)")), "item")
-        .where(f"n >= {min_support}")
-    )
+    items = materialize(_frequent_items(pairs, min_support))
 
     probes = pairs.join(items, "item").where("struct(size, basket) <= cutoff")
+    sides = [
+        probes.selectExpr("basket", "size", *[f"{name} AS {name}_{side}" for name in ("item", "bitmap", "collisions")])
+        for side in "ab"
+    ]
+    common_bits = " + ".join(f"bit_count(bitmap_a[{word}] & bitmap_b[{word}])" for word in _WORDS)
     found = (
-        tiled_join(
-            probes.selectExpr("basket", "size", "item AS item_a"),
-            probes.selectExpr("basket", "size", "item AS item_b"),
-            on="basket",
-            size="size",
-            ids=("item_a", "item_b"),
-        )
-        .where("item_a < item_b")
+        tiled_join(*sides, on="basket", size="size", ids=("item_a", "item_b"))
+        .where(f"item_a < item_b AND {common_bits} + least(collisions_a, collisions_b) >= {min_support}")
         .groupBy("item_a", "item_b")
         .agg(*named(n_probed="count(*)"))
     )
@@ -69,6 +63,30 @@ def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
     )
 
 
+def _frequent_items(pairs: DataFrame, min_support: int) -> DataFrame:
+    """Per item: its ``n`` baskets, their bitmap, those it sets aside and the largest of the others."""
+    largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
+    cutoffs = largest.groupBy("item").agg(
+        *named(
+            cutoff="min(struct(size, basket))",
+            set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support})",
+        )
+    )
+    words = [f"bit_or(IF(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in _WORDS]
+    bitmaps = (
+        pairs.selectExpr("item", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
+        .groupBy("item")
+        .agg(
+            *named(
+                n="count(*)",
+                bitmap=f"array({', '.join(words)})",
+                collisions=" - ".join(["count(*)", *[f"bit_count({word})" for word in words]]),
+            )
+        )
+    )
+    return cutoffs.join(bitmaps.where(f"n >= {min_support}"), "item")
+
+
 def similar_baskets(pairs: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """``basket_a, basket_b, n_shared, similarity`` where Jaccard similarity reaches ``threshold``.
 

@@ -60,8 +60,8 @@ def nearest_targets(edges: DataFrame, exits: DataFrame) -> DataFrame:
     node the smallest wins.
 
     Each pass relaxes all edges, and also routes them around every node that has only one way
-    on. That halves unbranched paths without adding an edge, so a chain of n nodes takes about
-    log n passes where a breadth-first search takes n.
+    on, not counting the way back. That halves unbranched paths without adding an edge, so a chain
+    of n nodes takes about log n passes where a breadth-first search takes n.
     """
     # A route with a null dst ends in its target.
     steps = edges.where("src <> dst").selectExpr("src", "dst", "NULL AS target")
@@ -80,22 +80,25 @@ def _shortest(routes: DataFrame) -> DataFrame:
 
 
 def _extend(routes: DataFrame) -> DataFrame:
-    """Continue each route by its end's way to a target, or by its end's only way."""
-    onward = (
-        routes.groupBy("src")
-        .agg(*named(ways="count(*)", way="min(struct(dst, hops, target))"))
-        .where("ways = 1 OR way.dst IS NULL")
-        .withColumnRenamed("src", "dst")
+    """Continue each route to its end's target, and past its end unless there is a fork."""
+    ends = routes.groupBy("src").agg(
+        *named(
+            n_ways="count(dst)",
+            one="min(struct(dst, hops, target)) FILTER (WHERE dst IS NOT NULL)",
+            other="max(struct(dst, hops, target)) FILTER (WHERE dst IS NOT NULL)",
+            arrival="min(struct(dst, hops, target)) FILTER (WHERE dst IS NULL)",
+        )
     )
-    kept = "IF(ways = 1, NULL, struct(dst, hops, target, false AS is_new))"
-    continued = """
-        IF(ways IS NULL, NULL,
-           struct(way.dst AS dst, hops + way.hops AS hops, way.target AS target, true AS is_new))
-    """
-    joined = skew_join(routes.where("dst IS NOT NULL"), onward, "dst", "left")
-    under_way = joined.selectExpr("src", f"inline(array({kept}, {continued}))").where("hops IS NOT NULL")
+
+    def along(way: str) -> str:
+        return f"struct({way}.dst AS dst, hops + {way}.hops AS hops, {way}.target AS target, true AS is_new)"
+
+    is_fork = "n_ways - int(src IN (one.dst, other.dst)) > 1"
+    unchanged = "struct(dst, hops, target, false AS is_new)"
+    ways = f"array({along('arrival')}) || IF({is_fork}, array({unchanged}), array({along('one')}, {along('other')}))"
+    under_way = skew_join(routes.where("dst IS NOT NULL"), ends.withColumnRenamed("src", "dst"), "dst")
     arrived = routes.where("dst IS NULL").selectExpr("src", "dst", "hops", "target", "false AS is_new")
-    return under_way.unionByName(arrived)
+    return under_way.selectExpr("src", f"inline({ways})").where("hops IS NOT NULL").unionByName(arrived)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:

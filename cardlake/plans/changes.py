@@ -6,7 +6,7 @@ A request is accepted or rejected as a whole, and its outcome depends on no othe
 from pyspark.sql import DataFrame
 
 from cardlake.errors import SettingsError
-from cardlake.functions.payloads import raw_entries, typed_items
+from cardlake.functions.payloads import decode_payload, entry_columns
 from cardlake.functions.sql import named, once
 from cardlake.operators.keys import follow_key
 from cardlake.operators.ordering import scan_in_order
@@ -31,14 +31,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def with_items(requests: DataFrame) -> DataFrame:
     """Add the decoded payload as ``items``, which is null unless it is well formed."""
-    entries = requests.selectExpr("*", f"{once(raw_entries('payload'))} AS entries")
-    return entries.selectExpr(*requests.columns, f"{once(typed_items('entries'))} AS items")
+    return requests.selectExpr("*", f"{once(decode_payload('payload'))} AS items")
 
 
 def change_items(decoded: DataFrame) -> DataFrame:
     """A row per entry of each well-formed request, numbered from 1 as ``item_no``."""
     entries = decoded.selectExpr("request_id", "ts", "user_id", "posexplode(items) AS (position, item)")
-    return entries.selectExpr("request_id", "position + 1 AS item_no", "ts", "user_id", "item.*")
+    return entries.selectExpr("request_id", "position + 1 AS item_no", "ts", "user_id", *entry_columns("item"))
 
 
 def known_cards(cards: DataFrame, sets: DataFrame, card_ref: str = "source_id") -> DataFrame:
@@ -61,10 +60,11 @@ def judge_requests(decoded: DataFrame, known: DataFrame, accounts: DataFrame) ->
     is malformed. ``changes`` lists the entries as ``card_id, amount``.
     """
     request = ["request_id", "ts", "user_id"]
-    entries = decoded.selectExpr(*request, "array_size(items) AS n_items", "inline_outer(items)")
+    entries = decoded.selectExpr(*request, "bigint(array_size(items)) AS n_items", "explode_outer(items) AS item")
     summaries = (
-        entries.join(known, ["set_code", "card_ref"], "left")
-        .groupBy(*request, *named(n_items="bigint(n_items)"))
+        entries.selectExpr(*request, "n_items", *entry_columns("item"))
+        .join(known, ["set_code", "card_ref"], "left")
+        .groupBy(*request, "n_items")
         .agg(
             *named(
                 n_known="count(card_id)",

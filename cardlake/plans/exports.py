@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.payloads import encode_payload
+from cardlake.functions.payloads import encode_entry, encode_payload
 from cardlake.functions.sql import named
 from cardlake.operators.keys import follow_key
 from cardlake.operators.ordering import scan_in_order
@@ -126,9 +126,9 @@ def collection_payloads(holdings: DataFrame, cards: DataFrame, sets: DataFrame,
         holdings.where("quantity <> 0"), "card_id", named_cards, "inner", set_code="set_code", card_ref="source_id"
     )
     numbered = scan_in_order(entries.drop("card_id"), ["user_id"], ["card_ref"], number="entry_no")
-    items = "sort_array(collect_list(struct(entry_no, set_code, card_ref, quantity AS amount)))"
+    in_order = "sort_array(collect_list(struct(entry_no, entry))).entry"
     return (
-        numbered.groupBy("user_id", *named(batch_no=f"(entry_no - 1) div {batch_size:d} + 1"))
-        .agg(*named(n_items="count(*)", items=items))
-        .selectExpr("user_id", "batch_no", "n_items", f"{encode_payload('items')} AS payload")
+        numbered.select("user_id", "entry_no", *named(entry=encode_entry("set_code", "card_ref", "quantity")))
+        .groupBy("user_id", *named(batch_no=f"(entry_no - 1) div {batch_size:d} + 1"))
+        .agg(*named(n_items="count(*)", payload=encode_payload(in_order)))
     )

@@ -28,6 +28,9 @@ REQUEST_STATUS = Table(
     },
 )
 
+# The latest outcome of each request that was judged again.
+RETRY_STATUS = Table("retry_status", REQUEST_STATUS.fields)
+
 REJECTED_REQUESTS = Table("rejected_requests", {**COLLECTION_REQUESTS.fields, **text("reason")})
 
 CHANGE_ITEMS = Table(
@@ -64,38 +67,49 @@ def record_outcomes(requests: DataFrame, judged: DataFrame) -> list[Write]:
     return [Append(REQUEST_STATUS, judged), Append(REJECTED_REQUESTS, rejected)]
 
 
-def update_collections(warehouse: Store, requests: DataFrame, card_ref: str = "source_id") -> dict[str, int]:
+def update_collections(
+    warehouse: Store, requests: DataFrame, card_ref: str = "source_id", *, settle: bool = True
+) -> dict[str, int]:
     """Judge the requests that have no status yet, apply the accepted ones, and count by status.
 
     ``card_ref`` is the card column by which the requests name cards: see ``changes.CARD_REFS``.
+    Frequent small runs should turn off ``settle``, and so not rewrite the holdings each time.
     """
     with scratch_scope(warehouse.spark):
         unanswered = requests.join(warehouse.read(REQUEST_STATUS), "request_id", "anti")
         judged, count, per_status = _judge(warehouse, unanswered, card_ref)
         if count:
-            upsert = CURRENT_HOLDINGS.settle(warehouse, quantity_changes(judged))
-            warehouse.write(*record_outcomes(requests, judged), *upsert)
+            merge = CURRENT_HOLDINGS.settle if settle else CURRENT_HOLDINGS.upsert
+            warehouse.write(*record_outcomes(requests, judged), *merge(warehouse, quantity_changes(judged)))
     return per_status
 
 
 def replay_rejected(warehouse: Store, card_ref: str = "source_id") -> dict[str, int]:
     """Judge again the quarantined requests that named unknown cards, as is due after a load.
 
-    Those now accepted are applied and leave the quarantine. All get their status brought up to date.
+    Those now accepted are applied and leave the quarantine. The writes grow with the quarantine,
+    not with the holdings or the status log.
     """
     with scratch_scope(warehouse.spark):
         quarantined = warehouse.read(REJECTED_REQUESTS)
         judged, count, per_status = _judge(warehouse, quarantined.where("reason = 'unknown_card'"), card_ref)
-        others = warehouse.read(REQUEST_STATUS).join(judged, "request_id", "anti")
-        writes = [Replace(REQUEST_STATUS, others.unionByName(judged))] if count else []
-        if per_status["accepted"]:
+        if count:
+            not_retried = warehouse.read(RETRY_STATUS).join(judged, "request_id", "anti")
             still_rejected = quarantined.join(judged.where("status = 'accepted'"), "request_id", "anti")
-            writes += [Replace(REJECTED_REQUESTS, still_rejected)]
-            writes += CURRENT_HOLDINGS.settle(warehouse, quantity_changes(judged))
-        warehouse.write(*writes)
+            warehouse.write(
+                Replace(RETRY_STATUS, not_retried.unionByName(judged)),
+                Replace(REJECTED_REQUESTS, still_rejected),
+                *CURRENT_HOLDINGS.upsert(warehouse, quantity_changes(judged)),
+            )
     return per_status
 
 
+def current_statuses(warehouse: Store) -> DataFrame:
+    """One status per request: that of its latest retry, or else its first."""
+    retried = warehouse.read(RETRY_STATUS)
+    return warehouse.read(REQUEST_STATUS).join(retried, "request_id", "anti").unionByName(retried)
+
+
 def _judge(warehouse: Store, requests: DataFrame, card_ref: str) -> Measured:
     judged = changes.judge_log(requests, *map(warehouse.read, (CARDS, SETS, ACCOUNTS)), card_ref)
     return measure(judged, **{status: f"count_if(status = '{status}')" for status in changes.STATUSES})

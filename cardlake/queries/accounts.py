@@ -1,5 +1,7 @@
 """Sign-ups and accounts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import accounts
@@ -34,5 +36,5 @@ def stream_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every sign-up after streaming them in, in order and with restarts."""
     data = Dataset(spark, data_dir)
     warehouse, parts = data.warehouse_copy(), inbox.split_in_order(data.signups, "request_id")
-    inbox.replay(ACCOUNT_REQUESTS, parts, lambda stream: signups.stream_signups(warehouse, stream))
+    inbox.replay(ACCOUNT_REQUESTS, parts, partial(signups.stream_signups, warehouse))
     return warehouse.refresh().read(accounts.SIGNUP_STATUS).select("request_id", "username", "status")

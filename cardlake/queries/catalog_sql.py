@@ -43,6 +43,11 @@ SELECT shorthand, count(*) AS db_count, count(*) - count(text) AS n_null_text,
        coalesce(sum(length(text)), 0)::BIGINT AS text_chars
 FROM db_cards JOIN db_sets s ON s.id = card_set_id GROUP BY shorthand"""
 
+PUBLISHED_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_sent, count(*) AS n_rows FROM (SELECT DISTINCT * FROM {name})"
+    for name in ("db_lookups", "db_sets", "db_cards", "db_faces", "db_links", "db_type_lines")
+)
+
 CARDS_BY_TYPE = f"""
 WITH {_CARD_WORDS}
 SELECT card_id, source_id, name, count(*) AS n_words FROM card_words JOIN db_cards ON id = card_id

@@ -1,12 +1,15 @@
 """Reading and checking the saved answers of the upstream service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import sync
+from cardlake.queries.dataset import Dataset
 from cardlake.reports import crawls
 from cardlake.schemas import CARD, pick
 from cardlake.sources import responses as saved
-from cardlake.queries.dataset import Dataset
+from cardlake.sources.scratch import materialize
 from cardlake.streaming import inbox, pages
 from cardlake.tables import API_RESPONSES
 
@@ -29,7 +32,12 @@ def scan_card_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that were promised but never saved in readable form."""
-    return crawls.page_chain_gaps(crawls.envelopes(Dataset(spark, data_dir).responses))
+    return crawls.page_chain_gaps(materialize(crawls.envelopes(Dataset(spark, data_dir).responses)))
+
+
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's responses were readable, and why the others were not."""
+    return crawls.crawl_health(Dataset(spark, data_dir).responses)
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +63,7 @@ def stream_card_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest document per card after streaming in all responses, out of order and with restarts."""
     data = Dataset(spark, data_dir)
     target = data.new_store("pages")
-    inbox.replay(
-        API_RESPONSES, inbox.split_at_random(data.responses), lambda stream: pages.stream_card_pages(target, stream)
-    )
+    inbox.replay(API_RESPONSES, inbox.split_at_random(data.responses), partial(pages.stream_card_pages, target))
     return pages.NEWEST_DOCUMENTS.read(target.refresh()).select(
         "id", "response_id", "fetched_at", "set_code", "name", "rarity", "type_line", "oracle_text", "n_seen"
     )

@@ -101,3 +101,14 @@ SELECT doc ->> 'id' AS id, response_id, fetched_at AT TIME ZONE 'UTC' AS fetched
        doc ->> 'oracle_text' AS oracle_text, count(*) OVER (PARTITION BY doc ->> 'id') AS n_seen
 FROM elements WHERE asked_for IS NOT NULL AND (doc ->> 'id') IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY doc ->> 'id' ORDER BY response_id DESC, place DESC) = 1"""
+
+CRAWL_HEALTH = f"""
+WITH {CATALOG_RELATIONS}
+SELECT (r.fetched_at AT TIME ZONE 'UTC')::DATE AS day,
+       CASE WHEN r.set_code IS NULL THEN 'set_list' ELSE 'card_page' END AS kind,
+       CASE WHEN page IS NOT NULL THEN 'readable' WHEN r.status_code IS NULL THEN 'no_answer'
+            WHEN r.status_code <> 200 THEN 'error_status' WHEN json_valid(body) THEN 'no_data'
+            ELSE 'not_json' END AS outcome,
+       count(*) AS n_responses, count(DISTINCT r.uri) AS n_uris,
+       coalesce(sum(json_array_length(page, '$.data')), 0)::BIGINT AS n_documents
+FROM api_responses r LEFT JOIN readable USING (response_id) GROUP BY 1, 2, 3"""

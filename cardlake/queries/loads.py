@@ -1,6 +1,6 @@
 """Loading and syncing the catalog. Each query runs a job and reads the written tables back."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +8,11 @@ from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
 from cardlake.operators.keys import assign_keys, follow_key, highest_id
 from cardlake.plans import load, loader, normalise, sync
+from cardlake.queries.dataset import Dataset
 from cardlake.reports.catalog import assemble_type_lines
 from cardlake.reports.drift import cards_per_set, with_card_names
 from cardlake.schemas import text
 from cardlake.sources import responses as saved
-from cardlake.queries.dataset import Dataset
 from cardlake.sources.store import Store
 from cardlake.streaming import inbox
 from cardlake.streaming.feed import stream_feed
@@ -152,7 +152,7 @@ def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards added, with their child rows, by streaming in the feed in order and with restarts."""
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse_copy()
-    inbox.replay(CARD_FEED, inbox.split_in_order(data.feed, "feed_pos"), lambda feed: stream_feed(warehouse, feed))
+    inbox.replay(CARD_FEED, inbox.split_in_order(data.feed, "feed_pos"), partial(stream_feed, warehouse))
     added = warehouse.refresh().read_own(CARDS)
     added = follow_key(added, "card_set_id", warehouse.read(SETS), shorthand="shorthand")
     return _with_child_counts(warehouse, added).select("source_id", "name", "shorthand", *_CHILD_COUNTS)
@@ -216,10 +216,21 @@ def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("source_id", *CARD_CONTENT, "shorthand", "rarity", "layout", "id")
 
 
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets and cards that loading the feed puts in quarantine, with the reasons."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    load.load_feed(warehouse, data.feed, stop_after="cards")
+    sets, cards = warehouse.read(load.REJECTED_SETS), warehouse.read(load.REJECTED_CARDS)
+    return cards.selectExpr("'card' AS kind", "source_id", "name", "set_code", "reason").union(
+        sets.selectExpr("'set'", "source_id", "name", "shorthand", "reason")
+    )
+
+
 def load_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faces that loading the feed adds."""
     _, added = _load_children(Dataset(spark, data_dir), "faces")
-    return added.select("source_id", "face_index", *[name for name in FACES.fields if name not in ("card_id", "face_index")])
+    return added.selectExpr("source_id", "face_index", "* EXCEPT (source_id, face_index, card_id)")
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:

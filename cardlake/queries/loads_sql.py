@@ -188,6 +188,16 @@ FROM (SELECT id AS source_id FROM card_feed EXCEPT SELECT source_id FROM db_card
 
 NEW_CARDS = f"WITH {LOAD_RELATIONS} SELECT * RENAME (set_code AS shorthand), {_NEXT_CARD_ID} FROM new_cards"
 
+REJECTIONS = f"""
+WITH {LOAD_RELATIONS}
+SELECT 'card' AS kind, source_id, name, set_code,
+       CASE WHEN rarity IS NULL THEN 'no_rarity' WHEN layout IS NULL THEN 'no_layout'
+            WHEN set_code IS NULL THEN 'no_set' ELSE 'unknown_set' END AS reason
+FROM feed_cards ANTI JOIN final_cards USING (source_id)
+UNION ALL
+SELECT 'set', source_id, name, shorthand, CASE WHEN shorthand IS NULL THEN 'no_code' ELSE 'no_set_type' END
+FROM feed_sets WHERE source_id NOT IN (SELECT source_id FROM db_sets UNION SELECT source_id FROM new_sets)"""
+
 NEW_FACES = f"WITH {LOAD_RELATIONS} SELECT * FROM new_faces"
 
 NEW_LINKS = f"WITH {LOAD_RELATIONS} SELECT * FROM new_links"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators.diff import count_sides
 from cardlake.operators.keys import follow_key
-from cardlake.plans import maintenance
+from cardlake.plans import load, maintenance
 from cardlake.plans.normalise import first_documents
+from cardlake.queries.dataset import Dataset
 from cardlake.reports import drift
 from cardlake.sources import responses as saved
-from cardlake.queries.dataset import Dataset
 from cardlake.tables import LINKS, LOOKUPS, TYPE_LINES
 
 
@@ -18,6 +18,26 @@ def stale_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.stale_sets(saved.set_catalog(saved.set_lists(data.responses)), data.sets, data.cards)
 
 
+def cards_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored cards under each set code."""
+    data = Dataset(spark, data_dir)
+    return drift.cards_per_set(data.sets, data.cards)
+
+
+def incomplete_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sets without an icon or a release date, beside what upstream lists for them."""
+    data = Dataset(spark, data_dir)
+    listed = saved.set_catalog(saved.set_lists(data.responses))
+    stored = load.incomplete_sets(data.sets).select("source_id", "shorthand", "icon", "release_date")
+    return follow_key(stored, "source_id", listed, upstream_icon="icon_svg_uri", upstream_date="released_at")
+
+
+def withdrawn_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cards that the feed no longer has, with their holders."""
+    data = Dataset(spark, data_dir)
+    return drift.withdrawn_cards(data.feed, data.cards, data.sets, data.holdings)
+
+
 def set_membership_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per set, the cards that only the feed or only the warehouse has."""
     data = Dataset(spark, data_dir)

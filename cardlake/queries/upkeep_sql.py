@@ -5,6 +5,19 @@ from cardlake.queries.feed_sql import CATALOG_RELATIONS, FEED_RELATIONS
 
 STALE_SETS = f"WITH {CATALOG_RELATIONS}, {STORED_CODES}, {STALE_RELATIONS} SELECT * FROM stale"
 
+CARDS_PER_SET = f"WITH {STORED_CODES} SELECT shorthand, count(*) AS db_count FROM stored_codes GROUP BY shorthand"
+
+INCOMPLETE_SETS = f"""
+WITH {CATALOG_RELATIONS}
+SELECT source_id, s.shorthand, s.icon, s.release_date, u.icon AS upstream_icon, u.release_date AS upstream_date
+FROM db_sets s LEFT JOIN listed_sets u USING (source_id) WHERE s.icon IS NULL OR s.release_date IS NULL"""
+
+WITHDRAWN_CARDS = """
+SELECT c.id AS card_id, c.source_id, c.name, shorthand, count(user_id) AS n_holders,
+       coalesce(sum(quantity), 0)::BIGINT AS n_copies
+FROM db_cards c LEFT JOIN db_sets s ON s.id = card_set_id LEFT JOIN db_holdings h ON h.card_id = c.id AND quantity > 0
+WHERE c.source_id NOT IN (SELECT id FROM card_feed) GROUP BY 1, 2, 3, 4"""
+
 SET_MEMBERSHIP_DRIFT = f"""
 WITH {FEED_RELATIONS}, {STORED_CODES}
 SELECT *, n_feed = n_stored AND n_missing > 0 AS hidden FROM (

@@ -29,7 +29,8 @@ def monthly_collection_size(judged: DataFrame, holdings: DataFrame, accounts: Da
     first, last = (f"date_from_unix_date({span[end]})" for end in ("first", "last"))
     months = f"IF({first} <= {last}, sequence({first}, greatest({first}, {last}), INTERVAL 1 MONTH), NULL)"
     opening = holdings.groupBy("user_id").agg(*named(opening="sum(quantity)"))
-    by_month = changes.groupBy("user_id").agg(*named(changes="map_from_entries(collect_list(struct(month, net_change)))"))
+    as_map = "map_from_entries(collect_list(struct(month, net_change)))"
+    by_month = changes.groupBy("user_id").agg(*named(changes=as_map))
     return (
         accounts.selectExpr("id AS user_id")
         .join(opening, "user_id", "left")

@@ -31,12 +31,14 @@ def collection_listing(
     page_size: int = 50,
 ) -> DataFrame:
     """Every account's held cards as numbered lines and pages, by set code, name and card id."""
-    described = follow_key(follow_key(cards, "card_set_id", sets, shorthand="shorthand"), "rarity_id", lookups, rarity="name")
+    described = follow_key(cards, "card_set_id", sets, shorthand="shorthand")
+    described = follow_key(described, "rarity_id", lookups, rarity="name")
     details = ("name", "shorthand", "collector_number", "rarity")
     lines = follow_key(held_cards(holdings, described, *details), "user_id", accounts, "inner", username="username")
     order = [*nulls_last("shorthand"), *nulls_last("name"), "card_id"]
     return scan_in_order(lines, ["user_id"], order, number="line_no").selectExpr(
-        "user_id", "card_id", "username", *details, "quantity", "line_no", f"(line_no - 1) div {page_size:d} + 1 AS page_no"
+        *("user_id", "card_id", "username", *details, "quantity", "line_no"),
+        f"(line_no - 1) div {page_size:d} + 1 AS page_no",
     )
 
 
@@ -115,10 +117,15 @@ def collection_value(holdings: DataFrame, cards: DataFrame, documents: DataFrame
     )
 
 
+def card_demand(holdings: DataFrame) -> DataFrame:
+    """The holders and copies of each card that somebody has."""
+    totals = named(n_holders="count(*)", n_copies="sum(quantity)")
+    return holdings.where("quantity > 0").groupBy("card_id").agg(*totals)
+
+
 def top_cards_per_set(holdings: DataFrame, cards: DataFrame, top: int = 3) -> DataFrame:
     """The most widely held cards of each set."""
-    demand = holdings.where("quantity > 0").groupBy("card_id").agg(*named(n_holders="count(*)", n_copies="sum(quantity)"))
-    demand = follow_key(demand, "card_id", cards, "inner", card_set_id="card_set_id", name="name")
+    demand = follow_key(card_demand(holdings), "card_id", cards, "inner", card_set_id="card_set_id", name="name")
     leaders = top_per_key(demand, ["card_set_id"], ["n_holders DESC", "n_copies DESC", "card_id"], top)
     return leaders.select("card_set_id", "place", "card_id", "name", "n_holders", "n_copies")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
+from cardlake.functions.times import utc_day
 from cardlake.operators.chains import reachable_along_chains
 from cardlake.operators.dedupe import first_per_key
 from cardlake.operators.joins import skew_join
@@ -36,8 +37,20 @@ _OUTCOME = """
 
 
 def envelopes(responses: DataFrame) -> DataFrame:
-    """All responses parsed once, down to whether they are readable and what page they promise."""
-    return materialize(saved.parse_responses(responses, "struct<id string>").drop("data", "body"))
+    """Responses parsed down to whether they are readable, how much they hold and what they promise."""
+    parsed = saved.parse_responses(responses, "struct<id string>")
+    return parsed.selectExpr("* EXCEPT (data, body)", "array_size(data) AS n_documents")
+
+
+def crawl_health(responses: DataFrame) -> DataFrame:
+    """Per UTC day, kind of request and outcome: the responses, their addresses and their documents."""
+    groups = named(
+        day=utc_day("fetched_at"),
+        kind="IF(set_code IS NULL, 'set_list', 'card_page')",
+        outcome="coalesce(reason, 'readable')",
+    )
+    totals = named(n_responses="count(*)", n_uris="count(DISTINCT uri)", n_documents="coalesce(sum(n_documents), 0)")
+    return envelopes(responses).groupBy(*groups).agg(*totals)
 
 
 def page_chain_gaps(parsed: DataFrame) -> DataFrame:
@@ -79,12 +92,12 @@ def page_schema_drift(responses: DataFrame) -> DataFrame:
 
 def walk_page_chains(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Follow each set's newest readable pages from its first one, and tell how the walk ends."""
-    readable = saved.card_pages(responses, text("id")).where("reason IS NULL")
+    readable = envelopes(responses).where("set_code IS NOT NULL AND reason IS NULL")
     pages = readable.selectExpr(
         "struct(set_code, uri) AS node",
         "struct(set_code, next_page AS uri) AS next_node",
         "has_more IS NOT TRUE AS is_last",
-        "size(data) AS n_documents",
+        "n_documents",
         "response_id",
     )
     pages = materialize(first_per_key(pages, ["node"], ["response_id DESC"]))

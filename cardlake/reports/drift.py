@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
-from cardlake.operators.diff import count_sides, once_only_rows
+from cardlake.operators.diff import count_sides, once_only_rows, unseen_keys
 from cardlake.operators.joins import skew_join
 from cardlake.operators.keys import follow_key
 from cardlake.plans import normalise
+from cardlake.reports.collections import card_demand
 
 COMPARED_FIELDS = (
     *("name", "mana_cost", "text", "flavor", "artist", "collector_number", "power"),
@@ -84,3 +85,14 @@ def card_field_drift(documents: DataFrame, cards: DataFrame, sets: DataFrame, lo
         .selectExpr("source_id", f"stack({len(COMPARED_FIELDS)}, {cells}) AS (field, stored_value, feed_value)")
         .where("NOT stored_value <=> feed_value")
     )
+
+
+def withdrawn_cards(feed: DataFrame, cards: DataFrame, sets: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The stored cards that the feed no longer has, and what deleting each would take from collectors."""
+    withdrawn = unseen_keys(cards, feed.selectExpr("id AS source_id"), "source_id")
+    return (
+        follow_key(withdrawn.withColumnRenamed("id", "card_id"), "card_set_id", sets, shorthand="shorthand")
+        .join(card_demand(holdings), "card_id", "left")
+        .fillna({"n_holders": 0, "n_copies": 0})
+        .select("card_id", "source_id", "name", "shorthand", "n_holders", "n_copies")
+    )

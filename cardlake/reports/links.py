@@ -41,7 +41,8 @@ def related_card_groups(cards: DataFrame, links: DataFrame) -> DataFrame:
 
 def missing_dependency_distance(cards: DataFrame, links: DataFrame) -> DataFrame:
     """The cards whose links lead to a card that isn't stored, with the nearest such card."""
-    resolved = materialize(_resolved(cards, links).selectExpr("src", "dst", "IF(dst IS NULL, related_card, NULL) AS target"))
+    target = "IF(dst IS NULL, related_card, NULL) AS target"
+    resolved = materialize(_resolved(cards, links).selectExpr("src", "dst", target))
     nearest = graph.nearest_targets(resolved.where("dst IS NOT NULL"), resolved.where("dst IS NULL"))
     return nearest.selectExpr("node AS card_id", "int(hops) AS hops", "target AS missing_card")
 

@@ -12,11 +12,12 @@ from cardlake.schemas import CARD, SET_ENTRY, Fields, as_upstream, struct_of
 
 _REQUEST_COLUMNS = ("response_id", "uri", "set_code", "fetched_at", "status_code")
 
-_PROBLEM = """
-    CASE WHEN status_code IS NULL THEN 'no_answer'
+_PROBLEM = f"""
+    CASE WHEN page.data IS NOT NULL THEN NULL
+         WHEN status_code IS NULL THEN 'no_answer'
          WHEN status_code <> 200 THEN 'error_status'
-         WHEN NOT is_json THEN 'not_json'
-         WHEN page.data IS NULL THEN 'no_data' END
+         WHEN {is_one_json_value("body")} AND try_parse_json(body) IS NOT NULL THEN 'no_data'
+         ELSE 'not_json' END
 """
 
 _RELEASE_DATE = r"""
@@ -43,11 +44,8 @@ def parse_responses(responses: DataFrame, element_type: str) -> DataFrame:
     first_attempt = f"IF(status_code = 200 AND {is_one_json_value('body')}, {typed}, NULL)"
     return (
         responses.selectExpr("*", f"{once(first_attempt)} AS typed")
-        .selectExpr(*_REQUEST_COLUMNS, "body", "typed IS NOT NULL AS is_json", "typed")
-        .selectExpr(*_REQUEST_COLUMNS, "body", "is_json", f"{once(page)} AS page")
-        .selectExpr(
-            *_REQUEST_COLUMNS, "page.*", f"{_PROBLEM} AS reason", "IF(page.data IS NULL, body, NULL) AS body"
-        )
+        .selectExpr(*_REQUEST_COLUMNS, "body", f"{once(page)} AS page")
+        .select(*_REQUEST_COLUMNS, "page.*", *named(reason=_PROBLEM, body="IF(page.data IS NULL, body, NULL)"))
     )
 
 

@@ -3,7 +3,7 @@
 Spark can neither overwrite a Parquet table that it is reading nor append to two tables at once.
 So every write goes to a new folder, and a small numbered JSON index then names the folders that
 make up each table. A job that dies on the way leaves the previous index, and with it the
-previous tables. Nothing is ever deleted here: see ``Store.superseded_folders``.
+previous tables. Nothing is ever deleted here: see ``Store.superseded_paths``.
 """
 
 from __future__ import annotations
@@ -59,6 +59,10 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return reader.load(list(paths))
 
 
+def _index_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _is_adopted(folder: str) -> bool:
     """The index names adopted files by URI, and a store's own relative to its root."""
     return ":/" in folder
@@ -146,9 +150,11 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> int:
         return self.write(Replace(table, rows))[table]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no table uses. They may be expired once running jobs have ended."""
-        unused = []
+    def superseded_paths(self) -> list[str]:
+        """Old indexes and folders that no table uses. They may be expired while no job is running."""
+        indexes = Location(self.spark, f"{self.root}/_index").file_sizes() if self._index["number"] else {}
+        newest = _index_name(self._index["number"])
+        unused = [f"{self.root}/_index/{name}" for name in indexes if name < newest or name.endswith(".draft")]
         for name, entry in self._index["tables"].items():
             home = Location(self.spark, f"{self.root}/{name}")
             found = {f"{name}/{folder}" for folder in home.subfolders()} if home.exists() else set()
@@ -187,7 +193,7 @@ class Store:
             number = latest["number"] + 1
             draft = Location(self.spark, f"{self.root}/_index/{uuid.uuid4().hex}.draft")
             draft.write_text(json.dumps(changed(latest, number), indent=1))
-            if draft.rename(Location(self.spark, f"{self.root}/_index/{number:012d}.json")):
+            if draft.rename(Location(self.spark, f"{self.root}/_index/{_index_name(number)}")):
                 self._index = changed(self._index, number)
                 return
             if self._latest_index()["number"] < number:

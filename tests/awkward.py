@@ -22,6 +22,7 @@ LAYOUTS = ["normal", "flip", "split"]
 PRICES = [None, "0", "1", "1.5", "1.50", "0.05", "999999999.99", "1.234", "-1", "1e2", " 1", "1\n", ".5", "١"]
 CARD_IDS = [f"c{number}" for number in range(70)] + ["", "C1", "c1 ", "🜂", "～", 'q"\\']
 SET_IDS = [f"s{number}" for number in range(14)]
+DATES = [None, "2020-02-29", "2021-03-04", "2021-02-29", "2020-2-3", "2020", 20200101]
 NUMBERS = [None, "7", "007", "8", "9★", "10", "11", "12"]
 USERNAMES = [None, "", "short", "      ", "player", "Player", "player ", "🜂🜂🜂", "🜂🜂🜂🜂🜂🜂", "ééé"]
 USERNAMES += [f"player-{number}" for number in range(12)]
@@ -69,7 +70,10 @@ class _Maker(random.Random):
         return {"object": self.maybe("related_card"), "component": self.choice([None, "token", "token", "combo_piece"])}
 
     def document(self) -> dict:
-        parts = self.with_copies(self.some(lambda: self.maybe(self.link() | {"id": self.maybe(self.choice(CARD_IDS))}), 5))
+        def part() -> dict | None:
+            return self.maybe(self.link() | {"id": self.maybe(self.choice(CARD_IDS))})
+
+        parts = self.with_copies(self.some(part, 5))
         return self.texts("name", "mana_cost", "oracle_text", "flavor_text", "artist", "power", "oracle_id") | {
             "id": self.choice(CARD_IDS),
             "collector_number": self.choice(NUMBERS),
@@ -101,7 +105,7 @@ class _Maker(random.Random):
                 "code": code,
                 "set_type": self.maybe(self.choice([*SET_TYPES, "listed"])),
                 "search_uri": self.maybe(f"{code}/0"),
-                "released_at": self.choice([None, "2020-02-29", "2021-03-04", "2021-02-29", "2020-2-3", "2020", 20200101]),
+                "released_at": self.choice(DATES),
                 "card_count": self.choice([None, 0, -1, 3, 4, 5, 6, 7, 8, 9, 10, "5", 5.0, [5]]),
             }
 
@@ -109,7 +113,7 @@ class _Maker(random.Random):
 
     def card_page(self, code: str) -> dict:
         def document():
-            steady = {"name": self.choice(["A", "A", None]), "oracle_text": None, "type_line": "Relic", "rarity": "rare"}
+            steady = {"name": self.choice(["A", "A", None]), "oracle_text": None, "type_line": "", "rarity": "rare"}
             odd = self.choice([{}, {}, {}, {"power": 3}, {"power": 1.5}, {"id": None}, {"Name": 1}, {"cmc": {"a": 1}}])
             fields = upstream(self.document()) | (steady if self.random() < 0.7 else {}) | odd
             return {key: value for key, value in fields.items() if value is not None or self.random() < 0.5}
@@ -124,7 +128,10 @@ class _Maker(random.Random):
         for number in range(1, 180, 2):
             code = self.maybe(self.choice(CODES), 0.95)
             body = self.card_page(code) if self.random() < 0.85 else self.choice(BAD_BODIES)
-            answer = {"status_code": self.choice([200] * 10 + [None, 503]), "fetched_at": START + timedelta(self.randrange(4))}
+            answer = {
+                "status_code": self.choice([200] * 10 + [None, 503]),
+                "fetched_at": START + timedelta(self.randrange(4)),
+            }
             saved.append(response(number, body, code, f"{code}/{self.randrange(4)}", **answer))
         return saved
 
@@ -142,7 +149,8 @@ class _Maker(random.Random):
             keys = {"card_set_id": 3 * self.randrange(8), "rarity_id": lookup_id(), "layout_id": lookup_id()}
             same = [document for document in documents if document["id"] == source_id] or [self.document()]
             document = self.choice(same)
-            renamed = {"text": document["oracle_text"], "flavor": document["flavor_text"], "converted_cost": document["cmc"]}
+            stored_as = {"text": "oracle_text", "flavor": "flavor_text", "converted_cost": "cmc"}
+            renamed = {column: document[field] for column, field in stored_as.items()}
             return document | renamed | keys | {"id": card_id, "source_id": source_id}
 
         def a_face() -> dict:
@@ -150,7 +158,8 @@ class _Maker(random.Random):
             return place | self.texts("name", "oracle_text", "oracle_id", "image")
 
         def a_link() -> dict:
-            ends = {"card_id": self.maybe(self.choice([*card_ids, 999])), "related_card": self.maybe(self.choice(CARD_IDS))}
+            owner, other = self.maybe(self.choice([*card_ids, 999])), self.maybe(self.choice(CARD_IDS))
+            ends = {"card_id": owner, "related_card": other}
             return self.link() | ends
 
         def a_line(card_id: int | None) -> list[tuple]:
@@ -203,7 +212,7 @@ class _Maker(random.Random):
         lengths = [None, 5, 6, 7, 20]
         return self.with_copies(
             [
-                (number, START - timedelta(number), self.choice(USERNAMES), self.choice(lengths), self.maybe(f"h{number}"))
+                (number, START - timedelta(number), self.choice(USERNAMES), self.choice(lengths), self.maybe("h"))
                 for number in range(90)
             ]
         )
@@ -220,7 +229,9 @@ def write_tables(folder: str, seed: int) -> None:
         tables.HOLDINGS: maker.holdings(contents[tables.CARDS]),
         tables.COLLECTION_REQUESTS: maker.requests(contents[tables.CARDS], contents[tables.SETS], documents),
         tables.ACCOUNT_REQUESTS: maker.signups(),
-        tables.ACCOUNTS: [(user, f"U{user}", maker.choice(USERNAMES[-5:] + [f"old-{user}"] * 9), "h") for user in range(-2, 30)],
+        tables.ACCOUNTS: [
+            (user, f"U{user}", maker.choice(USERNAMES[-5:] + [f"old-{user}"] * 9), "h") for user in range(-2, 30)
+        ],
     }
     for table, rows in contents.items():
         pq.write_table(arrow_table(table, rows), f"{folder}/{table.name}.parquet")

@@ -34,6 +34,7 @@ SQL_TWINS = {
     loads.resolve_card_keys: loads_sql.RESOLVED_CARD_KEYS,
     loads.assign_card_keys: loads_sql.CARD_KEYS,
     loads.load_cards: loads_sql.NEW_CARDS,
+    loads.load_rejections: loads_sql.REJECTIONS,
     loads.load_faces: loads_sql.NEW_FACES,
     loads.load_links: loads_sql.NEW_LINKS,
     loads.load_type_lines: loads_sql.NEW_TYPE_LINES,
@@ -52,11 +53,15 @@ SQL_TWINS = {
     crawls.scan_set_catalog: crawls_sql.SET_CATALOG,
     crawls.scan_card_pages: crawls_sql.CARDS_OF_STALE_SETS,
     crawls.page_chain_gaps: crawls_sql.PAGE_CHAIN_GAPS,
+    crawls.crawl_health: crawls_sql.CRAWL_HEALTH,
     crawls.page_schema_drift: crawls_sql.PAGE_SCHEMA_DRIFT,
     crawls.walk_page_chains: crawls_sql.PAGE_WALKS,
     crawls.card_version_history: crawls_sql.CARD_VERSION_HISTORY,
     crawls.stream_card_pages: crawls_sql.NEWEST_DOCUMENTS,
     upkeep.stale_sets: upkeep_sql.STALE_SETS,
+    upkeep.cards_per_set: upkeep_sql.CARDS_PER_SET,
+    upkeep.incomplete_sets: upkeep_sql.INCOMPLETE_SETS,
+    upkeep.withdrawn_cards: upkeep_sql.WITHDRAWN_CARDS,
     upkeep.set_membership_drift: upkeep_sql.SET_MEMBERSHIP_DRIFT,
     upkeep.link_drift: upkeep_sql.LINK_DRIFT,
     upkeep.type_line_drift: upkeep_sql.TYPE_LINE_DRIFT,
@@ -67,6 +72,7 @@ SQL_TWINS = {
     catalog.card_catalog: catalog_sql.CARD_CATALOG,
     catalog.export_card_documents: catalog_sql.DOCUMENT_SUMMARIES,
     catalog.publish_cards_to_database: catalog_sql.TEXT_TOTALS_PER_SET,
+    catalog.publish_catalog_to_database: catalog_sql.PUBLISHED_ROW_COUNTS,
     catalog.search_cards_by_type: catalog_sql.CARDS_BY_TYPE,
     catalog.type_pairs: catalog_sql.TYPE_PAIRS,
     catalog.reprint_history: catalog_sql.REPRINT_HISTORY,

@@ -28,7 +28,8 @@ def test_each_written_file_is_one_json_array(tmp_path):
 def test_a_dump_from_upstream_needs_no_positions(spark, tmp_path):
     path = tmp_path / "cards.json"
     path.write_text(json.dumps([{"id": "b", "set": "aaa", "power": 2, "legalities": {}}, {"id": "a"}], indent=4))
-    assert rows(read_dump(spark, str(path)), "feed_pos", "id", "set_code", "power") == [(0, "b", "aaa", "2"), (1, "a", None, None)]
+    documents = read_dump(spark, str(path))
+    assert rows(documents, "feed_pos", "id", "set_code", "power") == [(0, "b", "aaa", "2"), (1, "a", None, None)]
 
 
 @pytest.mark.parametrize("content", DAMAGED_FILES)

@@ -16,7 +16,8 @@ from tests.compare import rows
 
 
 def catalog_rows(warehouse):
-    return {table.name: rows(warehouse.read(table)) for table in (*CATALOG_TABLES, load.REJECTED_CARDS, load.REJECTED_SETS)}
+    tables = (*CATALOG_TABLES, load.REJECTED_CARDS, load.REJECTED_SETS)
+    return {table.name: rows(warehouse.read(table)) for table in tables}
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_rejected_rows_stay_in_quarantine_until_they_load(store):
         ),
     )
     assert (report.added["cards"], report.rejected["cards"], report.rejected["sets"]) == (1, 5, 2)
-    assert rows(store.read(load.REJECTED_SETS), "source_id", "reason") == [("set-None", "no_code"), ("set-bbb", "no_set_type")]
+    assert rows(store.read(load.REJECTED_SETS), "shorthand", "reason") == [(None, "no_code"), ("bbb", "no_set_type")]
     outstanding = [(None, "no_id"), ("l", "no_layout"), ("n", "no_set"), ("r", "no_rarity")]
     assert rows(store.read(load.REJECTED_CARDS), "source_id", "reason") == [*outstanding, ("t", "unknown_set")]
 
@@ -74,7 +75,8 @@ def test_rejected_rows_stay_in_quarantine_until_they_load(store):
 def test_an_edited_card_gains_links_and_nothing_else(store):
     link = {"object": "related_card", "component": None, "id": "z"}
     load.load_feed(store, feed(card("a", card_faces=[{"name": "Front"}], all_parts=[link, link])))
-    edited = card("a", name="New", type_line="Relic Relic", card_faces=[{}, {"name": "Back"}], all_parts=[link | {"id": "y"}])
+    faces, links = [{}, {"name": "Back"}], [link | {"id": "y"}]
+    edited = card("a", name="New", type_line="Relic Relic", card_faces=faces, all_parts=links)
     report = load.load_feed(store, feed(edited))
     assert +report.added == {"links": 1}
     assert rows(store.read(LINKS), "related_card") == [("y",), ("z",)]
@@ -89,7 +91,8 @@ def test_a_new_card_does_not_inherit_orphaned_rows(store):
 
 
 def test_the_highest_of_several_keys_wins_and_strict_mode_refuses_a_miss(store):
-    lookups = frame(LOOKUPS, [(1, "rarity", "common"), (5, "rarity", "common"), (2, "layout", "normal"), (9, "layout", "rare")])
+    names = [(1, "rarity", "common"), (5, "rarity", "common"), (2, "layout", "normal"), (9, "layout", "rare")]
+    lookups = frame(LOOKUPS, names)
     sets = small_warehouse(store).read(SETS)
     good, bad = feed(card("a")), feed(card("b", rarity="rare"))
     assert rows(load.resolve_card_keys(good, lookups, sets, strict=True), "rarity_id", "layout_id") == [(5, 2)]
@@ -113,7 +116,8 @@ def test_an_upsert_corrects_content_and_keeps_keys(store):
 
 
 @pytest.mark.parametrize(
-    "given", [{"strategy": "FTP"}, {"strategy": "LOCAL"}, {"strategy": "API"}, {"strategy": "DOWNLOAD", "delivery": "d"}]
+    "given",
+    [{"strategy": "FTP"}, {"strategy": "LOCAL"}, {"strategy": "API"}, {"strategy": "DOWNLOAD", "delivery": "d"}],
 )
 def test_incomplete_settings_are_refused(given):
     with pytest.raises(SettingsError):

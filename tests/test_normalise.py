@@ -81,9 +81,12 @@ def test_every_single_space_splits_a_type_line():
 def test_faces_give_the_words_only_if_the_root_has_no_line():
     faces = [{"type_line": "Fabled Relic"}, {}, {"type_line": "Relic"}]
     documents = feed(
-        card("a", type_line=None, card_faces=faces), card("b", type_line="", card_faces=faces), card("c", type_line=None)
+        card("a", type_line=None, card_faces=faces),
+        card("b", type_line="", card_faces=faces),
+        card("c", type_line=None),
     )
-    assert rows(normalise.type_tokens(documents)) == [("a", 1, "Fabled"), ("a", 2, "Relic"), ("a", 3, "Relic"), ("b", 1, "")]
+    from_faces = [("a", 1, "Fabled"), ("a", 2, "Relic"), ("a", 3, "Relic")]
+    assert rows(normalise.type_tokens(documents)) == [*from_faces, ("b", 1, "")]
 
 
 def test_staging_replaces_an_earlier_run_and_keeps_its_schemas(spark, store):

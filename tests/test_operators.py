@@ -40,7 +40,8 @@ def test_an_ordered_scan_equals_window_functions(rng):
         previous={"before": "label"},
     )
     window = "OVER (PARTITION BY key ORDER BY label NULLS LAST, n)"
-    expected = f"row_number() {window}", "count(*) OVER (PARTITION BY key)", f"sum(amount) {window}", f"lag(label) {window}"
+    size = "count(*) OVER (PARTITION BY key)"
+    expected = f"row_number() {window}", size, f"sum(amount) {window}", f"lag(label) {window}"
     assert rows(scanned) == rows(table, "*", *expected)
 
 
@@ -61,14 +62,16 @@ def test_a_tiled_join_equals_a_plain_one(rng):
     keys = [rng.choice([0, 0, 0, rng.randrange(9)]) for _ in range(60)]
     left = frame("key int, size int, a int", [(key, keys.count(key), n) for n, key in enumerate(keys)])
     right = left.withColumnRenamed("a", "b")
-    assert rows(tiled_join(left, right, "key", "size", ("a", "b"), tile=4), "a", "b") == rows(left.join(right, "key"), "a", "b")
+    tiled = tiled_join(left, right, "key", "size", ("a", "b"), tile=4)
+    assert rows(tiled, "a", "b") == rows(left.join(right, "key"), "a", "b")
 
 
 def random_edges(rng):
-    """A hub, a long chain, a long cycle and sparse noise with repeats and loops, over shuffled ids."""
+    """A hub, a long chain that is half two-way, a long cycle and noise with repeats and loops."""
     ids = rng.sample(range(-1000, 1000), 900)
     chain, cycle, rest = ids[:400], ids[400:501], ids[501:]
     edges = list(zip(chain, chain[1:], strict=False)) + list(zip(cycle, cycle[1:] + cycle[:1], strict=True))
+    edges += list(zip(chain[201:], chain[200:], strict=False))
     edges += [(node, rest[0]) for node in rest[:80]] + [(rng.choice(rest), rng.choice(rest)) for _ in range(450)]
     return edges + edges[:5], chain[-1], rest
 
@@ -102,7 +105,8 @@ def test_page_rank_equals_the_textbook_iteration(rng):
     for _ in range(4):
         spread = sum(score[node] for node in nodes if not fan_out[node]) / 30
         score = [0.005 + 0.85 * (spread + sum(score[s] / fan_out[s] for s, d in edges if d == node)) for node in nodes]
-    ranks = graph.page_rank(frame("node bigint", [(n,) for n in nodes]), frame("src bigint, dst bigint", edges), 0.85, 4)
+    node_table, edge_table = frame("node bigint", [(node,) for node in nodes]), frame("src bigint, dst bigint", edges)
+    ranks = graph.page_rank(node_table, edge_table, damping=0.85, iterations=4)
     assert [value for _, value in rows(ranks, "node", "score")] == pytest.approx(score, rel=1e-12)
 
 

@@ -1,4 +1,4 @@
-"""Decoding, judging and applying collection requests."""
+"""Decoding, judging and applying collection requests. The broken payloads are made up for the tests."""
 
 import pytest
 
@@ -35,7 +35,8 @@ def test_one_misshapen_entry_makes_the_whole_payload_malformed(store):
 def test_a_request_is_applied_whole_and_once(store):
     twice_named = request(1, 1, ("aaa", "x", -2), ("aaa", "x", -1), ("aaa", "y", 0))
     half_known = request(3, 1, ("aaa", "x", 5), ("AAA", "y", 5))
-    requests = log(twice_named, twice_named, request(2, 2), half_known, request(4, 9, payload="{"), request(5, 2, payload="{"))
+    broken = [request(4, 9, payload="{"), request(5, 2, payload="{")]
+    requests = log(twice_named, twice_named, request(2, 2), half_known, *broken)
 
     counts = holdings.update_collections(small_warehouse(store), requests)
     assert counts == {"accepted": 2, "unknown_card": 1, "unknown_user": 1, "malformed": 1}
@@ -62,11 +63,14 @@ def test_a_collector_number_must_name_exactly_one_card(store):
 
 
 def test_a_replay_applies_what_a_load_has_made_valid_once(store):
-    requests = log(request(1, 1, ("aaa", "x", 1), ("aaa", "new", 4)), request(2, 1, ("aaa", "new", 1), ("aaa", "never", 1)))
+    requests = log(
+        request(1, 1, ("aaa", "x", 1), ("aaa", "new", 4)),
+        request(2, 1, ("aaa", "new", 1), ("aaa", "never", 1)),
+    )
     holdings.update_collections(small_warehouse(store), requests)
     load_feed(store, feed(card("new")), stop_after="cards")
     assert [holdings.replay_rejected(store)["accepted"] for _ in range(2)] == [1, 0]
     holdings.update_collections(store, requests)
-    assert rows(store.read(HOLDINGS)) == [(1, 10, 3), (1, 21, 4)]
+    assert rows(holdings.CURRENT_HOLDINGS.read(store)) == [(1, 10, 3), (1, 21, 4)]
     assert rows(store.read(holdings.REJECTED_REQUESTS), "request_id") == [(2,)]
-    assert rows(store.read(holdings.REQUEST_STATUS), "status", "n_unknown") == [("accepted", 0), ("unknown_card", 1)]
+    assert rows(holdings.current_statuses(store), "status", "n_unknown") == [("accepted", 0), ("unknown_card", 1)]

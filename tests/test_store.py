@@ -30,7 +30,7 @@ def test_a_table_can_be_replaced_from_itself(store):
     first_version = store.folders(LEFT)
     store.replace(LEFT, store.read(LEFT).selectExpr("key", "n + 1 AS n"))
     assert rows(store.read(LEFT)) == [("a", 2)]
-    assert store.superseded_folders() == first_version
+    assert store.superseded_paths() == [f"{store.root}/_index/000000000001.json", *first_version]
 
 
 def test_a_failed_write_publishes_none_of_its_tables(store):

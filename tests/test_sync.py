@@ -51,14 +51,16 @@ def test_the_newest_entry_of_a_set_counts_as_a_whole():
 )
 def test_a_set_is_stale_if_its_counts_differ(store, code, card_count, expected):
     small_warehouse(store)
-    assert rows(stale_sets(catalog(set_entry(code, card_count)), store.read(SETS), store.read(CARDS)), "db_count") == expected
+    stale = stale_sets(catalog(set_entry(code, card_count)), store.read(SETS), store.read(CARDS))
+    assert rows(stale, "db_count") == expected
 
 
 def test_backfill_overwrites_both_details_of_incomplete_sets_only(store):
     old = date(2000, 1, 1)
     details = {"aaa": ("old.svg", None), "bbb": ("old.svg", old), "ccc": (None, old)}
     stored = [(n, f"set-{code}", code, "Kept", None, 1, *detail) for n, (code, detail) in enumerate(details.items())]
-    listed = responses(response(1, {"data": [set_entry("aaa", 0), set_entry("bbb", 0), set_entry("ccc", 0, released_at="soon")]}))
+    entries = [set_entry("aaa", 0), set_entry("bbb", 0), set_entry("ccc", 0, released_at="soon")]
+    listed = responses(response(1, {"data": entries}))
     assert sync.backfill_sets(fill(store, {SETS: stored}), listed).updated["sets"] == 2
     assert rows(store.read(SETS), "id", "name", "icon", "release_date") == [
         (0, "Kept", "aaa.svg", date(2020, 2, 2)),
@@ -101,7 +103,9 @@ def test_a_restarted_sync_finishes_sets_whose_counts_now_agree(spark, store):
 
 
 def test_walks_end_in_all_four_ways():
-    long_chain = [page(100 + n, "long", f"long/{n}", [card("a")], f"long/{n + 1}" if n < 300 else None) for n in range(1, 301)]
+    long_chain = [
+        page(100 + n, "long", f"long/{n}", [card("a")], f"long/{n + 1}" if n < 300 else None) for n in range(1, 301)
+    ]
     crawl = responses(
         *long_chain,
         *(page(1, "loop", "loop/1", [], "loop/2"), page(2, "loop", "loop/2", [card("a"), card("a")], "loop/2")),
