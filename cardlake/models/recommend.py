@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from cardlake.functions.sql import named
 from cardlake.models.evaluation import Evaluation
 from cardlake.operators.dedupe import top_per_key
-from cardlake.operators.joins import skew_join
+from cardlake.operators.joins import count_up_to, skew_join
 from cardlake.operators.ordering import number_rows, scan_in_order
 from cardlake.sources.scratch import materialize
 
@@ -39,20 +39,19 @@ class Recommender:
     def __init__(self, held: DataFrame, cards: DataFrame):
         self._held = held
         self._cards = self._rank_cards(held, cards)
-        self._sets = self._cards.groupBy("card_set_id").agg(*named(set_share="sum(share)", set_size="count(*)"))
+        sets = self._cards.groupBy("card_set_id").agg(*named(set_share="sum(share)", set_size="count(*)"))
         begun = held.groupBy("user_id", "card_set_id").agg(*named(in_set="count(*)"))
-        self._begun = materialize(skew_join(begun, self._sets, "card_set_id"))
+        self._begun = materialize(skew_join(begun, sets, "card_set_id"))
         self._users = self._begun.groupBy("user_id").agg(*named(n_held="sum(in_set)", n_sets="count(*)"))
         self.discount, self.strength = self._fit()
 
     def recommend(self, top: int) -> DataFrame:
         """``user_id, place, card_id, score``: the likeliest cards that each user doesn't hold."""
-        from_own_sets = self._begun.selectExpr(
-            "user_id",
-            "card_set_id",
-            f"(in_set - {self.discount}D) / set_share AS loyalty",
-            f"explode(sequence(1L, least(in_set + {top:d}, set_size))) AS set_rank",
-        ).join(self._cards, ["card_set_id", "set_rank"])
+        from_own_sets = (
+            count_up_to(self._begun, f"least(in_set + {top:d}, set_size)", "set_rank")
+            .join(self._cards, ["card_set_id", "set_rank"])
+            .selectExpr("*", f"(in_set - {self.discount}D) / set_share AS loyalty")
+        )
         from_anywhere = self._popular(top).selectExpr("*", "0D AS loyalty")
         candidates = (
             from_own_sets.select(*_PAIR, "share", "loyalty")
@@ -73,8 +72,7 @@ class Recommender:
         return top_per_key(self._popular(top).join(self._held, _PAIR, "anti"), ["user_id"], ["rank"], top)
 
     def _popular(self, top: int) -> DataFrame:
-        ranks = self._users.selectExpr("user_id", f"explode(sequence(1L, n_held + {top:d})) AS rank")
-        return ranks.join(self._cards, "rank")
+        return count_up_to(self._users, f"n_held + {top:d}", "rank").join(self._cards, "rank")
 
     @staticmethod
     def _rank_cards(held: DataFrame, cards: DataFrame) -> DataFrame:

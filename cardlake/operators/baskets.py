@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
 from cardlake.operators.dedupe import top_per_key
-from cardlake.operators.joins import skew_join, tiled_join
+from cardlake.operators.joins import skew_join, tiled_self_join
 from cardlake.operators.ordering import scan_in_order
 from cardlake.sources.scratch import materialize
 
@@ -33,13 +33,10 @@ def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
     items = materialize(_frequent_items(pairs, min_support))
 
     probes = pairs.join(items, "item").where("struct(size, basket) <= cutoff")
-    sides = [
-        probes.selectExpr("basket", "size", *[f"{name} AS {name}_{side}" for name in ("item", "bitmap", "collisions")])
-        for side in "ab"
-    ]
+    probes = materialize(probes.select("basket", "item", "bitmap", "collisions"))
     common_bits = " + ".join(f"bit_count(bitmap_a[{word}] & bitmap_b[{word}])" for word in _WORDS)
     found = (
-        tiled_join(*sides, on="basket", size="size", ids=("item_a", "item_b"))
+        tiled_self_join(probes, "basket", "item")
         .where(f"item_a < item_b AND {common_bits} + least(collisions_a, collisions_b) >= {min_support}")
         .groupBy("item_a", "item_b")
         .agg(*named(n_probed="count(*)"))
@@ -97,66 +94,47 @@ def similar_baskets(pairs: DataFrame, threshold: Fraction, min_size: int) -> Dat
     originals = baskets.where("basket = original").select("basket", "size")
     contents = materialize(pairs.join(originals, "basket"))
 
-    shared = (
+    near = (
         _candidates(contents, threshold)
-        .join(contents.selectExpr("basket AS a", "item"), "a")
-        .join(contents.selectExpr("basket AS b", "item"), ["b", "item"], "semi")
-        .groupBy("a", "b")
+        .join(contents.selectExpr("basket AS basket_a", "item"), "basket_a")
+        .join(contents.selectExpr("basket AS basket_b", "item"), ["basket_b", "item"], "semi")
+        .groupBy("basket_a", "basket_b")
         .agg(*named(n_shared="count(*)", n_either="max(size_a + size_b) - count(*)"))
         .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
+        .join(baskets.selectExpr("original AS basket_a", "basket AS one"), "basket_a")
+        .join(baskets.selectExpr("original AS basket_b", "basket AS other"), "basket_b")
+        .selectExpr("least(one, other)", "greatest(one, other)", "n_shared", "n_shared / n_either")
     )
-    near = (
-        shared.join(baskets.selectExpr("original AS a", "basket AS one"), "a")
-        .join(baskets.selectExpr("original AS b", "basket AS other"), "b")
-        .selectExpr("one", "other", "n_shared", "n_shared / n_either AS similarity")
-    )
-
-    copies = baskets.where("n_copies > 1")
-    equal = tiled_join(
-        copies.selectExpr("original", "n_copies", "basket AS one", "size"),
-        copies.selectExpr("original", "n_copies", "basket AS other"),
-        on="original",
-        size="n_copies",
-        ids=("one", "other"),
-    ).where("one < other")
-    return near.union(equal.selectExpr("one", "other", "size", "1D")).selectExpr(
-        "least(one, other) AS basket_a", "greatest(one, other) AS basket_b", "n_shared", "similarity"
-    )
+    equal = tiled_self_join(baskets, "original", "basket").where("basket_a < basket_b")
+    return equal.selectExpr("basket_a", "basket_b", "size_a AS n_shared", "1D AS similarity").union(near)
 
 
 def _with_originals(pairs: DataFrame, min_size: int) -> DataFrame:
-    """Each basket with its size, the lowest basket with the same items, and how many those are."""
+    """Each basket with its size and, as ``original``, the lowest basket with the same items."""
     fingerprints = (
         pairs.groupBy("basket")
         .agg(*named(size="count(*)", high="bit_xor(xxhash64(1, item))", low="bit_xor(xxhash64(2, item))"))
         .where(f"size >= {min_size}")
     )
     content = ["size", "high", "low"]
-    kinds = fingerprints.groupBy(*content).agg(*named(original="min(basket)", n_copies="count(*)"))
-    return skew_join(fingerprints, kinds, content).select("basket", "size", "original", "n_copies")
+    originals = fingerprints.groupBy(*content).agg(*named(original="min(basket)"))
+    return skew_join(fingerprints, originals, content).select("basket", "size", "original")
 
 
 def _candidates(contents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of baskets of like size that meet in their rarest items, the smaller one as ``a``."""
+    """Pairs of baskets of like size that meet in their rarest items, the smaller one first."""
     top, bottom = threshold.numerator, threshold.denominator
     frequencies = contents.groupBy("item").agg(*named(frequency="count(*)"))
-    ranked = scan_in_order(
-        skew_join(contents, frequencies, "item"), ["basket"], ["frequency", "item"], number="rank"
-    )
+    ranked = scan_in_order(skew_join(contents, frequencies, "item"), ["basket"], ["frequency", "item"], number="rank")
     # If an item is the rarest that two baskets share, they share at most those from it onwards.
-    ranked = ranked.where("frequency > 1").selectExpr("*", "size - rank + 1 AS rest")
+    ranked = ranked.selectExpr("item", "basket", "size", "size - rank + 1 AS rest")
     prefixes = materialize(ranked.where(f"rest * {bottom} >= size * {top}"))
-    smaller = prefixes.where(f"rest * {top + bottom} >= 2 * size * {top}")
-    met = tiled_join(
-        smaller.selectExpr("item", "frequency", "basket AS a", "size AS size_a", "rest AS rest_a"),
-        prefixes.selectExpr("item", "frequency", "basket AS b", "size AS size_b", "rest AS rest_b"),
-        on="item",
-        size="frequency",
-        ids=("a", "b"),
-    )
     return (
-        met.where("size_a < size_b OR (size_a = size_b AND a < b)")
+        tiled_self_join(prefixes, "item", "basket")
+        .where("size_a < size_b OR (size_a = size_b AND basket_a < basket_b)")
         .where(f"least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}")
-        .select("a", "b", "size_a", "size_b")
+        # This follows from the two conditions above, but can be applied before the join.
+        .where(f"rest_a * {top + bottom} >= 2 * size_a * {top}")
+        .select("basket_a", "basket_b", "size_a", "size_b")
         .distinct()
     )

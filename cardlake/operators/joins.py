@@ -41,20 +41,38 @@ def matching(stored: DataFrame, batch: DataFrame, on: Keys, *, unique: bool = Fa
     return _forget_partitioning(skew_join(stored, keys.distinct(), on, "semi"), on)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, size: str, ids: tuple[str, str], tile: int = 256
-) -> DataFrame:
-    """Join two sides that both repeat a key, with each key's matches spread over many tasks.
-
-    Both sides carry in column ``size`` the same upper bound on the rows of their key. The matches
-    of a key form a grid, which is cut by the hashes of the two ``ids`` columns into tiles of
-    about ``tile`` by ``tile`` rows.
+def tiled_self_join(rows: DataFrame, on: str, row_id: str, tile: int = 256) -> DataFrame:
+    """Match rows with the other rows of their key, spreading a large key's matches over many tasks.
+
+    The columns of the two rows end in ``_a`` and ``_b``, and both orders occur. A key's matches
+    form a grid, which is cut by the hash of ``row_id`` into tiles of about ``tile`` by ``tile``.
     """
-    lanes = f"ceil({size} / {tile})"
-    every_lane = f"explode(sequence(0L, {lanes} - 1))"
-    left = left.selectExpr("*", f"pmod(xxhash64({ids[0]}), {lanes}) AS _row", f"{every_lane} AS _column")
-    right = right.selectExpr("*", f"pmod(xxhash64({ids[1]}), {lanes}) AS _column", f"{every_lane} AS _row")
+    lanes = rows.groupBy(on).count().where("count > 1").selectExpr(on, f"ceil(count / {tile}) AS _lanes")
+    placed = skew_join(rows, lanes, on)
+
+    def side(suffix: str, own_lane: str, every_lane: str) -> DataFrame:
+        return placed.selectExpr(
+            on,
+            *[f"{name} AS {name}{suffix}" for name in rows.columns if name != on],
+            f"pmod(xxhash64({row_id}), _lanes) AS {own_lane}",
+            f"explode(sequence(0L, _lanes - 1)) AS {every_lane}",
+        )
+
     cell = [on, "_row", "_column"]
-    # The output is far larger than the input, so small shuffle partitions must not be merged.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(partitions, *cell).join(right.drop(size), cell).drop("_row", "_column")
+    matches = _spread(side("_a", "_row", "_column"), cell).join(side("_b", "_column", "_row"), cell)
+    return matches.where(f"{row_id}_a <> {row_id}_b").drop("_row", "_column")
+
+
+def count_up_to(rows: DataFrame, limit: str, name: str, block: int = 4096) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to its positive ``limit``, a SQL expression.
+
+    Numbers are made in blocks, after a shuffle, so that a huge limit isn't left to one task.
+    """
+    blocks = rows.selectExpr("*", f"explode(sequence(1L, bigint({limit}), {block}L)) AS _first")
+    numbers = f"sequence(_first, least(_first + {block - 1}, {limit}))"
+    return _spread(blocks, blocks.columns).selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows that are about to multiply over all shuffle partitions, however few they are now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -114,6 +114,7 @@ class CatalogLoad:
             step()
             if name == stop_after:
                 break
+        log.info("%s", self.report)
         return self.report
 
     def add_names(self, names: DataFrame) -> None:

@@ -3,6 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cardlake.functions.payloads import entry_columns
 from cardlake.plans import changes, exports
 from cardlake.plans.publish import publish_to_database
 from cardlake.queries.dataset import Dataset
@@ -16,7 +17,8 @@ def test_exported_payloads_decode_to_the_holdings(spark, awkward_dir, many_parti
     data = Dataset(spark, awkward_dir)
     payloads = exports.collection_payloads(data.holdings, data.cards, data.sets, batch_size=4)
     known = changes.known_cards(data.cards, data.sets)
-    decoded = changes.with_items(payloads).selectExpr("user_id", "inline(items)").join(known, ["set_code", "card_ref"])
+    entries = changes.with_items(payloads).selectExpr("user_id", "explode(items) AS entry")
+    decoded = entries.selectExpr("user_id", *entry_columns("entry")).join(known, ["set_code", "card_ref"])
     exported = data.holdings.where("quantity <> 0").join(known, "card_id")
     assert rows(decoded, "user_id", "card_id", "amount") == rows(exported, "user_id", "card_id", "quantity")
     assert rows(payloads, "max(n_items)") == [(4,)]

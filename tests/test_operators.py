@@ -4,12 +4,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from cardlake.operators import baskets, diff, graph
-from cardlake.operators.joins import tiled_join
+from cardlake.operators.joins import count_up_to, tiled_self_join
 from cardlake.operators.keys import assign_keys
 from cardlake.operators.ordering import nulls_last, scan_in_order
 from cardlake.operators.sessions import merge_sessions
@@ -60,10 +60,15 @@ def test_differences_treat_nulls_as_equal():
 
 def test_a_tiled_join_equals_a_plain_one(rng):
     keys = [rng.choice([0, 0, 0, rng.randrange(9)]) for _ in range(60)]
-    left = frame("key int, size int, a int", [(key, keys.count(key), n) for n, key in enumerate(keys)])
-    right = left.withColumnRenamed("a", "b")
-    tiled = tiled_join(left, right, "key", "size", ("a", "b"), tile=4)
-    assert rows(tiled, "a", "b") == rows(left.join(right, "key"), "a", "b")
+    table = frame("n int, key int", list(enumerate(keys)))
+    expected = [(a, b) for a, b in permutations(range(60), 2) if keys[a] == keys[b]]
+    assert rows(tiled_self_join(table, "key", "n", tile=4), "n_a", "n_b") == expected
+
+
+def test_counting_in_blocks_leaves_no_gap():
+    limits = [1, 4, 5, 11]
+    counted = count_up_to(frame("top int", [(limit,) for limit in limits]), "top", "n", block=4)
+    assert rows(counted) == [(limit, n) for limit in limits for n in range(1, limit + 1)]
 
 
 def random_edges(rng):

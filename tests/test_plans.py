@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardlake.functions.payloads import decode_payload
 from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
 from cardlake.plans import normalise
@@ -38,8 +39,9 @@ def test_unused_fields_are_not_read(spark, tiny_dir, plan):
     assert "GreaterThan(quantity,0)" in text
 
 
-def test_a_payload_is_parsed_once(spark, tiny_dir, plan):
-    assert plan(requests.validate_changes(spark, tiny_dir)).count("from_json(") == 1
+def test_a_payload_is_decoded_once(spark, tiny_dir, plan):
+    text = plan(requests.validate_changes(spark, tiny_dir))
+    assert text.count("from_json(") == decode_payload("payload").count("from_json(")
 
 
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan, settings):

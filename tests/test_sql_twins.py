@@ -1,18 +1,38 @@
 """Every exact query against the DuckDB SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
 from tests.sql_twins import SQL_TWINS
 
-every_query = pytest.mark.parametrize("query", SQL_TWINS, ids=lambda query: query.__name__)
+# On awkward data the queries run as they would on large data: spread out, and without broadcasts.
+SETTINGS = {
+    "sample_dir": {"spark.sql.session.timeZone": "America/St_Johns"},
+    "awkward_dir": {
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    },
+}
 
 
-@every_query
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_TWINS[query], sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A data folder and the pending result of each selected query. Several run at once to fill the cores."""
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in SETTINGS[request.param].items():
+        session.conf.set(key, value)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    results = {q: pool.submit(lambda query: query(session, folder).toArrow(), q) for q in SQL_TWINS if q in selected}
+    yield folder, results
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_awkward_data(spark, awkward_dir, many_partitions, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_TWINS[query], awkward_dir)
+@pytest.mark.parametrize("query", SQL_TWINS, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(runs, query):
+    folder, results = runs
+    assert_matches_sql(results[query].result(), SQL_TWINS[query], folder)
