@@ -102,6 +102,17 @@ def test_a_restarted_sync_finishes_sets_whose_counts_now_agree(spark, store):
     assert restarted.folders(FRESHNESS) and not restarted.folders(sync.UNFINISHED_SETS)
 
 
+def test_a_restarted_sync_takes_on_no_set_that_its_own_cards_made_stale(spark, store):
+    crawl = responses(
+        response(1, {"data": [set_entry("aaa", 2), set_entry("bbb", 1)]}),
+        page(2, "bbb", "bbb/1", [card("misfiled", "aaa")]),
+        page(3, "aaa", "aaa/1", [card("left-for-later", "aaa")]),
+    )
+    sync.sync_catalog(small_warehouse(store), crawl, stop_after="cards")
+    sync.sync_catalog(Store(spark, store.root), crawl)
+    assert rows(store.refresh().read(CARDS), "source_id") == [("misfiled",), ("x",), ("y",)]
+
+
 def test_walks_end_in_all_four_ways():
     long_chain = [
         page(100 + n, "long", f"long/{n}", [card("a")], f"long/{n + 1}" if n < 300 else None) for n in range(1, 301)
