@@ -15,6 +15,7 @@ SIGNALS = {
     "repeated_payloads": ("(n_requests - n_payloads) / (n_requests + 10)", "faulty_client"),
     "malformed_payloads": ("n_malformed / (n_requests + 10)", "faulty_client"),
     "unknown_cards": ("n_unknown_card / (n_requests + 10)", "faulty_client"),
+    "huge_amounts": ("ln(1 + peak_hour_additions / peak_hour_requests)", "faulty_client"),
     "sell_off": ("least(peak_hour_removals / (copies + 20), 1)", "hijacked_login"),
 }
 
@@ -44,6 +45,7 @@ def account_behaviour(requests: DataFrame, judged: DataFrame, holdings: DataFram
             n_malformed="sum(malformed)",
             n_unknown_card="sum(unknown_card)",
             peak_hour_requests="max(requests)",
+            peak_hour_additions="greatest(max(net), 0)",
             peak_hour_removals="greatest(-min(net), 0)",
             added="sum(greatest(net, 0))",
         )

@@ -10,7 +10,7 @@ from cardlake.plans.load import LoadReport, load_dump, load_feed
 from cardlake.plans.sync import sync_catalog
 from cardlake.sources.dumps import read_dump, refusing_malformed
 from cardlake.sources.files import Location
-from cardlake.sources.store import Store, read_table
+from cardlake.sources.store import Store, read_for_parsing
 from cardlake.tables import API_RESPONSES, CARD_FEED
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def run_loader(spark: SparkSession, settings: LoaderSettings) -> LoadReport:
     log.info("%s load into %s", settings.strategy, settings.warehouse)
     warehouse = Store(spark, settings.warehouse)
     if settings.strategy == "API":
-        return sync_catalog(warehouse, read_table(spark, API_RESPONSES, settings.responses))
+        return sync_catalog(warehouse, read_for_parsing(spark, API_RESPONSES, settings.responses))
 
     snapshot = Store(spark, settings.snapshot)
     if settings.strategy == "DOWNLOAD":

@@ -11,7 +11,7 @@ from cardlake.plans.holdings import CURRENT_HOLDINGS
 from cardlake.session import apply_defaults
 from cardlake.sources.dumps import write_dump
 from cardlake.sources.scratch import new_folder
-from cardlake.sources.store import Store, read_table
+from cardlake.sources.store import Store, read_for_parsing, read_table
 from cardlake.tables import Table
 
 
@@ -23,7 +23,6 @@ class Dataset:
     """Read-only access to such a folder. Whatever a job writes goes to shared scratch storage."""
 
     feed = _scan(tables.CARD_FEED)
-    responses = _scan(tables.API_RESPONSES)
     requests = _scan(tables.COLLECTION_REQUESTS)
     signups = _scan(tables.ACCOUNT_REQUESTS)
     lookups = _scan(tables.LOOKUPS)
@@ -49,6 +48,13 @@ class Dataset:
     def read(self, table: Table) -> DataFrame:
         return read_table(self.spark, table, *self.paths(table))
 
+    def read_for_parsing(self, table: Table) -> DataFrame:
+        return read_for_parsing(self.spark, table, *self.paths(table))
+
+    @property
+    def responses(self) -> DataFrame:
+        return self.read_for_parsing(tables.API_RESPONSES)
+
     @property
     def holdings(self) -> DataFrame:
         """The holdings, with any changes that a stream has not settled yet."""

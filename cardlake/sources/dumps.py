@@ -2,8 +2,11 @@
 
 import json
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,17 +26,55 @@ DUMP_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "allowSingleQuotes": "f
 # Files up to this size are opened to see whether they hold anything but white space.
 _BLANK_FILE_BYTES = 256
 
+# How far into a large file its second document is looked for.
+_HEAD_BYTES = 2**20
 
-def read_dump(spark: SparkSession, path: str, fields: Fields = BULK_CARD) -> DataFrame:
-    """Scan one dump file or a folder of them, a task per file.
+
+def read_dump(spark: SparkSession, path: str, fields: Fields = BULK_CARD, split_above: int = 128 * 2**20) -> DataFrame:
+    """Scan one dump file or a folder of them.
+
+    Spark parses a JSON array in one task. A file of more than ``split_above`` bytes is cut between
+    its documents and parsed in parallel instead, provided that each document starts a line.
 
     Absent fields are null and undeclared ones are dropped. Documents without a ``feed_pos`` are
     numbered in reading order. A missing or empty file raises ``InputError`` here; a malformed one
     fails the first action, see ``refusing_malformed``.
     """
-    _check_files(spark, path)
-    reader = spark.read.schema(ddl(as_upstream(fields))).options(**DUMP_OPTIONS)
-    return with_positions(reader.json(path).toDF(*fields))
+    dump, schema = Location(spark, path), ddl(as_upstream(fields))
+    by_opening = defaultdict(list)
+    for name, size in _checked_files(spark, path).items():
+        by_opening[_document_opening(dump.child(name), size) if size > split_above else None].append(name)
+
+    scans = []
+    for opening, names in by_opening.items():
+        files = [path] if len(by_opening) == 1 else [dump.child(name).uri() for name in names]
+        if opening is None:
+            scans.append(spark.read.schema(schema).options(**DUMP_OPTIONS).json(files))
+        else:
+            scans.append(_parse_pieces(spark.read.text(files, lineSep=opening), schema))
+    return with_positions(reduce(DataFrame.union, scans).toDF(*fields))
+
+
+def _document_opening(file: Location, size: int) -> str | None:
+    """The line break, indent and brace with which each document of a whole file begins, if any.
+
+    JSON allows no line break within a string, and nested objects are indented further.
+    """
+    head = file.read_bytes(most=_HEAD_BYTES)
+    found = re.match(rb"\[\r?(\n[ \t]+\{|\n\{(?=.*\},\r?\n))", head)
+    is_whole = file.read_bytes(start=max(size - _BLANK_FILE_BYTES, 0)).rstrip().endswith(b"\n]")
+    return found[1].decode() if found and head.count(found[1]) > 1 and is_whole else None
+
+
+def _parse_pieces(pieces: DataFrame, schema: str) -> DataFrame:
+    """Parse the texts between document openings: the rest of a document, then a comma or the bracket."""
+    # As an array, a piece that ends in a comma takes in the added 0, and the last piece closes before it.
+    is_one_document = (
+        r"json_array_length('[{' || value || '0]') = IF(endswith(value, ',') OR endswith(value, ',\r'), 2, 1)"
+    )
+    document = F.expr(f"IF({is_one_document}, '{{' || value, raise_error('MALFORMED_RECORD'))")
+    documents = pieces.where(r"value NOT IN ('[', '[\r')")
+    return documents.select(F.inline(F.array(F.from_json(document, schema, DUMP_OPTIONS))))
 
 
 def with_positions(documents: DataFrame) -> DataFrame:
@@ -81,8 +122,8 @@ def _data_files(dump: Location) -> dict[str, int]:
     return {name: size for name, size in dump.file_sizes().items() if not name.startswith(("_", "."))}
 
 
-def _check_files(spark: SparkSession, path: str) -> None:
-    """Catch what Spark would pass over in silence: empty files and files that never arrived."""
+def _checked_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The sizes of the files. Raises for what Spark passes over in silence: empty or absent ones."""
     dump = Location(spark, path)
     sizes = _data_files(dump) if dump.exists() else {}
     if not sizes:
@@ -94,3 +135,4 @@ def _check_files(spark: SparkSession, path: str) -> None:
             raise InputError(f"{name} of the dump {path} is missing or cut off")
         if size <= _BLANK_FILE_BYTES and not dump.child(name).read_bytes().strip():
             raise InputError(f"{name} of the dump {path} is empty")
+    return sizes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def file_size(self) -> int | None:
+        """The size in bytes, unless this is a folder."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
+
     def file_sizes(self) -> dict[str, int]:
         """Names and byte sizes of the files in this folder, or of this one file."""
         entries = self._fs.listStatus(self._path)
@@ -27,8 +34,7 @@ class Location:
 
     def child(self, name: str) -> Location:
         """The entry of this folder that has the name. A file is its own only entry."""
-        is_file = self._fs.getFileStatus(self._path).isFile()
-        return self if is_file else Location(self._spark, f"{self._path.toString()}/{name}")
+        return self if self.file_size() is not None else Location(self._spark, f"{self._path.toString()}/{name}")
 
     def subfolders(self) -> list[str]:
         """Names of the folders in this folder."""
@@ -42,20 +48,16 @@ class Location:
             return None
         return Location(self._spark, matches[len(matches) - 1].getPath().toString())
 
-    def read_bytes(self) -> bytes:
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+    def read_bytes(self, start: int = 0, most: int = 2**30) -> bytes:
+        """The content of a small file, or a part of a large one."""
+        with closing(self._fs.open(self._path)) as stream:
+            stream.seek(start)
+            return bytes(stream.readNBytes(most))
 
     def write_text(self, content: str) -> None:
         """Create the file; it must not exist yet."""
-        stream = self._fs.create(self._path, False)
-        try:
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(content.encode())
-        finally:
-            stream.close()
 
     def rename(self, target: Location) -> bool:
         """Move to ``target`` unless that exists, and tell whether it happened."""

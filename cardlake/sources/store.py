@@ -59,6 +59,14 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return reader.load(list(paths))
 
 
+def read_for_parsing(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Scan a log of raw JSON. If it is one sizeable file, which may not be splittable, deal it to all cores."""
+    rows = read_table(spark, table, *paths)
+    if len(paths) == 1 and (Location(spark, paths[0]).file_size() or 0) > 4 * 2**20:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def _index_name(number: int) -> str:
     return f"{number:012d}.json"
 

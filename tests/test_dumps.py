@@ -8,7 +8,7 @@ import pytest
 from cardlake.errors import InputError
 from cardlake.plans.load import load_dump
 from cardlake.plans.loader import land_snapshot
-from cardlake.sources.dumps import read_dump, write_dump
+from cardlake.sources.dumps import read_dump, refusing_malformed, write_dump
 from cardlake.tables import CARD_FEED
 from tests.builders import card, feed
 from tests.compare import rows
@@ -32,6 +32,47 @@ def test_a_dump_from_upstream_needs_no_positions(spark, tmp_path):
     assert rows(documents, "feed_pos", "id", "set_code", "power") == [(0, "b", "aaa", "2"), (1, "a", None, None)]
 
 
+def array_text(layout: str) -> str:
+    text = "line\n    {\n{ é ]"
+    documents = [{"id": str(n), "oracle_text": text, "card_faces": [{"name": "a"}, {}]} for n in range(60)] + [{}]
+    if layout == "line_per_document":
+        return "[\n" + ",\n".join(json.dumps(document, ensure_ascii=False) for document in documents) + "\n]\n"
+    indent = {"indented": 4, "windows": "\t", "flush_left": 0, "one_line": None}[layout]
+    line_break = "\r\n" if layout == "windows" else "\n"
+    return json.dumps(documents, indent=indent, ensure_ascii=False).replace("\n", line_break)
+
+
+@pytest.mark.parametrize(
+    ("layout", "is_split"),
+    [("line_per_document", True), ("indented", True), ("windows", True), ("flush_left", False), ("one_line", False)],
+)
+def test_a_large_file_is_read_in_parallel_where_its_layout_allows(spark, settings, tmp_path, layout, is_split):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    path = tmp_path / "cards.json"
+    path.write_bytes(array_text(layout).encode())
+    large = read_dump(spark, str(path), split_above=0)
+    assert (len(set(rows(large, "spark_partition_id()"))) > 1) == is_split
+    in_order = [frame.orderBy("feed_pos").drop("feed_pos").collect() for frame in (large, read_dump(spark, str(path)))]
+    assert in_order[0] == in_order[1] and len(in_order[0]) == 61
+
+
+def test_large_and_small_files_can_share_a_dump(spark, tmp_path):
+    (tmp_path / "large.json").write_bytes(array_text("indented").encode())
+    (tmp_path / "small.json").write_text('[{"id": "small"}]')
+    assert rows(read_dump(spark, str(tmp_path), split_above=100), "count(DISTINCT feed_pos)") == [(62,)]
+
+
+@pytest.mark.parametrize(
+    ("sound", "damaged"),
+    [("{}\n]\n", ""), ("{}\n]\n", "{"), (',\n{"id": "9"', '\n{"id": "9"'), ('"9",', '"9"} x'), ('"9"', '"9')],
+)
+def test_damage_is_noticed_in_a_split_file(spark, tmp_path, sound, damaged):
+    path = tmp_path / "cards.json"
+    path.write_bytes(array_text("line_per_document").replace(sound, damaged).encode())
+    with pytest.raises(InputError), refusing_malformed(str(path)):
+        read_dump(spark, str(path), split_above=0).write.parquet(str(tmp_path / "parsed"))
+
+
 @pytest.mark.parametrize("content", DAMAGED_FILES)
 def test_one_damaged_file_stops_a_load_before_any_write(store, tmp_path, content):
     (tmp_path / "dump").mkdir()
