@@ -20,7 +20,8 @@ from cardlake.queries.registry import all_queries
 from cardlake.session import get_session
 from cardlake.sources.database import SETTINGS_PREFIX, Database
 from cardlake.sources.files import Location
-from cardlake.sources.store import Store, read_table
+from cardlake.sources.scans import read_table
+from cardlake.sources.store import Store
 from cardlake.streaming.feed import stream_feed
 from cardlake.streaming.holdings import stream_changes
 from cardlake.streaming.inbox import read_inbox

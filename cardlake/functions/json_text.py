@@ -16,5 +16,8 @@ def parse_json(column: str, schema: str) -> str:
 
 
 def is_one_json_value(column: str) -> str:
-    """Whether text is a whole JSON value and nothing else; ``from_json`` ignores what follows."""
-    return f"(json_array_length('[' || {column} || ']') <=> 1)"
+    """Whether text is a whole JSON value and nothing else; ``from_json`` ignores what follows.
+
+    The text is counted as the start of an array, whose other elements a stray bracket would cut off.
+    """
+    return f"(json_array_length('[' || {column} || ',0,0,0]') <=> 4)"

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from cardlake.functions.sql import named
 from cardlake.plans import changes
 from cardlake.schemas import text
+from cardlake.sources.running import RunningTable
 from cardlake.sources.scratch import Measured, materialize, measure, scratch_scope
-from cardlake.sources.store import Append, Replace, RunningTable, Store, Write
+from cardlake.sources.store import Append, Replace, Store, Write
 from cardlake.tables import ACCOUNTS, CARDS, COLLECTION_REQUESTS, HOLDINGS, SETS, Table
 
 # The rows of ``changes.judge_requests``, so ledgers and reports need not decode the log again.

@@ -172,29 +172,13 @@ class CatalogLoad:
         so that an upstream edit can't leave two rows at one position.
         """
         card_ids = self.warehouse.read(CARDS).selectExpr("source_id AS id", "id AS card_id")
-        parents = documents.join(card_ids, "id").selectExpr(
-            "card_id", "card_id AS id", "oracle_id", "image_uris", "type_line", "card_faces", "all_parts"
+        parents = documents.join(card_ids, "id").select(
+            "card_id", "oracle_id", "image_uris", "type_line", "card_faces", "all_parts"
         )
         if len(only) > 1:
             parents = materialize(parents)
-
-        def stored(table: Table) -> DataFrame:
-            return self._stored(table, parents, "card_id")
-
-        def faces() -> DataFrame:
-            rows = normalise.flatten_faces(parents).withColumnsRenamed({"id": "card_id", "cmc": "converted_cost"})
-            return unseen_keys(rows, stored(FACES), "card_id")
-
-        def links() -> DataFrame:
-            rows = normalise.flatten_links(parents).withColumnRenamed("source_id", "card_id")
-            return unseen_rows(rows, stored(LINKS))
-
-        def type_lines() -> DataFrame:
-            rows = normalise.type_tokens(unseen_keys(parents, stored(TYPE_LINES), "card_id"), keep=["card_id"])
-            return resolve_name(rows, "type_name", self.warehouse.read(LOOKUPS), "card_type", "type_id")
-
-        missing = {"faces": faces, "links": links, "type_lines": type_lines}
-        counts = self.warehouse.write(*[Append(CHILD_TABLES[name], missing[name]()) for name in only])
+        missing = {"faces": self._missing_faces, "links": self._missing_links, "type_lines": self._missing_type_lines}
+        counts = self.warehouse.write(*[Append(CHILD_TABLES[name], missing[name](parents)) for name in only])
         self.report.added.update({name: counts[CHILD_TABLES[name]] for name in only})
 
     def stamp(self, *closing: Write) -> None:
@@ -212,6 +196,18 @@ class CatalogLoad:
         rows = self.warehouse.read(table)
         return matching(rows, batch, key, unique=True) if self._small_batch else rows
 
+    def _missing_faces(self, parents: DataFrame) -> DataFrame:
+        faces = normalise.flatten_faces(parents, keep=["card_id"]).withColumnRenamed("cmc", "converted_cost")
+        return unseen_keys(faces, self._stored(FACES, parents, "card_id"), "card_id")
+
+    def _missing_links(self, parents: DataFrame) -> DataFrame:
+        return unseen_rows(normalise.flatten_links(parents, keep=["card_id"]), self._stored(LINKS, parents, "card_id"))
+
+    def _missing_type_lines(self, parents: DataFrame) -> DataFrame:
+        without_line = unseen_keys(parents, self._stored(TYPE_LINES, parents, "card_id"), "card_id")
+        words = normalise.type_tokens(without_line, keep=["card_id"])
+        return resolve_name(words, "type_name", self.warehouse.read(LOOKUPS), "card_type", "type_id")
+
     def _admit_cards(self, cards: DataFrame, new_base: DataFrame | None = None) -> list[Write]:
         new = cards.join(self._stored(CARDS, cards, "source_id"), "source_id", "anti")
         new = resolve_card_keys(new, self.warehouse.read(LOOKUPS), self.warehouse.read(SETS))

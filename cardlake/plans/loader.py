@@ -10,7 +10,8 @@ from cardlake.plans.load import LoadReport, load_dump, load_feed
 from cardlake.plans.sync import sync_catalog
 from cardlake.sources.dumps import read_dump, refusing_malformed
 from cardlake.sources.files import Location
-from cardlake.sources.store import Store, read_for_parsing
+from cardlake.sources.scans import read_for_parsing
+from cardlake.sources.store import Store
 from cardlake.tables import API_RESPONSES, CARD_FEED
 
 log = logging.getLogger(__name__)

@@ -1,7 +1,7 @@
 """From nested card documents to flat relations on natural keys.
 
 Apart from the choice of one document per id, everything here is a projection or a generator
-and needs no shuffle.
+and needs no shuffle. ``keep`` lists the document's columns that each child row carries.
 """
 
 from collections.abc import Sequence
@@ -68,21 +68,16 @@ def project_cards(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(*[f"{derived.get(name, name)} AS {name}" for name in STAGED_CARDS.fields])
 
 
-def flatten_faces(documents: DataFrame) -> DataFrame:
+def flatten_faces(documents: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
     """A row per face, numbered from 1, with the image and oracle id that the card's shape calls for."""
-    derived = {
-        "id": "id",
-        "face_index": "position + 1",
-        "mana_cost": "nullif(face.mana_cost, '')",
-        "oracle_text": "nullif(face.oracle_text, '')",
-    }
-    faces = documents.selectExpr("id", f"posexplode({card.FACES}) AS (position, face)")
-    return faces.selectExpr(*[f"{derived.get(name, 'face.' + name)} AS {name}" for name in STAGED_FACES.fields])
+    faces = documents.selectExpr(*keep, f"posexplode({card.FACES}) AS (position, face)")
+    blank_as_null = {name: F.expr(f"nullif({name}, '')") for name in ("mana_cost", "oracle_text")}
+    return faces.selectExpr(*keep, "position + 1 AS face_index", "face.*").withColumns(blank_as_null)
 
 
-def flatten_links(documents: DataFrame) -> DataFrame:
+def flatten_links(documents: DataFrame, keep: Sequence[str] = ("id AS source_id",)) -> DataFrame:
     """A row per related card that a document lists, itself and repeats included."""
-    return documents.selectExpr("id AS source_id", "inline(all_parts) AS (object, component, related_card)")
+    return documents.selectExpr(*keep, "inline(all_parts) AS (object, component, related_card)")
 
 
 def type_tokens(documents: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

@@ -10,8 +10,9 @@ from cardlake import tables
 from cardlake.plans.holdings import CURRENT_HOLDINGS
 from cardlake.session import apply_defaults
 from cardlake.sources.dumps import write_dump
+from cardlake.sources.scans import read_for_parsing, read_table
 from cardlake.sources.scratch import new_folder
-from cardlake.sources.store import Store, read_for_parsing, read_table
+from cardlake.sources.store import Store
 from cardlake.tables import Table
 
 

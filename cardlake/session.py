@@ -26,6 +26,8 @@ def get_session(name: str = "cardlake", settings: dict[str, str] | None = None)
     startup = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Unlike the default type, this one lets a filter on time skip files.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name).config(map=startup | (settings or {}))

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from cardlake.errors import SettingsError
-from cardlake.sources.store import read_table
+from cardlake.sources.scans import read_table
 from cardlake.tables import Table
 
 SETTINGS_PREFIX = "spark.cardlake.jdbc"

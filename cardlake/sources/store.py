@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cardlake.errors import SettingsError, WriteConflictError
 from cardlake.functions.sql import named
-from cardlake.schemas import ddl
 from cardlake.sources.files import Location
+from cardlake.sources.scans import read_table
 from cardlake.tables import Table
 
 
@@ -50,23 +50,6 @@ Write = Append | Replace
 BatchId = tuple[str, int]
 
 
-def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Scan files under the table's declared schema. No paths give no rows."""
-    if not paths:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.fields.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
-    reader = spark.read.format(table.format).schema(ddl(table.fields)).option("mode", "FAILFAST")
-    return reader.load(list(paths))
-
-
-def read_for_parsing(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Scan a log of raw JSON. If it is one sizeable file, which may not be splittable, deal it to all cores."""
-    rows = read_table(spark, table, *paths)
-    if len(paths) == 1 and (Location(spark, paths[0]).file_size() or 0) > 4 * 2**20:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def _index_name(number: int) -> str:
     return f"{number:012d}.json"
 
@@ -138,9 +121,11 @@ class Store:
 
         ``batches`` records in the same step which micro-batch of which stream they came from.
         """
-        write_files = inheritable_thread_target(self.spark)(self._write_files)
+        # Wrapping once per write gives each thread its own copy of the caller's job properties.
+        inheriting = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            written = list(pool.map(write_files, writes))
+            running = [pool.submit(inheriting(self._write_files), write) for write in writes]
+        written = [future.result() for future in running]
         entries = {}
         for write, (folders, count) in zip(writes, written, strict=True):
             name = write.table.name
@@ -206,40 +191,3 @@ class Store:
                 return
             if self._latest_index()["number"] < number:
                 raise OSError(f"cannot publish index {number} in {self.root}")
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A table that takes frequent upserts without being rewritten for each.
-
-    Increments are appended to a side table and merged in by ``combine`` on reading. Once
-    ``max_pending`` of them have piled up, the merged rows are written out as the table.
-    """
-
-    settled: Table
-    combine: Callable[[DataFrame], DataFrame]
-    max_pending: int = 24
-
-    @property
-    def pending(self) -> Table:
-        return Table(f"{self.settled.name}_pending", self.settled.fields)
-
-    def read(self, store: Store, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``only`` may select whole keys before the increments are merged."""
-        settled = store.read(self.settled)
-        if not store.folders(self.pending):
-            return only(settled)
-        return self.combine(only(settled.unionByName(store.read(self.pending))))
-
-    def upsert(self, store: Store, increment: DataFrame) -> list[Write]:
-        """The writes that merge in an increment as cheaply as possible."""
-        if len(store.folders(self.pending)) < self.max_pending:
-            return [Append(self.pending, increment)]
-        return self.settle(store, increment)
-
-    def settle(self, store: Store, increment: DataFrame | None = None) -> list[Write]:
-        """The writes that leave all current rows, and the increment, in the settled table."""
-        rows = store.read(self.settled).unionByName(store.read(self.pending))
-        if increment is not None:
-            rows = rows.unionByName(increment.select(*self.settled.fields))
-        return [Replace(self.settled, self.combine(rows)), Replace(self.pending)]

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlake.plans.sync import UNREADABLE_RESPONSES
 from cardlake.schemas import CARD
 from cardlake.sources import responses as saved
+from cardlake.sources.running import RunningTable
 from cardlake.sources.scratch import Measured
-from cardlake.sources.store import Append, RunningTable, Store, Write
+from cardlake.sources.store import Append, Store, Write
 from cardlake.streaming.runner import start_stream
 from cardlake.tables import Table
 

@@ -1,5 +1,9 @@
 """Decoding, judging and applying collection requests. The broken payloads are made up for the tests."""
 
+import json
+import random
+import re
+
 import pytest
 
 from cardlake.errors import SettingsError
@@ -32,6 +36,35 @@ def test_one_misshapen_entry_makes_the_whole_payload_malformed(store):
     assert rows(store.read(holdings.MALFORMED_REQUESTS), "request_id", "payload") == list(enumerate(payloads))
 
 
+def decoded_in_python(payload):
+    try:
+        document = json.loads(payload)
+    except ValueError:
+        return None
+    entries = document.get("ids") if isinstance(document, dict) else None
+    is_well_formed = isinstance(entries, list) and all(
+        isinstance(entry, list)
+        and [type(value) for value in entry] in ([str, str, int], [str, str, str])
+        and re.fullmatch("-?[0-9]{1,9}", str(entry[2]))
+        for entry in entries
+    )
+    return [[code, name, int(amount)] for code, name, amount in entries] if is_well_formed else None
+
+
+def test_decoding_agrees_with_python_on_randomly_damaged_payloads():
+    rng, sound = random.Random(1), ['{"ids":[["a","b",1],["7","é",-20]]}', '{"ids": [["a", "b", "3"]], "n": [0]}']
+    pieces = [*'{}[]",:\\-+.019e \n\t\'/', "", "", "null", "\\u0041", "99999999"]
+    payloads = [json.dumps({"ids": [["aaa", "x", 1]] * 20_000})]
+    for _ in range(20_000):
+        text = rng.choice(sound)
+        for place in rng.sample(range(len(text) + 1), rng.randint(1, 2)):
+            text = text[:place] + rng.choice(pieces) + text[place + rng.randint(0, 1) :]
+        payloads.append(text)
+    decoded = changes.with_items(frame("number int, payload string", list(enumerate(payloads))))
+    for _, payload, items in rows(decoded):
+        assert (items and [[code, name, int(n)] for code, name, n in items]) == decoded_in_python(payload), payload
+
+
 def test_a_request_is_applied_whole_and_once(store):
     twice_named = request(1, 1, ("aaa", "x", -2), ("aaa", "x", -1), ("aaa", "y", 0))
     half_known = request(3, 1, ("aaa", "x", 5), ("AAA", "y", 5))

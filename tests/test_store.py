@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from cardlake.errors import SettingsError, WriteConflictError
 from cardlake.plans.maintenance import merge_small_folders
+from cardlake.sources.running import RunningTable
 from cardlake.sources.scratch import materialize, measure, scratch_scope
-from cardlake.sources.store import Append, Replace, RunningTable, Store
+from cardlake.sources.store import Append, Replace, Store
 from cardlake.tables import Table
 from tests.builders import frame
 from tests.compare import rows

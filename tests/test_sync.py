@@ -1,5 +1,7 @@
 """Reading saved responses and syncing from them. The damaged bodies here are made up for the tests."""
 
+import json
+import random
 from datetime import date
 
 import pytest
@@ -39,6 +41,26 @@ def test_each_unreadable_response_gets_its_reason():
     ]
 
 
+def test_readability_agrees_with_python_on_randomly_damaged_bodies():
+    def parsed_in_python(body):
+        try:
+            data = json.loads(body)["data"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return [entry.get("id") if isinstance(entry, dict) else None for entry in data] if type(data) is list else None
+
+    rng, values = random.Random(1), [None, 1, "", "x", True, [], {}, ["x", {"id": "in"}], [{"cmc": []}], {"id": "in"}]
+    bodies = []
+    for _ in range(5000):
+        fields = {name: rng.choice(values) for name in rng.sample(["cmc", "card_faces", "image_uris", "name"], 2)}
+        entries = [rng.choice([{"id": "a"} | fields, fields | {"id": "b"}, rng.choice(values)]) for _ in range(2)]
+        body = json.dumps({"has_more": rng.choice(values), "data": rng.choice([entries, entries, rng.choice(values)])})
+        bodies.append(body[: rng.randrange(len(body))] if rng.random() < 0.2 else body)
+    pages = saved.card_pages(responses(*[response(number, body, "aaa") for number, body in enumerate(bodies)]))
+    for (_, ids), body in zip(rows(pages, "response_id", "data.id"), bodies, strict=True):
+        assert ids == parsed_in_python(body), body
+
+
 def test_the_newest_entry_of_a_set_counts_as_a_whole():
     newer = [set_entry("aaa", 5), {"id": "set-aaa", "released_at": "2021-02-29", "card_count": "6"}]
     answers = responses(response(2, {"data": newer}), response(1, {"data": [set_entry("aaa", 4), {"code": "no-id"}]}))
