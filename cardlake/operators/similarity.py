@@ -1,7 +1,7 @@
-"""Overlaps in a table of distinct ``basket, item`` pairs of integers.
+"""Baskets with nearly the same items, from distinct ``basket, item`` pairs of integers.
 
-Both operators are exact, and both use a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006)
-to leave out the largest groups, whose pairs would outnumber all others.
+Similar baskets must meet in one of their rarest items (the prefix filter of Chaudhuri, Ganti and
+Kaushik, ICDE 2006). So the result is exact although popular items pair up next to nothing.
 """
 
 from fractions import Fraction
@@ -9,80 +9,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
-from cardlake.operators.dedupe import top_per_key
 from cardlake.operators.joins import skew_join, tiled_self_join
 from cardlake.operators.ordering import scan_in_order
 from cardlake.sources.scratch import materialize
 
-# The 64-bit words of the bitmap into which an item's baskets are hashed.
-_WORDS = range(4)
-
-
-def frequent_pairs(pairs: DataFrame, min_support: int) -> DataFrame:
-    """``item_a, item_b, n_both, n_a, n_b`` for items that share at least ``min_support`` baskets.
-
-    Such a pair shares a basket that is not among the ``min_support - 1`` largest of either item.
-    So each item's largest baskets are set aside and pair nothing up, and a basket that holds a
-    good part of all items is set aside by all of them. They are looked up for the pairs found.
-
-    In the other baskets, two items are paired only if their bitmaps allow for enough shared
-    baskets (Sandes, Teodoro and Melo, Information Systems 2020).
-    """
-    sizes = pairs.groupBy("basket").agg(*named(size="count(*)"))
-    pairs = materialize(skew_join(pairs, sizes, "basket"))
-    items = materialize(_frequent_items(pairs, min_support))
-
-    probes = pairs.join(items, "item").where("struct(size, basket) <= cutoff")
-    probes = materialize(probes.select("basket", "item", "bitmap", "collisions"))
-    common_bits = " + ".join(f"bit_count(bitmap_a[{word}] & bitmap_b[{word}])" for word in _WORDS)
-    found = (
-        tiled_self_join(probes, "basket", "item")
-        .where(f"item_a < item_b AND {common_bits} + least(collisions_a, collisions_b) >= {min_support}")
-        .groupBy("item_a", "item_b")
-        .agg(*named(n_probed="count(*)"))
-    )
-
-    # All shared baskets up to the lower cutoff are counted. Above it, one item has only those it set aside.
-    for side in "ab":
-        found = found.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
-    result = ["item_a", "item_b", "n_a", "n_b"]
-    open_questions = found.selectExpr(
-        *result,
-        "n_probed",
-        "IF(cutoff_a < cutoff_b, item_b, item_a) AS item",
-        "explode_outer(IF(cutoff_a < cutoff_b, set_aside_a, set_aside_b)) AS basket",
-    )
-    return (
-        open_questions.join(pairs, ["basket", "item"], "left")
-        .groupBy(*result)
-        .agg(*named(n_both="max(n_probed) + count(size)"))
-        .where(f"n_both >= {min_support}")
-    )
-
-
-def _frequent_items(pairs: DataFrame, min_support: int) -> DataFrame:
-    """Per item: its ``n`` baskets, their bitmap, those it sets aside and the largest of the others."""
-    largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
-    cutoffs = largest.groupBy("item").agg(
-        *named(
-            cutoff="min(struct(size, basket))",
-            set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support})",
-        )
-    )
-    words = [f"bit_or(IF(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in _WORDS]
-    bitmaps = (
-        pairs.selectExpr("item", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
-        .groupBy("item")
-        .agg(
-            *named(
-                n="count(*)",
-                bitmap=f"array({', '.join(words)})",
-                collisions=" - ".join(["count(*)", *[f"bit_count({word})" for word in words]]),
-            )
-        )
-    )
-    return cutoffs.join(bitmaps.where(f"n >= {min_support}"), "item")
-
 
 def similar_baskets(pairs: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """``basket_a, basket_b, n_shared, similarity`` where Jaccard similarity reaches ``threshold``.

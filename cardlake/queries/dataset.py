@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake import tables
 from cardlake.plans.holdings import CURRENT_HOLDINGS
-from cardlake.session import apply_defaults
+from cardlake.session import SKEW_DEFAULTS, apply_defaults
 from cardlake.sources.dumps import write_dump
 from cardlake.sources.scans import read_for_parsing, read_table
 from cardlake.sources.scratch import new_folder
@@ -35,7 +35,7 @@ class Dataset:
     accounts = _scan(tables.ACCOUNTS)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_defaults(spark, SKEW_DEFAULTS)
         self.folder = str(folder).rstrip("/")
         self._live = Store(spark, self.folder)
 

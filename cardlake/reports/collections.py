@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from cardlake.functions.cards import PRICE_USD
 from cardlake.functions.sql import named
-from cardlake.operators import baskets
+from cardlake.operators.cooccurrence import top_partners
 from cardlake.operators.dedupe import top_per_key
 from cardlake.operators.joins import skew_join
 from cardlake.operators.keys import follow_key
 from cardlake.operators.ordering import nulls_last, scan_in_order
+from cardlake.operators.similarity import similar_baskets
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -136,11 +137,8 @@ def _as_baskets(holdings: DataFrame, cards: DataFrame) -> DataFrame:
 
 def cards_held_together(holdings: DataFrame, cards: DataFrame, top: int = 5, min_holders: int = 3) -> DataFrame:
     """For each card, the cards that its holders most often hold too. All users count."""
-    partners = baskets.frequent_pairs(_as_baskets(holdings, cards), min_holders).selectExpr(
-        "stack(2, item_a, item_b, n_a, item_b, item_a, n_b) AS (card_id, partner_id, n_holders)", "n_both"
-    )
-    return top_per_key(partners, ["card_id"], ["n_both DESC", "partner_id"], top).selectExpr(
-        "card_id", "place", "partner_id", "n_both", "n_both / n_holders AS confidence"
+    return top_partners(_as_baskets(holdings, cards), top, min_holders).selectExpr(
+        "item AS card_id", "place", "partner AS partner_id", "n_both", "n_both / n_item AS confidence"
     )
 
 
@@ -148,7 +146,7 @@ def similar_collections(
     holdings: DataFrame, cards: DataFrame, threshold: Fraction = Fraction(4, 5), min_cards: int = 10
 ) -> DataFrame:
     """All pairs of users whose collections have a Jaccard similarity of at least ``threshold``."""
-    similar = baskets.similar_baskets(_as_baskets(holdings, cards), threshold, min_cards)
+    similar = similar_baskets(_as_baskets(holdings, cards), threshold, min_cards)
     return similar.withColumnsRenamed({"basket_a": "user_a", "basket_b": "user_b"})
 
 

@@ -2,9 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-RUNTIME_DEFAULTS = {
-    # Split a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Split a hot join key even where that costs a further shuffle.
+SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SESSION_DEFAULTS = {
+    **SKEW_DEFAULTS,
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default type, this one lets a filter on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never drop late rows, so their state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -13,9 +18,9 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give a session the settings above, except where its owner has chosen a value."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """Give a session settings, except where its owner has chosen a value."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -23,12 +28,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(name: str = "cardlake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    startup = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Unlike the default type, this one lets a filter on time skip files.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    startup = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.appName(name).config(map=startup | (settings or {}))
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(builder.getOrCreate(), SESSION_DEFAULTS)

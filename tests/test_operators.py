@@ -8,11 +8,13 @@ from itertools import combinations, permutations
 
 import pytest
 
-from cardlake.operators import baskets, diff, graph
+from cardlake.operators import diff, graph
+from cardlake.operators.cooccurrence import top_partners
 from cardlake.operators.joins import count_up_to, tiled_self_join
 from cardlake.operators.keys import assign_keys
 from cardlake.operators.ordering import nulls_last, scan_in_order
 from cardlake.operators.sessions import merge_sessions
+from cardlake.operators.similarity import similar_baskets
 from tests.builders import START, frame
 from tests.compare import rows
 
@@ -123,13 +125,17 @@ def random_baskets(rng):
     return contents, frame("basket bigint, item bigint", [(b, item) for b, items in contents.items() for item in items])
 
 
-@pytest.mark.parametrize("min_support", [1, 3, 5])
-def test_frequent_pairs_equal_counting_all_pairs(rng, min_support):
+@pytest.mark.parametrize(
+    ("top", "min_support", "n_giants"), [(80, 1, 0), (80, 3, 0), (80, 5, 1), (80, 3, 10), (2, 2, 3), (5, 3, 10)]
+)
+def test_top_partners_equal_counting_all_pairs(rng, top, min_support, n_giants):
     contents, pairs = random_baskets(rng)
-    alone = Counter(item for items in contents.values() for item in items)
-    together = Counter(pair for items in contents.values() for pair in combinations(sorted(items), 2))
-    expected = sorted((a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= min_support)
-    assert rows(baskets.frequent_pairs(pairs, min_support), "item_a", "item_b", "n_both", "n_a", "n_b") == expected
+    expected = []
+    for item in range(80):
+        together = Counter(other for items in contents.values() if item in items for other in items)
+        ranked = sorted((-n, other) for other, n in together.items() if other != item and n >= min_support)
+        expected += [(item, place, other, -n, together[item]) for place, (n, other) in enumerate(ranked[:top], 1)]
+    assert rows(top_partners(pairs, top, min_support, n_giants)) == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
@@ -140,7 +146,7 @@ def test_similar_baskets_equal_comparing_all_pairs(rng, threshold):
         for (a, one), (b, other) in combinations(contents.items(), 2)
         if min(len(one), len(other)) >= 4 and len(one & other) >= threshold * len(one | other)
     ]
-    assert rows(baskets.similar_baskets(pairs, threshold, min_size=4)) == expected
+    assert rows(similar_baskets(pairs, threshold, min_size=4)) == expected
 
 
 def test_sessions_can_be_merged_in_any_grouping(rng):
