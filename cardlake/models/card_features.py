@@ -22,9 +22,12 @@ RULES_TERMS = rf"regexp_extract_all({_RULES}, r'[\p{{L}}\p{{N}}]+', 0)"
 
 
 def attribute_terms(**more: str) -> str:
-    """An array of the terms for ``ATTRIBUTES`` and any further SQL expressions."""
+    """An array of the terms for ``ATTRIBUTES`` and any further SQL expressions.
+
+    One term is common to all cards, so that a vocabulary is never empty.
+    """
     terms = [f"'{name}=' || coalesce(string({value}), '?')" for name, value in (ATTRIBUTES | more).items()]
-    return f"array({', '.join(terms)})"
+    return f"array('is_card', {', '.join(terms)})"
 
 
 def role(label: str) -> str:

@@ -1,12 +1,14 @@
 """The command line, from a folder of tables to a live warehouse and its reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from cardlake.cli import main
 from cardlake.queries import requests_sql
 from cardlake.queries.dataset import Dataset
+from cardlake.queries.registry import all_queries
 from cardlake.sources.database import configured_or_embedded
 from cardlake.streaming.inbox import land
 from cardlake.tables import COLLECTION_REQUESTS
@@ -62,3 +64,9 @@ def test_publishing_needs_a_configured_database(spark, run, warehouse, settings)
 def test_a_refused_job_says_why_and_exits_with_1(tmp_path, capsys):
     assert main(["load", "--strategy", "LOCAL", "--warehouse", str(tmp_path)]) == 1
     assert "needs a snapshot" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
