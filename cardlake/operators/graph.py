@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
-from cardlake.sources.scratch import materialize, measure
+from cardlake.sources.scratch import materialize, measure, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,14 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Todor, ICDE 2020): each pass merges every node into the neighbour with the lowest hash.
     The graph shrinks by a constant factor per pass, however long its paths are.
     """
-    merges = []
     graph = measure(_undirected(edges, "src", "dst"))
+    merges, passes = [], [graph.rows]
     for salt in count():
         merged_into = _lowest_neighbours(graph.rows, salt)
         merges.append(merged_into)
         renamed = skew_join(graph.rows, merged_into.toDF("src", "new_src"), "src")
         renamed = skew_join(renamed, merged_into.toDF("dst", "new_dst"), "dst")
         graph = measure(_undirected(renamed, "new_src", "new_dst"))
+        passes.append(graph.rows)
         if not graph.count:
             break
 
@@ -36,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = skew_join(earlier, labels.toDF("label", "later"), "label", "left")
         labels = labels.selectExpr("node", "coalesce(later, label) AS label")
     labels = materialize(labels)
+    release(*passes)
     components = labels.groupBy("label").agg(*named(component="min(node)", component_size="count(*)"))
     return skew_join(labels, components, "label").drop("label")
 

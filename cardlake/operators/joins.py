@@ -59,7 +59,7 @@ def tiled_self_join(rows: DataFrame, on: str, row_id: str, tile: int = 256) -> D
         )
 
     cell = [on, "_row", "_column"]
-    matches = _spread(side("_a", "_row", "_column"), cell).join(side("_b", "_column", "_row"), cell)
+    matches = spread(side("_a", "_row", "_column"), cell).join(side("_b", "_column", "_row"), cell)
     return matches.where(f"{row_id}_a <> {row_id}_b").drop("_row", "_column")
 
 
@@ -70,9 +70,9 @@ def count_up_to(rows: DataFrame, limit: str, name: str, block: int = 4096) -> Da
     """
     blocks = rows.selectExpr("*", f"explode(sequence(1L, bigint({limit}), {block}L)) AS _first")
     numbers = f"sequence(_first, least(_first + {block - 1}, {limit}))"
-    return _spread(blocks, blocks.columns).selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
+    return spread(blocks, blocks.columns).selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
 
 
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions, however few they are now."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

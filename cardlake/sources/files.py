@@ -54,10 +54,17 @@ class Location:
             stream.seek(start)
             return bytes(stream.readNBytes(most))
 
-    def write_text(self, content: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(content.encode())
+            stream.write(content)
+
+    def write_text(self, content: str) -> None:
+        self.write_bytes(content.encode())
+
+    def remove(self) -> None:
+        """Delete a file or folder. Only for what the running job has made itself."""
+        self._fs.delete(self._path, True)
 
     def rename(self, target: Location) -> bool:
         """Move to ``target`` unless that exists, and tell whether it happened."""

@@ -17,8 +17,14 @@ def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """Scan a log of raw JSON. If it is one sizeable file, which may not be splittable, deal it to all cores."""
+    """Scan a log of raw JSON, spread well enough for the work of parsing it."""
     rows = read_table(spark, table, *paths)
-    if len(paths) == 1 and (Location(spark, paths[0]).file_size() or 0) > 4 * 2**20:
+    return deal_single_file(rows, paths[0]) if len(paths) == 1 else rows
+
+
+def deal_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """If rows are a scan of one sizeable file, which may not be splittable, deal them to all cores."""
+    spark = rows.sparkSession
+    if (Location(spark, path).file_size() or 0) > 4 * 2**20:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

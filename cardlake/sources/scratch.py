@@ -9,19 +9,24 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cardlake.errors import SettingsError
 from cardlake.functions.sql import named
+from cardlake.sources.files import Location
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+# The folder that this run made for each materialized result.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Measured(NamedTuple):
     """Written rows, their number and any further aggregates taken while they were written."""
@@ -33,7 +38,7 @@ class Measured(NamedTuple):
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{_scope.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -48,8 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        own_folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        Location(spark, folder).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, rows.sparkSession)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and drop the intermediate results that it made on the way."""
+    folder = new_folder(spark, "rows")
+    with scratch_scope(spark):
+        return _write_and_scan(compute(), spark, folder)
+
+
 def measure(rows: DataFrame, reader: SparkSession | None = None, /, **aggregates: str) -> Measured:
     """Materialize ``rows`` and take SQL aggregates over them in the same pass.
 
@@ -69,13 +80,22 @@ def measure(rows: DataFrame, reader: SparkSession | None = None, /, **aggregates
     return Measured(scan, figures.pop("_count"), figures)
 
 
-def _write_and_scan(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    folder = new_folder(spark, "rows")
+def release(*results: DataFrame) -> None:
+    """Drop the files of materialized results that nothing will read again."""
+    for rows in results:
+        Location(rows.sparkSession, _folders.pop(rows)).remove()
+
+
+def _write_and_scan(rows: DataFrame, spark: SparkSession, folder: str | None = None) -> DataFrame:
+    folder = folder or new_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scan = spark.read.schema(rows.schema).parquet(folder)
+    _folders[scan] = folder
+    return scan
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session without one gets a temporary folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
