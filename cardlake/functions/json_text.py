@@ -18,6 +18,8 @@ def parse_json(column: str, schema: str) -> str:
 def is_one_json_value(column: str) -> str:
     """Whether text is a whole JSON value and nothing else; ``from_json`` ignores what follows.
 
-    The text is counted as the start of an array, whose other elements a stray bracket would cut off.
+    The text is put into an array before its own hash. Only if it is one value does that come second,
+    and no text can close the array early and supply the hash itself.
     """
-    return f"(json_array_length('[' || {column} || ',0,0,0]') <=> 4)"
+    proof = f"string(xxhash64({column}))"
+    return f"(get_json_object('[' || {column} || ',' || {proof} || ']', '$[1]') <=> {proof})"

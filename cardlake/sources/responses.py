@@ -35,11 +35,14 @@ def parse_responses(responses: DataFrame, element_type: str) -> DataFrame:
     envelope = "has_more boolean, next_page string, data array<{}>"
     typed = parse_json("body", envelope.format(element_type) + ", _mismatch string")
     loose = parse_json("body", envelope.format("string"))
+    # Read as text, a string element can't be told from an object; read as a variant, it can.
+    kinds = f"coalesce({parse_json('body', 'data array<variant>')}.data, array())"
+    element = f"IF(schema_of_variant(kind) <=> 'STRING', NULL, {parse_json('raw', element_type)})"
     page = f"""
         IF(typed._mismatch IS NULL,
            struct(typed.has_more AS has_more, typed.next_page AS next_page, typed.data AS data),
            struct({loose}.has_more AS has_more, {loose}.next_page AS next_page,
-                  transform({loose}.data, raw -> {parse_json("raw", element_type)}) AS data))
+                  zip_with({loose}.data, {kinds}, (raw, kind) -> {element}) AS data))
     """
     first_attempt = f"IF(status_code = 200 AND {is_one_json_value('body')}, {typed}, NULL)"
     return (

@@ -31,6 +31,7 @@ def test_amounts_may_be_quoted_and_other_keys_are_ignored():
 
 def test_one_misshapen_entry_makes_the_whole_payload_malformed(store):
     payloads = BAD_PAYLOADS + [f'{{"ids": [["aaa", "x", 1], {entry}]}}' for entry in BAD_ENTRIES]
+    payloads += ['{"ids":[["a","b",1]]}' + ",0" * count + "]" for count in range(5)]
     holdings.stage_change_items(store, log(*[request(number, 1, payload=text) for number, text in enumerate(payloads)]))
     assert rows(store.read(holdings.CHANGE_ITEMS)) == []
     assert rows(store.read(holdings.MALFORMED_REQUESTS), "request_id", "payload") == list(enumerate(payloads))
