@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake import tables
 from cardlake.errors import CardlakeError, InputError, SettingsError
-from cardlake.plans import accounts, changes, exports, holdings, load, loader, maintenance, publish
+from cardlake.plans import accounts, changes, exports, holdings, importing, load, loader, maintenance, publish
+from cardlake.plans.service_database import apply_requests
 from cardlake.queries.registry import all_queries
 from cardlake.session import get_session
 from cardlake.sources.database import SETTINGS_PREFIX, Database
@@ -95,11 +96,28 @@ def _export(spark: SparkSession, args: Namespace) -> object:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> object:
-    """Append what it lacks of the catalog to the SQL database in the Spark settings."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise SettingsError(f"set {SETTINGS_PREFIX}.url")
-    return publish.publish_to_database(_existing(spark, args.warehouse), database)
+    """Append the sets and cards that it lacks to the SQL database in the Spark settings, then the freshness stamp."""
+    warehouse, database = _existing(spark, args.warehouse), _database(spark)
+    added = publish.publish_to_database(warehouse, database)
+    publish.publish_freshness(warehouse, database)
+    return added
+
+
+def _sync_database(spark: SparkSession, args: Namespace) -> object:
+    """Make the catalog in that database equal the warehouse's, sending only what differs."""
+    return vars(publish.sync_to_database(_existing(spark, args.warehouse), _database(spark), verify=args.verify))
+
+
+def _import_database(spark: SparkSession, args: Namespace) -> object:
+    """Start a warehouse from the tables of that database."""
+    return importing.import_from_database(_database(spark), Store(spark, args.warehouse))
+
+
+def _apply_to_database(spark: SparkSession, args: Namespace) -> object:
+    """Apply logs of collection requests and sign-ups to the accounts and holdings in that database."""
+    logs = _log(spark, tables.COLLECTION_REQUESTS, args.requests), _log(spark, tables.ACCOUNT_REQUESTS, args.signups)
+    catalog = map(_existing(spark, args.warehouse).read, (tables.CARDS, tables.SETS))
+    return apply_requests(_database(spark), *logs, *catalog, card_ref=args.card_ref, rules=_rules(args))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> object:
@@ -118,10 +136,19 @@ def _repair_type_lines(spark: SparkSession, args: Namespace) -> object:
     return {"repaired": maintenance.repair_type_lines(_existing(spark, args.warehouse), _snapshot(spark, args))}
 
 
+def _remove_withdrawn(spark: SparkSession, args: Namespace) -> object:
+    """Delete the stored cards that a snapshot no longer has."""
+    return {"removed": maintenance.remove_withdrawn_cards(_existing(spark, args.warehouse), _snapshot(spark, args))}
+
+
+def _merge_keys(spark: SparkSession, args: Namespace) -> object:
+    """Merge the names and set codes that are stored under several ids."""
+    return {"merged": maintenance.merge_duplicate_keys(_existing(spark, args.warehouse))}
+
+
 def _tidy(spark: SparkSession, args: Namespace) -> object:
-    """Merge tables that are scattered over many folders, and list the folders no longer in use."""
-    warehouse = _existing(spark, args.warehouse)
-    return {"merged": maintenance.merge_small_folders(warehouse), "superseded": warehouse.superseded_paths()}
+    """Rewrite the tables that many appends have scattered over small files."""
+    return {"merged": maintenance.merge_small_files(_existing(spark, args.warehouse), args.spare_files)}
 
 
 def _query(spark: SparkSession, args: Namespace) -> object:
@@ -134,6 +161,12 @@ def _query(spark: SparkSession, args: Namespace) -> object:
     return {"query": args.name, "output": args.output}
 
 
+def _database(spark: SparkSession) -> Database:
+    if database := Database.from_settings(spark):
+        return database
+    raise SettingsError(f"set {SETTINGS_PREFIX}.url")
+
+
 def _existing(spark: SparkSession, root: str) -> Store:
     store = Store(spark, root)
     if not store.contents():
@@ -170,8 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_adopt, "warehouse", "data")
     loading = command(_load, "warehouse")
     loading.add_argument("--strategy", required=True, choices=loader.STRATEGIES)
-    for location in ("delivery", "snapshot", "responses"):
+    for location in ("delivery", "snapshot"):
         loading.add_argument(f"--{location}", metavar="PATH")
+    loading.add_argument("--responses", metavar="PATH", nargs="+")
     command(_upsert_cards, "warehouse", "snapshot")
 
     updating = command(_update_collections, "warehouse", "requests")
@@ -182,18 +216,23 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("--every", help='such as "1 minute"; by default, stop when the inbox is worked off')
     streaming.add_argument("--alerts", action="store_true", help="record overdrawn holdings")
-    for sub in (updating, replaying, streaming):
+    applying = command(_apply_to_database, "warehouse", "requests", "signups")
+    for sub in (updating, replaying, streaming, applying):
         sub.add_argument("--card-ref", default=changes.CARD_REFS[0], choices=changes.CARD_REFS)
-    for sub in (registering, streaming):
+    for sub in (registering, streaming, applying):
         sub.add_argument("--min-username-length", type=int, default=accounts.DEFAULT_RULES.min_username_length)
         sub.add_argument("--min-password-length", type=int, default=accounts.DEFAULT_RULES.min_password_length)
 
     command(_export, "warehouse", "target").add_argument("name", choices=exports.EXPORTS)
     command(_publish, "warehouse")
+    command(_sync_database, "warehouse").add_argument("--verify", action="store_true", help="compare every row")
+    command(_import_database, "warehouse")
     command(_audit, "warehouse", "findings")
     command(_compact_links, "warehouse")
     command(_repair_type_lines, "warehouse", "snapshot")
-    command(_tidy, "warehouse")
+    command(_remove_withdrawn, "warehouse", "snapshot")
+    command(_merge_keys, "warehouse")
+    command(_tidy, "warehouse").add_argument("--spare-files", type=int, default=64, help="how many are tolerated")
     querying = command(_query, "data")
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new folder for the result; by default it is shown")

@@ -11,7 +11,3 @@ class SettingsError(CardlakeError):
 
 class InputError(CardlakeError):
     """An input is missing or so damaged that the job must not go on."""
-
-
-class WriteConflictError(CardlakeError):
-    """Another job changed a table between this job's read and its write."""

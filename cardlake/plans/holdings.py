@@ -53,7 +53,7 @@ def _sum_quantities(rows: DataFrame) -> DataFrame:
 
 
 # Totals of zero or less stay, so that the order of requests makes no difference.
-CURRENT_HOLDINGS = RunningTable(HOLDINGS, _sum_quantities)
+CURRENT_HOLDINGS = RunningTable(HOLDINGS, ("user_id", "card_id"), _sum_quantities)
 
 
 def quantity_changes(judged: DataFrame) -> DataFrame:

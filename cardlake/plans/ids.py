@@ -9,12 +9,16 @@ def highest_id_in_use(warehouse: Store, table: Table) -> int:
     """The highest id that the table has or that another table points to.
 
     Orphans count, or a new account could inherit the collection of a deleted one. Only the first
-    insert into a table has to scan for this.
+    insert into a table has to scan for this; every insert leaves a ``last_id_note``.
     """
-    remembered = warehouse.highest_id(table)
+    remembered = warehouse.note(f"{table.name}_last_id")
     if remembered is not None:
         return remembered
     pointers = [
         warehouse.read(child).selectExpr(f"{column} AS id") for child, column, parent in FOREIGN_KEYS if parent is table
     ]
     return highest_id(warehouse.read(table), *pointers)
+
+
+def last_id_note(table: Table, last_id: int) -> dict[str, int]:
+    return {f"{table.name}_last_id": last_id}

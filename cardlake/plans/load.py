@@ -8,6 +8,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -16,23 +17,13 @@ from cardlake.operators.diff import unseen_keys, unseen_rows
 from cardlake.operators.joins import matching
 from cardlake.operators.keys import assign_keys, resolve_key
 from cardlake.plans import normalise
-from cardlake.plans.ids import highest_id_in_use
-from cardlake.schemas import text
+from cardlake.plans.freshness import CHANGED, Stamp
+from cardlake.plans.ids import highest_id_in_use, last_id_note
+from cardlake.schemas import BULK_CARD, CARD, text
 from cardlake.sources.dumps import read_dump, refusing_malformed
 from cardlake.sources.scratch import materialize, measure, scratch_scope
 from cardlake.sources.store import Append, Replace, Store, Write
-from cardlake.tables import (
-    CARD_CONTENT,
-    CARDS,
-    CATALOG_TABLES,
-    FACES,
-    LINKS,
-    LOOKUP_KINDS,
-    LOOKUPS,
-    SETS,
-    TYPE_LINES,
-    Table,
-)
+from cardlake.tables import CARD_CONTENT, CARDS, FACES, LINKS, LOOKUP_KINDS, LOOKUPS, SETS, TYPE_LINES, Table
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +31,6 @@ log = logging.getLogger(__name__)
 REJECTED_SETS = Table("rejected_sets", {**normalise.STAGED_SETS.fields, **text("reason")})
 REJECTED_CARDS = Table("rejected_cards", {**normalise.STAGED_CARDS.fields, **text("reason")})
 
-FRESHNESS = Table("freshness", {"last_updated": "timestamp"})
-
 CHILD_TABLES = {"faces": FACES, "links": LINKS, "type_lines": TYPE_LINES}
 
 _SET_PROBLEM = "CASE WHEN shorthand IS NULL THEN 'no_code' WHEN set_type_id IS NULL THEN 'no_set_type' END"
@@ -100,10 +89,11 @@ class CatalogLoad:
     Stored tables are then only scanned for their keys, and not shuffled.
     """
 
-    def __init__(self, warehouse: Store, small_batch: bool = False):
+    def __init__(self, warehouse: Store, small_batch: bool = False, stamp: Stamp | None = None):
         self.warehouse = warehouse
         self.report = LoadReport()
         self._small_batch = small_batch
+        self._stamp = stamp or Stamp.from_settings(warehouse.spark)
 
     def run(self, steps: Mapping[str, Callable[[], object]], stop_after: str | None = None) -> LoadReport:
         """Run steps in order, up to and including the one named ``stop_after``."""
@@ -124,7 +114,7 @@ class CatalogLoad:
         per_kind = {kind: f"count_if(kind = '{kind}')" for kind in LOOKUP_KINDS}
         new = assign_keys(unseen, ["kind", "name"], last_id, **per_kind)
         if new.count:
-            self.warehouse.write(Append(LOOKUPS, new.rows, last_id + new.count))
+            self.warehouse.write(Append(LOOKUPS, new.rows, CHANGED | last_id_note(LOOKUPS, last_id + new.count)))
         self.report.added.update(new.figures)
 
     def add_sets(self, sets: DataFrame) -> None:
@@ -145,7 +135,8 @@ class CatalogLoad:
             .selectExpr(*[f"{details.get(name, name)} AS {name}" for name in SETS.fields])
         )
         if changed.count:
-            self.warehouse.replace(SETS, stored.join(changed.rows, "id", "anti").unionByName(changed.rows))
+            merged = stored.join(changed.rows, "id", "anti").unionByName(changed.rows)
+            self.warehouse.write(Replace(SETS, merged, CHANGED))
         self.report.updated["sets"] += changed.count
 
     def add_cards(self, documents: DataFrame) -> None:
@@ -178,7 +169,7 @@ class CatalogLoad:
         if len(only) > 1:
             parents = materialize(parents)
         missing = {"faces": self._missing_faces, "links": self._missing_links, "type_lines": self._missing_type_lines}
-        counts = self.warehouse.write(*[Append(CHILD_TABLES[name], missing[name](parents)) for name in only])
+        counts = self.warehouse.write(*[Append(CHILD_TABLES[name], missing[name](parents), CHANGED) for name in only])
         self.report.added.update({name: counts[CHILD_TABLES[name]] for name in only})
 
     def stamp(self, *closing: Write) -> None:
@@ -186,11 +177,9 @@ class CatalogLoad:
 
         ``closing`` writes are published together with the stamp.
         """
-        warehouse = self.warehouse
-        self.report.stamped = max(map(warehouse.version, CATALOG_TABLES)) > warehouse.version(FRESHNESS)
-        if self.report.stamped:
-            closing += (Replace(FRESHNESS, warehouse.spark.sql("SELECT current_timestamp() AS last_updated")),)
-        warehouse.write(*closing)
+        stamping = self._stamp.writes(self.warehouse)
+        self.report.stamped = bool(stamping)
+        self.warehouse.write(*closing, *stamping)
 
     def _stored(self, table: Table, batch: DataFrame, key: str) -> DataFrame:
         rows = self.warehouse.read(table)
@@ -228,11 +217,12 @@ class CatalogLoad:
         self.report.rejected[label] += figures["rejected"]
 
         writes: list[Write] = []
+        notes = CHANGED | last_id_note(table, last_id + n_accepted)
         accepted = rows.where("reason IS NULL").select(*table.fields)
         if new_base is not None:
-            writes.append(Replace(table, new_base.unionByName(accepted)))
+            writes.append(Replace(table, new_base.unionByName(accepted), notes))
         elif n_accepted:
-            writes.append(Append(table, accepted, last_id + n_accepted))
+            writes.append(Append(table, accepted, notes))
         if figures["rejected"] or (count and self.warehouse.folders(quarantine)):
             earlier = self.warehouse.read(quarantine)
             untouched = earlier.join(rows, earlier["source_id"].eqNullSafe(rows["source_id"]), "anti")
@@ -252,17 +242,19 @@ def load_feed(
     *,
     children: Sequence[str] = tuple(CHILD_TABLES),
     stop_after: str | None = None,
+    stamp: Stamp | None = None,
 ) -> LoadReport:
-    """Insert whatever is new in a bulk feed. Stored rows never change.
+    """Insert whatever is new in a bulk feed, which may lack fields or have more. Stored rows never change.
 
     The steps are ``names``, ``sets``, ``cards``, ``children`` and ``stamp``.
     """
-    load, documents = CatalogLoad(warehouse), normalise.first_documents(feed)
+    load, feed = CatalogLoad(warehouse, stamp=stamp), normalise.conform_cards(feed, BULK_CARD)
+    documents = cache(lambda: materialize(normalise.first_documents(feed).select(*CARD)))
     steps = {
         "names": lambda: load.add_names(normalise.used_names(feed)),
         "sets": lambda: load.add_sets(normalise.bulk_sets(feed)),
-        "cards": lambda: load.add_cards(documents),
-        "children": lambda: load.add_children(documents, children),
+        "cards": lambda: load.add_cards(documents()),
+        "children": lambda: load.add_children(documents(), children),
         "stamp": load.stamp,
     }
     with scratch_scope(warehouse.spark):

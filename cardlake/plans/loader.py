@@ -1,6 +1,7 @@
 """The loader's entry point: settings choose where the catalog comes from."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,14 @@ class LoaderSettings:
 
     ``DOWNLOAD`` lands the dump in ``delivery`` as the ``snapshot`` and loads that. ``LOCAL`` loads
     the ``snapshot`` as it is, which may also be a plain JSON dump. ``API`` syncs from the Parquet
-    table of saved ``responses``.
+    table of saved ``responses``, which may lie in several folders.
     """
 
     strategy: str
     warehouse: str
     snapshot: str | None = None
     delivery: str | None = None
-    responses: str | None = None
+    responses: str | Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if self.strategy not in _LOCATIONS:
@@ -45,9 +46,10 @@ class LoaderSettings:
                 raise SettingsError(f"strategy {self.strategy} needs a {name} location")
 
     @property
-    def source(self) -> str:
-        """The location that the strategy reads from."""
-        return getattr(self, _LOCATIONS[self.strategy][0])
+    def sources(self) -> list[str]:
+        """The locations that the strategy reads from."""
+        given = getattr(self, _LOCATIONS[self.strategy][0])
+        return [given] if isinstance(given, str) else list(given)
 
 
 def land_snapshot(snapshot: Store, delivery: str) -> int:
@@ -61,12 +63,13 @@ def land_snapshot(snapshot: Store, delivery: str) -> int:
 
 def run_loader(spark: SparkSession, settings: LoaderSettings) -> LoadReport:
     """Run one load and report what it did. A failed run raises, and can simply be repeated."""
-    if not Location(spark, settings.source).exists():
-        raise InputError(f"there is nothing to load at {settings.source}")
+    for source in settings.sources:
+        if not Location(spark, source).exists():
+            raise InputError(f"there is nothing to load at {source}")
     log.info("%s load into %s", settings.strategy, settings.warehouse)
     warehouse = Store(spark, settings.warehouse)
     if settings.strategy == "API":
-        return sync_catalog(warehouse, read_for_parsing(spark, API_RESPONSES, settings.responses))
+        return sync_catalog(warehouse, read_for_parsing(spark, API_RESPONSES, *settings.sources))
 
     snapshot = Store(spark, settings.snapshot)
     if settings.strategy == "DOWNLOAD":

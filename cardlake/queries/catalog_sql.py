@@ -44,7 +44,7 @@ SELECT shorthand, count(*) AS db_count, count(*) - count(text) AS n_null_text,
 FROM db_cards JOIN db_sets s ON s.id = card_set_id GROUP BY shorthand"""
 
 PUBLISHED_ROW_COUNTS = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS rows_sent, count(*) AS n_rows FROM (SELECT DISTINCT * FROM {name})"
+    f"SELECT '{name}' AS table_name, count(*) AS rows_sent, count(*) AS n_rows FROM {name}"
     for name in ("db_lookups", "db_sets", "db_cards", "db_faces", "db_links", "db_type_lines")
 )
 

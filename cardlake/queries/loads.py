@@ -13,6 +13,7 @@ from cardlake.reports.catalog import assemble_type_lines
 from cardlake.reports.drift import cards_per_set, with_card_names
 from cardlake.schemas import text
 from cardlake.sources import responses as saved
+from cardlake.sources.scratch import materialize
 from cardlake.sources.store import Store
 from cardlake.streaming import inbox
 from cardlake.streaming.feed import stream_feed
@@ -120,10 +121,11 @@ def resume_incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     stopped = data.warehouse_copy()
     sync.sync_catalog(stopped, data.responses, stop_after="cards")
+    unfinished = materialize(stopped.read(sync.UNFINISHED_SETS))
     warehouse = Store(spark, stopped.root)
     sync.sync_catalog(warehouse, data.responses)
 
-    first_pages = data.responses.join(stopped.read(sync.UNFINISHED_SETS), "set_code", "semi")
+    first_pages = data.responses.join(unfinished, "set_code", "semi")
     crawled = saved.documents(saved.card_pages(first_pages, text("id"))).selectExpr("id AS source_id").distinct()
     return _load_state(data, warehouse, warehouse.read(CARDS).join(crawled, "source_id", "semi"))
 
@@ -136,7 +138,7 @@ def run_loader(spark: SparkSession, data_dir: str) -> DataFrame:
         "warehouse": warehouse.root,
         "snapshot": data.new_store("snapshot").root,
         "delivery": data.feed_as_dump(),
-        "responses": data.paths(API_RESPONSES)[0],
+        "responses": data.paths(API_RESPONSES),
     }
     for strategy in ("DOWNLOAD", "API"):
         loader.run_loader(spark, loader.LoaderSettings(strategy, **locations))

@@ -1,5 +1,7 @@
 """Comparing the warehouse with upstream, auditing it and repairing it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators.diff import count_sides
@@ -9,7 +11,8 @@ from cardlake.plans.normalise import first_documents
 from cardlake.queries.dataset import Dataset
 from cardlake.reports import drift
 from cardlake.sources import responses as saved
-from cardlake.tables import LINKS, LOOKUPS, TYPE_LINES
+from cardlake.sources.store import Store
+from cardlake.tables import FOREIGN_KEYS, LINKS, LOOKUPS, SETS, TYPE_LINES
 
 
 def stale_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,26 @@ def repair_type_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = warehouse.read(TYPE_LINES).join(warehouse.read(maintenance.TYPE_LINE_REPAIRS), "card_id")
     rebuilt = follow_key(rebuilt, "type_id", warehouse.read(LOOKUPS), type_name="name")
     return rebuilt.select("card_id", "type_order", "type_name", "rows_before")
+
+
+def merge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name and set with the id that stays for it, and what pointed to it before and after the merge."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    maintenance.merge_duplicate_keys(warehouse)
+    parents = (LOOKUPS, SETS)
+
+    def pointers(source: Dataset | Store) -> DataFrame:
+        columns = [
+            source.read(table).selectExpr(f"'{parent.name}' AS table_name", f"{column} AS id")
+            for table, column, parent in FOREIGN_KEYS
+            if parent in parents
+        ]
+        return reduce(DataFrame.union, columns)
+
+    counts = count_sides(pointers(data), pointers(warehouse)).toDF("table_name", "id", "refs_before", "refs_after")
+    names, sets = [
+        maintenance.surviving_ids(data.read(table), table).selectExpr(f"'{table.name}' AS table_name", "*")
+        for table in parents
+    ]
+    return names.union(sets).join(counts, ["table_name", "id"], "left").fillna(0)

@@ -96,3 +96,18 @@ SELECT c.id AS card_id, type_order, type_name,
 FROM db_cards c JOIN feed_tokens t ON t.id = c.source_id
 WHERE c.id IN (SELECT card_id FROM db_type_lines GROUP BY card_id, type_order
                HAVING count(*) > 1 OR count(type_id) = 0)"""
+
+MERGED_KEYS = """
+WITH pointers AS (
+    SELECT 'db_sets' AS table_name, card_set_id AS id FROM db_cards
+    UNION ALL SELECT 'db_lookups', unnest([rarity_id, layout_id]) FROM db_cards
+    UNION ALL SELECT 'db_lookups', set_type_id FROM db_sets
+    UNION ALL SELECT 'db_lookups', type_id FROM db_type_lines
+),
+counted AS (
+    SELECT *, (SELECT count(*) FROM pointers p WHERE p.table_name = k.table_name AND p.id = k.id) AS refs_before
+    FROM (SELECT 'db_lookups' AS table_name, id, max(id) OVER (PARTITION BY kind, name) AS kept_id FROM db_lookups
+          UNION ALL SELECT 'db_sets', id, max(id) OVER (PARTITION BY shorthand) FROM db_sets) k
+)
+SELECT *, IF(id = kept_id, sum(refs_before) OVER (PARTITION BY table_name, kept_id), 0)::BIGINT AS refs_after
+FROM counted"""

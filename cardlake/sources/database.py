@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from cardlake.errors import SettingsError
 from cardlake.sources.scans import read_table
+from cardlake.sources.scratch import materialize
 from cardlake.tables import Table
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.cardlake.jdbc"
 
 
+def range_column(table: Table) -> str:
+    """The integer column by whose ranges a table is read: its first."""
+    return next(iter(table.fields))
+
+
+def column_list(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its properties (such as user and password) and a limit on parallel connections."""
+    """A JDBC URL, its properties (such as user and password) and a limit on parallel connections.
+
+    Statements are standard SQL, with columns in double quotes and ``MERGE`` for updates.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
@@ -41,50 +57,105 @@ class Database:
         """The result of a query that the database runs, over one connection."""
         return self._reader().option("query", sql).load()
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table in parallel ranges of its ``id``."""
-        with closing(self._connect()) as connection:
-            key = _quoted(connection, "id")
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {table.name}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return self._reader().load(
-            dbtable=table.name,
-            partitionColumn="id",
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
+    def numbers(self, sql: str) -> list[int]:
+        """The one row of integers that a query gives; nulls are 0."""
+        with closing(self.connect()) as connection:
+            row = connection.createStatement().executeQuery(sql)
+            row.next()
+            return [row.getLong(number + 1) for number in range(row.getMetaData().getColumnCount())]
+
+    def key_range(self, table: Table, column: str | None = None) -> list[int]:
+        """The lowest and highest value of an integer column, by default of the ``range_column``."""
+        column = column or range_column(table)
+        return self.numbers(f'SELECT MIN("{column}"), MAX("{column}") FROM {table.name}')
+
+    def read(self, table: Table, conditions: Sequence[str] | None = None) -> DataFrame:
+        """Scan a table in parallel ranges, or only the rows that meet one of some disjoint SQL conditions."""
+        if conditions is None:
+            lowest, highest = self.key_range(table)
+            reader = self._reader().options(lowerBound=lowest, upperBound=highest, numPartitions=self.connections)
+            rows = reader.load(dbtable=table.name, partitionColumn=range_column(table))
+        else:
+            rows = self._reader().jdbc(self.url, table.name, predicates=list(conditions)).coalesce(self.connections)
+        return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.fields.items()])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows by column name, in one transaction per connection."""
-        writer = rows.write.format("jdbc").options(url=self.url, **self.properties).mode("append")
-        writer.save(dbtable=table.name, numPartitions=self.connections, batchsize=10_000)
-
-    def ensure_table(self, table: Table) -> None:
-        """Create a missing table, with a unique index that keeps a repeated task from doubling rows."""
+        self._writer(rows).save(dbtable=table.name, numPartitions=self.connections, batchsize=10_000)
+
+    def insert(self, table: Table, rows: DataFrame, key: Sequence[str] = ("id",), attempts: int = 3) -> None:
+        """Insert rows exactly once into a table with a unique index on ``key``.
+
+        A task that is lost after its commit fails on that index when Spark repeats it. What is
+        still missing then is sent again.
+        """
+        try:
+            self.append(table, rows.select(*table.fields))
+        except Py4JJavaError:
+            if attempts == 1:
+                raise
+            log.warning("inserting into %s failed; sending what is still missing", table.name)
+            self.insert(table, materialize(rows.join(self.read(table), list(key), "anti")), key, attempts - 1)
+
+    def execute(self, *statements: str | tuple) -> list[int]:
+        """Run statements in one transaction and count the rows of each. A tuple is a statement and its values."""
+        with closing(self.connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                counts = []
+                for sql, *values in [(item,) if isinstance(item, str) else item for item in statements]:
+                    statement = connection.prepareStatement(sql)
+                    for number, value in enumerate(values, 1):
+                        statement.setObject(number, value)
+                    counts.append(statement.executeUpdate())
+                connection.commit()
+                return counts
+            except BaseException:
+                connection.rollback()
+                raise
+
+    @contextmanager
+    def staged(self, rows: DataFrame, key: Sequence[str] = ("id",)) -> Iterator[str]:
+        """Load rows in parallel into a table of their own, for statements to read, and drop it afterwards."""
+        stage = Table(f"stage_{uuid.uuid4().hex[:20]}", dict(rows.dtypes))
+        self.create(stage, key)
+        try:
+            self.insert(stage, rows, key)
+            yield stage.name
+        finally:
+            self.execute(f"DROP TABLE {stage.name}")
+
+    def has(self, table: Table) -> bool:
         with suppress(Py4JJavaError, PySparkException):
-            self._reader().load(dbtable=table.name)
-            return
-        self.append(table, read_table(self.spark, table))
-        with closing(self._connect()) as connection:
-            index = f"CREATE UNIQUE INDEX {table.name}_by_id ON {table.name} ({_quoted(connection, 'id')})"
-            connection.createStatement().executeUpdate(index)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
-
-    def _connect(self):
+            self.numbers(f"SELECT COUNT(*) FROM {table.name} WHERE 1 = 0")
+            return True
+        return False
+
+    def ensure_table(self, table: Table, key: Sequence[str] = ("id",)) -> None:
+        if not self.has(table):
+            self.create(table, key)
+
+    def create(self, table: Table, key: Sequence[str] = ()) -> None:
+        """Create a table, with a unique index on ``key`` that keeps a repeated task from doubling rows."""
+        short_texts = ", ".join(f"`{name}` VARCHAR(255)" for name in key if table.fields[name] == "string")
+        types = {"createTableColumnTypes": short_texts} if short_texts else {}
+        self._writer(read_table(self.spark, table)).save(dbtable=table.name, **types)
+        if key:
+            self.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({column_list(key)})")
+
+    def connect(self):
+        """A JDBC connection of the application's own process, which the caller must close."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(url=self.url, **self.properties).mode("append")
 
-def _quoted(connection, column: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{column}{quote}"
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
 
 
 @contextmanager

@@ -2,11 +2,8 @@
 
 import json
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,72 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.errors import InputError
-from cardlake.functions.sql import POSITION_IN_PARTITION
-from cardlake.schemas import BULK_CARD, Fields, as_upstream, ddl
+from cardlake.functions.json_text import is_one_json_value
+from cardlake.functions.sql import POSITION_IN_PARTITION, once
+from cardlake.schemas import BULK_CARD, Fields, as_upstream, struct_of
 from cardlake.sources.files import Location
 
 # An optional file in a dump's folder that maps the name of every other file to its size.
 PACKING_LIST = "_files.json"
 
-DUMP_OPTIONS = {"multiLine": "true", "mode": "FAILFAST", "allowSingleQuotes": "false"}
+_STRICT = "map('mode', 'FAILFAST', 'allowSingleQuotes', 'false')"
 
-# Files up to this size are opened to see whether they hold anything but white space.
-_BLANK_FILE_BYTES = 256
+_WITHOUT_LEAD = r"trim(LEADING ' \t\r\n\uFEFF' FROM value)"
 
-# How far into a large file its second document is looked for.
-_HEAD_BYTES = 2**20
 
-
-def read_dump(spark: SparkSession, path: str, fields: Fields = BULK_CARD, split_above: int = 128 * 2**20) -> DataFrame:
-    """Scan one dump file or a folder of them.
-
-    Spark parses a JSON array in one task. A file of more than ``split_above`` bytes is cut between
-    its documents and parsed in parallel instead, provided that each document starts a line.
+def read_dump(spark: SparkSession, path: str, fields: Fields = BULK_CARD) -> DataFrame:
+    """Scan one dump file or all files at any depth under a folder.
 
     Absent fields are null and undeclared ones are dropped. Documents without a ``feed_pos`` are
-    numbered in reading order. A missing or empty file raises ``InputError`` here; a malformed one
-    fails the first action, see ``refusing_malformed``.
+    numbered by the path of their file and their place in it. A missing or empty file raises
+    ``InputError`` here; a malformed one fails the first action, see ``refusing_malformed``.
     """
-    dump, schema = Location(spark, path), ddl(as_upstream(fields))
-    by_opening = defaultdict(list)
-    for name, size in _checked_files(spark, path).items():
-        by_opening[_document_opening(dump.child(name), size) if size > split_above else None].append(name)
-
-    scans = []
-    for opening, names in by_opening.items():
-        files = [path] if len(by_opening) == 1 else [dump.child(name).uri() for name in names]
-        if opening is None:
-            scans.append(spark.read.schema(schema).options(**DUMP_OPTIONS).json(files))
-        else:
-            scans.append(_parse_pieces(spark.read.text(files, lineSep=opening), schema))
-    return with_positions(reduce(DataFrame.union, scans).toDF(*fields))
+    if not check_delivery(spark, path):
+        raise InputError(f"there is no dump at {path}")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS file")
+    return with_positions(parse_files(files, fields), listing)
 
 
-def _document_opening(file: Location, size: int) -> str | None:
-    """The line break, indent and brace with which each document of a whole file begins, if any.
+def parse_files(files: DataFrame, fields: Fields = BULK_CARD) -> DataFrame:
+    """The documents of a whole-text scan, each with its ``file`` and its ``position`` there.
 
-    JSON allows no line break within a string, and nested objects are indented further.
+    A file must be exactly one array of objects, whatever its size and white space. Spark's JSON
+    source would take a lone object too, and ignore all that follows the first value. Files are
+    parsed in parallel, each by one task.
     """
-    head = file.read_bytes(most=_HEAD_BYTES)
-    found = re.match(rb"\[\r?(\n[ \t]+\{|\n\{(?=.*\},\r?\n))", head)
-    is_whole = file.read_bytes(start=max(size - _BLANK_FILE_BYTES, 0)).rstrip().endswith(b"\n]")
-    return found[1].decode() if found and head.count(found[1]) > 1 and is_whole else None
-
-
-def _parse_pieces(pieces: DataFrame, schema: str) -> DataFrame:
-    """Parse the texts between document openings: the rest of a document, then a comma or the bracket."""
-    # As an array, a piece that ends in a comma takes in the added 0, and the last piece closes before it.
-    is_one_document = (
-        r"json_array_length('[{' || value || '0]') = IF(endswith(value, ',') OR endswith(value, ',\r'), 2, 1)"
+    schema = f"array<{struct_of(as_upstream(fields))}>"
+    refusal = "raise_error('MALFORMED_RECORD in ' || file)"
+    is_one_array = f"startswith(text, '[') AND is_valid_utf8(text) AND {is_one_json_value('text')}"
+    array = f"from_json(IF({is_one_array}, text, {refusal}), '{schema}', {_STRICT})"
+    objects = f"transform({array}, item -> coalesce(item, {refusal}))"
+    return (
+        files.selectExpr("_metadata.file_path AS file", f"{once(_WITHOUT_LEAD)} AS text")
+        .selectExpr("file", f"posexplode({objects}) AS (position, document)")
+        .select("file", "position", "document.*")
+        .toDF("file", "position", *fields)
     )
-    document = F.expr(f"IF({is_one_document}, '{{' || value, raise_error('MALFORMED_RECORD'))")
-    documents = pieces.where(r"value NOT IN ('[', '[\r')")
-    return documents.select(F.inline(F.array(F.from_json(document, schema, DUMP_OPTIONS))))
 
 
-def with_positions(documents: DataFrame) -> DataFrame:
-    """Number the documents of a file scan that have no ``feed_pos`` of their own."""
-    return documents.withColumn("feed_pos", F.expr("coalesce(feed_pos, monotonically_increasing_id())"))
+def with_positions(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Number the parsed documents that have no ``feed_pos`` of their own.
+
+    ``files`` has each ``file`` once, so it is no larger than the listing that Spark holds for the scan.
+    """
+    numbered = files.selectExpr("posexplode(sort_array(collect_list(file))) AS (file_no, file)")
+    position = F.expr("coalesce(feed_pos, shiftleft(bigint(file_no), 32) + position)")
+    placed = documents.join(F.broadcast(numbered), "file", "left").withColumn("feed_pos", position)
+    return placed.drop("file", "file_no", "position")
 
 
 @contextmanager
@@ -115,24 +102,16 @@ def write_dump(documents: DataFrame, folder: str, documents_per_file: int = 20_0
         .text(folder)
     )
     dump = Location(spark, folder)
-    dump.child(PACKING_LIST).write_text(json.dumps(_data_files(dump)))
-
+    (dump / PACKING_LIST).write_text(json.dumps(dump.data_files()))
 
-def _data_files(dump: Location) -> dict[str, int]:
-    return {name: size for name, size in dump.file_sizes().items() if not name.startswith(("_", "."))}
 
-
-def _checked_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The sizes of the files. Raises for what Spark passes over in silence: empty or absent ones."""
+def check_delivery(spark: SparkSession, path: str) -> int:
+    """Count the files at a path. Raises for what Spark passes over in silence: empty or absent ones."""
     dump = Location(spark, path)
-    sizes = _data_files(dump) if dump.exists() else {}
-    if not sizes:
-        raise InputError(f"there is no dump at {path}")
-    packing_list = Location(spark, f"{path}/{PACKING_LIST}")
-    promised = json.loads(packing_list.read_bytes()) if packing_list.exists() else {}
+    sizes = dump.data_files() if dump.exists() else {}
+    packing_list = dump / PACKING_LIST
+    promised = json.loads(packing_list.read_bytes()) if "" not in sizes and packing_list.exists() else {}
     for name, size in (sizes | promised).items():
-        if sizes.get(name) != size:
-            raise InputError(f"{name} of the dump {path} is missing or cut off")
-        if size <= _BLANK_FILE_BYTES and not dump.child(name).read_bytes().strip():
-            raise InputError(f"{name} of the dump {path} is empty")
-    return sizes
+        if not size or sizes.get(name) != size:
+            raise InputError(f"{(dump / name).uri()} is missing, empty or cut off")
+    return len(sizes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,12 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Location:
+        """The entry below this folder, or this very location for an empty name."""
+        entry = copy(self)
+        entry._path = self._path.suffix(f"/{name}")
+        return entry
+
     def uri(self) -> str:
         """The absolute form, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
@@ -27,32 +34,27 @@ class Location:
         status = self._fs.getFileStatus(self._path)
         return status.getLen() if status.isFile() else None
 
-    def file_sizes(self) -> dict[str, int]:
-        """Names and byte sizes of the files in this folder, or of this one file."""
-        entries = self._fs.listStatus(self._path)
-        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
-
-    def child(self, name: str) -> Location:
-        """The entry of this folder that has the name. A file is its own only entry."""
-        return self if self.file_size() is not None else Location(self._spark, f"{self._path.toString()}/{name}")
-
-    def subfolders(self) -> list[str]:
-        """Names of the folders in this folder."""
-        entries = self._fs.listStatus(self._path)
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-
-    def last_match(self) -> Location | None:
-        """Read the path as a glob pattern and return the match that sorts last."""
-        matches = self._fs.globStatus(self._path)
-        if not matches:
-            return None
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString())
-
-    def read_bytes(self, start: int = 0, most: int = 2**30) -> bytes:
-        """The content of a small file, or a part of a large one."""
+    def data_files(self) -> dict[str, int]:
+        """Relative paths and sizes of the files at any depth that Spark doesn't take for hidden.
+
+        A file is its own only entry, under the empty path.
+        """
+        if (size := self.file_size()) is not None:
+            return {"": size}
+        sizes = {}
+        for entry in self._fs.listStatus(self._path):
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                sizes[name] = entry.getLen()
+            else:
+                sizes |= {f"{name}/{inner}": size for inner, size in (self / name).data_files().items()}
+        return sizes
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         with closing(self._fs.open(self._path)) as stream:
-            stream.seek(start)
-            return bytes(stream.readNBytes(most))
+            return bytes(stream.readAllBytes())
 
     def write_bytes(self, content: bytes) -> None:
         """Create the file; it must not exist yet."""
@@ -66,6 +68,16 @@ class Location:
         """Delete a file or folder. Only for what the running job has made itself."""
         self._fs.delete(self._path, True)
 
-    def rename(self, target: Location) -> bool:
-        """Move to ``target`` unless that exists, and tell whether it happened."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.uri()} to {target.uri()}")
+
+    def become(self, target: Location) -> None:
+        """Make this file the new content of ``target``, in one step where the file system can."""
+        hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext._gateway
+        options = gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        paths = [self._fs.makeQualified(location._path) for location in (self, target)]
+        hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(*paths, options)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cardlake.operators.diff import unseen_keys
+from cardlake.operators.joins import matching
 from cardlake.sources.store import Append, Replace, Store, Write
 from cardlake.tables import Table
 
@@ -13,11 +15,13 @@ from cardlake.tables import Table
 class RunningTable:
     """A table that takes frequent upserts without being rewritten for each.
 
-    Increments are appended to a side table and merged in by ``combine`` on reading. Once
-    ``max_pending`` of them have piled up, the merged rows are written out as the table.
+    Increments are appended to a side table. ``combine`` folds them into the stored rows of their
+    ``key``, which is never null; all other stored rows are only scanned, not shuffled. Once
+    ``max_pending`` increments have piled up, the result is written out as the table.
     """
 
     settled: Table
+    key: tuple[str, ...]
     combine: Callable[[DataFrame], DataFrame]
     max_pending: int = 24
 
@@ -25,22 +29,27 @@ class RunningTable:
     def pending(self) -> Table:
         return Table(f"{self.settled.name}_pending", self.settled.fields)
 
-    def read(self, store: Store, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``only`` may select whole keys before the increments are merged."""
+    def read(self, store: Store, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``only`` may select a few whole keys before the increments are merged."""
         settled = store.read(self.settled)
         if not store.folders(self.pending):
-            return only(settled)
-        return self.combine(only(settled.unionByName(store.read(self.pending))))
+            return only(settled) if only else settled
+        pending = store.read(self.pending)
+        return self.combine(only(settled.unionByName(pending))) if only else self._merge(settled, pending)
 
     def upsert(self, store: Store, increment: DataFrame) -> list[Write]:
         """The writes that merge in an increment as cheaply as possible."""
-        if len(store.folders(self.pending)) < self.max_pending:
-            return [Append(self.pending, increment)]
+        n_pending = store.note(self.pending.name, 0)
+        if n_pending < self.max_pending:
+            return [Append(self.pending, increment, {self.pending.name: n_pending + 1})]
         return self.settle(store, increment)
 
-    def settle(self, store: Store, increment: DataFrame | None = None) -> list[Write]:
+    def settle(self, store: Store, increment: DataFrame) -> list[Write]:
         """The writes that leave all current rows, and the increment, in the settled table."""
-        rows = store.read(self.settled).unionByName(store.read(self.pending))
-        if increment is not None:
-            rows = rows.unionByName(increment.select(*self.settled.fields))
-        return [Replace(self.settled, self.combine(rows)), Replace(self.pending)]
+        increments = store.read(self.pending).unionByName(increment.select(*self.settled.fields))
+        merged = self._merge(store.read(self.settled), increments)
+        return [Replace(self.settled, merged), Replace(self.pending, notes={self.pending.name: 0})]
+
+    def _merge(self, settled: DataFrame, increments: DataFrame) -> DataFrame:
+        touched = self.combine(matching(settled, increments, self.key).unionByName(increments))
+        return unseen_keys(settled, increments, self.key).unionByName(touched).select(*self.settled.fields)

@@ -1,9 +1,11 @@
-"""A folder of tables whose writes become visible together or not at all.
+"""A folder of plain tables, ``<root>/<table>``, that one job at a time writes and any tool can read.
 
-Spark can neither overwrite a Parquet table that it is reading nor append to two tables at once.
-So every write goes to a new folder, and a small numbered JSON index then names the folders that
-make up each table. A job that dies on the way leaves the previous index, and with it the
-previous tables. Nothing is ever deleted here: see ``Store.superseded_paths``.
+Spark can neither overwrite a table that it is reading nor append to two tables at once. So new
+files are first written to ``_staging``. ``_state.json`` then notes which of them go where, and they
+are moved into place. A job that dies before that note leaves the old tables; after it, whoever
+opens the store next finishes the moves.
+
+A replaced table is not deleted but set aside under ``_replaced``, where nothing reads it.
 """
 
 from __future__ import annotations
@@ -12,36 +14,37 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from cardlake.errors import SettingsError, WriteConflictError
+from cardlake.errors import SettingsError
 from cardlake.functions.sql import named
 from cardlake.sources.files import Location
 from cardlake.sources.scans import read_table
 from cardlake.tables import Table
 
+_STATE = "_state.json"
+
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Columns are matched by name, and others are left out.
-
-    ``highest_id`` is remembered until the table's next write, which spares that a scan for it.
-    """
+    """Add rows to a table, matching columns by name. If there are any, ``notes`` are kept with them."""
 
     table: Table
     rows: DataFrame
-    highest_id: int | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make these the only rows of a table; without rows, empty it."""
+    """Make these the only rows of a table; without rows, empty it. ``notes`` are kept with them."""
 
     table: Table
     rows: DataFrame | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 Write = Append | Replace
@@ -50,30 +53,21 @@ Write = Append | Replace
 BatchId = tuple[str, int]
 
 
-def _index_name(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _is_adopted(folder: str) -> bool:
-    """The index names adopted files by URI, and a store's own relative to its root."""
-    return ":/" in folder
-
-
 class Store:
-    """The tables under ``root`` as they were on opening or ``refresh``, plus this object's writes.
-
-    Jobs that write different tables may run side by side. If two write the same table, the
-    slower one fails with ``WriteConflictError`` and can be run again.
-    """
+    """The tables under ``root``. A scan of a table must not be used once that table was replaced."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._home = Location(spark, self.root)
         self.refresh()
 
     def refresh(self) -> Store:
         """Catch up with what other jobs have written."""
-        self._index = self._latest_index()
+        saved = self._home / _STATE
+        self._state = json.loads(saved.read_bytes()) if saved.exists() else {"tables": {}, "notes": {}, "batches": {}}
+        if (switch := self._state.get("switch")) and (self._home / f"_staging/{switch['folder']}").exists():
+            self._move_into_place(**switch)
         return self
 
     def read(self, table: Table) -> DataFrame:
@@ -82,60 +76,62 @@ class Store:
 
     def read_own(self, table: Table) -> DataFrame:
         """The rows that were written to this store, as opposed to adopted by it."""
-        own = [folder for folder in self._entry(table.name)["folders"] if not _is_adopted(folder)]
-        return read_table(self.spark, table, *map(self._resolve, own))
+        own = [f"{self.root}/{table.name}"] if self._has_own_folder(table.name) else []
+        return read_table(self.spark, table, *own)
 
     def folders(self, table: Table) -> list[str]:
-        """Where the table's current files are, also for readers outside this library."""
-        return [self._resolve(folder) for folder in self._entry(table.name)["folders"]]
+        """Where the table's files are: in its own folder, and in any that it adopted."""
+        return self.contents().get(table.name, [])
 
     def contents(self) -> dict[str, list[str]]:
         """The ``folders`` of every table, by its name."""
-        return {name: list(map(self._resolve, entry["folders"])) for name, entry in self._index["tables"].items()}
-
-    def version(self, table: Table) -> int:
-        """The number of the write that last changed the table, or 0."""
-        return self._entry(table.name).get("version", 0)
+        return {
+            name: [f"{self.root}/{name}" if folder == name else folder for folder in folders]
+            for name, folders in self._state["tables"].items()
+        }
 
-    def highest_id(self, table: Table) -> int | None:
-        """What the table's last write said of its ids, if anything."""
-        return self._entry(table.name).get("highest_id")
+    def note(self, key: str, default: Any = None) -> Any:
+        """What the last write with a note of this key said."""
+        return self._state["notes"].get(key, default)
 
     def last_batch(self, stream: str) -> BatchId | None:
         """The last micro-batch of a stream whose results are in the tables."""
-        return self._index["batches"].get(stream)
+        return self._state["batches"].get(stream)
 
     def adopt(self, contents: Mapping[str, Sequence[str]]) -> Store:
         """Start the named tables from existing files, which are neither copied nor ever changed."""
-        if taken := sorted(name for name in contents if self._entry(name)["folders"]):
+        if taken := sorted(name for name in contents if self._state["tables"].get(name)):
             raise SettingsError(f"{self.root} has {', '.join(taken)} already")
-        entries = {
-            name: {"folders": [Location(self.spark, path).uri() for path in paths], "version": 0}
-            for name, paths in contents.items()
-        }
-        self._publish(entries, batches={})
+        for name, paths in contents.items():
+            self._state["tables"][name] = [Location(self.spark, path).uri() for path in paths]
+        self._save()
         return self
 
     def write(self, *writes: Write, batches: Mapping[str, BatchId] | None = None) -> dict[Table, int]:
-        """Run writes to different tables in parallel, publish them at once and count their rows.
+        """Run writes to different tables in parallel, switch to all of them at once and count their rows.
 
         ``batches`` records in the same step which micro-batch of which stream they came from.
         """
-        # Wrapping once per write gives each thread its own copy of the caller's job properties.
-        inheriting = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(inheriting(self._write_files), write) for write in writes]
-        written = [future.result() for future in running]
-        entries = {}
-        for write, (folders, count) in zip(writes, written, strict=True):
-            name = write.table.name
-            if isinstance(write, Replace):
-                entries[name] = {"folders": folders}
-            elif count:
-                entries[name] = {"folders": self._entry(name)["folders"] + folders, "highest_id": write.highest_id}
-        if entries or batches:
-            self._publish(entries, batches or {})
-        return {write.table: count for write, (_, count) in zip(writes, written, strict=True)}
+        if not writes and not batches:
+            return {}
+        switch = {"folder": uuid.uuid4().hex, "retired": [], "staged": []}
+        staging = f"{self.root}/_staging/{switch['folder']}"
+        try:
+            counts = self._stage(writes, staging)
+        except BaseException:
+            Location(self.spark, staging).remove()
+            raise
+
+        effective = [write for write in writes if isinstance(write, Replace) or counts[write.table]]
+        if effective or batches:
+            self.refresh()
+            for write in effective:
+                self._plan(write, switch)
+            self._state |= {"switch": switch, "batches": {**self._state["batches"], **(batches or {})}}
+            self._save()
+            self._move_into_place(**switch)
+        Location(self.spark, staging).remove()
+        return counts
 
     def append(self, table: Table, rows: DataFrame) -> int:
         return self.write(Append(table, rows))[table]
@@ -143,51 +139,48 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> int:
         return self.write(Replace(table, rows))[table]
 
-    def superseded_paths(self) -> list[str]:
-        """Old indexes and folders that no table uses. They may be expired while no job is running."""
-        indexes = Location(self.spark, f"{self.root}/_index").file_sizes() if self._index["number"] else {}
-        newest = _index_name(self._index["number"])
-        unused = [f"{self.root}/_index/{name}" for name in indexes if name < newest or name.endswith(".draft")]
-        for name, entry in self._index["tables"].items():
-            home = Location(self.spark, f"{self.root}/{name}")
-            found = {f"{name}/{folder}" for folder in home.subfolders()} if home.exists() else set()
-            unused += map(self._resolve, found.difference(entry["folders"]))
-        return sorted(unused)
-
-    def _entry(self, name: str) -> dict:
-        return self._index["tables"].get(name, {"folders": []})
-
-    def _resolve(self, folder: str) -> str:
-        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
-
-    def _write_files(self, write: Write) -> tuple[list[str], int]:
-        if write.rows is None:
-            return [], 0
-        table, observation = write.table, Observation()
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = write.rows.select(*table.fields).observe(observation, *named(rows="count(*)"))
-        rows.write.save(self._resolve(folder), table.format, partitionBy=table.partition_by or None)
-        return [folder], observation.get["rows"]
-
-    def _latest_index(self) -> dict:
-        newest = Location(self.spark, f"{self.root}/_index/*.json").last_match()
-        return json.loads(newest.read_bytes()) if newest else {"number": 0, "tables": {}, "batches": {}}
-
-    def _publish(self, entries: dict[str, dict], batches: Mapping[str, BatchId]) -> None:
-        def changed(index: dict, number: int) -> dict:
-            numbered = {name: {"version": number} | entry for name, entry in entries.items()}
-            return {"number": number, "tables": index["tables"] | numbered, "batches": {**index["batches"], **batches}}
-
-        while True:
-            latest = self._latest_index()
-            for name in entries:
-                if latest["tables"].get(name) != self._index["tables"].get(name):
-                    raise WriteConflictError(f"{name} in {self.root} was changed by another job")
-            number = latest["number"] + 1
-            draft = Location(self.spark, f"{self.root}/_index/{uuid.uuid4().hex}.draft")
-            draft.write_text(json.dumps(changed(latest, number), indent=1))
-            if draft.rename(Location(self.spark, f"{self.root}/_index/{_index_name(number)}")):
-                self._index = changed(self._index, number)
-                return
-            if self._latest_index()["number"] < number:
-                raise OSError(f"cannot publish index {number} in {self.root}")
+    def _has_own_folder(self, name: str) -> bool:
+        return name in self._state["tables"].get(name, [])
+
+    def _stage(self, writes: Sequence[Write], staging: str) -> dict[Table, int]:
+        def write_files(table: Table, rows: DataFrame | None) -> int:
+            if rows is None:
+                return 0
+            observation = Observation()
+            observed = rows.select(*table.fields).observe(observation, *named(rows="count(*)"))
+            observed.write.save(f"{staging}/{table.name}", table.format, partitionBy=table.partition_by or None)
+            return observation.get["rows"]
+
+        # Wrapping once per write gives each thread its own copy of the caller's job properties.
+        inheriting = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor() as pool:
+            running = {write.table: pool.submit(inheriting(write_files), write.table, write.rows) for write in writes}
+        return {table: future.result() for table, future in running.items()}
+
+    def _plan(self, write: Write, switch: dict) -> None:
+        name, tables = write.table.name, self._state["tables"]
+        if isinstance(write, Replace):
+            switch["retired"] += [name] if self._has_own_folder(name) else []
+            tables[name] = []
+        if write.rows is not None:
+            switch["staged"].append(name)
+            tables[name] = list(dict.fromkeys([*tables.get(name, []), name]))
+        self._state["notes"] |= write.notes
+
+    def _save(self) -> None:
+        draft = self._home / f"_staging/{uuid.uuid4().hex}.json"
+        draft.write_text(json.dumps(self._state, indent=1))
+        draft.become(self._home / _STATE)
+
+    def _move_into_place(self, folder: str, retired: list[str], staged: list[str]) -> None:
+        """Every step looks at what is there first, so a switch can be taken up at any point."""
+        for name in retired:
+            if not (aside := self._home / f"_replaced/{folder}/{name}").exists():
+                (self._home / name).move_to(aside)
+        for name in staged:
+            new, table = self._home / f"_staging/{folder}/{name}", self._home / name
+            if not table.exists():
+                new.move_to(table)
+            elif new.exists():
+                for file in new.data_files():
+                    (new / file).move_to(table / file)

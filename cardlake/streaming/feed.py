@@ -29,7 +29,8 @@ def stream_feed(warehouse: Store, feed: DataFrame, *, every: str | None = None)
 
 def _load_batch(warehouse: Store, batch: Measured) -> list[Write]:
     """The load steps can be repeated safely, so only what the stream remembers waits for the end."""
-    feed, load = with_positions(batch.rows), CatalogLoad(warehouse, small_batch=True)
+    feed = with_positions(batch.rows, batch.rows.select("file").distinct())
+    load = CatalogLoad(warehouse, small_batch=True)
     new_sets = normalise.bulk_sets(feed).join(warehouse.read(SEEN_SETS), "source_id", "anti")
     load.add_names(normalise.used_names(feed))
     load.add_sets(new_sets)

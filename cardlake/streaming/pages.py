@@ -17,6 +17,7 @@ NEWEST_DOCUMENTS = RunningTable(
         "newest_documents",
         {"response_id": "bigint", "fetched_at": "timestamp", "position": "int", **CARD, "n_seen": "bigint"},
     ),
+    ("id",),
     saved.newest_documents,
 )
 

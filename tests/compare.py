@@ -1,12 +1,14 @@
 """Comparing Spark results with DuckDB results and with plain rows."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.tables import INPUT_TABLES, WAREHOUSE_TABLES
 
@@ -30,6 +32,18 @@ def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the rows that each stage of the block wrote to a shuffle."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def _has_zone(cell: object) -> bool:
     return isinstance(cell, datetime) and cell.tzinfo is not None
 

@@ -69,6 +69,7 @@ SQL_TWINS = {
     upkeep.warehouse_audit: upkeep_sql.AUDIT_TOTALS,
     upkeep.compact_links: upkeep_sql.COMPACTED_LINKS,
     upkeep.repair_type_lines: upkeep_sql.REPAIRED_TYPE_LINES,
+    upkeep.merge_duplicate_keys: upkeep_sql.MERGED_KEYS,
     catalog.card_catalog: catalog_sql.CARD_CATALOG,
     catalog.export_card_documents: catalog_sql.DOCUMENT_SUMMARIES,
     catalog.publish_cards_to_database: catalog_sql.TEXT_TOTALS_PER_SET,

@@ -43,7 +43,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tiny_dir, tmp_path):
     checks = run("audit", "--findings", tmp_path / "findings")
     assert [check["n_bad"] for check in checks if check["subject"].startswith("db_links")] == [0, 0]
     assert run("export", "listing", "--target", tmp_path / "exports")["rows"] > 0
-    assert run("tidy")["superseded"]
+    assert run("remove-withdrawn", "--snapshot", snapshot)["removed"] > 0
+    assert any(run("merge-keys")["merged"].values())
+    assert run("tidy")["merged"] == []
 
 
 def test_queries_see_what_a_stream_has_applied(spark, run, warehouse, tiny_dir, tmp_path):
@@ -59,6 +61,8 @@ def test_publishing_needs_a_configured_database(spark, run, warehouse, settings)
     with configured_or_embedded(spark) as database:
         settings({"spark.cardlake.jdbc.url": database.url})
         assert run("publish")["db_cards"] == Dataset(spark, warehouse).cards.count()
+        inserted = run("sync-database")["inserted"]
+        assert "db_cards" not in inserted and inserted["db_links"] > 0
 
 
 def test_a_refused_job_says_why_and_exits_with_1(tmp_path, capsys):

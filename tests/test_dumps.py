@@ -8,12 +8,17 @@ import pytest
 from cardlake.errors import InputError
 from cardlake.plans.load import load_dump
 from cardlake.plans.loader import land_snapshot
+from cardlake.plans.normalise import first_documents
 from cardlake.sources.dumps import read_dump, refusing_malformed, write_dump
 from cardlake.tables import CARD_FEED
 from tests.builders import card, feed
 from tests.compare import rows
 
-DAMAGED_FILES = ["", " \n", '[{"id": "a"}, {"id": "b', '[{"id": "a"}', "<html>", '[{"id": "a", "cmc": {}}]', "[1]"]
+DAMAGED_FILES = [
+    *("", " \n", '[{"id": "a"}, {"id": "b', '[{"id": "a"}', "<html>", '[{"id": "a", "cmc": {}}]', "[1]", "[null]"),
+    *('{"object": "error", "status": 503}', '{"data": [{"id": "a"}]}', '[{"id": "a"}]\n[{"id": "b"}]'),
+    *('[{"id": "a"}] x', '[{"id": "a"}]\n[{"id', '[{"id": "a"}],0,0,0]', '[[{"id": "a"}]]', "[{'id': 'a'}]"),
+]
 
 
 def test_each_written_file_is_one_json_array(tmp_path):
@@ -42,35 +47,34 @@ def array_text(layout: str) -> str:
     return json.dumps(documents, indent=indent, ensure_ascii=False).replace("\n", line_break)
 
 
-@pytest.mark.parametrize(
-    ("layout", "is_split"),
-    [("line_per_document", True), ("indented", True), ("windows", True), ("flush_left", False), ("one_line", False)],
-)
-def test_a_large_file_is_read_in_parallel_where_its_layout_allows(spark, settings, tmp_path, layout, is_split):
+def test_white_space_and_the_split_size_make_no_difference(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
-    path = tmp_path / "cards.json"
-    path.write_bytes(array_text(layout).encode())
-    large = read_dump(spark, str(path), split_above=0)
-    assert (len(set(rows(large, "spark_partition_id()"))) > 1) == is_split
-    in_order = [frame.orderBy("feed_pos").drop("feed_pos").collect() for frame in (large, read_dump(spark, str(path)))]
-    assert in_order[0] == in_order[1] and len(in_order[0]) == 61
+    texts = list(map(array_text, ("line_per_document", "indented", "windows", "flush_left", "one_line")))
+    texts += [texts[0].replace("},\n", "}, \n"), texts[0].replace(',\n{"id": "9"', ',{"id": "9"'), f"\ufeff {texts[1]}"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_bytes(text.encode())
+    found = read_dump(spark, str(tmp_path)).orderBy("feed_pos").select("id", "oracle_text").collect()
+    assert found == [(document.get("id"), document.get("oracle_text")) for document in json.loads(texts[0])] * 8
 
 
-def test_large_and_small_files_can_share_a_dump(spark, tmp_path):
-    (tmp_path / "large.json").write_bytes(array_text("indented").encode())
-    (tmp_path / "small.json").write_text('[{"id": "small"}]')
-    assert rows(read_dump(spark, str(tmp_path), split_above=100), "count(DISTINCT feed_pos)") == [(62,)]
+def test_every_file_is_read_and_the_first_by_name_wins(spark, tmp_path):
+    (tmp_path / "x more").mkdir()
+    (tmp_path / "part 1.json").write_text('[{"id": "other"}, {"id": "a", "name": "first"}]')
+    (tmp_path / "part 2.json").write_text(json.dumps([{"id": "a", "name": "larger" * 100}]))
+    (tmp_path / "x more/b.json").write_text('[{"id": "b"}]')
+    first = first_documents(read_dump(spark, str(tmp_path)))
+    assert rows(first, "id", "name") == [("a", "first"), ("b", None), ("other", None)]
 
 
 @pytest.mark.parametrize(
     ("sound", "damaged"),
     [("{}\n]\n", ""), ("{}\n]\n", "{"), (',\n{"id": "9"', '\n{"id": "9"'), ('"9",', '"9"} x'), ('"9"', '"9')],
 )
-def test_damage_is_noticed_in_a_split_file(spark, tmp_path, sound, damaged):
+def test_damage_is_noticed_anywhere_in_a_file(spark, tmp_path, sound, damaged):
     path = tmp_path / "cards.json"
     path.write_bytes(array_text("line_per_document").replace(sound, damaged).encode())
     with pytest.raises(InputError), refusing_malformed(str(path)):
-        read_dump(spark, str(path), split_above=0).write.parquet(str(tmp_path / "parsed"))
+        read_dump(spark, str(path)).write.parquet(str(tmp_path / "parsed"))
 
 
 @pytest.mark.parametrize("content", DAMAGED_FILES)
@@ -90,12 +94,14 @@ def test_a_file_that_the_packing_list_promises_must_be_there(spark, tmp_path):
         read_dump(spark, str(tmp_path))
 
 
-def test_a_delivery_replaces_the_snapshot_only_if_it_is_whole(store, tmp_path):
+def test_a_delivery_replaces_the_snapshot_only_if_it_is_whole(spark, store, tmp_path):
     for name in ("first", "second"):
         write_dump(feed(card(name, prices={"usd": "1.50"})), str(tmp_path / name))
         land_snapshot(store, str(tmp_path / name))
     (tmp_path / "cut.json").write_text('[{"id": "third"}, {')
-    for name in ("cut.json", "never-came"):
+    (tmp_path / "error.json").write_text('{"object": "error", "status": 503}')
+    for name in ("cut.json", "error.json", "never-came"):
         with pytest.raises(InputError):
             land_snapshot(store, str(tmp_path / name))
     assert rows(store.refresh().read(CARD_FEED), "id", "prices.usd") == [("second", "1.50")]
+    assert rows(spark.read.parquet(f"{store.root}/card_feed"), "id") == [("second",)]

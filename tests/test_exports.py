@@ -8,7 +8,8 @@ from cardlake.plans import changes, exports
 from cardlake.plans.publish import publish_to_database
 from cardlake.queries.dataset import Dataset
 from cardlake.sources.database import Database, configured_or_embedded
-from cardlake.tables import CARDS, CATALOG_TABLES, SETS
+from cardlake.sources.store import Store
+from cardlake.tables import CARDS, SETS
 from tests.builders import small_warehouse
 from tests.compare import rows
 
@@ -35,13 +36,12 @@ def test_the_catalog_is_replaced_and_can_be_read_by_set_type(spark, awkward_dir,
         assert rows(part, "set_type", "card_id") == [row for row in whole if row[0] == set_type]
 
 
-def test_the_whole_catalog_survives_the_database_once(spark, awkward_dir):
-    warehouse = Dataset(spark, awkward_dir).warehouse_copy()
-    with configured_or_embedded(spark) as database:
-        assert all(publish_to_database(warehouse, database).values())
-        assert not any(publish_to_database(warehouse, database).values())
-        for table in CATALOG_TABLES:
-            assert rows(database.read(table), *table.fields) == rows(warehouse.read(table).distinct())
+def test_a_second_export_leaves_one_line_per_card_in_the_folder(spark, store, tmp_path):
+    target = Store(spark, str(tmp_path / "exports"))
+    small_warehouse(store)
+    for _ in range(2):
+        exports.export_documents(store, target)
+    assert spark.read.text(f"{target.root}/card_documents", recursiveFileLookup=True).count() == 2
 
 
 def test_an_insert_that_was_committed_twice_over_leaves_no_copies(spark, store, monkeypatch):

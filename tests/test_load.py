@@ -1,17 +1,20 @@
 """What a bulk load writes, what it leaves alone, and how it recovers."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from cardlake.errors import InputError, SettingsError
 from cardlake.plans import load
+from cardlake.plans.freshness import FRESHNESS
 from cardlake.plans.loader import LoaderSettings, run_loader
+from cardlake.plans.maintenance import merge_small_files
 from cardlake.queries.dataset import Dataset
 from cardlake.sources.dumps import write_dump
 from cardlake.sources.store import Store
-from cardlake.tables import CARDS, CATALOG_TABLES, FACES, LINKS, LOOKUPS, SETS, TYPE_LINES
-from tests.builders import card, feed, fill, frame, small_warehouse
+from cardlake.tables import API_RESPONSES, CARDS, CATALOG_TABLES, FACES, LINKS, LOOKUPS, SETS, TYPE_LINES
+from tests.builders import card, feed, fill, frame, page, response, set_entry, small_warehouse
 from tests.compare import rows
 
 
@@ -36,11 +39,11 @@ def test_stored_rows_survive_a_load(loaded):
 
 def test_a_second_load_adds_nothing_and_leaves_the_stamp(loaded):
     data, warehouse, after_first = loaded
-    stamp = rows(warehouse.read(load.FRESHNESS))
+    stamp = rows(warehouse.read(FRESHNESS))
     report = load.load_feed(warehouse, data.feed)
     assert report.added.total() == 0 and not report.stamped
     assert catalog_rows(warehouse) == after_first
-    assert len(stamp) == 1 and rows(warehouse.read(load.FRESHNESS)) == stamp
+    assert len(stamp) == 1 and rows(warehouse.read(FRESHNESS)) == stamp
 
 
 @pytest.mark.parametrize("step", ["names", "sets", "cards", "children"])
@@ -48,7 +51,7 @@ def test_a_restart_ends_where_an_unbroken_load_does(spark, loaded, step):
     data, _, unbroken = loaded
     stopped = data.warehouse_copy()
     load.load_feed(stopped, data.feed, stop_after=step)
-    assert not stopped.folders(load.FRESHNESS)
+    assert not stopped.folders(FRESHNESS)
     restarted = Store(spark, stopped.root)
     assert load.load_feed(restarted, data.feed).stamped
     assert catalog_rows(restarted) == unbroken
@@ -110,9 +113,9 @@ def test_an_upsert_corrects_content_and_keeps_keys(store):
         (20, None, "8", 2),
         (21, "Card new", None, 2),
     ]
-    version = store.version(CARDS)
+    files = store.read(CARDS).inputFiles()
     assert not load.upsert_cards(store, documents).stamped
-    assert store.version(CARDS) == version
+    assert store.read(CARDS).inputFiles() == files
 
 
 @pytest.mark.parametrize(
@@ -143,3 +146,23 @@ def test_local_loads_what_download_does(spark, tmp_path):
     first, *others = [(run_loader(spark, run), catalog_rows(Store(spark, run.warehouse))) for run in runs]
     assert first[0].added["faces"] == 1
     assert others == [first, first]
+
+
+def test_responses_may_lie_in_several_folders(spark, store, tmp_path):
+    saved = [response(1, {"data": [set_entry("bbb", 1)]}), page(2, "bbb", "bbb/1", [card("b1", "bbb")])]
+    folders = [str(tmp_path / name) for name in ("lists", "pages")]
+    for row, folder in zip(saved, folders, strict=True):
+        frame(API_RESPONSES, [row]).write.parquet(folder)
+    run_loader(spark, LoaderSettings("API", store.root, responses=folders))
+    assert rows(store.refresh().read(CARDS), "source_id") == [("b1",)]
+
+
+def test_only_a_change_of_rows_stamps_and_settings_give_game_and_clock(store, settings):
+    settings({"spark.cardlake.game": "chess", "spark.cardlake.clock": "2025-07-01T02:00:00+02:00"})
+    load.load_feed(store, feed(card("a")))
+    for number in range(3):
+        store.append(LINKS, frame(LINKS, [(1, None, None, str(number))]))
+    assert merge_small_files(store, spare_files=0)
+    settings({"spark.cardlake.clock": "2025-07-02"})
+    assert not load.load_feed(store, feed(card("a"), card("rejected", rarity=None))).stamped
+    assert rows(store.read(FRESHNESS)) == [("chess", datetime(2025, 7, 1))]

@@ -6,8 +6,12 @@ from cardlake.functions.payloads import decode_payload
 from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
 from cardlake.plans import normalise
+from cardlake.plans.holdings import CURRENT_HOLDINGS
 from cardlake.queries import collections, feed, requests, upkeep
 from cardlake.queries.dataset import Dataset
+from cardlake.tables import HOLDINGS
+from tests.builders import frame
+from tests.compare import rows, shuffled_rows
 
 
 @pytest.fixture
@@ -56,3 +60,13 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, plan, settings):
     joined = skew_join(facts, facts.groupBy("key").agg(*named(n="count(*)")), "key")
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan(joined)
+
+
+def test_a_small_increment_shuffles_none_of_the_stored_holdings(spark, store):
+    store.append(HOLDINGS, spark.range(50_000).selectExpr("id % 3 AS user_id", "id AS card_id", "1L AS quantity"))
+    store.write(*CURRENT_HOLDINGS.upsert(store, frame(HOLDINGS, [(0, 3, 4), (7, 7, 1)])))
+    with shuffled_rows(spark) as stages:
+        assert rows(CURRENT_HOLDINGS.read(store), "count(*)", "sum(quantity)") == [(50_001, 50_005)]
+        store.write(*CURRENT_HOLDINGS.settle(store, frame(HOLDINGS, [(0, 3, -2)])))
+    assert sum(stages) < 50
+    assert rows(store.read(HOLDINGS).where("quantity <> 1")) == [(0, 3, 3)]

@@ -6,10 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cardlake.errors import SettingsError, WriteConflictError
-from cardlake.plans.maintenance import merge_small_folders
+from cardlake.errors import SettingsError
+from cardlake.plans.maintenance import merge_small_files
+from cardlake.sources.files import Location
 from cardlake.sources.running import RunningTable
-from cardlake.sources.scratch import materialize, measure, scratch_scope
+from cardlake.sources.scratch import materialize, measure, release, scratch_scope
 from cardlake.sources.store import Append, Replace, Store
 from cardlake.tables import Table
 from tests.builders import frame
@@ -26,12 +27,19 @@ def test_appends_match_columns_by_name(spark, store):
     assert rows(store.read(RIGHT)) == []
 
 
-def test_a_table_can_be_replaced_from_itself(store):
-    store.append(LEFT, frame(LEFT, [("a", 1)]))
-    first_version = store.folders(LEFT)
-    store.replace(LEFT, store.read(LEFT).selectExpr("key", "n + 1 AS n"))
-    assert rows(store.read(LEFT)) == [("a", 2)]
-    assert store.superseded_paths() == [f"{store.root}/_index/000000000001.json", *first_version]
+def test_any_reader_finds_exactly_the_current_rows_in_a_tables_folder(spark, store):
+    for number in range(3):
+        store.append(LEFT, frame(LEFT, [("a", number)]))
+        store.replace(LEFT, store.read(LEFT).selectExpr("key", "n + 10 AS n"))
+    assert rows(spark.read.parquet(f"{store.root}/left")) == [("a", 12), ("a", 21), ("a", 30)]
+
+
+def test_metadata_does_not_grow_with_writes(store):
+    sizes = set()
+    for _ in range(4):
+        store.append(LEFT, frame(LEFT, [("a", 1)]))
+        sizes.add(sum(path.stat().st_size for path in Path(store.root).rglob("*.json")))
+    assert len(sizes) == 1 and not any(Path(store.root, "_staging").iterdir())
 
 
 def test_a_failed_write_publishes_none_of_its_tables(store):
@@ -43,13 +51,22 @@ def test_a_failed_write_publishes_none_of_its_tables(store):
     assert rows(store.read(RIGHT)) == []
 
 
-def test_jobs_conflict_only_over_the_same_table(spark, store):
-    other = Store(spark, store.root)
-    store.append(LEFT, frame(LEFT, [("a", 1)]))
-    other.append(RIGHT, frame(RIGHT, [("b", 2)]))
-    with pytest.raises(WriteConflictError):
-        other.append(LEFT, frame(LEFT, [("c", 3)]))
-    assert (rows(store.refresh().read(LEFT)), rows(store.read(RIGHT))) == ([("a", 1)], [("b", 2)])
+@pytest.mark.parametrize("moves_done", range(3))
+def test_a_switch_that_was_cut_short_is_finished_on_opening(spark, store, monkeypatch, moves_done):
+    store.write(Append(LEFT, frame(LEFT, [("a", 1)])), Append(RIGHT, frame(RIGHT, [("b", 1)])))
+    move_to, allowed = Location.move_to, iter(range(moves_done))
+
+    def dying(source, target):
+        if next(allowed, None) is None:
+            raise OSError("lost")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", dying)
+        store.write(Replace(LEFT, frame(LEFT, [("a", 2)])), Append(RIGHT, frame(RIGHT, [("b", 2)]), {"seen": 2}))
+    reopened = Store(spark, store.root).refresh()
+    assert (rows(reopened.read(LEFT)), rows(reopened.read(RIGHT))) == ([("a", 2)], [("b", 1), ("b", 2)])
+    assert reopened.note("seen") == 2
 
 
 def test_adopted_files_are_never_touched(store, tmp_path):
@@ -64,7 +81,7 @@ def test_adopted_files_are_never_touched(store, tmp_path):
 
 
 def test_a_running_table_settles_by_itself(store):
-    totals = RunningTable(LEFT, lambda parts: parts.groupBy("key").sum("n").toDF(*LEFT.fields), max_pending=2)
+    totals = RunningTable(LEFT, ("key",), lambda part: part.groupBy("key").sum("n").toDF(*LEFT.fields), max_pending=2)
     for number in range(1, 5):
         store.write(*totals.upsert(store, frame(LEFT, [("a", 1)])))
         assert rows(totals.read(store)) == [("a", number)]
@@ -74,8 +91,8 @@ def test_a_running_table_settles_by_itself(store):
 def test_scattered_tables_are_merged(store):
     for number in range(3):
         store.append(LEFT, frame(LEFT, [("a", number)]))
-    assert merge_small_folders(store, max_folders=2) == ["left"]
-    assert len(store.folders(LEFT)) == 1
+    assert merge_small_files(store, spare_files=0) == ["left"]
+    assert len(store.read(LEFT).inputFiles()) == 1
     assert rows(store.read(LEFT)) == [("a", 0), ("a", 1), ("a", 2)]
 
 
@@ -88,3 +105,6 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_drops_only_its_own(sp
     assert (inside.count, inside.figures) == (4, {"total": 6})
     assert not written.exists()
     assert rows(outside) == [(0,), (1,)]
+    kept = Path(outside.inputFiles()[0].removeprefix("file://"))
+    release(outside)
+    assert not kept.exists()

@@ -8,7 +8,7 @@ import pytest
 
 from cardlake.errors import InputError
 from cardlake.plans import sync
-from cardlake.plans.load import FRESHNESS
+from cardlake.plans.freshness import FRESHNESS
 from cardlake.reports import crawls
 from cardlake.reports.drift import stale_sets
 from cardlake.sources import responses as saved
@@ -41,6 +41,13 @@ def test_each_unreadable_response_gets_its_reason():
     ]
 
 
+def test_a_forged_tail_or_a_quoted_document_gives_no_card():
+    forged, quoted = '{"data": [{"id": "a"}]},0,0,0]', {"data": ['{"id": "ghost"}', {"id": "real"}]}
+    pages = saved.card_pages(responses(response(1, forged, "aaa"), response(2, quoted, "aaa")))
+    assert rows(pages, "response_id", "reason") == [(1, "not_json"), (2, None)]
+    assert rows(saved.documents(pages), "id", "position") == [("real", 1)]
+
+
 def test_readability_agrees_with_python_on_randomly_damaged_bodies():
     def parsed_in_python(body):
         try:
