@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cardlake.sources.scratch import measure
+from cardlake.sources.scratch import measure, release
 
 
 def reachable_along_chains(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -16,12 +16,14 @@ def reachable_along_chains(starts: DataFrame, steps: DataFrame) -> DataFrame:
     """
     visits = starts.selectExpr("node AS origin", "node", "true AS is_visit")
     leaps = steps.selectExpr("node AS origin", "next_node AS node", "false AS is_visit")
-    state, n_visits = visits.union(leaps), -1
+    state, n_visits, written = visits.union(leaps), -1, []
     while True:
         leaps = state.where("NOT is_visit").selectExpr("origin AS node", "node AS further")
         advanced = state.join(leaps, "node").selectExpr("origin", "further AS node", "is_visit")
         doubled = state.where("is_visit").union(advanced).distinct()
         state, _, figures = measure(doubled, n_visits="count_if(is_visit)")
+        release(*written)
+        written = [state]
         if figures["n_visits"] == n_visits:
             return state.where("is_visit").select("origin", "node")
         n_visits = figures["n_visits"]

@@ -1,16 +1,23 @@
-"""Algorithms over an edge list with integer columns ``src`` and ``dst``.
+"""Algorithms over an edge list with columns ``src`` and ``dst``, which are integers or strings.
 
 Every pass is a few joins and aggregations and ends in a written table. No node's neighbours are
 ever gathered in one place, so hubs cost no more than their edges.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.functions.sql import named
 from cardlake.operators.joins import skew_join
-from cardlake.sources.scratch import materialize, measure, release
+from cardlake.sources.scratch import Measured, materialize, measure, release
+
+# A frontier of up to this many bytes is broadcast to the tables that it is looked up in.
+_SMALL_FRONTIER_BYTES = 4 * 2**20
+
+_FRONTIER_BYTES = "coalesce(sum(40 + octet_length(string(best.target))), 0)"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,19 +68,63 @@ def nearest_targets(edges: DataFrame, exits: DataFrame) -> DataFrame:
     ``exits`` has the edges ``src, target`` that end in a target. Among the nearest targets of a
     node the smallest wins.
 
-    Each pass relaxes all edges, and also routes them around every node that has only one way
-    on, not counting the way back. That halves unbranched paths without adding an edge, so a chain
-    of n nodes takes about log n passes where a breadth-first search takes n.
+    Unbranched paths are first cut short by doubling, so a chain of n nodes takes about log n
+    passes. What is left is searched from a frontier, where a pass costs only what changed.
     """
     # A route with a null dst ends in its target.
     steps = edges.where("src <> dst").selectExpr("src", "dst", "NULL AS target")
     ways = steps.unionByName(exits.selectExpr("src", "NULL AS dst", "target"))
     routes, longest, _ = measure(_shortest(ways.selectExpr("*", "1L AS hops", "true AS is_new")))
-    while True:
-        extended = _extend(routes).where(f"NOT src <=> dst AND hops <= {longest}")
-        routes, _, figures = measure(_shortest(extended), improved="count_if(is_new AND dst IS NULL)")
+    progress = {"improved": "count_if(is_new AND dst IS NULL)", "leap": "max(IF(is_new AND dst IS NOT NULL, hops, 0))"}
+    for doublings in count(1):
+        before, extended = routes, _extend(routes).where(f"NOT src <=> dst AND hops <= {longest}")
+        routes, _, figures = measure(_shortest(extended), **progress)
+        release(before)
+        arrived = routes.where("dst IS NULL").selectExpr("src AS node", "struct(hops, target) AS best")
         if not figures["improved"]:
-            return routes.where("dst IS NULL").selectExpr("src AS node", "hops", "target")
+            return arrived.select("node", "best.*")
+        if figures["leap"] < 2**doublings:
+            nearest = _search_backwards(routes.where("dst IS NOT NULL"), arrived)
+            release(routes)
+            return nearest
+
+
+def _search_backwards(routes: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Pass on improvements of ``node, best`` against the direction of the routes until there are none.
+
+    A pass writes only its offers. The routes and the earlier offers are scanned for them, and are
+    shuffled only if the frontier is too large to broadcast.
+    """
+    offers, earlier = measure(arrived, size=_FRONTIER_BYTES), []
+    while offers.count:
+        narrow = F.broadcast if offers.figures["size"] <= _SMALL_FRONTIER_BYTES else lambda rows: rows
+        improved = offers.rows
+        if earlier:
+            known = _pooled(earlier).join(narrow(offers.rows.select("node")), "node", "semi").toDF("rival", "record")
+            improved = improved.join(narrow(known), F.expr("node = rival AND record <= best"), "anti")
+        reached = routes.join(narrow(improved), F.expr("dst = node"))
+        further = reached.selectExpr("src AS node", "struct(hops + best.hops AS hops, best.target AS target) AS best")
+        earlier.append(offers)
+        offers = measure(_best_per_node(further), size=_FRONTIER_BYTES)
+        _fold(earlier)
+    nearest = materialize(_best_per_node(_pooled(earlier)).select("node", "best.*"))
+    release(offers.rows, *[part.rows for part in earlier])
+    return nearest
+
+
+def _fold(parts: list[Measured], fan_in: int = 8) -> None:
+    """Merge the latest parts once there are enough of like size, so that their number stays logarithmic."""
+    while len(latest := parts[-fan_in:]) == fan_in and 2 * latest[0].count <= sum(part.count for part in latest):
+        parts[-fan_in:] = [measure(_best_per_node(_pooled(latest)))]
+        release(*[part.rows for part in latest])
+
+
+def _pooled(parts: list[Measured]) -> DataFrame:
+    return reduce(DataFrame.union, [part.rows for part in parts])
+
+
+def _best_per_node(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(*named(best="min(best)"))
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -115,12 +166,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
 
     inflows = edges.selectExpr("dst AS node", "0D AS inflow", "0L AS n_incoming").limit(0)
     score = f"{1 / n_nodes!r}D"
-    for _ in range(iterations):
+    for iteration in range(iterations):
         flows = edges.join(inflows.selectExpr("node AS src", "inflow"), "src", "left")
         arriving = flows.groupBy(*named(node="dst")).agg(
             *named(inflow=f"sum(({score}) / fan_out)", n_incoming="count(*)")
         )
-        inflows, _, figures = measure(arriving, total="coalesce(sum(inflow), 0)")
+        before, (inflows, _, figures) = inflows, measure(arriving, total="coalesce(sum(inflow), 0)")
+        if iteration:
+            release(before)
         base = (1 - damping * figures["total"]) / n_nodes
         score = f"{base!r}D + {damping!r}D * coalesce(inflow, 0)"
     return nodes.join(inflows, "node", "left").select(
