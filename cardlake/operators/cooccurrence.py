@@ -3,8 +3,8 @@
 Pairing up the items of every basket takes the square of the largest. The result here is exact
 without that:
 
-- The few largest baskets pair nothing up. Each item has a bit mask of these giants, so what they
-  add to a pair is a count of common bits.
+- Large baskets pair nothing up. Each item has a bit mask of these giants, however many there are,
+  so what they add to a pair is a count of common bits. Items with equal masks are compared once.
 - A pair that shares n baskets shares one that is not among the n - 1 largest of either item. So
   each item sets those aside, and they are only looked up for the pairs that other baskets form
   (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006).
@@ -12,61 +12,81 @@ without that:
   (Sandes, Teodoro and Melo, Information Systems 2020).
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
 from cardlake.operators.dedupe import top_per_key
-from cardlake.operators.joins import skew_join, tiled_self_join
-from cardlake.sources.scratch import materialize
+from cardlake.operators.joins import fan_out_join, skew_join, tiled_self_join
+from cardlake.operators.ordering import number_rows
+from cardlake.sources.scratch import materialize, measure
 
 # The 64-bit words of an item's bitmap.
 _WORDS = range(4)
 
 _BEST_FIRST = ("n_both DESC", "partner")
 
+# How many possible partners a mask is compared with in one step.
+_BLOCK = 1024
+
 
-def top_partners(pairs: DataFrame, top: int, min_support: int, n_giants: int = 10) -> DataFrame:
+def top_partners(pairs: DataFrame, top: int, min_support: int, n_giants: int | None = None) -> DataFrame:
     """``item, place, partner, n_both, n_item`` for the ``top`` items that share most baskets with each.
 
     Partners share at least ``min_support`` baskets, and ties go to the lower one. ``n_item``
-    counts the item's own baskets.
+    counts the item's own baskets. By default the giants are the baskets that alone would form more
+    pairs than the input has rows; ``n_giants`` doesn't change the result.
     """
-    sizes = materialize(pairs.groupBy("basket").agg(*named(size="count(*)")))
-    giants = [row["basket"] for row in sizes.orderBy("size", "basket", ascending=False).take(n_giants)]
-    giant_bit = " + ".join(["0", *[f"IF(basket = {basket}, {2**place}, 0)" for place, basket in enumerate(giants)]])
-    pairs = materialize(pairs.join(sizes, "basket").selectExpr("*", f"{giant_bit} AS giant_bit"))
-    items = materialize(_frequent_items(pairs, min_support))
-
-    both_ways = _pairs_beyond_giants(pairs, items, min_support).selectExpr(
+    sizes = pairs.groupBy("basket").agg(*named(size="count(*)"))
+    ranked, _, figures = number_rows(sizes, ["-size", "-basket"], "rank", 0, total="coalesce(sum(size), 0)")
+    if n_giants is None:
+        n_giants = ranked.where(f"size > {math.isqrt(2 * figures['total'])}").count()
+    sizes = ranked.selectExpr("basket", "size", f"IF(rank < {n_giants}, int(rank), NULL) AS giant")
+    pairs, mask_words = materialize(pairs.join(sizes, "basket")), range(n_giants // 64 + 1)
+    items = materialize(_frequent_items(pairs, min_support, mask_words))
+
+    both_ways = _pairs_beyond_giants(pairs, items, min_support, mask_words).selectExpr(
         "stack(2, item_a, n_a, item_b, item_b, n_b, item_a) AS (item, n_item, partner)", "n_both"
     )
     counted = top_per_key(both_ways, ["item"], _BEST_FIRST, top).drop("place")
     # A count through giants alone is too low only for a pair that was counted in full above.
     merged = (
-        counted.unionByName(_partners_through_giants(items, len(giants), top, min_support))
+        counted.unionByName(_partners_through_giants(items, top, min_support, mask_words))
         .groupBy("item", "n_item", "partner")
         .agg(*named(n_both="max(n_both)"))
     )
     return top_per_key(merged, ["item"], _BEST_FIRST, top).select("item", "place", "partner", "n_both", "n_item")
 
 
-def _frequent_items(pairs: DataFrame, min_support: int) -> DataFrame:
+def _bits(number: str, words: range) -> list[str]:
+    """Aggregates for the words of a bitmap in which each row sets the bit ``number``."""
+    return [f"bit_or(IF({number} div 64 = {word}, shiftleft(1L, {number} % 64), 0L))" for word in words]
+
+
+def _common_bits(one: str, other: str, words: range) -> str:
+    if len(words) > len(_WORDS):
+        return f"aggregate(zip_with({one}, {other}, (x, y) -> bit_count(x & y)), 0, (total, n) -> total + n)"
+    return " + ".join(f"bit_count({one}[{word}] & {other}[{word}])" for word in words)
+
+
+def _frequent_items(pairs: DataFrame, min_support: int, mask_words: range) -> DataFrame:
     """Per item: its ``n`` baskets, their mask and bitmap, those set aside and the largest of the rest."""
     largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
     cutoffs = largest.groupBy("item").agg(
         *named(
             cutoff="min(struct(size, basket))",
-            set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support} AND giant_bit = 0)",
+            set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support} AND giant IS NULL)",
         )
     )
-    words = [f"bit_or(IF(slot div 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in _WORDS]
+    words = _bits("slot", _WORDS)
     summaries = (
-        pairs.selectExpr("item", "giant_bit", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
+        pairs.selectExpr("item", "giant", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
         .groupBy("item")
         .agg(
             *named(
                 n="count(*)",
-                mask="bit_or(giant_bit)",
+                mask=f"array({', '.join(_bits('giant', mask_words))})",
                 bitmap=f"array({', '.join(words)})",
                 collisions=" - ".join(["count(*)", *[f"bit_count({word})" for word in words]]),
             )
@@ -75,11 +95,11 @@ def _frequent_items(pairs: DataFrame, min_support: int) -> DataFrame:
     return cutoffs.join(summaries.where(f"n >= {min_support}"), "item")
 
 
-def _pairs_beyond_giants(pairs: DataFrame, items: DataFrame, min_support: int) -> DataFrame:
+def _pairs_beyond_giants(pairs: DataFrame, items: DataFrame, min_support: int, mask_words: range) -> DataFrame:
     """The frequent pairs that share a basket other than a giant, with all their shared baskets counted."""
-    probes = pairs.where("giant_bit = 0").join(items, "item").where("struct(size, basket) <= cutoff")
+    probes = pairs.where("giant IS NULL").join(items, "item").where("struct(size, basket) <= cutoff")
     probes = materialize(probes.select("basket", "item", "bitmap", "collisions"))
-    common_bits = " + ".join(f"bit_count(bitmap_a[{word}] & bitmap_b[{word}])" for word in _WORDS)
+    common_bits = _common_bits("bitmap_a", "bitmap_b", _WORDS)
     found = (
         tiled_self_join(probes, "basket", "item")
         .where(f"item_a < item_b AND {common_bits} + least(collisions_a, collisions_b) >= {min_support}")
@@ -93,7 +113,7 @@ def _pairs_beyond_giants(pairs: DataFrame, items: DataFrame, min_support: int) -
     result = ["item_a", "item_b", "n_a", "n_b"]
     lookups = found.selectExpr(
         *result,
-        "n_probed + bit_count(mask_a & mask_b) AS n_known",
+        f"n_probed + {_common_bits('mask_a', 'mask_b', mask_words)} AS n_known",
         "IF(cutoff_a < cutoff_b, item_b, item_a) AS item",
         "explode_outer(IF(cutoff_a < cutoff_b, set_aside_a, set_aside_b)) AS basket",
     )
@@ -105,19 +125,41 @@ def _pairs_beyond_giants(pairs: DataFrame, items: DataFrame, min_support: int) -
     )
 
 
-def _partners_through_giants(items: DataFrame, n_giants: int, top: int, min_support: int) -> DataFrame:
+def _partners_through_giants(items: DataFrame, top: int, min_support: int, mask_words: range) -> DataFrame:
     """Each item's best partners if only the giants counted.
 
     These are the same for all items with one mask, and are among the lowest items of each mask.
-    One more than ``top`` is kept because an item may find itself.
+    One more than ``top`` is kept because an item may find itself. Those offers are packed into
+    blocks, fullest masks first, and a mask meets a block within one row, of which only its best
+    come out. After the first block, it meets only those that could beat the worst it has kept.
     """
-    eligible = items.where(f"bit_count(mask) >= {min_support}")
-    offers = (
-        top_per_key(eligible, ["mask"], ["item"], top + 1)
-        .selectExpr("item AS partner", "mask AS partner_mask")
-        .selectExpr("*", f"explode(sequence(0, {2**n_giants - 1})) AS mask")
-        .selectExpr("mask", "partner", "bigint(bit_count(mask & partner_mask)) AS n_both")
-        .where(f"n_both >= {min_support}")
+    eligible = items.selectExpr("*", f"{_common_bits('mask', 'mask', mask_words)} AS weight")
+    eligible = eligible.where(f"weight >= {min_support}").select("item", "n", "mask", "weight")
+    offers = number_rows(top_per_key(eligible, ["mask"], ["item"], top + 1), ["-weight", "item"], "rank", 0).rows
+    blocks, n_blocks, _ = measure(
+        offers.groupBy(*named(block=f"rank div {_BLOCK}")).agg(
+            *named(offers="sort_array(collect_list(struct(item, mask)))", fullest="max(weight)", lowest="min(item)")
+        )
     )
-    best = skew_join(eligible, top_per_key(offers, ["mask"], _BEST_FIRST, top + 1), "mask")
+    masks = offers.where("place = 1").select("mask", "weight")
+    opening = materialize(_best_in_block(masks.selectExpr("mask", "0L AS block"), blocks, top + 1, mask_words))
+
+    worst = opening.groupBy("mask").agg(*named(worst="max(struct(-n_both AS deficit, partner))"))
+    later = skew_join(masks, worst, "mask").selectExpr("*", f"explode(sequence(1L, {max(n_blocks - 1, 1)}L)) AS block")
+    hope = "struct(bigint(-least(weight, fullest)) AS deficit, lowest AS partner) < worst"
+    promising = materialize(later.join(blocks.drop("offers"), "block").where(hope).select("mask", "block"))
+    found = opening.union(_best_in_block(promising, blocks, top + 1, mask_words)).where(f"n_both >= {min_support}")
+    best = skew_join(eligible, top_per_key(found, ["mask"], _BEST_FIRST, top + 1), "mask")
     return best.where("item <> partner").selectExpr("item", "n AS n_item", "partner", "n_both")
+
+
+def _best_in_block(meetings: DataFrame, blocks: DataFrame, keep: int, mask_words: range) -> DataFrame:
+    """``mask, partner, n_both`` for the best offers of each ``mask, block``.
+
+    A count and a place in the block are packed into one integer, which sorts far faster than a struct.
+    """
+    packed = f"transform(offers, (offer, at) -> at - {_BLOCK}L * ({_common_bits('mask', 'offer.mask', mask_words)}))"
+    at = f"int(pmod(key, {_BLOCK}))"
+    unpacked = f"struct(offers[{at}].item AS partner, ({at} - key) div {_BLOCK} AS n_both)"
+    best = f"inline(transform(slice(sort_array({packed}), 1, {keep}), key -> {unpacked}))"
+    return fan_out_join(meetings, blocks.select("block", "offers"), "block").selectExpr("mask", best)

@@ -63,6 +63,19 @@ def tiled_self_join(rows: DataFrame, on: str, row_id: str, tile: int = 256) -> D
     return matches.where(f"{row_id}_a <> {row_id}_b").drop("_row", "_column")
 
 
+def fan_out_join(many: DataFrame, other: DataFrame, on: str, tile: int = 256) -> DataFrame:
+    """An inner join for keys that repeat on both sides, and so give far more rows than they take.
+
+    Adaptive execution sees only the inputs and would leave such a key to one task. Here its rows in
+    ``many`` are dealt to lanes of about ``tile`` first, and its rows in ``other`` go to every lane.
+    """
+    lanes = many.groupBy(on).count().selectExpr(on, f"ceil(count / {tile}) AS _lanes")
+    own_lane = f"pmod(xxhash64({', '.join(many.columns)}), _lanes) AS _lane"
+    dealt = skew_join(many, lanes, on).selectExpr(*many.columns, own_lane)
+    copied = skew_join(other, lanes, on).selectExpr(*other.columns, "explode(sequence(0L, _lanes - 1)) AS _lane")
+    return spread(dealt, [on, "_lane"]).join(copied.hint("merge"), [on, "_lane"]).drop("_lane")
+
+
 def count_up_to(rows: DataFrame, limit: str, name: str, block: int = 4096) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its positive ``limit``, a SQL expression.
 

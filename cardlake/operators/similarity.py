@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
-from cardlake.operators.joins import skew_join, tiled_self_join
+from cardlake.operators.joins import fan_out_join, skew_join, tiled_self_join
 from cardlake.operators.ordering import scan_in_order
 from cardlake.sources.scratch import materialize
 
@@ -24,17 +24,17 @@ def similar_baskets(pairs: DataFrame, threshold: Fraction, min_size: int) -> Dat
     originals = baskets.where("basket = original").select("basket", "size")
     contents = materialize(pairs.join(originals, "basket"))
 
-    near = (
-        _candidates(contents, threshold)
-        .join(contents.selectExpr("basket AS basket_a", "item"), "basket_a")
+    candidates = materialize(_candidates(contents, threshold))
+    near = materialize(
+        fan_out_join(candidates, contents.selectExpr("basket AS basket_a", "item"), "basket_a")
         .join(contents.selectExpr("basket AS basket_b", "item"), ["basket_b", "item"], "semi")
         .groupBy("basket_a", "basket_b")
         .agg(*named(n_shared="count(*)", n_either="max(size_a + size_b) - count(*)"))
         .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
-        .join(baskets.selectExpr("original AS basket_a", "basket AS one"), "basket_a")
-        .join(baskets.selectExpr("original AS basket_b", "basket AS other"), "basket_b")
-        .selectExpr("least(one, other)", "greatest(one, other)", "n_shared", "n_shared / n_either")
     )
+    near = fan_out_join(near, baskets.selectExpr("original AS basket_a", "basket AS one"), "basket_a")
+    near = fan_out_join(near, baskets.selectExpr("original AS basket_b", "basket AS other"), "basket_b")
+    near = near.selectExpr("least(one, other)", "greatest(one, other)", "n_shared", "n_shared / n_either")
     equal = tiled_self_join(baskets, "original", "basket").where("basket_a < basket_b")
     return equal.selectExpr("basket_a", "basket_b", "size_a AS n_shared", "1D AS similarity").union(near)
 

@@ -8,10 +8,11 @@ from cardlake.functions.cards import PRICE_USD
 from cardlake.functions.sql import named
 from cardlake.operators.cooccurrence import top_partners
 from cardlake.operators.dedupe import top_per_key
-from cardlake.operators.joins import skew_join
+from cardlake.operators.joins import fan_out_join, skew_join
 from cardlake.operators.keys import follow_key
 from cardlake.operators.ordering import nulls_last, scan_in_order
 from cardlake.operators.similarity import similar_baskets
+from cardlake.sources.scratch import materialize
 
 # 2^13 registers give distinct counts a standard error of about 1.2%.
 HLL_PRECISION = 13
@@ -61,9 +62,9 @@ def want_list_offers(holdings: DataFrame, cards: DataFrame, nearly: Fraction = F
     close = set_completion(holdings, cards).where(
         f"n_held < set_size AND n_held * {nearly.denominator} >= set_size * {nearly.numerator}"
     )
-    wanted = close.join(cards.selectExpr("card_set_id", "id AS card_id"), "card_set_id").join(
-        holdings.where("quantity > 0"), ["user_id", "card_id"], "anti"
-    )
+    close = materialize(close.select("user_id", "card_set_id"))
+    whole_sets = fan_out_join(close, cards.selectExpr("card_set_id", "id AS card_id"), "card_set_id")
+    wanted = whole_sets.join(holdings.where("quantity > 0"), ["user_id", "card_id"], "anti")
     supply = (
         holdings.where("quantity >= 2")
         .groupBy("card_id")
@@ -93,7 +94,7 @@ def missing_tokens(holdings: DataFrame, cards: DataFrame, links: DataFrame) -> D
     )
     owned = holdings.where("quantity > 0")
     return (
-        skew_join(owned, needs, "card_id")
+        fan_out_join(owned.select("user_id", "card_id"), needs, "card_id")
         .groupBy("user_id", "related_card", "token_card_id")
         .agg(*named(n_cards="count(*)"))
         .join(owned.selectExpr("user_id", "card_id AS token_card_id"), ["user_id", "token_card_id"], "anti")

@@ -5,18 +5,21 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, permutations
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardlake.operators import diff, graph
 from cardlake.operators.cooccurrence import top_partners
-from cardlake.operators.joins import count_up_to, tiled_self_join
+from cardlake.operators.joins import count_up_to, fan_out_join, tiled_self_join
 from cardlake.operators.keys import assign_keys
 from cardlake.operators.ordering import nulls_last, scan_in_order
 from cardlake.operators.sessions import merge_sessions
 from cardlake.operators.similarity import similar_baskets
 from tests.builders import START, frame
-from tests.compare import rows
+from tests.compare import rows, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -67,6 +70,14 @@ def test_a_tiled_join_equals_a_plain_one(rng):
     assert rows(tiled_self_join(table, "key", "n", tile=4), "n_a", "n_b") == expected
 
 
+def test_a_multiplying_key_is_spread_over_tasks(spark):
+    many = spark.range(2000, numPartitions=1).selectExpr("id AS a", "IF(id < 1990, 0, id) AS key")
+    other = spark.range(50, numPartitions=1).selectExpr("id AS b", "IF(id < 49, 0, 1999) AS key")
+    joined = rows(fan_out_join(many, other, "key", tile=50), "a", "b", "spark_partition_id()")
+    assert [row[:2] for row in joined] == rows(many.join(other, "key"), "a", "b")
+    assert max(Counter(row[2] for row in joined).values()) < len(joined) / 3
+
+
 def test_counting_in_blocks_leaves_no_gap():
     limits = [1, 4, 5, 11]
     counted = count_up_to(frame("top int", [(limit,) for limit in limits]), "top", "n", block=4)
@@ -93,9 +104,7 @@ def test_components_equal_a_flood_fill(rng):
     assert rows(graph.connected_components(frame("src bigint, dst bigint", edges))) == expected
 
 
-def test_nearest_targets_equal_a_breadth_first_search(rng):
-    edges, chain_end, rest = random_edges(rng)
-    exits = [(node, rng.choice("abc")) for node in [chain_end, chain_end, *rng.sample(rest, 12)]]
+def assert_nearest_as_by_breadth_first_search(edges, exits):
     nearest, frontier = {}, [(node, 1, target) for node, target in exits]
     while frontier:
         reached = {node: (hops, target) for node, hops, target in sorted(frontier, reverse=True) if node not in nearest}
@@ -105,6 +114,23 @@ def test_nearest_targets_equal_a_breadth_first_search(rng):
     assert rows(found) == sorted((node, *best) for node, best in nearest.items())
 
 
+def test_nearest_targets_equal_a_breadth_first_search(rng):
+    edges, chain_end, rest = random_edges(rng)
+    exits = [(node, rng.choice("abc")) for node in [chain_end, chain_end, *rng.sample(rest, 12)]]
+    assert_nearest_as_by_breadth_first_search(edges, exits)
+
+
+def test_a_deep_forked_graph_costs_only_its_frontiers_and_leaves_one_table(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"})
+    edges = [(node, node + step) for node in range(400) for step in (1, 2)]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    with shuffled_rows(spark) as stages:
+        assert_nearest_as_by_breadth_first_search(edges, [(400, "b"), (401, "a")])
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert sum(stages) < 20 * len(edges)
+
+
 def test_page_rank_equals_the_textbook_iteration(rng):
     nodes = range(30)
     edges = sorted({(rng.randrange(20), rng.randrange(25)) for _ in range(50)})
@@ -138,6 +164,18 @@ def test_top_partners_equal_counting_all_pairs(rng, top, min_support, n_giants):
     assert rows(top_partners(pairs, top, min_support, n_giants)) == expected
 
 
+@pytest.mark.parametrize(("n_dealers", "n_items", "share"), [(30, 5000, 1.0), (30, 5000, 0.6), (260, 1100, 0.7)])
+def test_many_dealers_shuffle_in_proportion_to_their_holdings(spark, n_dealers, n_items, share):
+    holds = np.random.default_rng(0).random((n_dealers, n_items)) < share
+    pairs = spark.createDataFrame(pa.table(list(np.nonzero(holds)), ["basket", "item"]))
+    with shuffled_rows(spark) as stages:
+        found = rows(top_partners(pairs, 5, 3), "item", "place", "partner", "n_both")
+    assert sum(stages) < 5 * holds.sum()
+    together = holds.T.astype(np.float32) @ holds * (1 - np.eye(n_items, dtype=np.float32))
+    best = np.argsort(-together.astype(np.int16), axis=1, kind="stable")[:, :5]
+    assert found == [(item, at + 1, other, together[item, other]) for (item, at), other in np.ndenumerate(best)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_baskets_equal_comparing_all_pairs(rng, threshold):
     contents, pairs = random_baskets(rng)
