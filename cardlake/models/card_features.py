@@ -1,5 +1,8 @@
 """Card documents as bags of terms, and their split into training and test cards."""
 
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
+
 from cardlake.functions.cards import TYPE_WORDS
 
 _RULES = "concat_ws('\\n', oracle_text, card_faces.oracle_text)"
@@ -12,7 +15,7 @@ ATTRIBUTES = {
     "year": "left(released_at, 4)",
     "cost": "coalesce(cmc, array_max(card_faces.cmc))",
     "symbols": "regexp_count(mana_cost, '[{]')",
-    "rules_lines": f"least(regexp_count({_RULES}, '\\n'), 8)",
+    "rules_lines": f"regexp_count({_RULES}, '\\n')",
     "rules_length": f"floor(2 * log2(1 + length({_RULES})))",
 }
 
@@ -22,12 +25,14 @@ RULES_TERMS = rf"regexp_extract_all({_RULES}, r'[\p{{L}}\p{{N}}]+', 0)"
 
 
 def attribute_terms(**more: str) -> str:
-    """An array of the terms for ``ATTRIBUTES`` and any further SQL expressions.
-
-    One term is common to all cards, so that a vocabulary is never empty.
-    """
+    """An array of the terms for ``ATTRIBUTES`` and any further SQL expressions."""
     terms = [f"'{name}=' || coalesce(string({value}), '?')" for name, value in (ATTRIBUTES | more).items()]
-    return f"array('is_card', {', '.join(terms)})"
+    return f"array({', '.join(terms)})"
+
+
+def hashed(cards: DataFrame, n_slots: int) -> DataFrame:
+    """Add ``features``, with a 1 in the slot of each of the ``terms``. No term is left out, however rare."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=n_slots, binary=True).transform(cards)
 
 
 def role(label: str) -> str:

@@ -1,6 +1,5 @@
 """Estimating prices for the cards that the feed leaves unpriced."""
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -11,12 +10,12 @@ from cardlake.models.evaluation import Evaluation
 from cardlake.sources.scratch import materialize, measure
 
 
-def estimate_prices(documents: DataFrame, vocabulary_size: int = 512) -> tuple[DataFrame, Evaluation]:
+def estimate_prices(documents: DataFrame, n_slots: int = 2**15) -> tuple[DataFrame, Evaluation]:
     """Estimate the price of held-out cards and of cards without one.
 
-    The model is a ridge regression of the log price on card and set attributes, solved from the
-    normal equations in one pass over the training cards. Returns ``id, role, price, estimate``,
-    and the mean absolute log error on the test cards beside that of the median price.
+    The model is a ridge regression of the log price on hashed card and set attributes. Returns
+    ``id, role, price, estimate``, and the mean absolute log error on the test cards beside that
+    of the median price.
     """
     terms = f"array_distinct(concat({features.attribute_terms(rarity='rarity')}, {features.TYPE_TERMS}))"
     cards, _, figures = measure(
@@ -29,11 +28,9 @@ def estimate_prices(documents: DataFrame, vocabulary_size: int = 512) -> tuple[D
         raise InputError("no card has a price to learn from")
     training = cards.where("role = 'train'")
 
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=min(10, figures["n_train"])
-    ).fit(training)
-    model = LinearRegression(solver="normal", regParam=0.02).fit(vocabulary.transform(training))
-    scored = model.transform(vocabulary.transform(cards.where("role <> 'train'")))
+    ridge = LinearRegression(solver="l-bfgs", regParam=0.002, standardization=False, maxIter=25)
+    model = ridge.fit(features.hashed(training, n_slots))
+    scored = model.transform(features.hashed(cards.where("role <> 'train'"), n_slots))
     estimates = materialize(scored.selectExpr("id", "role", "price", "exp(prediction) AS estimate"))
 
     (median,) = training.approxQuantile("label", [0.5], 0.0001)

@@ -1,7 +1,7 @@
 """Suggesting a rarity for cards that arrive without one and so can't be loaded."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from cardlake.models.evaluation import Evaluation
 from cardlake.sources.scratch import materialize, measure, new_folder
 
 
-def predict_rarity(documents: DataFrame, vocabulary_size: int = 8192) -> tuple[DataFrame, Evaluation]:
+def predict_rarity(documents: DataFrame, n_slots: int = 2**16) -> tuple[DataFrame, Evaluation]:
     """Predict the rarity of held-out cards and of cards without one.
 
-    The model is a multinomial logistic regression on rules words, type words and attributes.
-    Vocabulary, labels and weights all come from the training cards alone. Returns
+    The model is a multinomial logistic regression on hashed rules words, type words and
+    attributes. Labels and weights come from the training cards alone. Returns
     ``id, role, rarity, predicted, confidence``, and the test accuracy beside that of always
     guessing the most frequent rarity.
     """
@@ -30,16 +30,13 @@ def predict_rarity(documents: DataFrame, vocabulary_size: int = 8192) -> tuple[D
     training = cards.where("role = 'train'")
 
     labels = StringIndexer(inputCol="rarity", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=min(5, figures["n_train"])
-    ).fit(training)
     model = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=30).fit(
-        labels.transform(vocabulary.transform(training))
+        labels.transform(features.hashed(training, n_slots))
     )
     if model.numClasses <= 2:
         model = _without_summary(model, new_folder(documents.sparkSession, "model"))
 
-    scored = model.transform(vocabulary.transform(cards.where("role <> 'train'")))
+    scored = model.transform(features.hashed(cards.where("role <> 'train'"), n_slots))
     scored = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels).transform(scored)
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     predictions = materialize(scored.select("id", "role", "rarity", "predicted", confidence))

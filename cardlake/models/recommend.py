@@ -8,9 +8,12 @@ next card is c, of set s, is modelled as
 where P is a card's share of all holders. This is Pitman-Yor smoothing of the user's own choice
 of sets towards everybody's. ``discount`` and ``strength`` are fitted by leave-one-out likelihood.
 
-Among the cards of one set, and among the cards of all sets that a user hasn't begun, the score
-only grows with popularity. A user's exact best k are therefore among the first k + (cards held)
-of those rankings, and the work is linear in the holdings instead of users times cards.
+Collectors also follow tastes that cut across sets. So each held card votes for the cards most
+often held with it, and these votes make up a share ``affinity`` of the score, fitted likewise.
+
+Among the cards without votes, those of one set and those of all sets that a user hasn't begun
+score by popularity. A user's exact best k therefore have votes or are among the first k + (cards
+held) of those rankings, and the work is linear in the holdings instead of users times cards.
 """
 
 from itertools import product
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
 from cardlake.models.evaluation import Evaluation
+from cardlake.operators.cooccurrence import top_partners
 from cardlake.operators.dedupe import top_per_key
 from cardlake.operators.joins import count_up_to, skew_join
 from cardlake.operators.ordering import number_rows, scan_in_order
@@ -26,6 +30,11 @@ from cardlake.sources.scratch import materialize
 
 _DISCOUNTS = (0.0, 0.3, 0.5, 0.7, 0.9)
 _STRENGTHS = (0.5, 2.0, 8.0, 32.0)
+_AFFINITIES = (0.0, 0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
+
+# How many partners a card votes for, and how many holders it must share with each.
+PARTNERS = 10
+MIN_SHARED = 3
 
 _PAIR = ["user_id", "card_id"]
 
@@ -44,25 +53,34 @@ class Recommender:
         self._begun = materialize(skew_join(begun, sets, "card_set_id"))
         self._users = self._begun.groupBy("user_id").agg(*named(n_held="sum(in_set)", n_sets="count(*)"))
         self.discount, self.strength = self._fit()
+        self._votes = self._count_votes(held)
+        self.affinity = self._fit_affinity()
 
     def recommend(self, top: int) -> DataFrame:
         """``user_id, place, card_id, score``: the likeliest cards that each user doesn't hold."""
+        loyalty = f"(in_set - {self.discount}D) / set_share"
         from_own_sets = (
             count_up_to(self._begun, f"least(in_set + {top:d}, set_size)", "set_rank")
             .join(self._cards, ["card_set_id", "set_rank"])
-            .selectExpr("*", f"(in_set - {self.discount}D) / set_share AS loyalty")
+            .selectExpr("*", f"{loyalty} AS loyalty")
         )
         from_anywhere = self._popular(top).selectExpr("*", "0D AS loyalty")
+        from_votes = (
+            self._votes.join(self._cards, "card_id")
+            .join(self._begun, ["user_id", "card_set_id"], "left")
+            .selectExpr("*", f"coalesce({loyalty}, 0) AS loyalty")
+        )
         candidates = (
-            from_own_sets.select(*_PAIR, "share", "loyalty")
-            .union(from_anywhere.select(*_PAIR, "share", "loyalty"))
+            from_votes.select(*_PAIR, "share", "loyalty", "votes")
+            .union(from_own_sets.selectExpr(*_PAIR, "share", "loyalty", "0D"))
+            .union(from_anywhere.selectExpr(*_PAIR, "share", "loyalty", "0D"))
             .groupBy(*_PAIR)
-            .agg(*named(share="max(share)", loyalty="max(loyalty)"))
+            .agg(*named(share="max(share)", loyalty="max(loyalty)", votes="max(votes)"))
             .join(self._held, _PAIR, "anti")
         )
-        curiosity = f"{self.strength}D + {self.discount}D * n_sets"
+        by_sets = f"share * (loyalty + {self.strength}D + {self.discount}D * n_sets) / (n_held + {self.strength}D)"
         scored = skew_join(candidates, self._users, "user_id").selectExpr(
-            *_PAIR, f"share * (loyalty + {curiosity}) / (n_held + {self.strength}D) AS score"
+            *_PAIR, f"{1 - self.affinity}D * {by_sets} + {self.affinity}D * votes / n_held AS score"
         )
         best = top_per_key(scored, ["user_id"], ["score DESC", "card_id"], top)
         return best.select("user_id", "place", "card_id", "score")
@@ -87,19 +105,52 @@ class Recommender:
         ranked = ranked.selectExpr("card_id", "card_set_id", "rank", f"weight / {figures['total']} AS share")
         return materialize(scan_in_order(ranked, ["card_set_id"], ["rank"], number="set_rank"))
 
+    @staticmethod
+    def _count_votes(held: DataFrame) -> DataFrame:
+        """Per user and card, the ``votes`` of the user's cards, and ``unaided`` those without the user's own part.
+
+        A card's one vote is divided among its partners by the holders that it shares with each.
+        """
+        partners = materialize(top_partners(held.select(*_PAIR).toDF("basket", "item"), PARTNERS, MIN_SHARED))
+        ballots = partners.select(
+            *named(
+                card_id="item",
+                partner="partner",
+                vote="n_both / sum(n_both) OVER (PARTITION BY item)",
+                unaided=f"IF(n_both > {MIN_SHARED}, (n_both - 1) / (sum(n_both) OVER (PARTITION BY item) - 1), 0)",
+            )
+        )
+        cast = skew_join(held, ballots, "card_id").groupBy("user_id", *named(card_id="partner"))
+        return materialize(cast.agg(*named(votes="sum(vote)", unaided="sum(unaided)")))
+
     def _fit(self) -> tuple[float, float]:
         """The parameters under which each held card's set is likeliest, given the user's other cards."""
         grid = list(product(_DISCOUNTS, _STRENGTHS))
-        likelihoods = [
-            f"""coalesce(sum(in_set * ln(
-                (greatest(in_set - 1 - {discount}D, 0)
-                 + ({strength}D + {discount}D * (n_sets - int(in_set = 1))) * set_share)
-                / (n_held - 1 + {strength}D))), 0)"""
-            for discount, strength in grid
-        ]
+        likelihoods = [f"coalesce(sum(in_set * ln({_chance_of_set(*point)})), 0)" for point in grid]
         scores = skew_join(self._begun, self._users, "user_id").selectExpr(*likelihoods).first()
         return max(zip(scores, grid, strict=True))[1]
 
+    def _fit_affinity(self) -> float:
+        """The share of votes under which each held card is likeliest, given the user's other cards."""
+        described = (
+            self._held.join(self._cards.select("card_id", "share"), "card_id")
+            .join(self._begun, ["user_id", "card_set_id"])
+            .join(self._votes, _PAIR, "left")
+        )
+        chances = skew_join(described, self._users, "user_id").selectExpr(
+            f"{_chance_of_set(self.discount, self.strength)} * share / set_share AS by_sets",
+            "coalesce(try_divide(unaided, n_held - 1), 0) AS by_votes",
+        )
+        likelihoods = [f"coalesce(sum(ln({1 - share}D * by_sets + {share}D * by_votes)), 0)" for share in _AFFINITIES]
+        return max(zip(chances.selectExpr(*likelihoods).first(), _AFFINITIES, strict=True))[1]
+
+
+def _chance_of_set(discount: float, strength: float) -> str:
+    """How likely a held card's set is, given the user's other cards."""
+    loyalty = f"greatest(in_set - 1 - {discount}D, 0)"
+    curiosity = f"{strength}D + {discount}D * (n_sets - int(in_set = 1))"
+    return f"({loyalty} + ({curiosity}) * set_share) / (n_held - 1 + {strength}D)"
+
 
 def recommend_with_holdout(held: DataFrame, cards: DataFrame, top: int = 10) -> tuple[DataFrame, Evaluation]:
     """Recommend from the visible pairs only, and count how many hidden pairs model and baseline hit."""

@@ -1,21 +1,19 @@
 """Clustering collectors by the colours of the cards they hold."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardlake.errors import InputError
 from cardlake.functions.sql import named
+from cardlake.operators.ordering import number_rows
 from cardlake.reports.collections import held_cards
 from cardlake.sources.scratch import materialize, measure
 from cardlake.tables import Table
 
 SEGMENT_CENTRES = Table("segment_centres", {"segment": "int", "n_users": "bigint", "centre": "map<string, double>"})
 
-# A game has a handful of colours. More than this means that the column holds something else.
-MAX_COLOURS = 256
-
 
 def collector_segments(
     holdings: DataFrame, cards: DataFrame, documents: DataFrame, n_segments: int = 5, restarts: int = 2
@@ -23,35 +21,50 @@ def collector_segments(
     """Return ``user_id, n_cards, segment`` and the rows of ``SEGMENT_CENTRES``.
 
     A user's profile gives, per colour, the share of their cards that have it. Profiles are
-    clustered by k-means, and the best of several differently seeded fits is kept.
+    clustered by k-means, and the best of several differently seeded fits is kept. They are sparse,
+    so there may be any number of colours; a centre lists those that its users have.
     """
     in_feed = cards.join(documents.selectExpr("id AS source_id", "colors"), "source_id")
-    coloured = materialize(in_feed.select("id", "colors"))
-    colours = _colours(coloured)
-    shares = [F.count_if(F.array_contains("colors", colour)) / F.count("card_id") for colour in colours]
+    # The null that every card has beside its colours counts a user's cards.
+    coloured = in_feed.selectExpr("id", "array_union(coalesce(colors, array()), array(NULL)) AS colors")
+    held = held_cards(holdings, coloured, "colors").selectExpr("user_id", "explode(colors) AS colour")
+    counts = materialize(held.groupBy("user_id", "colour").count())
+    colours = number_rows(counts.select("colour").dropna().distinct(), ["colour"], "index", 0)
     profiles, n_users, _ = measure(
-        held_cards(holdings, coloured, "colors")
+        counts.join(colours.rows, "colour", "left")
         .groupBy("user_id")
-        .agg(*named(n_cards="count(*)"), F.array(*shares).cast("array<double>").alias("profile"))
+        .agg(
+            *named(
+                n_cards="max(count)",
+                profile="sort_array(collect_list(struct(index, colour, count)) FILTER (WHERE colour IS NOT NULL))",
+            )
+        )
     )
 
-    if n_users and colours:
-        points = profiles.withColumn("features", array_to_vector("profile"))
+    if n_users and colours.count:
+        points = materialize(profiles.withColumn("features", _sparse_profile(colours.count)))
         k_means = KMeans(k=n_segments, tol=1e-3, predictionCol="segment")
         fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.selectExpr("*", "0 AS segment")
+    return assigned.select("user_id", "n_cards", "segment"), _centres(assigned)
 
-    means = [cell for i, colour in enumerate(colours) for cell in (F.lit(colour), F.expr(f"avg(profile[{i}])"))]
-    centres = assigned.groupBy("segment").agg(
-        *named(n_users="count(*)"), F.create_map(*means).cast("map<string, double>").alias("centre")
-    )
-    return assigned.select("user_id", "n_cards", "segment"), centres
 
+def _sparse_profile(n_colours: int) -> Column:
+    """Spark has no function that builds a sparse vector, but reads one from its JSON form."""
+    shares = "transform(profile.count, count -> count / n_cards)"
+    parts = f"struct(struct(0 AS type, {n_colours} AS size, profile.index AS indices, {shares} AS values) AS vector)"
+    return F.from_json(F.to_json(F.expr(parts)), StructType().add("vector", VectorUDT()))["vector"]
 
-def _colours(cards: DataFrame) -> list[str]:
-    found = cards.selectExpr("explode(array_compact(colors))").distinct().take(MAX_COLOURS + 1)
-    if len(found) > MAX_COLOURS:
-        raise InputError(f"the cards have more than {MAX_COLOURS} different colours")
-    return sorted(row[0] for row in found)
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy("segment").agg(*named(n_users="count(*)"))
+    shares = assigned.selectExpr("segment", "n_cards", "inline(profile)")
+    totals = shares.groupBy("segment", "colour").agg(*named(total="sum(count / n_cards)"))
+    means = "collect_list(struct(colour, total / n_users)) FILTER (WHERE colour IS NOT NULL)"
+    return (
+        sizes.join(totals, "segment", "left")
+        .groupBy("segment", "n_users")
+        .agg(*named(centre=f"map_from_entries(sort_array({means}))"))
+    )
