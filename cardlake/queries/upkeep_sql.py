@@ -99,15 +99,17 @@ WHERE c.id IN (SELECT card_id FROM db_type_lines GROUP BY card_id, type_order
 
 MERGED_KEYS = """
 WITH pointers AS (
-    SELECT 'db_sets' AS table_name, card_set_id AS id FROM db_cards
-    UNION ALL SELECT 'db_lookups', unnest([rarity_id, layout_id]) FROM db_cards
-    UNION ALL SELECT 'db_lookups', set_type_id FROM db_sets
-    UNION ALL SELECT 'db_lookups', type_id FROM db_type_lines
+    SELECT 'db_sets' AS table_name, card_set_id AS id, true AS stays FROM db_cards
+    UNION ALL SELECT 'db_lookups', unnest([rarity_id, layout_id]), true FROM db_cards
+    UNION ALL SELECT 'db_lookups', set_type_id, id = max(id) OVER (PARTITION BY shorthand) FROM db_sets
+    UNION ALL SELECT 'db_lookups', type_id, true FROM db_type_lines
 ),
 counted AS (
-    SELECT *, (SELECT count(*) FROM pointers p WHERE p.table_name = k.table_name AND p.id = k.id) AS refs_before
+    SELECT table_name, id, kept_id, count(stays) AS refs_before, count(*) FILTER (stays) AS staying
     FROM (SELECT 'db_lookups' AS table_name, id, max(id) OVER (PARTITION BY kind, name) AS kept_id FROM db_lookups
-          UNION ALL SELECT 'db_sets', id, max(id) OVER (PARTITION BY shorthand) FROM db_sets) k
+          UNION ALL SELECT 'db_sets', id, max(id) OVER (PARTITION BY shorthand) FROM db_sets)
+    LEFT JOIN pointers USING (table_name, id) GROUP BY ALL
 )
-SELECT *, IF(id = kept_id, sum(refs_before) OVER (PARTITION BY table_name, kept_id), 0)::BIGINT AS refs_after
+SELECT * EXCLUDE (staying),
+       IF(id = kept_id, sum(staying) OVER (PARTITION BY table_name, kept_id), 0)::BIGINT AS refs_after
 FROM counted"""
