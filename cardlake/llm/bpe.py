@@ -10,7 +10,8 @@ import base64
 import math
 import os
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,8 +36,26 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
 # How many pieces and token pairs each Python worker remembers.
-_REMEMBERED_PIECES = 2**18
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PIECES = 2**20
+_REMEMBERED_PAIRS = 2**19
+
+# A longer piece is unlikely to come again, and is not remembered.
+_REMEMBERED_CHARS = 32
+
+
+class _PieceMemory(dict):
+    """The encodings of short pieces, forgotten all at once when full. That makes a hit a plain look-up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        packed = self._encode(piece)
+        if len(piece) <= _REMEMBERED_CHARS:
+            self[piece] = packed
+        return packed
 
 
 class Codec:
@@ -46,7 +65,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise InputError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._arguments = ranks, pattern
-        self._split = regex.compile(pattern).findall
+        self._split = partial(regex.compile(pattern).findall, concurrent=False)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._matcher = ahocorasick.Automaton()
@@ -57,7 +76,7 @@ class Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._packed_ids = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
+        self._packed_ids = _PieceMemory(self._encode_piece).__getitem__
 
     def __reduce__(self):
         return Codec, self._arguments
