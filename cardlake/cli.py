@@ -43,7 +43,8 @@ _STREAMS = {
 
 def _adopt(spark: SparkSession, args: Namespace) -> object:
     """Start a warehouse from a folder of Parquet tables, without copying them."""
-    paths = {table.name: f"{args.data}/{table.name}.parquet" for table in tables.INPUT_TABLES + tables.WAREHOUSE_TABLES}
+    known = tables.INPUT_TABLES + tables.SUPPORT_TABLES + tables.WAREHOUSE_TABLES
+    paths = {table.name: f"{args.data}/{table.name}.parquet" for table in known}
     found = {name: [path] for name, path in paths.items() if Location(spark, path).exists()}
     if not found:
         raise InputError(f"there are no tables in {args.data}")

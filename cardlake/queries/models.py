@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.models import anomalies, prices, rarity, recommend, segments
+from cardlake.models import anomalies, prices, rarity, recommend, segments, verdicts
 from cardlake.plans.changes import judge_log
 from cardlake.plans.normalise import first_documents
 from cardlake.queries.dataset import Dataset
 from cardlake.reports.collections import held_cards
+from cardlake.tables import ACCOUNT_REVIEWS, RECENT_REQUESTS
 
 
 def recommend_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +46,18 @@ def collector_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each active account departs from normal behaviour, and what that suggests."""
     data = Dataset(spark, data_dir)
-    judged = judge_log(data.requests, data.cards, data.sets, data.accounts)
-    return anomalies.score_accounts(anomalies.account_behaviour(data.requests, judged, data.holdings))
+    return anomalies.score_accounts(_behaviour(data, data.requests))
+
+
+def predict_account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What support would likely conclude about each recently active account, learned from its verdicts so far."""
+    data = Dataset(spark, data_dir)
+    recent, earlier = _behaviour(data, data.read(RECENT_REQUESTS)), _behaviour(data, data.requests)
+    predictions, evaluation = verdicts.predict_verdicts(recent, earlier, data.read(ACCOUNT_REVIEWS))
+    evaluation.record(data.new_store("models"))
+    return predictions
+
+
+def _behaviour(data: Dataset, requests: DataFrame) -> DataFrame:
+    judged = judge_log(requests, data.cards, data.sets, data.accounts)
+    return anomalies.account_behaviour(requests, judged, data.holdings)

@@ -35,6 +35,10 @@ COLLECTION_REQUESTS = Table(
     {"request_id": "bigint", "ts": "timestamp", "user_id": "bigint", "payload": "string"},
 )
 
+# The latest months of the same log, and what support concluded about some accounts after them.
+RECENT_REQUESTS = Table("recent_requests", COLLECTION_REQUESTS.fields)
+ACCOUNT_REVIEWS = Table("account_reviews", {"user_id": "bigint", "verdict": "string"})
+
 ACCOUNT_REQUESTS = Table(
     "account_requests",
     {
@@ -105,6 +109,7 @@ ACCOUNTS = Table("db_accounts", {"id": "bigint", **text("uid", "username", "pass
 HOLDINGS = Table("db_holdings", {"user_id": "bigint", "card_id": "bigint", "quantity": "bigint"})
 
 INPUT_TABLES = (CARD_FEED, API_RESPONSES, COLLECTION_REQUESTS, ACCOUNT_REQUESTS)
+SUPPORT_TABLES = (RECENT_REQUESTS, ACCOUNT_REVIEWS)
 CATALOG_TABLES = (LOOKUPS, SETS, CARDS, FACES, LINKS, TYPE_LINES)
 WAREHOUSE_TABLES = (*CATALOG_TABLES, ACCOUNTS, HOLDINGS)
 
