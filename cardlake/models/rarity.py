@@ -12,7 +12,7 @@ from cardlake.models.evaluation import Evaluation
 from cardlake.sources.scratch import materialize, measure, new_folder
 
 
-def predict_rarity(documents: DataFrame, n_slots: int = 2**16) -> tuple[DataFrame, Evaluation]:
+def predict_rarity(documents: DataFrame, n_slots: int = 2**13) -> tuple[DataFrame, Evaluation]:
     """Predict the rarity of held-out cards and of cards without one.
 
     The model is a multinomial logistic regression on hashed rules words, type words and
