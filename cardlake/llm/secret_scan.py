@@ -16,6 +16,7 @@ from cardlake.llm.columns import Text, with_fields
 from cardlake.llm.guesses import MAX_SEGMENT, guess_cost
 from cardlake.llm.terms import distinct_terms, document_counts
 from cardlake.llm.workers import per_row, readable
+from cardlake.sources.scratch import materialize, release
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "credential")
@@ -78,8 +79,10 @@ def rank_words(docs: DataFrame, size: int = DICTIONARY_SIZE) -> dict[str, int]:
 
     Values in a credential context are not counted, or a much-copied password would pass for a word.
     """
-    top = document_counts(docs, _ordinary_words).orderBy(F.desc("n_docs"), "term").limit(size)
+    counts = materialize(document_counts(docs, _ordinary_words))
+    top = counts.where(f"n_docs >= {_count_at_rank(counts, size)}").orderBy(F.desc("n_docs"), "term").limit(size)
     words = dict.fromkeys([*COMMON_WORDS, *top.toArrow()["term"].to_pylist()])
+    release(counts)
     return {word: rank for rank, word in enumerate(words, 1)}
 
 
@@ -105,6 +108,14 @@ def scan_text(text: str, ranks: Mapping[str, int], min_guess_cost: float = MIN_G
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _count_at_rank(counts: DataFrame, rank: int) -> int:
+    """The document count of the word at a rank. Without this floor, every task would offer a whole top list."""
+    for n_docs, n_words in sorted(counts.groupBy("n_docs").count().collect(), reverse=True):
+        if (rank := rank - n_words) <= 0:
+            return n_docs
+    return 0
+
+
 def _has_cue(text: str) -> bool:
     lower = text.lower()
     return any(cue in lower for cue in _CUES)

@@ -10,7 +10,7 @@ import pytest
 
 from cardlake.llm import queries
 from cardlake.llm.guesses import CHARACTER_COST, JOIN_COST, cheapest_segments, guess_cost, patterns
-from cardlake.llm.secret_scan import COMMON_WORDS, PATTERN_KINDS, find_secrets, scan_text
+from cardlake.llm.secret_scan import COMMON_WORDS, PATTERN_KINDS, find_secrets, rank_words, scan_text
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes
 
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
@@ -88,6 +88,11 @@ def test_corpus_words_are_cheap_but_a_much_copied_password_is_not(spark):
     assert all(credentials(row.text, row.spans) == ["zkwqhvmtrx"] and row.spans for row in found[2:])
 
 
+def test_words_are_ranked_by_their_documents_and_then_by_the_alphabet(spark):
+    ranks = rank_words(documents(spark, ["zz yy xx once once once", "ZZ yy xx", "zz 123"]), size=2)
+    assert list(ranks) == [*COMMON_WORDS, "zz", "xx"]
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     docs = frame(spark, "doc_id bigint, text string", [(None, text) for text in ODD_TEXTS * 2])
     found = find_secrets(with_clashes(docs, "spans", "term", "copies")).collect()
