@@ -57,8 +57,7 @@ class Location:
             return bytes(stream.readAllBytes())
 
     def write_bytes(self, content: bytes) -> None:
-        """Create the file; it must not exist yet."""
-        with closing(self._fs.create(self._path, False)) as stream:
+        with closing(self._fs.create(self._path)) as stream:
             stream.write(content)
 
     def write_text(self, content: str) -> None:

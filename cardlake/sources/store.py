@@ -28,6 +28,9 @@ from cardlake.tables import Table
 
 _STATE = "_state.json"
 
+# Where a file system swaps in two steps, the state is found under this name in between.
+_NEXT_STATE = "_state.next.json"
+
 
 @dataclass(frozen=True)
 class Append:
@@ -64,8 +67,8 @@ class Store:
 
     def refresh(self) -> Store:
         """Catch up with what other jobs have written."""
-        saved = self._home / _STATE
-        self._state = json.loads(saved.read_bytes()) if saved.exists() else {"tables": {}, "notes": {}, "batches": {}}
+        saved = next((file for name in (_STATE, _NEXT_STATE, _STATE) if (file := self._home / name).exists()), None)
+        self._state = json.loads(saved.read_bytes()) if saved else {"tables": {}, "notes": {}, "batches": {}}
         if (switch := self._state.get("switch")) and (self._home / f"_staging/{switch['folder']}").exists():
             self._move_into_place(**switch)
         return self
@@ -168,7 +171,7 @@ class Store:
         self._state["notes"] |= write.notes
 
     def _save(self) -> None:
-        draft = self._home / f"_staging/{uuid.uuid4().hex}.json"
+        draft = self._home / _NEXT_STATE
         draft.write_text(json.dumps(self._state, indent=1))
         draft.become(self._home / _STATE)
 

@@ -32,7 +32,7 @@ def test_a_token_is_missing_once_per_card_that_calls_for_it():
 
 
 def test_a_collection_is_worth_its_priced_copies():
-    documents = feed(card("a", prices={"usd": "0.10"}), card("b", prices={"usd": "2.5"}), card("c", prices={"usd": "?"}))
+    documents = feed(*[card(name, prices={"usd": usd}) for name, usd in {"a": "0.10", "b": "2.5", "c": "?"}.items()])
     holdings = frame(HOLDINGS, [(1, 1, 30), (1, 2, 1), (1, 3, 5), (2, 2, -1), (2, 4, 1)])
     values = collections.collection_value(holdings, lettered_cards("abcd"), documents)
     assert rows(values) == [(1, 3, 1, Decimal("5.50"), 2), (2, 1, 1, Decimal("0.00"), None)]
@@ -40,7 +40,7 @@ def test_a_collection_is_worth_its_priced_copies():
 
 def test_reprints_are_ordered_by_release():
     dates = {1: date(2020, 3, 1), 2: date(2020, 1, 1)}
-    sets = frame(SETS, [{"id": number, "shorthand": f"s{number}", "release_date": day} for number, day in dates.items()])
+    sets = frame(SETS, [{"id": number, "release_date": day} for number, day in dates.items()])
     printings = [stored_card(1, "new", oracle_id="o", rarity_id=9), stored_card(2, "old", oracle_id="o", card_set_id=2)]
     history = catalog.reprint_history(frame(CARDS, printings), sets, frame(FACES, []))
     assert rows(history) == [("new", "o", dates[1], 2, 2, 60, True), ("old", "o", dates[2], 1, 2, None, False)]

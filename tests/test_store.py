@@ -69,6 +69,13 @@ def test_a_switch_that_was_cut_short_is_finished_on_opening(spark, store, monkey
     assert reopened.note("seen") == 2
 
 
+def test_a_state_caught_between_its_two_names_is_found(spark, store):
+    store.append(LEFT, frame(LEFT, [("a", 1)]))
+    Location(spark, f"{store.root}/_state.json").move_to(Location(spark, f"{store.root}/_state.next.json"))
+    Store(spark, store.root).append(LEFT, frame(LEFT, [("b", 2)]))
+    assert rows(store.refresh().read(LEFT)) == [("a", 1), ("b", 2)]
+
+
 def test_adopted_files_are_never_touched(store, tmp_path):
     frame(LEFT, [("a", 1)]).write.parquet(str(tmp_path / "given"))
     before = sorted((tmp_path / "given").iterdir())
