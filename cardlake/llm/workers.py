@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -62,13 +63,22 @@ def cut(n_rows: int, n_bytes: int, shard_bytes: int = SHARD_BYTES) -> list[slice
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive already."""
     context, package = spark.sparkContext, Path(cardlake.__file__).parent
-    if context.applicationId in _applications_with_library or not package.is_dir():
+    if not package.is_dir():
         return
+    if context.master.partition("[")[0] == "local":
+        # Local workers share this disk, and adding a file here would fail tasks that start while it is copied.
+        paths = [*context.environment.get("PYTHONPATH", "").split(os.pathsep), str(package.parent)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+    elif context.applicationId not in _applications_with_library:
+        target = Location(spark, f"{shared_root(spark)}/cardlake-{uuid.uuid4().hex}.zip")
+        target.write_bytes(_archive_of(package))
+        context.addPyFile(target.uri())
+        _applications_with_library.add(context.applicationId)
+
+
+def _archive_of(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    target = Location(spark, f"{shared_root(spark)}/cardlake-{uuid.uuid4().hex}.zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _applications_with_library.add(context.applicationId)
+    return content.getvalue()
