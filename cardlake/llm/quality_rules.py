@@ -31,7 +31,7 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
 
-    # Punctuation: a line must end like a sentence, and have this much text per run of marks such as "!!".
+    # Punctuation: a line must hold the end of a sentence, and have this much text per run of marks such as "!!".
     min_chars_per_mark_run: int = 25
 
     # Navigation: a line is a menu label, or has three or more entries that average less than this.
@@ -113,11 +113,12 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
         is_label = line.rlike(rf"(?iU)\A\W*+{_any_of(rules.menu_labels)}\W*+\z")
         is_stock = (length <= rules.max_boilerplate_chars) & F.lower(line).rlike(_any_of(rules.stock_phrases))
         ends_sentence = F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
+        has_sentence = ends_sentence | line.contains(". ")
         return (
             F.when(~line.rlike(_WORD), "blank")
             .when(is_menu | is_label, "navigation")
             .when(is_stock, "boilerplate")
-            .when((length < rules.min_chars_per_mark_run * n_runs) | ~ends_sentence, "punctuation")
+            .when((length < rules.min_chars_per_mark_run * n_runs) | ~has_sentence, "punctuation")
             .otherwise("prose")
         )
 

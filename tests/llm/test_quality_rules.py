@@ -39,7 +39,7 @@ def test_failing_lines_are_removed_and_counted(spark):
     navigation = ["Home | News | Shop", "» Read more", "Start > Games > Cards."]
     boilerplate = ["All Rights Reserved.", "This site uses cookies."]
     punctuation = ["a headline without a stop", "WIN!! BIG!! NOW!!"]
-    fine = ["", 'She said "yes."\r', "Is 3 > 2?"]
+    fine = ["", 'She said "yes."\r', "Is 3 > 2?", "We are open. Call 555 0100"]
     text = "\n".join([*navigation, body, *boilerplate, *punctuation, *fine])
     (row,) = apply_quality_rules(documents(spark, [text])).collect()
     assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines) == (3, 2, 2)
