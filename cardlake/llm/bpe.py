@@ -11,7 +11,7 @@ import math
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,6 +30,16 @@ from cardlake.llm.workers import per_shard, readable
 # The split pattern that GPT-2 style vocabularies were trained with. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16. tiktoken splits them like symbols.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _LATER_CODE_POINTS) + "]"
+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The largest rank file that is sent to the executors.
@@ -65,7 +75,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise InputError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._arguments = ranks, pattern
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
         self._matcher = ahocorasick.Automaton()
@@ -83,7 +93,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        packed = [b"".join(map(self._packed_ids, self._split(text))) for text in texts.to_pylist()]
+        pieces = map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist())
+        packed = [b"".join(map(self._packed_ids, own)) for own in pieces]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 
@@ -98,6 +109,13 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
+    def _split(self, text: str, has_later_characters: bool) -> list[str]:
+        """The matches of the pattern under Unicode 16, although the regex module knows later versions."""
+        if not has_later_characters:
+            return self._pattern.findall(text, concurrent=False)
+        with_symbols = regex.sub(_LATER_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(with_symbols)]
+
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)

@@ -47,6 +47,15 @@ def test_any_text_gets_the_ids_of_the_merges(codec, expected, text):
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    # These tokens can join a letter or a digit to the next character only within one piece.
+    joins = [bytes([first, lead]) for first in b"a1" for lead in range(256)]
+    ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(joins, 256)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{c}\n1{c}\n" for c in characters[at : at + 64]) for at in range(0, len(characters), 64)]
+    assert Codec(ranks).encode(pa.array(texts)).to_pylist() == list(map(by_merging(ranks), texts))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_tokens_and_ranks_out_of_order(seed):
     rng = random.Random(seed)
