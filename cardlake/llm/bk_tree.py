@@ -1,59 +1,112 @@
 """BK-trees of 64-bit fingerprints under the Hamming distance (Burkhard and Keller, 1973).
 
-As data, a tree is the list of its values, root first, and the index of each value's parent.
+Each node keys its children by their distance to it, and all below such an edge are at that distance.
+As data, a tree is the list of its distinct values, root first, and the index of each value's parent.
+Many trees are built or searched together, a level at a time, with whole-array operations.
 """
 
 from collections.abc import Iterator
 
-_ALL_BITS = 2**64 - 1
+import numpy as np
+import pyarrow as pa
 
+# The most nodes that one group of probes can visit.
+_MAX_VISITS = 2**19
 
-def hamming(one: int, other: int) -> int:
-    """The number of differing bits of two signed or unsigned 64-bit values."""
-    return ((one ^ other) & _ALL_BITS).bit_count()
+# A node's edge of distance d is bit d - 1 of its mask. These select the edges up to each distance.
+_EDGES_UP_TO = np.array([2**distance - 1 for distance in range(65)], np.uint64)
 
 
-class BKTree:
-    """Each node keys its children by their distance to it; all below such an edge are at that distance."""
+class BKForest:
+    """One tree for each list of ``members``. Nodes are numbered through all trees, like their ``values``."""
 
-    def __init__(self, values: list[int], parents: list[int] | None = None):
-        """Insert values in order, or restore the tree that has these ``parents``."""
-        self.values, self.parents = values, [-1]
-        self._children: list[dict[int, int]] = [{} for _ in values]
-        for node, value in enumerate(values[1:], 1):
-            parent = parents[node] if parents else 0
-            while (child := self._children[parent].setdefault(hamming(value, values[parent]), node)) != node:
-                parent = child
-            self.parents.append(parent)
+    def __init__(self, members: pa.Array, parents: pa.Array | None = None):
+        """Insert the members in order, or restore the trees that have these ``parents``."""
+        self.values, sizes = _flattened(members)
+        self._offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self._roots = np.repeat(self._offsets[:-1], sizes)
+        children = np.flatnonzero(self._roots != np.arange(len(self.values)))
+        self._parents = self._insert(children) if parents is None else self._roots + _flattened(parents)[0]
 
-    def within(self, probe: int, radius: int) -> Iterator[int]:
-        """The values at most ``radius`` bits from the probe.
+        above = self._parents[children]
+        distances = self._distances(self.values[children], above)
+        order = np.lexsort([distances, above])
+        self._children = children[order]
+        self._first_child = np.searchsorted(above[order], np.arange(len(self.values)))
+        self._edges = np.zeros(len(self.values), np.uint64)
+        np.add.at(self._edges, above, _EDGES_UP_TO[distances] ^ _EDGES_UP_TO[distances - 1])
 
-        By the triangle inequality they lie only below edges within the radius of the probe's own distance.
+    def parents(self) -> pa.Array:
+        """Per tree, the index of each member's parent. A root is its own."""
+        return pa.ListArray.from_arrays(self._offsets.astype(np.int32), (self._parents - self._roots).astype(np.int32))
+
+    def within(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+        """Search each probe's tree. Yields the numbers of the probes and nodes at most ``radius`` bits apart.
+
+        By the triangle inequality, matches lie only below edges within the radius of the probe's own distance.
         """
-        pending = [0]
-        while pending:
-            node = pending.pop()
-            distance = hamming(probe, self.values[node])
-            if distance <= radius:
-                yield self.values[node]
-            for edge, child in self._children[node].items():
-                if -radius <= edge - distance <= radius:
-                    pending.append(child)
+        step = max(_MAX_VISITS // np.diff(self._offsets).max(initial=1), 1)
+        for first in range(0, len(probes), step):
+            seekers = np.arange(first, min(first + step, len(probes)))
+            nodes, matches = self._offsets[trees[seekers]], []
+            while len(nodes):
+                distances = self._distances(probes[seekers], nodes)
+                is_near = distances <= radius
+                matches.append(np.stack([seekers[is_near], nodes[is_near]]))
+                nodes, n_followed = self._children_between(nodes, distances - radius, distances + radius)
+                seekers = np.repeat(seekers, n_followed)
+            yield np.hstack(matches)
+
+    def _insert(self, waiting: np.ndarray) -> np.ndarray:
+        """Of the values that reach the same free edge, the first takes it and the others go on below that one."""
+        parents = self._roots.copy()
+        while len(waiting):
+            edges = parents[waiting] * len(_EDGES_UP_TO) + self._distances(self.values[waiting], parents[waiting])
+            _, firsts, edge_of = np.unique(edges, return_index=True, return_inverse=True)
+            takers = waiting[firsts[edge_of]]
+            goes_on = takers != waiting
+            waiting = waiting[goes_on]
+            parents[waiting] = takers[goes_on]
+        return parents
 
+    def _children_between(self, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The children at distances from ``low`` to ``high`` of each node, and how many each node has."""
+        edges = self._edges[nodes]
+        nearer, reached = [_count_bits(edges & _EDGES_UP_TO.take(limit, mode="clip")) for limit in (low - 1, high)]
+        counts = reached - nearer
+        shifts = np.repeat(self._first_child[nodes] + reached - np.cumsum(counts), counts)
+        return self._children[shifts + np.arange(len(shifts))], counts
 
-def spanning_links(tree: BKTree, probes: list[int], radius: int) -> list[tuple[int, int]]:
-    """At most one link per value, which together connect what all matches of the probes would.
+    def _distances(self, values: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return _count_bits(values ^ self.values[nodes])
 
-    So a crowd of near copies costs as many links as it has members, not their square.
+
+def spanning_links(forest: BKForest, probes: pa.Array, radius: int) -> pa.RecordBatch:
+    """Search each tree for its list of probes, and return ``src, dst`` that connect what all matches would.
+
+    There is at most one link per value, so a crowd of near copies costs its size and not the square of it.
     """
-    group_of: dict[int, list[int]] = {}
-    for probe in probes:
-        own = group_of.setdefault(probe, [probe])
-        for match in tree.within(probe, radius):
-            other = group_of.setdefault(match, [match])
-            if other is not own:
-                other, own = sorted((other, own), key=len)
-                own += other
-                group_of.update(dict.fromkeys(other, own))
-    return [(value, group[0]) for value, group in group_of.items() if value != group[0]]
+    sought, sizes = _flattened(probes)
+    values, places = np.unique(np.concatenate([sought, forest.values]), return_inverse=True)
+    labels = np.arange(len(values))
+    for seekers, nodes in forest.within(sought, np.repeat(np.arange(len(sizes)), sizes), radius):
+        _unite(labels, places[seekers], places[len(sought) + nodes])
+    linked = np.flatnonzero(labels != np.arange(len(values)))
+    return pa.record_batch({"src": values[linked], "dst": values[labels[linked]]})
+
+
+def _unite(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Merge the groups of each pair. Before and after, every label is the lowest member of its group."""
+    while (apart := labels[one] != labels[other]).any():
+        one, other = labels[one[apart]], labels[other[apart]]
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(shortcut := labels[labels], labels):
+            labels[:] = shortcut
+
+
+def _flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+
+def _count_bits(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(values.view(np.uint64)).astype(np.int64)

@@ -3,28 +3,30 @@
 1. Equal fingerprints are collapsed before any shuffle, so a group of exact copies is one value.
 2. Fingerprints within the radius agree on whole blocks of bits (Manku et al., 2007). Each choice
    of blocks sorts them into buckets, and only the members of a bucket can be near each other.
-3. A bucket is cut into shards of bounded size, each of which becomes a BK-tree. Every tree is
-   broadcast to the shards of its bucket and searched for their values, so a hot bucket is the work
-   of many tasks. The copies go from executor to executor: no single process ever sees all fingerprints.
+3. A bucket is cut into shards of bounded size, each of which becomes a BK-tree and is searched for
+   its own values. The trees of a hot bucket are also broadcast to its other shards, so that it is the
+   work of many tasks. Where they are too large for that, a join copies them from executor to executor.
 4. The links found are joined into connected components.
 
 Only ids and fingerprints are shuffled to find the groups.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, count, islice, repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cardlake.errors import SettingsError
 from cardlake.functions.sql import named
-from cardlake.llm.bk_tree import BKTree, spanning_links
+from cardlake.llm.bk_tree import BKForest, spanning_links
 from cardlake.llm.columns import Text, or_empty, spare_name
-from cardlake.llm.workers import per_row
+from cardlake.llm.workers import cut, per_row, per_shard, ship_library
 from cardlake.operators.dedupe import first_per_key
 from cardlake.operators.graph import connected_components
 from cardlake.operators.joins import skew_join, spread
@@ -34,8 +36,13 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SHARD_SIZE = 512
 
+# The trees of all hot buckets are broadcast if they measure no more than this.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _SEED = 42
 
+_HOT_TREE_BYTES = "coalesce(sum(IF(n_shards > 1, 100L + 12L * size(members), 0)), 0)"
+
 # How many shingles vote at a time.
 _VOTE_CHUNK = 2**16
 
@@ -98,27 +105,24 @@ def drop_near_duplicates(
     return kept.union(first_per_key(repeated, ["key"], ["to_json(document)"]).select("document.*"))
 
 
-def fingerprint_components(values: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def fingerprint_components(
+    values: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """``fingerprint, component`` for each distinct ``fingerprint`` that has another within the distance.
 
-    ``shard_size`` is the mean size of a full tree. It doesn't change the result.
+    ``shard_size`` is the mean size of a full tree. Neither it nor the broadcast limit changes the result.
     """
     if not 0 <= max_distance < 64:
         raise SettingsError("the distance between fingerprints lies between 0 and 63 bits")
-    distinct = measure(values.select("fingerprint").distinct())
-    trees = materialize(_shard_trees(distinct.rows, key_masks(distinct.count, max_distance), shard_size))
-
-    # A tree meets its own shard and the later ones; the earlier ones send their trees here.
-    meeting = ["bucket", "tree", "shard"]
-    addressees = "explode(sequence(shard, n_shards - 1)) AS shard"
-    sent = spread(trees.selectExpr("bucket", "shard AS tree", addressees, "members", "parents"), meeting)
-    probing = trees.selectExpr("bucket", "explode(sequence(0L, shard)) AS tree", "shard", "members AS probes")
-    links = per_row(
-        lambda members, parents, probes: spanning_links(BKTree(members, parents), probes, max_distance),
-        "array<struct<src bigint, dst bigint>>",
-        *("members", "parents", "probes"),
-    )
-    components = connected_components(sent.join(probing.hint("merge"), meeting).select(F.inline(links)))
+    distinct = measure(values.select("fingerprint").dropna().distinct())
+    masks = key_masks(distinct.count, max_distance)
+    trees, _, figures = measure(_shard_trees(distinct.rows, masks, shard_size), hot_bytes=_HOT_TREE_BYTES)
+
+    searches = trees.selectExpr("members", "parents", "members AS probes")
+    if figures["hot_bytes"]:
+        across = _with_later_shards(trees.where("n_shards > 1"), figures["hot_bytes"] <= max_broadcast_bytes)
+        searches = searches.union(across.select(*searches.columns))
+    components = connected_components(_links(searches, max_distance))
     release(distinct.rows, trees)
     return components.selectExpr("node AS fingerprint", "component")
 
@@ -145,9 +149,33 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shard_size: int) -> Data
     sizes = entries.groupBy("bucket").count().where("count > 1")
     placed = skew_join(entries, sizes.selectExpr("bucket", f"ceil(count / {shard_size}) AS n_shards"), "bucket")
     shards = placed.groupBy("bucket", "n_shards", *named(shard="pmod(xxhash64(fingerprint), n_shards)")).agg(
-        *named(members="sort_array(collect_list(fingerprint))")
+        *named(members="sort_array(collect_set(fingerprint))")
     )
-    return shards.withColumn("parents", per_row(lambda members: BKTree(members).parents, "array<int>", "members"))
+    return shards.withColumn("parents", per_shard(lambda members: BKForest(members).parents(), "array<int>", "members"))
+
+
+def _with_later_shards(trees: DataFrame, can_broadcast: bool) -> DataFrame:
+    """Each tree with the members of each later shard of its bucket, as ``probes``."""
+    sent = trees.withColumnRenamed("shard", "tree").where("tree < n_shards - 1")
+    probing = trees.selectExpr("bucket", "shard", "members AS probes").where("shard > 0")
+    if can_broadcast:
+        return spread(probing, ["bucket", "shard"]).join(F.broadcast(sent), "bucket").where("tree < shard")
+    meeting = ["bucket", "tree", "shard"]
+    sent = spread(sent.selectExpr("*", "explode(sequence(tree + 1, n_shards - 1)) AS shard"), meeting)
+    return sent.join(probing.selectExpr("*", "explode(sequence(0L, shard - 1)) AS tree").hint("merge"), meeting)
+
+
+def _links(searches: DataFrame, max_distance: int) -> DataFrame:
+    """``src, dst`` from searching each tree (``members, parents``) for its ``probes``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in cut(batch.num_rows, batch.nbytes):
+                members, parents, probes = batch[rows].columns
+                yield spanning_links(BKForest(members, parents), probes, max_distance)
+
+    ship_library(searches.sparkSession)
+    return searches.mapInArrow(search, "src bigint, dst bigint")
 
 
 def _with_component(prints: DataFrame, max_distance: int) -> DataFrame:

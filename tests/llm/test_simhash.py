@@ -3,14 +3,17 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cardlake.llm import queries
-from cardlake.llm.bk_tree import BKTree, hamming, spanning_links
+from cardlake.llm.bk_tree import BKForest, spanning_links
 from cardlake.llm.simhash import (
+    MAX_BROADCAST_BYTES,
     drop_near_duplicates,
     fingerprint,
     fingerprint_components,
@@ -26,6 +29,10 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
+def hamming(one, other):
+    return ((one ^ other) % 2**64).bit_count()
+
+
 def lowest_reachable(values, radius=3):
     """For each value, the lowest position connected to it."""
     labels = list(range(len(values)))
@@ -44,18 +51,32 @@ def clustered(rng, size):
     return sorted(values)
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8])
-def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
-    values = clustered(random.Random(radius), 300)
-    built = BKTree(values[::2])
-    for tree in (built, BKTree(built.values, built.parents)):
-        for probe in values:
-            assert sorted(tree.within(probe, radius)) == [v for v in built.values if hamming(v, probe) <= radius]
+@pytest.mark.parametrize("radius", [0, 3, 8, 64])
+def test_each_tree_finds_exactly_its_values_within_the_radius(radius):
+    values = [*clustered(random.Random(radius), 300), 0, -1]
+    trees = [values[::2], values[:1], [0, -1], values[1:40]]
+    members = pa.array([[7], *trees])[1:]
+    probes, tree_of = np.tile(values, len(trees)), np.repeat(np.arange(len(trees)), len(values))
+    searches = enumerate(zip(probes.tolist(), tree_of))
+    expected = [(n, value) for n, (probe, tree) in searches for value in trees[tree] if hamming(value, probe) <= radius]
+    for forest in (BKForest(members), BKForest(members, BKForest(members).parents())):
+        seekers, nodes = np.hstack(list(forest.within(probes, tree_of, radius)))
+        assert sorted(zip(seekers.tolist(), forest.values[nodes].tolist())) == sorted(expected)
+
+
+def test_a_value_goes_below_the_child_that_has_its_distance():
+    assert BKForest(pa.array([[0b0, 0b1, 0b11, 0b10, 0b100], [5]])).parents().to_pylist() == [[0, 0, 0, 1, 3], [0]]
 
 
 def test_a_crowd_gives_one_link_per_member():
-    crowd = [1 << bit for bit in range(60)]
-    assert len(spanning_links(BKTree(crowd), crowd, 3)) == 59
+    crowd = pa.array([[1 << bit for bit in range(60)]])
+    assert len(spanning_links(BKForest(crowd), crowd, 3)) == 59
+
+
+def test_links_connect_a_large_tree_as_all_pairs_would():
+    values = clustered(random.Random(1), 1200)
+    links = dict(zip(*spanning_links(BKForest(pa.array([values])), pa.array([values]), 3).to_pydict().values()))
+    assert [links.get(value, value) for value in values] == [values[label] for label in lowest_reachable(values)]
 
 
 @pytest.mark.parametrize("n_values, n_tables", [(10**6, 4), (10**9, 10), (10**11, 20)])
@@ -72,10 +93,11 @@ def test_fingerprints_of_odd_and_long_texts(spark):
     assert rows[texts.index("x")][1] == rows[texts.index("x")][2]
 
 
-def test_hot_buckets_cut_into_shards_lose_no_link(spark, many_partitions):
+@pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0])
+def test_hot_buckets_cut_into_shards_lose_no_link(spark, many_partitions, max_broadcast_bytes):
     values = clustered(random.Random(0), 400)
     rows = frame(spark, "fingerprint bigint", zip(values * 2))
-    found = dict(fingerprint_components(rows, 3, shard_size=4).collect())
+    found = dict(fingerprint_components(rows, 3, shard_size=4, max_broadcast_bytes=max_broadcast_bytes).collect())
     assert [found.get(value, value) for value in values] == [values[label] for label in lowest_reachable(values)]
 
 
