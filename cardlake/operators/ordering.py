@@ -1,8 +1,10 @@
 """Row numbers, running totals and lags over groups of any size.
 
-A window function sends each group to one task. Here the rows are range-partitioned by group and
-order instead, which cuts a large group into consecutive slices. Windows run within the slices,
-and what a slice needs from those before it comes from a summary of at most two rows per slice.
+A window function sends each group to one task, which is left to groups of a counted, small size. The
+rows of larger ones are range-partitioned by group and order, which cuts them into consecutive slices.
+Windows run within the slices, and what a slice needs from those before it comes from a summary of at
+most two rows per slice. The result is the same either way, provided that the order tells apart all
+rows that differ.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,34 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.sql import POSITION_IN_PARTITION, named
-from cardlake.sources.scratch import Measured, measure
+from cardlake.sources.scratch import Measured, materialize, measure, release
 
+# The most rows that one task has to put in order as a whole.
+MAX_UNSLICED_ROWS = 100_000
 
-def slice_in_order(rows: DataFrame, order: Sequence[str], **aggregates: str) -> Measured:
+
+def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into slices and materialize them with ``_slice`` and ``_position``, both from 0.
 
     ``order`` holds SQL expressions, which sort ascending with nulls first. Slice boundaries come
-    from a sample, so they are written down before anything depends on them. The figure
-    ``is_split`` tells whether there is more than one slice.
+    from a sample, so they are written down before anything depends on them.
     """
     keys = [F.expr(expression) for expression in order]
     sliced = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = sliced.select("*", *named(_slice="spark_partition_id()", _position=POSITION_IN_PARTITION))
-    return measure(placed, is_split="max(_slice) > min(_slice)", **aggregates)
+    return materialize(sliced.select("*", *named(_slice="spark_partition_id()", _position=POSITION_IN_PARTITION)))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1, /, **aggregates: str) -> Measured:
     """Number all rows from ``first``, in ``order``, and take ``aggregates`` over them on the way.
 
-    This costs one shuffle: a row's number is its position plus the sizes of the earlier slices.
+    This costs one shuffle at most: a row's number is its position plus the sizes of the earlier slices.
+    The rows are written first, so that sampling the slice boundaries doesn't compute them again.
     """
-    sliced, count, figures = slice_in_order(rows, order, **aggregates)
-    start = f"{first}L"
-    if figures.pop("is_split"):
-        sizes = dict(sliced.groupBy("_slice").count().collect())
-        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=first)
-        start = f"array({', '.join(f'{value}L' for value in starts)})[_slice]"
-    return Measured(sliced.selectExpr(*rows.columns, f"{start} + _position AS {name}"), count, figures)
+    written, count, figures = measure(rows, **aggregates)
+    if count <= MAX_UNSLICED_ROWS:
+        placed = written.coalesce(1).sortWithinPartitions(*map(F.expr, order))
+        number = f"{first}L + {POSITION_IN_PARTITION}"
+    else:
+        placed = slice_in_order(written, order)
+        release(written)
+        sizes = dict(placed.groupBy("_slice").count().collect())
+        starts = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=first)
+        number = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _position"
+    return Measured(placed.selectExpr(*rows.columns, f"{number} AS {name}"), count, figures)
 
 
 def nulls_last(column: str) -> list[str]:
@@ -62,12 +70,58 @@ def scan_in_order(
     ``number`` names a column for the place from 1 and ``size`` one for the group's row count.
     ``running`` maps new names to non-null columns to be summed up to and including the row, and
     ``previous`` to columns to be taken from the row before. Group columns must not be null.
+
+    The rows of small groups are shuffled and sorted once; only large groups pay for ``scan_in_slices``.
     """
+    wanted = {"number": number, "size": size, "running": running or {}, "previous": previous or {}}
+    written, count, _ = measure(rows)
+    if count > MAX_UNSLICED_ROWS:
+        sizes = written.groupBy(*group).agg(*named(_rows="count(*)"))
+        large = measure(sizes.where(f"_rows > {MAX_UNSLICED_ROWS}"))
+        if large.count:
+            in_small, in_large = [written.join(large.rows, list(group), how) for how in ("anti", "semi")]
+            scanned = _scan_in_windows(in_small.select(*rows.columns), group, order, **wanted)
+            return scanned.unionByName(scan_in_slices(in_large, group, order, **wanted))
+    return _scan_in_windows(written, group, order, **wanted)
+
+
+def _scan_in_windows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    number: str | None,
+    size: str | None,
+    running: Mapping[str, str],
+    previous: Mapping[str, str],
+) -> DataFrame:
+    whole = f"PARTITION BY {', '.join(group)}"
+    ordered = f"{whole} ORDER BY {', '.join(order)}"
+    added = {}
+    if number:
+        added[number] = f"bigint(row_number() OVER ({ordered}))"
+    if size:
+        added[size] = f"count(*) OVER ({whole})"
+    for name, column in running.items():
+        added[name] = f"sum({column}) OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
+    for name, column in previous.items():
+        added[name] = f"lag({column}) OVER ({ordered})"
+    return rows.select("*", *named(**added))
+
+
+def scan_in_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    *,
+    number: str | None = None,
+    size: str | None = None,
+    running: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``scan_in_order`` for groups that are known to be too large for one task."""
     running, previous = running or {}, previous or {}
-    sliced, _, figures = slice_in_order(rows, [*group, *order])
+    sliced = slice_in_order(rows, [*group, *order])
     carried = _carried_into_slices(sliced, group, running, previous)
-    if not figures["is_split"]:
-        carried = carried.limit(0)
 
     whole = f"PARTITION BY _slice, {', '.join(group)}"
     ordered = f"{whole} ORDER BY _position"

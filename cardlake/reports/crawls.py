@@ -121,7 +121,7 @@ def card_version_history(responses: DataFrame) -> DataFrame:
         "id", "fetched_at", "response_id", "position", f"struct({', '.join(VERSIONED_FIELDS)}) AS content"
     )
     sightings = scan_in_order(
-        materialize(sightings),
+        sightings,
         ["id"],
         ["fetched_at", "response_id", "position"],
         number="sighting_no",

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cardlake.operators import ordering
 from cardlake.session import get_session
 from cardlake.sources.store import Store
 from tests import awkward
@@ -52,8 +53,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def many_partitions(settings):
-    """Keep small data spread over all shuffle partitions, as large data would be."""
+def many_partitions(settings, monkeypatch):
+    """Keep small data spread over all shuffle partitions, and cut its groups into slices, as large data would be."""
+    monkeypatch.setattr(ordering, "MAX_UNSLICED_ROWS", 3)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardlake.operators import diff, graph
+from cardlake.operators import diff, graph, ordering
 from cardlake.operators.cooccurrence import top_partners
 from cardlake.operators.joins import count_up_to, fan_out_join, tiled_self_join
 from cardlake.operators.keys import assign_keys
@@ -29,7 +29,12 @@ def rng(request):
     return random.Random(request.param)
 
 
-def test_an_ordered_scan_equals_window_functions(rng):
+@pytest.fixture(params=[0, 200, 500, 1000])
+def any_slicing(request, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_UNSLICED_ROWS", request.param)
+
+
+def test_an_ordered_scan_equals_window_functions(rng, any_slicing):
     records = [
         (rng.choice([0, 0, 0, 3, rng.randrange(40)]), rng.choice([None, "a", "b", "🜂"]), n, rng.randint(-5, 5))
         for n in range(600)
@@ -50,10 +55,20 @@ def test_an_ordered_scan_equals_window_functions(rng):
     assert rows(scanned) == rows(table, "*", *expected)
 
 
-def test_keys_are_gap_free_however_the_rows_are_spread(rng):
+def test_only_the_rows_of_large_groups_are_shuffled_twice(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_UNSLICED_ROWS", 1000)
+    table = spark.range(30_000).selectExpr("IF(id < 10000, 0, id DIV 100) AS key", "id")
+    with shuffled_rows(spark) as stages:
+        assert rows(scan_in_order(table, ["key"], ["id"], number="place"), "max(place)") == [(10_000,)]
+    assert sum(stages) < 41_000
+
+
+def test_keys_are_gap_free_however_the_rows_are_spread(rng, any_slicing):
     names = [f"{rng.random()}" for _ in range(500)] + ["", "～", "🜂"]
     new = frame("name string", [(name,) for name in names]).repartition(rng.randint(1, 9))
-    assert rows(assign_keys(new, ["name"], after=40).rows, "id", "name") == list(enumerate(sorted(names), 41))
+    keyed = assign_keys(new, ["name"], after=40).rows
+    assert rows(keyed, "id", "name") == list(enumerate(sorted(names), 41))
+    assert rows(keyed.where("name = '～'"), "max(id)") == [(542,)]
 
 
 def test_differences_treat_nulls_as_equal():

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cardlake.operators import ordering
 from tests.compare import assert_matches_sql
 from tests.sql_twins import SQL_TWINS
 
-# On awkward data the queries run as they would on large data: spread out, and without broadcasts.
+# On awkward data the queries run as they would on large data: spread out, in slices, and without broadcasts.
 SETTINGS = {
     "sample_dir": {"spark.sql.session.timeZone": "America/St_Johns"},
     "awkward_dir": {
@@ -26,10 +27,13 @@ def runs(request, spark):
     for key, value in SETTINGS[request.param].items():
         session.conf.set(key, value)
     selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
-    pool = ThreadPoolExecutor(4)
+    patch, pool = pytest.MonkeyPatch(), ThreadPoolExecutor(4)
+    if request.param == "awkward_dir":
+        patch.setattr(ordering, "MAX_UNSLICED_ROWS", 3)
     results = {q: pool.submit(lambda query: query(session, folder).toArrow(), q) for q in SQL_TWINS if q in selected}
     yield folder, results
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("query", SQL_TWINS, ids=lambda query: query.__name__)
