@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardlake.errors import SettingsError
 from cardlake.functions.sql import named
 from cardlake.llm.columns import Text, let, or_empty
-from cardlake.operators.ordering import scan_in_order
+from cardlake.operators.ordering import scan_in_slices
 from cardlake.sources.scratch import measure
 
 # A conversation of more characters than this is formatted in parts. Each turn is charged some on top of its own.
@@ -129,7 +129,7 @@ def _with_parts(rows: DataFrame, part_chars: int) -> DataFrame:
     whole = [*rows.columns, "0L AS part", "true AS is_whole"]
     if not oversized.count:
         return rows.selectExpr(*whole)
-    placed = scan_in_order(keyed.join(oversized.rows, "key", "semi"), ["key"], _ORDER, running={"reach": "chars"})
+    placed = scan_in_slices(keyed.join(oversized.rows, "key", "semi"), ["key"], _ORDER, running={"reach": "chars"})
     parts = placed.selectExpr(*rows.columns, f"(reach - chars) DIV {part_chars} AS part", "false AS is_whole")
     return keyed.join(oversized.rows, "key", "anti").selectExpr(*whole).union(parts)
 
