@@ -103,11 +103,16 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse_copy()
     sync.sync_catalog(warehouse, data.responses)
 
-    sets = saved.set_catalog(saved.set_lists(data.responses)).selectExpr("id AS source_id", "code", "card_count")
-    for moment, source in (("before", data), ("after", warehouse)):
-        details = source.read(SETS).selectExpr("source_id", f"struct(icon, release_date) AS {moment}")
-        counts = cards_per_set(source.read(SETS), source.read(CARDS)).toDF("code", f"cards_{moment}")
-        sets = skew_join(sets.join(details, "source_id", "left"), counts, "code", "left")
+    before = data.sets.selectExpr("source_id", "struct(icon, release_date) AS before")
+    after = warehouse.read(SETS).selectExpr("source_id", "struct(icon, release_date) AS after")
+    # A sync changes no set code and gives no new set an id that a card points to, so one join serves both counts.
+    cards = data.cards.selectExpr("card_set_id", "false AS is_after")
+    cards = cards.union(warehouse.read(CARDS).selectExpr("card_set_id", "true"))
+    sums = {"cards_before": "count_if(NOT is_after)", "cards_after": "count_if(is_after)"}
+    counts = cards_per_set(warehouse.read(SETS), cards, **sums).withColumnRenamed("shorthand", "code")
+
+    sets = warehouse.read(sync.UPSTREAM_SETS).selectExpr("id AS source_id", "code", "card_count")
+    sets = skew_join(sets.join(before, "source_id", "left").join(after, "source_id", "left"), counts, "code", "left")
     return sets.fillna({"cards_before": 0, "cards_after": 0}).selectExpr(
         *("source_id", "code", "card_count"),
         f"{_SET_ACTION} AS set_action",

@@ -118,6 +118,7 @@ def test_a_sync_loads_stale_sets_despite_gaps_and_can_be_repeated(store):
     assert again.added.total() == 0 and not again.stamped
     assert rows(store.read(CARDS), "source_id") == [("b1",), ("x",), ("y",)]
     assert rows(store.read(sync.PAGE_GAPS)) == [("bbb", "bbb/2", 1, 1, 429)]
+    assert rows(store.read(sync.UPSTREAM_SETS), "code", "card_count") == [("aaa", 2), ("bbb", 3)]
     assert rows(store.read(sync.UNREADABLE_RESPONSES), "response_id", "body", "reason") == [(4, "busy", "error_status")]
 
 
