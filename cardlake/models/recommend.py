@@ -19,6 +19,7 @@ held) of those rankings, and the work is linear in the holdings instead of users
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.functions.sql import named
 from cardlake.models.evaluation import Evaluation
@@ -36,6 +37,9 @@ _AFFINITIES = (0.0, 0.02, 0.05, 0.1, 0.2, 0.4, 0.6, 0.8)
 PARTNERS = 10
 MIN_SHARED = 3
 
+# How many of the most widely held cards are broadcast.
+LEADING_RANKS = 10_000
+
 _PAIR = ["user_id", "card_id"]
 
 # The fifth of all pairs that ``recommend_with_holdout`` keeps back.
@@ -90,7 +94,10 @@ class Recommender:
         return top_per_key(self._popular(top).join(self._held, _PAIR, "anti"), ["user_id"], ["rank"], top)
 
     def _popular(self, top: int) -> DataFrame:
-        return count_up_to(self._users, f"n_held + {top:d}", "rank").join(self._cards, "rank")
+        """Every user asks for the first ranks, so those are broadcast and make no hot keys."""
+        wanted, is_leading = count_up_to(self._users, f"n_held + {top:d}", "rank"), F.col("rank") <= LEADING_RANKS
+        leading, others = F.broadcast(self._cards.where(is_leading)), self._cards.where(~is_leading)
+        return wanted.join(leading, "rank").union(wanted.where(~is_leading).join(others, "rank"))
 
     @staticmethod
     def _rank_cards(held: DataFrame, cards: DataFrame) -> DataFrame:

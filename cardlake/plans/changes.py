@@ -4,6 +4,7 @@ A request is accepted or rejected as a whole, and its outcome depends on no othe
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.errors import SettingsError
 from cardlake.functions.payloads import decode_payload, entry_columns
@@ -63,6 +64,8 @@ def judge_requests(decoded: DataFrame, known: DataFrame, accounts: DataFrame) ->
     entries = decoded.selectExpr(*request, "bigint(array_size(items)) AS n_items", "explode_outer(items) AS item")
     summaries = (
         entries.selectExpr(*request, "n_items", *entry_columns("item"))
+        # Requests without entries have no set code and match nothing. This keeps them from sharing one task.
+        .withColumn("card_ref", F.expr("coalesce(card_ref, string(request_id))"))
         .join(known, ["set_code", "card_ref"], "left")
         .groupBy(*request, "n_items")
         .agg(
