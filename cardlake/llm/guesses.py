@@ -92,7 +92,9 @@ def _words(password: str, start: int, ranks: Mapping[str, int]) -> Iterator[Segm
     plain = lower.translate(_PLAIN_LETTERS)
     for length in range(2, len(ahead) + 1):
         word = lower[:length]
-        if rank := ranks.get(word) or 2 * ranks.get(word[::-1], 0) or 4 * ranks.get(plain[:length], 0):
+        readings = ranks.get(word), 2 * ranks.get(word[::-1], 0), 4 * ranks.get(plain[:length], 0)
+        if any(readings):
+            rank = min(filter(None, readings))
             yield Segment("word", start, start + length, math.log10(rank * _case_variants(ahead[:length])))
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.errors import SettingsError
 from cardlake.llm.columns import Text, with_fields
 from cardlake.llm.guesses import MAX_SEGMENT, guess_cost
 from cardlake.llm.terms import distinct_terms, document_counts
@@ -24,8 +25,8 @@ KINDS = (*PATTERN_KINDS, "credential")
 # A value is a credential from a million guesses on.
 MIN_GUESS_COST = 6.0
 
-# How many of the corpus's words the guesser knows.
-DICTIONARY_SIZE = 100_000
+# The largest dictionary that is sent to the executors. ``MIN_GUESS_COST`` never asks for more.
+MAX_DICTIONARY_WORDS = 10**6
 
 # Common passwords, placeholders and words of login prompts, which a guesser tries first and in this order.
 COMMON_WORDS = tuple(
@@ -63,27 +64,37 @@ _INDIRECT = re.compile(r"\$[{(].*|\$[A-Z_]+|\{\{.*|<[^<>]*>|%\(?\w+[%)].*|[A-Za-
 _SPANS = "array<struct<kind string, start bigint, end bigint, guess_cost double>>"
 
 
-def find_secrets(
-    docs: DataFrame, min_guess_cost: float = MIN_GUESS_COST, dictionary_size: int = DICTIONARY_SIZE
-) -> DataFrame:
+def find_secrets(docs: DataFrame, min_guess_cost: float = MIN_GUESS_COST) -> DataFrame:
     """Add ``secret_spans`` as ``spans``, in place of any column of that name, with ``rank_words`` of all rows.
 
+    A word whose rank alone reaches the limit can't bring a value below it. Only such words are left
+    out of the dictionary, so the same values are reported as if it held every word of the corpus.
+
     Repeated rows and null ids get a result each. No text is shuffled.
     """
-    spans = secret_spans("text", rank_words(docs, dictionary_size), min_guess_cost)
+    spans = secret_spans("text", rank_words(docs, 10**min_guess_cost), min_guess_cost)
     return with_fields(docs, F.struct(spans.alias("spans")))
 
 
-def rank_words(docs: DataFrame, size: int = DICTIONARY_SIZE) -> dict[str, int]:
-    """``COMMON_WORDS`` and then the ``size`` words that most documents have, ties in alphabetical order.
+def rank_words(docs: DataFrame, max_rank: float = MAX_DICTIONARY_WORDS) -> dict[str, int]:
+    """``COMMON_WORDS`` and then the words of the corpus up to ``max_rank``, by how many documents have them.
 
+    Words that tie all get the last of their ranks, since the guesser has no reason to try one first.
     Values in a credential context are not counted, or a much-copied password would pass for a word.
     """
-    counts = materialize(document_counts(docs, _ordinary_words))
-    top = counts.where(f"n_docs >= {_count_at_rank(counts, size)}").orderBy(F.desc("n_docs"), "term").limit(size)
-    words = dict.fromkeys([*COMMON_WORDS, *top.toArrow()["term"].to_pylist()])
+    counts = materialize(document_counts(docs, _ordinary_words).where(~F.col("term").isin(*COMMON_WORDS)))
+    rank_at, rank = {}, len(COMMON_WORDS)
+    for n_docs, n_words in sorted(counts.groupBy("n_docs").count().collect(), reverse=True):
+        if (rank := rank + n_words) <= max_rank:
+            rank_at[n_docs] = rank
+    if max(rank_at.values(), default=0) > MAX_DICTIONARY_WORDS:
+        raise SettingsError("the dictionary would be too large to broadcast; use a lower guess cost")
+
+    is_known = F.col("n_docs") >= min(rank_at) if rank_at else F.lit(False)
+    known = counts.where(is_known).select("term", "n_docs").toArrow().to_pydict()
     release(counts)
-    return {word: rank for rank, word in enumerate(words, 1)}
+    common = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+    return common | dict(zip(known["term"], map(rank_at.get, known["n_docs"])))
 
 
 def secret_spans(text: Text, ranks: Mapping[str, int], min_guess_cost: float = MIN_GUESS_COST) -> Column:
@@ -108,14 +119,6 @@ def scan_text(text: str, ranks: Mapping[str, int], min_guess_cost: float = MIN_G
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _count_at_rank(counts: DataFrame, rank: int) -> int:
-    """The document count of the word at a rank. Without this floor, every task would offer a whole top list."""
-    for n_docs, n_words in sorted(counts.groupBy("n_docs").count().collect(), reverse=True):
-        if (rank := rank - n_words) <= 0:
-            return n_docs
-    return 0
-
-
 def _has_cue(text: str) -> bool:
     lower = text.lower()
     return any(cue in lower for cue in _CUES)

@@ -88,9 +88,24 @@ def test_corpus_words_are_cheap_but_a_much_copied_password_is_not(spark):
     assert all(credentials(row.text, row.spans) == ["zkwqhvmtrx"] and row.spans for row in found[2:])
 
 
-def test_words_are_ranked_by_their_documents_and_then_by_the_alphabet(spark):
-    ranks = rank_words(documents(spark, ["zz yy xx once once once", "ZZ yy xx", "zz 123"]), size=2)
-    assert list(ranks) == [*COMMON_WORDS, "zz", "xx"]
+def test_a_word_costs_its_cheapest_reading():
+    assert guess_cost("drowssap", RANKS | {"drowssap": 90_000}) == guess_cost("drowssap", RANKS) < 1
+
+
+@pytest.mark.parametrize("room, expected", [(0, {}), (2, {"zz": 1}), (3, {"zz": 1, "xx": 3, "yy": 3})])
+def test_words_are_ranked_by_their_documents_and_ties_share_their_last_rank(spark, room, expected):
+    ranks = rank_words(documents(spark, ["zz yy xx once once once", "ZZ yy xx the", "zz 123 the"]), len(RANKS) + room)
+    assert ranks == RANKS | {word: len(RANKS) + place for word, place in expected.items()}
+
+
+def test_the_bounded_dictionary_reports_what_all_words_of_the_corpus_would(spark):
+    rng = random.Random(0)
+    texts = [prose(rng, 200) + f"\npwd: {prose(rng, 1).lower()}" for _ in range(300)]
+    docs = documents(spark, texts)
+    all_words, found = rank_words(docs), by_id(find_secrets(docs, min_guess_cost=3.2))
+    expected = [[span[:3] for span in scan_text(text, all_words, 3.2)] for text in texts]
+    assert len(all_words) > 2 * 10**3.2 and 0 < sum(map(len, expected)) < len(texts)
+    assert [[span[:3] for span in row.spans] for row in found] == expected
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
