@@ -10,7 +10,7 @@ import base64
 import math
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -77,11 +77,13 @@ class Codec:
         self._arguments = ranks, pattern
         self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._shorter = {token: self._longest_proper_prefix(token) for token in self._ranks}
-        self._matcher = ahocorasick.Automaton()
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
-            self._matcher.add_word(token, token)
+            self._matcher.add_word(token)
         self._matcher.make_automaton()
+        self._max_token_bytes = max(map(len, self._ranks))
+        self._last_token_on = _longest_tokens_by_prefix(self._ranks)
+        self._shorter = {token: self._last_token_on[token[:-1]] for token in self._ranks}
 
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
@@ -122,13 +124,8 @@ class Codec:
         return array("i", map(self._ranks.get, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
-        # Matches arrive in the order of their ends, so the last one from a position is the longest.
-        longest = [""] * len(data)
-        for last, token in self._matcher.iter(data):
-            longest[last + 1 - len(token)] = token
-
-        compatible, shorter = self._compatible, self._shorter
-        tokens, dead_ends, position, candidate = [""], set(), 0, longest[0]
+        compatible, shorter, longest_match = self._compatible, self._shorter, self._longest_match
+        tokens, dead_ends, position, candidate = [""], set(), 0, longest_match(data, 0)
         while True:
             end = position + len(candidate)
             if not candidate:
@@ -139,10 +136,15 @@ class Codec:
                 candidate = shorter[candidate]
             elif end < len(data):
                 tokens.append(candidate)
-                position, candidate = end, longest[end]
+                position, candidate = end, longest_match(data, end)
             else:
                 return [*tokens[1:], candidate]
 
+    def _longest_match(self, data: str, start: int) -> str:
+        """The longest token at a position: the last one on the path that the automaton can follow from there."""
+        ahead = data[start : start + self._max_token_bytes]
+        return self._last_token_on[ahead[: self._matcher.longest_prefix(ahead)]]
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether the merges leave the bytes of two tokens as these two. At the start, ``left`` is empty."""
         parts = list(left + right)
@@ -154,9 +156,6 @@ class Codec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == ([left, right] if left else [right])
 
-    def _longest_proper_prefix(self, token: str) -> str:
-        return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
-
 
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary, broadcast once. They never shuffle.
@@ -193,3 +192,12 @@ def read_ranks(rank_file: str | None = None) -> dict[bytes, int]:
         raise InputError(f"{path} is too large for a vocabulary")
     entries = [line.rpartition(b" ") for line in path.read_bytes().splitlines() if line]
     return {base64.b64decode(token): int(rank) for token, _, rank in entries}
+
+
+def _longest_tokens_by_prefix(tokens: Iterable[str]) -> dict[str, str]:
+    """For every prefix of a token, the longest token that it begins with."""
+    longest = {"": "", **{token: token for token in tokens}}
+    for token in list(longest):
+        for end in range(1, len(token)):
+            longest.setdefault(token[:end], longest[token[: end - 1]])
+    return longest
