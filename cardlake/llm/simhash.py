@@ -3,6 +3,7 @@
 1. Equal fingerprints are collapsed before any shuffle, so a group of exact copies is one value.
 2. Fingerprints within the radius agree on whole blocks of bits (Manku et al., 2007). Each choice
    of blocks sorts them into buckets, and only the members of a bucket can be near each other.
+   A crowded bucket is split again in the same way, by the bits in which its members differ.
 3. A bucket is cut into shards of bounded size, each of which becomes a BK-tree and is searched for
    its own values. The trees of a hot bucket are also broadcast to its other shards, so that it is the
    work of many tasks. Where they are too large for that, a join copies them from executor to executor.
@@ -13,7 +14,7 @@ Only ids and fingerprints are shuffled to find the groups.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count, islice, repeat
 
 import numpy as np
@@ -30,7 +31,7 @@ from cardlake.llm.workers import cut, per_row, per_shard, ship_library
 from cardlake.operators.dedupe import first_per_key
 from cardlake.operators.graph import connected_components
 from cardlake.operators.joins import skew_join, spread
-from cardlake.sources.scratch import materialize, measure, release
+from cardlake.sources.scratch import Measured, materialize, measure, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -41,7 +42,14 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SEED = 42
 
-_HOT_TREE_BYTES = "coalesce(sum(IF(n_shards > 1, 100L + 12L * size(members), 0)), 0)"
+# A bucket of more shards is crowded. It is split if its parts have at most this share of its pairs.
+_CROWDED_SHARDS = 16
+_USEFUL_SPLIT = 0.75
+
+_TREE_FIGURES = {
+    "hot_bytes": "coalesce(sum(IF(n_shards > 1, 100L + 12L * size(members), 0)), 0)",
+    "is_crowded": f"bool_or(n_shards > {_CROWDED_SHARDS})",
+}
 
 # How many shingles vote at a time.
 _VOTE_CHUNK = 2**16
@@ -115,18 +123,43 @@ def fingerprint_components(
     if not 0 <= max_distance < 64:
         raise SettingsError("the distance between fingerprints lies between 0 and 63 bits")
     distinct = measure(values.select("fingerprint").dropna().distinct())
-    masks = key_masks(distinct.count, max_distance)
-    trees, _, figures = measure(_shard_trees(distinct.rows, masks, shard_size), hot_bytes=_HOT_TREE_BYTES)
+    levels = plant_trees(distinct, max_distance, shard_size)
+    trees, _, figures = levels[-1]
 
-    searches = trees.selectExpr("members", "parents", "members AS probes")
+    whole_buckets = [level.rows.where("n_shards = 1") for level in levels[:-1]]
+    searches = reduce(DataFrame.union, whole_buckets, trees).selectExpr("members", "parents", "members AS probes")
     if figures["hot_bytes"]:
         across = _with_later_shards(trees.where("n_shards > 1"), figures["hot_bytes"] <= max_broadcast_bytes)
         searches = searches.union(across.select(*searches.columns))
     components = connected_components(_links(searches, max_distance))
-    release(distinct.rows, trees)
+    release(distinct.rows, *[level.rows for level in levels])
     return components.selectExpr("node AS fingerprint", "component")
 
 
+def plant_trees(distinct: Measured, max_distance: int, shard_size: int) -> list[Measured]:
+    """The trees of all buckets of distinct fingerprints, as one table per level of splitting.
+
+    A bucket of one shard stays in the table that has it first. Larger ones move on, whole or in
+    parts, and count only in the last. Every split lowers the number of pairs, so there is a last.
+    """
+    masks = key_masks(distinct.count, max_distance)
+    keys = [f"xxhash64({table}, fingerprint & {_signed(mask)}L)" for table, mask in enumerate(masks)]
+    entries = distinct.rows.selectExpr("fingerprint", f"explode(array({', '.join(keys)})) AS bucket")
+    levels = [measure(_shard_trees(entries, shard_size), **_TREE_FIGURES)]
+    while levels[-1].figures["is_crowded"]:
+        hot = levels[-1].rows.where("n_shards > 1")
+        crowded = hot.where(f"n_shards > {_CROWDED_SHARDS}").selectExpr("bucket", "explode(members) AS fingerprint")
+        splits = measure(_useful_splits(crowded, max_distance + 1))
+        if splits.count:
+            parts = _parts(crowded, splits.rows).selectExpr("fingerprint", "part AS bucket")
+            trees = _shard_trees(parts, shard_size).unionByName(hot.join(splits.rows, "bucket", "anti"))
+            levels.append(measure(trees, **_TREE_FIGURES))
+        release(splits.rows)
+        if not splits.count:
+            break
+    return levels
+
+
 def key_masks(n_values: int, max_distance: int) -> list[int]:
     """Masks such that two fingerprints within the distance are equal under at least one.
 
@@ -142,10 +175,29 @@ def key_masks(n_values: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, agreeing)]
 
 
-def _shard_trees(distinct: DataFrame, masks: list[int], shard_size: int) -> DataFrame:
-    """One tree per shard of each bucket that holds two or more fingerprints."""
-    keys = [f"xxhash64({table}, fingerprint & {_signed(mask)}L)" for table, mask in enumerate(masks)]
-    entries = distinct.selectExpr("fingerprint", f"explode(array({', '.join(keys)})) AS bucket")
+def _useful_splits(entries: DataFrame, n_blocks: int) -> DataFrame:
+    """``bucket, size, blocks``: a bucket's varying bits dealt out to masks, where that spares enough pairs."""
+    bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> varying & bit <> 0)"
+    block = f"aggregate(filter(bits, (bit, n) -> n % {n_blocks} = block), 0L, (mask, bit) -> mask | bit)"
+    splits = (
+        entries.groupBy("bucket")
+        .agg(*named(size="count(*)", varying="bit_or(fingerprint) ^ bit_and(fingerprint)"))
+        .selectExpr("bucket", "size", f"{bits} AS bits")
+        .selectExpr("bucket", "size", f"transform(sequence(0, {n_blocks - 1}), block -> {block}) AS blocks")
+    )
+    part_sizes = _parts(entries, splits).groupBy(*splits.columns, "part").count()
+    shares = part_sizes.groupBy(*splits.columns).agg(*named(pair_share="sum(pow(count / size, 2))"))
+    return shares.where(f"pair_share <= {_USEFUL_SPLIT}").drop("pair_share")
+
+
+def _parts(entries: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each entry of a split bucket once per block. Near fingerprints agree on a block, so they share a ``part``."""
+    parts = "transform(blocks, (mask, block) -> xxhash64(bucket, block, fingerprint & mask))"
+    return skew_join(entries, splits, "bucket").selectExpr("*", f"explode({parts}) AS part")
+
+
+def _shard_trees(entries: DataFrame, shard_size: int) -> DataFrame:
+    """One tree per shard of each bucket that holds two or more of the entries ``fingerprint, bucket``."""
     sizes = entries.groupBy("bucket").count().where("count > 1")
     placed = skew_join(entries, sizes.selectExpr("bucket", f"ceil(count / {shard_size}) AS n_shards"), "bucket")
     shards = placed.groupBy("bucket", "n_shards", *named(shard="pmod(xxhash64(fingerprint), n_shards)")).agg(

@@ -19,7 +19,9 @@ from cardlake.llm.simhash import (
     fingerprint_components,
     key_masks,
     near_duplicate_groups,
+    plant_trees,
 )
+from cardlake.sources.scratch import measure
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes
 
 
@@ -101,6 +103,28 @@ def test_hot_buckets_cut_into_shards_lose_no_link(spark, many_partitions, max_br
     assert [found.get(value, value) for value in values] == [values[label] for label in lowest_reachable(values)]
 
 
+def crowd(size):
+    """Values that all share one bucket, as texts filled into one template do. Every other one has a near twin."""
+    rng, shared = random.Random(0), key_masks(size, 3)[-1]
+    free_bits = [1 << bit for bit in range(64) if not shared >> bit & 1]
+    values = [rng.getrandbits(64) & ~shared for _ in range(size // 2)]
+    return sorted({*values, *[value ^ sum(rng.sample(free_bits, rng.randint(2, 5))) for value in values]})
+
+
+def test_splitting_a_crowded_bucket_loses_no_link(spark):
+    values = crowd(1000)
+    found = dict(fingerprint_components(frame(spark, "fingerprint bigint", zip(values)), 3, shard_size=8).collect())
+    assert [found.get(value, value) for value in values] == [values[label] for label in lowest_reachable(values)]
+
+
+def test_the_searches_in_a_crowded_bucket_grow_with_its_size_and_not_with_the_square(spark):
+    distinct = measure(frame(spark, "fingerprint bigint", zip(crowd(20_000))))
+    *earlier, last = [level.rows for level in plant_trees(distinct, 3, shard_size=32)]
+    tables = [last, *[trees.where("n_shards = 1") for trees in earlier]]
+    n_searches = sum(trees.selectExpr("sum(size(members) * (shard + 1))").first()[0] for trees in tables)
+    assert n_searches < 10 * distinct.count
+
+
 def test_groups_of_null_blank_and_repeated_rows(spark):
     rows = [(5, None), (3, " "), (7, "Same text"), (7, "Same text"), (None, "same  TEXT"), (None, "alone here")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "fingerprint", "component")
