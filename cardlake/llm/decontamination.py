@@ -8,7 +8,6 @@ Words are runs of digits, letters and non-ASCII characters, with A to Z lower-ca
 compared by value, not by hash.
 """
 
-import math
 import string
 from collections.abc import Iterator
 from functools import reduce
@@ -18,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardlake.errors import SettingsError
-from cardlake.llm.columns import or_empty, spare_name, with_fields
+from cardlake.llm.columns import let, or_empty, spare_name, with_fields
 from cardlake.llm.suffix_array import SuffixArray
-from cardlake.llm.workers import per_shard
+from cardlake.llm.workers import per_shard, readable
 from cardlake.operators.joins import skew_join
+from cardlake.operators.ordering import scan_in_slices
 from cardlake.schemas import struct_of
 from cardlake.sources.scratch import materialize, measure, release
 
@@ -62,15 +62,16 @@ def find_contamination(
 
     A match counts from ``window`` words, or if it is the whole of a shorter item. The added columns are
 
-    - ``matches``: the longest matches, that is those within no other match of the same item. Each has
-      the ``item_id`` as a string, its first word in the item and in the document (``item_word``,
+    - ``matches``: the longest matches, that is those within no other match of the same item text. Each
+      has the ``item_id`` as a string, its first word in the item and in the document (``item_word``,
       ``word``, from 0), its length ``n_words`` and its code points in the text (``start``, ``end``);
     - ``n_words``, and ``n_hit`` for the words within any match;
     - ``longest_match`` in words, the sorted ``item_ids`` and ``contaminated``.
 
     Every row is judged by its whole text alone, so repeated rows and null ids get a result each. A
-    null or empty text has no words, here as in the benchmark. Items that share an id count as one,
-    and a null id reads as "". Other columns are kept, except those named like the added ones.
+    null or empty text has no words, here as in the benchmark. Repeated items count once, different
+    texts under one id are each searched for, and a null id reads as "". Other columns are kept, except
+    those named like the added ones.
 
     The corpus is read once per ``block_bytes`` of benchmark text. Neither size changes the result.
     """
@@ -82,7 +83,7 @@ def find_contamination(
         found = _add_matches(found, further)
     return found.withColumns(
         {
-            "matches": F.sort_array("matches"),
+            "matches": let(F.sort_array("matches"), _without_repeats),
             "n_hit": F.expr(_WORDS_COVERED),
             "longest_match": F.expr("coalesce(array_max(matches.n_words), 0)"),
             "item_ids": F.expr("sort_array(array_distinct(matches.item_id))"),
@@ -149,15 +150,15 @@ class _Block:
     """Some benchmark items as one sequence of word numbers, and the suffixes of it to search for."""
 
     def __init__(self, item_ids: pa.Array, texts: list[bytes], window: int):
-        words, ids = _Words.of(texts), item_ids.dictionary_encode()
-        self.vocabulary, self.item_ids = pc.unique(words.values), ids.dictionary
+        words = _Words.of(texts)
+        self.vocabulary, self.item_ids = pc.unique(words.values), item_ids
         self.sequence, places = words.numbered(self.vocabulary)
 
         positions = np.flatnonzero(self.sequence)
         text, item_word = words.locate(places[positions])
         item_size = np.diff(words.first_words)[text]
         length = np.minimum(item_size, window)
-        suffixes = np.array([positions, length, item_word, ids.indices.to_numpy()[text]], np.int32)
+        suffixes = np.array([positions, length, item_word, text], np.int32)
         self.starts, self.lengths, self.item_words, self.items = suffixes[:, item_word + length <= item_size]
         self.depth = item_size.max(initial=1)
 
@@ -188,20 +189,40 @@ def _longest(*matches: np.ndarray) -> list[np.ndarray]:
     return [column[kept] for column in (item, item_word, word, length)]
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark, dealt by item id into as many blocks as its measured size asks for; one at least."""
+def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[Row]]:
+    """The distinct items, with their texts as bytes, in one block or more.
+
+    Blocks are cut from a running total of sizes, so none exceeds ``block_bytes`` by more than its
+    last item, however many texts share an id.
+    """
     distinct = benchmark.select(
-        or_empty(F.col("item_id").cast("string")).alias("item_id"), or_empty("text").cast("binary").alias("text")
+        readable(F.col("item_id").cast("string")).alias("item_id"), or_empty("text").cast("binary").alias("text")
     ).distinct()
-    items, _, figures = measure(distinct, size="coalesce(sum(length(text) + octet_length(item_id)), 0)")
-    n_blocks = max(math.ceil(figures["size"] / block_bytes), 1)
-    for number in range(n_blocks):
-        block = items.where(f"pmod(xxhash64(item_id), {n_blocks}) = {number}").collect()
-        item_ids = pa.array([item.item_id for item in block], pa.string())
-        yield items.sparkSession.sparkContext.broadcast(_Block(item_ids, [item.text for item in block], window))
+    sized = distinct.selectExpr("*", "bigint(length(text)) + octet_length(item_id) AS size")
+    items, _, figures = measure(sized, total="coalesce(sum(size), 0)")
+    if figures["total"] <= block_bytes:
+        yield items.select("item_id", "text").collect()
+    else:
+        lined_up = items.selectExpr("*", "0 AS line", "sha2(text, 256) AS digest")
+        placed = materialize(scan_in_slices(lined_up, ["line"], ["digest", "item_id"], running={"reach": "size"}))
+        for number in range(figures["total"] // block_bytes + 1):
+            starting_here = placed.where(f"(reach - size) DIV {block_bytes} = {number}")
+            if block := starting_here.select("item_id", "text").collect():
+                yield block
+        release(placed)
     release(items)
 
 
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
+    for items in item_blocks(benchmark, block_bytes):
+        item_ids = pa.array([item.item_id for item in items], pa.string())
+        yield benchmark.sparkSession.sparkContext.broadcast(_Block(item_ids, [item.text for item in items], window))
+
+
+def _without_repeats(ordered: Column) -> Column:
+    return F.filter(ordered, lambda match, at: ~match.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def _search(block: Broadcast, shard_bytes: int) -> Column:
     text = or_empty("text").cast("binary")
     return per_shard(lambda texts: block.value.search(texts), _FOUND, text, shard_bytes=shard_bytes)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardlake.llm import queries
-from cardlake.llm.decontamination import decontaminate, find_contamination
+from cardlake.llm.decontamination import decontaminate, find_contamination, item_blocks
 from cardlake.llm.suffix_array import SuffixArray
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, prose, with_clashes
 
@@ -66,6 +66,22 @@ def test_repetitive_texts_equal_brute_force_however_they_are_cut(spark, window,
     ]
 
 
+def test_blocks_stay_bounded_when_most_texts_share_an_id(spark):
+    rng = random.Random(0)
+    items = [(None if number % 10 else number, prose(rng, 12)) for number in range(200)]
+    blocks = list(item_blocks(frame(spark, ITEMS, items * 2), block_bytes=4000))
+    assert sorted(item.text.decode() for block in blocks for item in block) == sorted(text for _, text in items)
+    assert max(sum(len(item.text) for item in block) for block in blocks) < 4200
+
+
+def test_texts_under_one_id_match_alike_in_one_block_and_in_several(spark):
+    docs = documents(spark, [f"Count {PASSAGE}."])
+    benchmark = frame(spark, ITEMS, [(1, PASSAGE), (1, PASSAGE.upper()), (1, PASSAGE[4:])])
+    together, apart = [find_contamination(docs, benchmark, block_bytes=size).first() for size in (1000, 50)]
+    assert together == apart
+    assert ([match.n_words for match in together.matches], together.n_hit, together.item_ids) == ([12, 11], 12, ["1"])
+
+
 def test_the_longest_match_is_located_in_a_very_long_text(spark):
     lead = "😀 " + prose(random.Random(1), 200_000) + " "
     quoted = "Two, THREE four five six seven eight nine ten eleven\ntwelve"
