@@ -46,7 +46,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
 # How many pieces and token pairs each Python worker remembers.
-_REMEMBERED_PIECES = 2**20
+_REMEMBERED_PIECES = 2**19
 _REMEMBERED_PAIRS = 2**19
 
 # A longer piece is unlikely to come again, and is not remembered.
