@@ -6,6 +6,8 @@ return the columns that they were given, whatever those are named. An empty tabl
 nulls outside ``text`` are carried along.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from cardlake.llm.decontamination import decontaminate
 from cardlake.llm.pii import sanitise
 from cardlake.llm.quality_ranker import fit_quality_classifier
 from cardlake.llm.simhash import drop_near_duplicates
+from cardlake.session import get_session
+from cardlake.sources.files import Location
 from cardlake.sources.scratch import materialize_alone, release
 
 
@@ -75,3 +79,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job, from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise and encode a corpus.")
+    parser.add_argument("--corpus", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens, as Parquet")
+    folders = parser.parse_args(arguments)
+    spark = get_session("corpus-pipeline")
+    if Location(spark, folders.output).exists():
+        parser.error(f"{folders.output} exists already")
+    run(spark, folders.corpus).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()

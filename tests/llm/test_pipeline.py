@@ -41,6 +41,14 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, folder
     assert all(row.decodes_exactly and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_the_job_writes_the_tokens_and_refuses_a_used_folder(spark, folder, tmp_path):
+    output = str(tmp_path / "tokens")
+    corpus_pipeline.main(["--corpus", folder, "--output", output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--corpus", folder, "--output", output])
+    assert spark.read.parquet(output).where("decodes_exactly").count() == len(CLEAN) + 1
+
+
 @pytest.mark.parametrize("number, n_kept", list(enumerate([3, 2, 5, 5, 5])))
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, number, n_kept):
     _, stage = corpus_pipeline.STAGES[number]
