@@ -1,28 +1,35 @@
 """Sanitising personal data by how much terms disclose (after Sánchez and Batet, JASIST 2016).
 
 Masking an address is of no use if the name beside it occurs with no other. The protected entities
-are the direct identifiers in the texts and any terms that the caller lists. From document counts
-over the whole corpus, an entity c holds IC(c) = -log p(c) of information, of which a term t gives
+are the direct identifiers in the texts and any terms that the caller lists. From counts of the
+corpus's distinct texts, an entity c holds IC(c) = -log p(c) of information, of which a term t gives
 away PMI(c; t) = log p(c | t) / p(c). In each document that has c, a term with PMI >= IC / strictness
 is replaced by its nearest generalisation that stays below the limit, or else removed.
 
-Documents without a protected entity are never changed and never shuffled.
+Every entity is tested, however rare. But by counts alone, every rare word seems to give away the
+one text that it is in. So where few texts have a pair, the term's place and spelling decide with them.
+
+Documents without a protected entity are never changed.
 """
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.errors import SettingsError
 from cardlake.functions.sql import named
 from cardlake.llm.identifiers import Identifier, find_identifiers
 from cardlake.llm.terms import TERM, distinct_terms, document_counts
-from cardlake.llm.workers import per_row, readable
+from cardlake.llm.workers import per_row, per_shard, readable
 from cardlake.operators.dedupe import first_per_key
 from cardlake.operators.joins import skew_join
-from cardlake.sources.scratch import materialize, release
+from cardlake.sources.scratch import materialize, measure, release
 
 REMOVED = "[REDACTED]"
 
@@ -31,25 +38,35 @@ _SPANS = "array<struct<kind string, start bigint, end bigint, replacement string
 # Numbers of up to this many digits are generalised digit by digit; longer ones are removed.
 _MAX_ROUNDED_DIGITS = 12
 
+_SENTENCE_END = re.compile(r"[.!?]\s")
+
+# Words that lead up to contact details, and are no names even with a capital.
+_LEAD_INS = frozenset(("ask", "call", "contact", "email", "fax", "mail", "phone", "reach", "send", "tel", "write"))
+
+# The number of 64-bit words in the bitmap of copied texts. It decides how much is shuffled, never a result.
+_BITMAP_WORDS = 2**19
+
 
 @dataclass(frozen=True)
 class PrivacyPolicy:
     """What is protected and how strictly. Terms are single words in lower case.
 
     At a ``strictness`` of 1, only terms that never occur without an entity go; more takes weaker
-    hints too. A term must be seen with the entity in ``min_support`` documents, since every rare
-    word seems to give away the one document that it is in. ``broader`` maps terms to more general
-    ones, such as a village to its county. Numbers are generalised by blanking their last digits.
+    hints too. For a term seen with the entity in ``min_support`` distinct texts, the counts decide
+    alone. A rarer pair also needs one of the two ``cues``, and both if a single text has it.
+    ``broader`` maps terms to more general ones, such as a village to its county. Numbers are
+    generalised by blanking their last digits.
     """
 
     strictness: float = 1.05
     min_support: int = 3
     protected_terms: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
+    near_words: int = 8
 
     def __post_init__(self) -> None:
-        if self.strictness < 1 or self.min_support < 1:
-            raise SettingsError("strictness and minimum support are at least 1")
+        if min(self.strictness, self.min_support, self.near_words) < 1:
+            raise SettingsError("strictness, minimum support and near words are at least 1")
 
     def entities(self, text: str) -> list[Identifier]:
         """The protected places of a text, in order."""
@@ -69,6 +86,32 @@ class PrivacyPolicy:
         terms.update(*map(self.generalisations, specific))
         return list(terms)
 
+    def cues(self, text: str) -> list[tuple[str, int]]:
+        """The terms that show one or both signs of being in a text by more than chance, and how many.
+
+        One is to stand within ``near_words`` of an entity. The other is to look like a name: to be a
+        part of an entity, or not in lower case. The capital that opens a sentence counts only if that
+        sentence has an entity. Generalisations have the cues of their terms.
+        """
+        entities = self.entities(text)
+        rest = _blank_out(text, entities)
+        words, ends = list(TERM.finditer(rest)), [end.start() for end in _SENTENCE_END.finditer(rest)]
+        places = {bisect_left(words, entity.start, key=re.Match.start) for entity in entities}
+        near = {at for place in places for at in range(place - self.near_words, place + self.near_words)}
+        with_entity = {bisect_left(ends, entity.start) for entity in entities}
+        parts = distinct_terms(" ".join(entity.value for entity in entities))
+
+        nearby, names, previous = set(), set(), None
+        for at, word in enumerate(words):
+            term, sentence = word[0].lower(), bisect_left(ends, word.start())
+            only_opens = sentence != previous and sentence not in with_entity and word[0].istitle()
+            if term not in _LEAD_INS and (term in parts or not (word[0].islower() or only_opens)):
+                names.update((term, *self.generalisations(term)))
+            if at in near:
+                nearby.update((term, *self.generalisations(term)))
+            previous = sentence
+        return [(term, (term in nearby) + (term in names)) for term in nearby | names]
+
     def generalisations(self, term: str) -> Iterator[str]:
         """Ever more general forms of a term."""
         seen, wider = {term}, term
@@ -97,8 +140,8 @@ def find_personal_data(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy())
     kinds are those of ``identifiers.KINDS``, then ``protected``, ``generalised`` and ``removed``;
     spans are ordered by start and then in that order. Where spans overlap, all their text goes.
 
-    A null or empty text has no spans and stays as it is. Every row counts as a document and gets a
-    result, also if it is repeated or has a null id. A term exactly at the limit is replaced.
+    A null or empty text has no spans and stays as it is. Every row gets a result, also if it is
+    repeated or has a null id, but copies of a text count once. A term exactly at the limit is replaced.
     """
     rows = docs.drop("spans", "sanitised_text")
     return _sanitised(rows, policy).select("document.*", "spans", "sanitised_text")
@@ -131,39 +174,69 @@ def _sanitised(docs: DataFrame, policy: PrivacyPolicy) -> DataFrame:
 
 def _disclosing_terms(docs: DataFrame, exposed: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """``digest, terms``: those terms of an exposed text that give away one of its entities."""
-    members = materialize(_cohorts(exposed, policy.min_support))
-    of_text = members.groupBy("digest", "copies").agg(*named(cohorts="collect_list(cohort)"))
+    members = materialize(_cohorts(exposed))
+    of_text = members.groupBy("digest").agg(*named(cohorts="collect_list(cohort)"))
     texts = skew_join(exposed.select("digest", "document.text"), of_text, "digest")
     witnesses = materialize(first_per_key(texts, ["digest"], ["text"]))
+    digests, n_texts, _ = measure(docs.groupBy(F.xxhash64("text").alias("digest")).agg(*named(copies="count(*)")))
 
-    together = document_counts(witnesses, policy.terms, "cohorts", "copies").toDF("cohort", "term", "n_both")
-    overall = document_counts(docs, policy.terms).selectExpr("term", "n_docs AS n_term")
-    counts = skew_join(together.where(f"n_both >= {policy.min_support}"), overall, "term")
+    together = document_counts(witnesses, policy.terms, "cohorts").toDF("cohort", "term", "n_both")
+    cues = F.inline(per_row(policy.cues, "array<struct<term string, n_cues int>>", readable("text")))
+    cued = witnesses.select("cohorts", cues).select(F.explode("cohorts").alias("cohort"), "term", "n_cues")
+    cued = cued.groupBy("cohort", "term").agg(*named(n_cues="max(n_cues)"))
+    counts = skew_join(together.join(cued, ["cohort", "term"], "left"), _text_counts(docs, digests, policy), "term")
     counts = skew_join(counts, members.select("cohort", "n_entity").distinct(), "cohort")
-    information = F.log(docs.count() / F.col("n_entity"))
+    information = F.log(n_texts / F.col("n_entity"))
     disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
     is_risky = (disclosed > 0) & (disclosed >= information / policy.strictness)
-    risky = materialize(counts.where(is_risky).select("cohort", "term"))
+    beyond_chance = F.expr(f"n_both >= {policy.min_support} OR n_cues >= IF(n_both = 1, 2, 1)")
+    risky = materialize(counts.where(is_risky & beyond_chance).select("cohort", "term"))
 
     terms = F.explode(per_row(policy.terms, "array<string>", readable("text")))
     affected = skew_join(members, risky.select("cohort").distinct(), "cohort", "semi")
     sightings = witnesses.join(affected, "digest", "semi").select("digest", terms.alias("term"))
     found = sightings.join(risky, "term").join(members, ["digest", "cohort"], "semi")
     by_text = materialize(found.groupBy("digest").agg(*named(terms="collect_set(term)")))
-    release(members, witnesses, risky)
+    release(members, witnesses, digests, risky)
     return by_text
 
 
-def _cohorts(exposed: DataFrame, min_support: int) -> DataFrame:
-    """``digest, copies, cohort, n_entity`` for each text and each of its entities that has enough documents.
+def _text_counts(docs: DataFrame, digests: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """``term, n_term``: how many distinct texts have each term. ``digests`` has each text's ``digest, copies``.
+
+    All rows are counted where they lie and the surplus copies taken off, which spares the corpus a shuffle.
+    """
+    copied = digests.where("copies > 1")
+    candidates = docs.select("text", F.xxhash64("text").alias("digest")).where(_may_be_among(copied))
+    surplus = first_per_key(candidates, ["digest"], ["text"]).join(copied, "digest").selectExpr("text", "1 - copies")
+    weighted = docs.selectExpr("text", "1L AS weight").union(surplus)
+    return document_counts(weighted, policy.terms, copies="weight").selectExpr("term", "n_docs AS n_term")
+
+
+def _may_be_among(digests: DataFrame) -> Column:
+    """True for every ``digest`` among the given ones, and for the others that share a bit of a bitmap with one."""
+    words = digests.groupBy(F.pmod(F.shiftright("digest", 6), F.lit(_BITMAP_WORDS)).alias("word"))
+    words = words.agg(*named(bits="bit_or(shiftleft(1L, int(digest & 63)))")).toArrow()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = digests.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(shard: pa.Array) -> pa.Array:
+        values = shard.to_numpy()
+        return pa.array((shared.value[(values >> 6) % len(shared.value)] >> (values & 63)) & 1 == 1)
+
+    return per_shard(is_set, "boolean", "digest")
+
+
+def _cohorts(exposed: DataFrame) -> DataFrame:
+    """``digest, cohort, n_entity`` for each distinct text and each of its entities.
 
     Entities that occur in the very same texts share all their counts and form one cohort. So a
     much-copied list of a thousand addresses is counted against its terms once, not a thousand times.
     """
-    mentions = exposed.select("digest", F.explode("entities").alias("entity"))
-    mentions = mentions.groupBy("digest", "entity").agg(*named(copies="count(*)"))
-    entities = mentions.groupBy("entity").agg(*named(cohort="bit_xor(digest)", n_entity="sum(copies)"))
-    return skew_join(mentions, entities.where(f"n_entity >= {min_support}"), "entity").drop("entity").distinct()
+    mentions = exposed.select("digest", F.explode("entities").alias("entity")).distinct()
+    entities = mentions.groupBy("entity").agg(*named(cohort="bit_xor(digest)", n_entity="count(*)"))
+    return skew_join(mentions, entities, "entity").drop("entity").distinct()
 
 
 def _blank_out(text: str, entities: list[Identifier]) -> str:

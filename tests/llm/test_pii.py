@@ -49,13 +49,14 @@ def test_disclosing_terms_equal_brute_force(spark):
     people = [rng.sample(range(12), rng.choice((0, 1, 1, 2))) for _ in range(70)]
     words = [{f"w{n}" for n in (*some, *rng.sample(range(40), 3)) if rng.random() < 0.9} for some in people]
     corpus = list(zip(people, words)) + list(zip(people, words))[:6]
-    n_entity = Counter(person for some, _ in corpus for person in some)
-    n_term = Counter(term for _, terms in corpus for term in terms)
-    n_both = Counter(pair for some, terms in corpus for pair in product(some, terms))
+    distinct = {(tuple(some), frozenset(terms)) for some, terms in corpus}
+    n_entity = Counter(person for some, _ in distinct for person in some)
+    n_term = Counter(term for _, terms in distinct for term in terms)
+    n_both = Counter(pair for some, terms in distinct for pair in product(some, terms))
 
     def discloses(person, term):
-        pmi = math.log(n_both[person, term] * len(corpus) / (n_entity[person] * n_term[term]))
-        return n_both[person, term] >= 2 and pmi >= -math.log(n_entity[person] / len(corpus)) / 1.3
+        pmi = math.log(n_both[person, term] * len(distinct) / (n_entity[person] * n_term[term]))
+        return n_both[person, term] >= 2 and pmi >= -math.log(n_entity[person] / len(distinct)) / 1.3
 
     texts = [" ".join([*sorted(terms), *[f"p{n}@example.org 10.0.0.{n}" for n in some]]) for some, terms in corpus]
     found = by_id(find_personal_data(documents(spark, texts), policy))
@@ -64,6 +65,34 @@ def test_disclosing_terms_equal_brute_force(spark):
     assert [{row.text[s.start : s.end] for s in row.spans if s.kind == "removed"} for row in found] == expected
 
 
+def test_names_in_one_or_two_texts_go_and_chance_words_stay(spark):
+    gap = "and so on " * 4
+    cases = {
+        "Ask Quillby at q@example.org soonish": "Ask [REDACTED] at [EMAIL] soonish",
+        "Marrowby is at m@example.org": "[REDACTED] is at [EMAIL]",
+        "ask fenwick at fenwick@example.org": "ask [REDACTED] at [EMAIL]",
+        "Ask at 94117 or 10.0.0.1": "Ask at 94xxx or [IP]",
+        f"See Faraway {gap}at f@example.org": f"See Faraway {gap}at [EMAIL]",
+        "ask thistlow at t@example.org": "ask [REDACTED] at [EMAIL]",
+        f"see thistlow {gap}at t@example.org": f"see [REDACTED] {gap}at [EMAIL]",
+        f"Ask Oakum oddly {gap}at o@example.org": f"Ask [REDACTED] oddly {gap}at [EMAIL]",
+        f"See Oakum oddly {gap}at o@example.org": f"See [REDACTED] oddly {gap}at [EMAIL]",
+        "Ask Bigton at b@example.org": "Ask Bigton at [EMAIL]",
+    }
+    others = [f"Ask or see Bigton {gap}as it is at 9420{number}" for number in range(5)]
+    assert [row.text for row in by_id(sanitise(documents(spark, [*cases, *others])))] == [*cases.values(), *others]
+
+
+def test_copies_of_a_text_change_no_result(spark):
+    private = [f"{verb} Quillby at q@example.org" for verb in ("Ask", "See", "Call")]
+    others = [f"Ask or see or call at {number}" for number in range(20)]
+    texts = [*private, "soonish at s@example.org", "Quillby", *others]
+    expected = [*[f"{verb} [REDACTED] at [EMAIL]" for verb in ("Ask", "See", "Call")], "soonish at [EMAIL]", *texts[4:]]
+    for copies in ([], texts[3:5] * 9):
+        found = by_id(sanitise(documents(spark, texts + copies), PrivacyPolicy(strictness=1.3)))
+        assert [row.text for row in found[: len(texts)]] == expected
+
+
 def test_terms_are_generalised_only_as_far_as_needed(spark):
     about_her = [f"{verb} Quillby in Tinyford 94117 at Q@example.org" for verb in ("Ask", "See", "Call")]
     others = ["Ask or see or call us in Bigton 94210 at noon", "Shops in Bigton 94333 open at nine"] * 5
