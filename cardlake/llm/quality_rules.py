@@ -16,6 +16,7 @@ _SYMBOL = r"[#*$%&|<>]"
 
 _SENTENCE_ENDS = ".!?:;…。！？؟।"
 _CLOSERS = "\"'”’»)] \t\r"
+_SENTENCE_BREAK = r"""(?<=[.!?…؟।]["'”’»)\]]?\h|[。！？])"""
 _MENU_SEPARATORS = "|>»›•·"
 _MARKS = rf"[!?#*$%&@^~=+_<{_MENU_SEPARATORS}]+"
 
@@ -41,7 +42,7 @@ class QualityRules:
         *("back to top", "read more", "skip to content", "share this", "contact us", "about us"),
     )
 
-    # Boilerplate: a line of at most this length has a stock phrase.
+    # Boilerplate: a line of at most this length has a stock phrase. For longer ones, see ``max_stock_share``.
     max_boilerplate_chars: int = 160
     stock_phrases: tuple[str, ...] = (
         *("all rights reserved", "licensed under", "released under the", "privacy policy", "cookie policy"),
@@ -51,6 +52,9 @@ class QualityRules:
     # A document is rejected if its removed lines hold more than this share of the text of all its lines.
     max_lost_share: float = 0.5
 
+    # A line of any length is boilerplate if its sentences with a stock phrase take more than this share of it.
+    max_stock_share: float = 0.5
+
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the fields of ``quality_report`` to each row, in place of any columns of those names.
@@ -106,12 +110,17 @@ def quality_report(text: Text, rules: QualityRules = QualityRules()) -> Column:
 def _judge_line(line: Column, rules: QualityRules) -> Column:
     """``blank``, ``prose`` or the first rule that a line fails."""
 
+    def has_stock_phrase(text: Column) -> Column:
+        return F.lower(text).rlike(_any_of(rules.stock_phrases))
+
     def verdict(length: Column, marks: Column) -> Column:
         n_entries = F.size(F.filter(marks, lambda mark: mark.isin(*_MENU_SEPARATORS))).cast("bigint") + 1
         n_runs = F.size(F.filter(marks, lambda mark: F.length(mark) > 1)).cast("bigint")
         is_menu = (n_entries >= 3) & (length < rules.min_chars_per_entry * n_entries)
         is_label = line.rlike(rf"(?iU)\A\W*+{_any_of(rules.menu_labels)}\W*+\z")
-        is_stock = (length <= rules.max_boilerplate_chars) & F.lower(line).rlike(_any_of(rules.stock_phrases))
+        stock = F.filter(F.split(line, _SENTENCE_BREAK), has_stock_phrase)
+        is_mostly_stock = F.length(F.array_join(stock, "")) > rules.max_stock_share * length
+        is_stock = has_stock_phrase(line) & ((length <= rules.max_boilerplate_chars) | is_mostly_stock)
         ends_sentence = F.right(F.rtrim(line, F.lit(_CLOSERS)), F.lit(1)).isin(*_SENTENCE_ENDS)
         has_sentence = ends_sentence | line.contains(". ")
         return (

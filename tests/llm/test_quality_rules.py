@@ -48,6 +48,22 @@ def test_failing_lines_are_removed_and_counted(spark):
     assert row.kept
 
 
+def test_long_lines_are_judged_by_the_share_of_their_stock_sentences(spark):
+    # The notices are made up for the test.
+    purposes = "to remember your settings, to count visits and to show you offers that suit you, " * 2
+    notices = [
+        f"We use cookies {purposes}and for nothing else. Thank you.",
+        f"Version 2.0 of this tool {purposes}is Licensed Under the terms at example.org.",
+    ]
+    story = prose(random.Random(1), 120).replace("\n", " ")
+    fine = [f"{story} She read the privacy policy.", f'"I use cookies." {story[:-1].replace(".", ",")}.']
+    text = "\n".join(notices + fine)
+    (row,) = apply_quality_rules(documents(spark, [text])).collect()
+    assert min(map(len, notices + fine)) > QualityRules().max_boilerplate_chars
+    assert (row.n_boilerplate_lines, row.cleaned_text) == (2, "\n".join(fine))
+    assert row.lost_share == len("".join(notices)) / len("".join(notices + fine))
+
+
 def test_a_document_goes_once_it_loses_more_than_the_limit(spark):
     sentence = " ".join(f"w{number}" for number in range(25)) + "."
     texts = [f"{sentence}\n{'x' * (len(sentence) + more)}" for more in (0, 1)] + ["Too short.", None]
