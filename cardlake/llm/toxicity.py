@@ -37,7 +37,8 @@ MAX_MODEL_BYTES = 128 * 2**20
 class TrainingPlan:
     """The size of a model and how it is fitted.
 
-    ``max_examples`` bounds the sample of labelled documents. ``dropout`` is the share of terms hidden
+    ``max_examples`` bounds the sample of labelled documents. Training takes ``epochs`` shuffled passes over
+    all of it, or more if a small sample needs them to fill ``steps``. ``dropout`` is the share of terms hidden
     in each step, so that no term leans on others that happen to come with it. ``doubt`` is the number
     of standard errors taken off a term's evidence. Hashes are shortened until they fit ``max_slots``.
     """
@@ -53,6 +54,7 @@ class TrainingPlan:
     weight_penalty: float = 0.1
     factor_penalty: float = 1.0
     seed: int = 0
+    epochs: int = 2
 
     def __post_init__(self) -> None:
         if 4 * (self.n_factors + 3) * self.max_slots > MAX_MODEL_BYTES:
@@ -147,8 +149,7 @@ class FactorizationMachine:
     ) -> None:
         """Each step touches only the slots of its batch, so a slot's penalty is spread over its ``n_uses``."""
         bias_history, weight_history, factor_history = 1.0, np.ones_like(self.weights), np.ones_like(self.factors)
-        for _ in range(plan.steps):
-            chosen = random.integers(len(examples), size=plan.batch_size)
+        for chosen in _batches(len(examples), plan, random):
             bags = self._bags([examples[number] for number in chosen]).thinned(plan.dropout, random)
             logits, scaled, totals = self._forward(bags)
             errors = sigmoid(logits) - labels[chosen]
@@ -211,6 +212,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, plan: TrainingPlan = Trai
     return docs.withColumn("score", fit_toxicity(docs, labels, plan).score("text"))
 
 
+def _batches(n_examples: int, plan: TrainingPlan, random: Generator) -> list[np.ndarray]:
+    """The numbers of the examples of each step. Every pass is whole, so all examples are used equally often."""
+    n_passes = max(plan.epochs, math.ceil(plan.steps * plan.batch_size / n_examples))
+    order = _chained(random.permutation(n_examples) for _ in range(n_passes))
+    return [order[start : start + plan.batch_size] for start in range(0, len(order), plan.batch_size)]
+
+
 def _chained(examples: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int32), *examples])
 

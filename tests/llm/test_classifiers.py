@@ -85,6 +85,14 @@ def test_factors_learn_the_pairs_that_single_weights_miss(n_factors, lowest, hig
     assert lowest <= ((model.predict(unseen) >= 0.5) == truth).mean() <= highest
 
 
+def test_every_example_of_a_full_sample_is_learnt_from():
+    plan = TrainingPlan(dropout=0, weight_penalty=0)
+    examples = [np.array([number], np.int32) for number in range(plan.max_examples)]
+    labels = np.arange(plan.max_examples) % 2
+    model = FactorizationMachine.fit(examples, labels, plan)
+    assert np.count_nonzero(np.sign(model.weights[1:]) != 2 * labels - 1) == 0
+
+
 def test_the_one_pass_formula_equals_the_sum_over_all_pairs():
     rng, text = np.random.default_rng(0), "Five distinct words, distinct WORDS are here"
     slots = Slots.of([hashed_terms(text)], max_slots=5)
