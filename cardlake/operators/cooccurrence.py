@@ -5,11 +5,10 @@ without that:
 
 - Large baskets pair nothing up. Each item has a bit mask of these giants, however many there are,
   so what they add to a pair is a count of common bits. Items with equal masks are compared once.
-- A pair that shares n baskets shares one that is not among the n - 1 largest of either item. So
-  each item sets those aside, and they are only looked up for the pairs that other baskets form
-  (the prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006).
 - Two items are paired only if hashed bitmaps of their baskets allow for enough shared ones
   (Sandes, Teodoro and Melo, Information Systems 2020).
+- Items bring their masks and bitmaps to their baskets, so one shuffle of the pairs gives their full
+  counts. Pairs far outnumber the input's rows, and nothing is joined to them.
 """
 
 import math
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from cardlake.functions.sql import named
 from cardlake.operators.dedupe import top_per_key
-from cardlake.operators.joins import fan_out_join, skew_join, tiled_self_join
+from cardlake.operators.joins import fan_out_join, skew_join, spread, tiled_self_join
 from cardlake.operators.ordering import number_rows
 from cardlake.sources.scratch import materialize, measure
 
@@ -30,6 +29,9 @@ _BEST_FIRST = ("n_both DESC", "partner")
 # How many possible partners a mask is compared with in one step.
 _BLOCK = 1024
 
+# The most items of a basket that one task pairs up.
+_TILE = 256
+
 
 def top_partners(pairs: DataFrame, top: int, min_support: int, n_giants: int | None = None) -> DataFrame:
     """``item, place, partner, n_both, n_item`` for the ``top`` items that share most baskets with each.
@@ -38,25 +40,28 @@ def top_partners(pairs: DataFrame, top: int, min_support: int, n_giants: int | N
     counts the item's own baskets. By default the giants are the baskets that alone would form more
     pairs than the input has rows; ``n_giants`` doesn't change the result.
     """
+    pairs, total, _ = measure(pairs.select("basket", "item").dropna())
     sizes = pairs.groupBy("basket").agg(*named(size="count(*)"))
-    ranked, _, figures = number_rows(sizes, ["-size", "-basket"], "rank", 0, total="coalesce(sum(size), 0)")
-    if n_giants is None:
-        n_giants = ranked.where(f"size > {math.isqrt(2 * figures['total'])}").count()
-    sizes = ranked.selectExpr("basket", "size", f"IF(rank < {n_giants}, int(rank), NULL) AS giant")
-    pairs, mask_words = materialize(pairs.join(sizes, "basket")), range(n_giants // 64 + 1)
+    is_giant = f"size > {math.isqrt(2 * total)}" if n_giants is None else f"rank < {n_giants}"
+    ranked = number_rows(sizes, ["-size", "-basket"], "rank", 0).rows.where(f"{is_giant} OR size > {_TILE}")
+    large = ranked.selectExpr("basket", "size", f"IF({is_giant}, int(rank), NULL) AS giant")
+    large, _, figures = measure(large, giants="count(giant)")
+    pairs = pairs.join(large, "basket", "left").selectExpr("basket", "item", "giant", "size IS NOT NULL AS is_large")
+    mask_words = range(figures["giants"] // 64 + 1)
     items = materialize(_frequent_items(pairs, min_support, mask_words))
 
     both_ways = _pairs_beyond_giants(pairs, items, min_support, mask_words).selectExpr(
-        "stack(2, item_a, n_a, item_b, item_b, n_b, item_a) AS (item, n_item, partner)", "n_both"
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "n_both"
     )
     counted = top_per_key(both_ways, ["item"], _BEST_FIRST, top).drop("place")
     # A count through giants alone is too low only for a pair that was counted in full above.
     merged = (
         counted.unionByName(_partners_through_giants(items, top, min_support, mask_words))
-        .groupBy("item", "n_item", "partner")
+        .groupBy("item", "partner")
         .agg(*named(n_both="max(n_both)"))
     )
-    return top_per_key(merged, ["item"], _BEST_FIRST, top).select("item", "place", "partner", "n_both", "n_item")
+    best = top_per_key(merged, ["item"], _BEST_FIRST, top).join(items, "item")
+    return best.selectExpr("item", "place", "partner", "n_both", "n AS n_item")
 
 
 def _bits(number: str, words: range) -> list[str]:
@@ -71,56 +76,44 @@ def _common_bits(one: str, other: str, words: range) -> str:
 
 
 def _frequent_items(pairs: DataFrame, min_support: int, mask_words: range) -> DataFrame:
-    """Per item: its ``n`` baskets, their mask and bitmap, those set aside and the largest of the rest."""
-    largest = top_per_key(pairs, ["item"], ["size DESC", "basket DESC"], min_support)
-    cutoffs = largest.groupBy("item").agg(
-        *named(
-            cutoff="min(struct(size, basket))",
-            set_aside=f"collect_list(basket) FILTER (WHERE place < {min_support} AND giant IS NULL)",
-        )
-    )
+    """Per item: its ``n`` baskets, the mask of the giants among them and the bitmap of the others."""
     words = _bits("slot", _WORDS)
-    summaries = (
-        pairs.selectExpr("item", "giant", f"int(pmod(xxhash64(basket), {64 * len(_WORDS)})) AS slot")
+    slot = f"IF(giant IS NULL, int(pmod(xxhash64(basket), {64 * len(_WORDS)})), NULL)"
+    return (
+        pairs.selectExpr("item", "giant", f"{slot} AS slot")
         .groupBy("item")
         .agg(
             *named(
                 n="count(*)",
                 mask=f"array({', '.join(_bits('giant', mask_words))})",
                 bitmap=f"array({', '.join(words)})",
-                collisions=" - ".join(["count(*)", *[f"bit_count({word})" for word in words]]),
+                collisions=" - ".join(["count(slot)", *[f"bit_count({word})" for word in words]]),
             )
         )
+        .where(f"n >= {min_support}")
     )
-    return cutoffs.join(summaries.where(f"n >= {min_support}"), "item")
 
 
 def _pairs_beyond_giants(pairs: DataFrame, items: DataFrame, min_support: int, mask_words: range) -> DataFrame:
-    """The frequent pairs that share a basket other than a giant, with all their shared baskets counted."""
-    probes = pairs.where("giant IS NULL").join(items, "item").where("struct(size, basket) <= cutoff")
-    probes = materialize(probes.select("basket", "item", "bitmap", "collisions"))
-    common_bits = _common_bits("bitmap_a", "bitmap_b", _WORDS)
-    found = (
-        tiled_self_join(probes, "basket", "item")
-        .where(f"item_a < item_b AND {common_bits} + least(collisions_a, collisions_b) >= {min_support}")
-        .groupBy("item_a", "item_b")
-        .agg(*named(n_probed="count(*)"))
-    )
+    """The frequent pairs that share a basket other than a giant, with all their shared baskets counted.
 
-    # All shared baskets up to the lower cutoff are counted. Above it, one item has only those it set aside.
-    for side in "ab":
-        found = found.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
-    result = ["item_a", "item_b", "n_a", "n_b"]
-    lookups = found.selectExpr(
-        *result,
-        f"n_probed + {_common_bits('mask_a', 'mask_b', mask_words)} AS n_known",
-        "IF(cutoff_a < cutoff_b, item_b, item_a) AS item",
-        "explode_outer(IF(cutoff_a < cutoff_b, set_aside_a, set_aside_b)) AS basket",
-    )
+    Whether two items are paired depends on them alone, so either all their baskets pair them or none does.
+    """
+    carried = ["item", "mask", "bitmap", "collisions"]
+    probes = materialize(pairs.where("giant IS NULL").join(items, "item").select("basket", "is_large", *carried))
+    # The probes compress so well that their files could pass for small enough to broadcast.
+    small = spread(probes.where("NOT is_large"), ["basket"]).hint("merge")
+    one, other = (small.selectExpr("basket", *[f"{name} AS {name}_{side}" for name in carried]) for side in "ab")
+    in_tiles = tiled_self_join(probes.where("is_large").drop("is_large"), "basket", "item", _TILE)
+    at_most = f"in_giants + {_common_bits('bitmap_a', 'bitmap_b', _WORDS)} + least(collisions_a, collisions_b)"
     return (
-        lookups.join(pairs, ["basket", "item"], "left")
-        .groupBy(*result)
-        .agg(*named(n_both="max(n_known) + count(size)"))
+        one.join(other, "basket")
+        .unionByName(in_tiles)
+        .where("item_a < item_b")
+        .selectExpr("*", f"{_common_bits('mask_a', 'mask_b', mask_words)} AS in_giants")
+        .where(f"{at_most} >= {min_support}")
+        .groupBy("item_a", "item_b", "in_giants")
+        .agg(*named(n_both="in_giants + count(*)"))
         .where(f"n_both >= {min_support}")
     )
 
@@ -134,7 +127,7 @@ def _partners_through_giants(items: DataFrame, top: int, min_support: int, mask_
     come out. After the first block, it meets only those that could beat the worst it has kept.
     """
     eligible = items.selectExpr("*", f"{_common_bits('mask', 'mask', mask_words)} AS weight")
-    eligible = eligible.where(f"weight >= {min_support}").select("item", "n", "mask", "weight")
+    eligible = eligible.where(f"weight >= {min_support}").select("item", "mask", "weight")
     offers = number_rows(top_per_key(eligible, ["mask"], ["item"], top + 1), ["-weight", "item"], "rank", 0).rows
     blocks, n_blocks, _ = measure(
         offers.groupBy(*named(block=f"rank div {_BLOCK}")).agg(
@@ -150,7 +143,7 @@ def _partners_through_giants(items: DataFrame, top: int, min_support: int, mask_
     promising = materialize(later.join(blocks.drop("offers"), "block").where(hope).select("mask", "block"))
     found = opening.union(_best_in_block(promising, blocks, top + 1, mask_words)).where(f"n_both >= {min_support}")
     best = skew_join(eligible, top_per_key(found, ["mask"], _BEST_FIRST, top + 1), "mask")
-    return best.where("item <> partner").selectExpr("item", "n AS n_item", "partner", "n_both")
+    return best.where("item <> partner").select("item", "partner", "n_both")
 
 
 def _best_in_block(meetings: DataFrame, blocks: DataFrame, keep: int, mask_words: range) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, permutations
+from math import comb
 from pathlib import Path
 
 import numpy as np
@@ -191,6 +192,27 @@ def test_many_dealers_shuffle_in_proportion_to_their_holdings(spark, n_dealers,
     assert found == [(item, at + 1, other, together[item, other]) for (item, at), other in np.ndenumerate(best)]
 
 
+def test_pairs_are_shuffled_once_where_nothing_can_be_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Twenty groups of 100 items, and three baskets with each group.
+    pairs = spark.range(6000).selectExpr("id DIV 100 AS basket", "id % 2000 AS item")
+    with shuffled_rows(spark) as stages:
+        found = rows(top_partners(pairs, 1, 3))
+    assert found == [(item, 1, item // 100 * 100 + (item % 100 == 0), 3, 3) for item in range(2000)]
+    assert sum(stages) < 60 * comb(100, 2) + 15 * 6000
+
+
+def test_top_partners_add_up_small_large_and_giant_baskets(rng):
+    contents = [set(rng.sample(range(700), size)) for size in (650, 600, 300, 257, 256, 255, *[30] * 20)]
+    pairs = frame("basket bigint, item bigint", [(b, item) for b, items in enumerate(contents) for item in items])
+    expected = []
+    for item in range(700):
+        together = Counter(other for items in contents if item in items for other in items)
+        ranked = sorted((-n, other) for other, n in together.items() if other != item and n >= 3)
+        expected += [(item, place, other, -n, together[item]) for place, (n, other) in enumerate(ranked[:5], 1)]
+    assert rows(top_partners(pairs, 5, 3, n_giants=1)) == expected
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_baskets_equal_comparing_all_pairs(rng, threshold):
     contents, pairs = random_baskets(rng)
