@@ -14,6 +14,10 @@ often held with it, and these votes make up a share ``affinity`` of the score, f
 Among the cards without votes, those of one set and those of all sets that a user hasn't begun
 score by popularity. A user's exact best k therefore have votes or are among the first k + (cards
 held) of those rankings, and the work is linear in the holdings instead of users times cards.
+
+Each begun set thus offers k cards that score at least as well as its card of rank k + (held in s).
+The highest of these scores is the user's bar. Sets and cards below it can't be among the best k,
+and are dropped before the candidates are shuffled.
 """
 
 from itertools import product
@@ -40,6 +44,9 @@ MIN_SHARED = 3
 # How many of the most widely held cards are broadcast.
 LEADING_RANKS = 10_000
 
+# How many ranks of a set are asked for with one row.
+_PAGE = 32
+
 _PAIR = ["user_id", "card_id"]
 
 # The fifth of all pairs that ``recommend_with_holdout`` keeps back.
@@ -52,50 +59,61 @@ class Recommender:
     def __init__(self, held: DataFrame, cards: DataFrame):
         self._held = held
         self._cards = self._rank_cards(held, cards)
-        sets = self._cards.groupBy("card_set_id").agg(*named(set_share="sum(share)", set_size="count(*)"))
+        sets = self._cards.groupBy("card_set_id").agg(
+            *named(set_share="sum(share)", set_size="count(*)", best_share="max(share)")
+        )
         begun = held.groupBy("user_id", "card_set_id").agg(*named(in_set="count(*)"))
         self._begun = materialize(skew_join(begun, sets, "card_set_id"))
-        self._users = self._begun.groupBy("user_id").agg(*named(n_held="sum(in_set)", n_sets="count(*)"))
+        self._users = materialize(self._begun.groupBy("user_id").agg(*named(n_held="sum(in_set)", n_sets="count(*)")))
         self.discount, self.strength = self._fit()
-        self._votes = self._count_votes(held)
+        self._votes = self._count_votes()
         self.affinity = self._fit_affinity()
 
     def recommend(self, top: int) -> DataFrame:
         """``user_id, place, card_id, score``: the likeliest cards that each user doesn't hold."""
-        loyalty = f"(in_set - {self.discount}D) / set_share"
+        users = self._users_with_bar(top)
+        promising = skew_join(self._begun, users, "user_id").where(f"{self._score(share='best_share')} >= bar")
         from_own_sets = (
-            count_up_to(self._begun, f"least(in_set + {top:d}, set_size)", "set_rank")
-            .join(self._cards, ["card_set_id", "set_rank"])
-            .selectExpr("*", f"{loyalty} AS loyalty")
-        )
-        from_anywhere = self._popular(top).selectExpr("*", "0D AS loyalty")
-        from_votes = (
-            self._votes.join(self._cards, "card_id")
-            .join(self._begun, ["user_id", "card_set_id"], "left")
-            .selectExpr("*", f"coalesce({loyalty}, 0) AS loyalty")
+            count_up_to(promising, f"ceil(least(in_set + {top:d}, set_size) / {_PAGE})", "page")
+            .join(self._cards.selectExpr("*", f"ceil(set_rank / {_PAGE}) AS page"), ["card_set_id", "page"])
+            .where(f"set_rank <= in_set + {top:d}")
         )
+        voted = self._votes.where("NOT is_held").join(self._begun, ["user_id", "card_set_id"], "left")
         candidates = (
-            from_votes.select(*_PAIR, "share", "loyalty", "votes")
-            .union(from_own_sets.selectExpr(*_PAIR, "share", "loyalty", "0D"))
-            .union(from_anywhere.selectExpr(*_PAIR, "share", "loyalty", "0D"))
+            skew_join(voted, users, "user_id")
+            .selectExpr(*_PAIR, "bar", f"{self._score(votes='votes')} AS score")
+            .union(from_own_sets.selectExpr(*_PAIR, "bar", self._score()))
+            .union(self._popular(users, top).selectExpr(*_PAIR, "bar", self._score(in_own_sets=False)))
+            .where("score >= bar")
             .groupBy(*_PAIR)
-            .agg(*named(share="max(share)", loyalty="max(loyalty)", votes="max(votes)"))
+            .agg(*named(score="max(score)"))
             .join(self._held, _PAIR, "anti")
         )
-        by_sets = f"share * (loyalty + {self.strength}D + {self.discount}D * n_sets) / (n_held + {self.strength}D)"
-        scored = skew_join(candidates, self._users, "user_id").selectExpr(
-            *_PAIR, f"{1 - self.affinity}D * {by_sets} + {self.affinity}D * votes / n_held AS score"
-        )
-        best = top_per_key(scored, ["user_id"], ["score DESC", "card_id"], top)
+        best = top_per_key(candidates, ["user_id"], ["score DESC", "card_id"], top)
         return best.select("user_id", "place", "card_id", "score")
 
     def most_held(self, top: int) -> DataFrame:
         """The baseline: for each user, the most widely held cards that they don't hold."""
-        return top_per_key(self._popular(top).join(self._held, _PAIR, "anti"), ["user_id"], ["rank"], top)
-
-    def _popular(self, top: int) -> DataFrame:
+        unheld = self._popular(self._users, top).join(self._held, _PAIR, "anti")
+        return top_per_key(unheld, ["user_id"], ["rank"], top)
+
+    def _score(self, share: str = "share", votes: str = "0D", in_own_sets: bool = True) -> str:
+        """A card's score. Bars come from the same expression, so rounding can't put an equal card below them."""
+        loyalty = f"coalesce((in_set - {self.discount}D) / set_share, 0)" if in_own_sets else "0D"
+        pull = f"{loyalty} + {self.strength}D + {self.discount}D * n_sets"
+        by_sets = f"{share} * ({pull}) / (n_held + {self.strength}D)"
+        return f"{1 - self.affinity}D * {by_sets} + {self.affinity}D * {votes} / n_held"
+
+    def _users_with_bar(self, top: int) -> DataFrame:
+        """The users with a ``bar``: a score that ``top`` cards they lack reach, or 0 if no begun set has as many."""
+        last_ranks = self._begun.selectExpr("*", f"in_set + {top:d} AS set_rank")
+        last_cards = skew_join(last_ranks.join(self._cards, ["card_set_id", "set_rank"]), self._users, "user_id")
+        bars = last_cards.groupBy("user_id").agg(*named(bar=f"max({self._score()})"))
+        return materialize(self._users.join(bars, "user_id", "left").fillna({"bar": 0.0}))
+
+    def _popular(self, users: DataFrame, top: int) -> DataFrame:
         """Every user asks for the first ranks, so those are broadcast and make no hot keys."""
-        wanted, is_leading = count_up_to(self._users, f"n_held + {top:d}", "rank"), F.col("rank") <= LEADING_RANKS
+        wanted, is_leading = count_up_to(users, f"n_held + {top:d}", "rank"), F.col("rank") <= LEADING_RANKS
         leading, others = F.broadcast(self._cards.where(is_leading)), self._cards.where(~is_leading)
         return wanted.join(leading, "rank").union(wanted.where(~is_leading).join(others, "rank"))
 
@@ -112,23 +130,29 @@ class Recommender:
         ranked = ranked.selectExpr("card_id", "card_set_id", "rank", f"weight / {figures['total']} AS share")
         return materialize(scan_in_order(ranked, ["card_set_id"], ["rank"], number="set_rank"))
 
-    @staticmethod
-    def _count_votes(held: DataFrame) -> DataFrame:
-        """Per user and card, the ``votes`` of the user's cards, and ``unaided`` those without the user's own part.
+    def _count_votes(self) -> DataFrame:
+        """Per user and card that ``is_held`` or voted for, the ``votes`` of the user's cards.
 
-        A card's one vote is divided among its partners by the holders that it shares with each.
+        A card's one vote is divided among its partners by the holders that it shares with each. For a
+        held card, the user doesn't count among these. Ballots name the partner's set and share, and every
+        card has a blank one for itself, so the many votes need no join with the cards or the holdings.
         """
-        partners = materialize(top_partners(held.select(*_PAIR).toDF("basket", "item"), PARTNERS, MIN_SHARED))
+        held = self._held.select(*_PAIR)
+        partners = materialize(top_partners(held.toDF("basket", "item"), PARTNERS, MIN_SHARED))
         ballots = partners.select(
             *named(
-                card_id="item",
-                partner="partner",
+                voter="item",
+                card_id="partner",
                 vote="n_both / sum(n_both) OVER (PARTITION BY item)",
                 unaided=f"IF(n_both > {MIN_SHARED}, (n_both - 1) / (sum(n_both) OVER (PARTITION BY item) - 1), 0)",
             )
         )
-        cast = skew_join(held, ballots, "card_id").groupBy("user_id", *named(card_id="partner"))
-        return materialize(cast.agg(*named(votes="sum(vote)", unaided="sum(unaided)")))
+        cards = self._cards.select("card_id", "card_set_id", "share")
+        blanks = cards.selectExpr("*", "card_id AS voter", "0D AS vote", "0D AS unaided")
+        cast = skew_join(held.toDF("user_id", "voter"), ballots.join(cards, "card_id").unionByName(blanks), "voter")
+        is_held = "bool_or(voter = card_id)"
+        tallies = named(is_held=is_held, votes=f"IF({is_held}, sum(unaided), sum(vote))")
+        return materialize(cast.groupBy("user_id", *cards.columns).agg(*tallies))
 
     def _fit(self) -> tuple[float, float]:
         """The parameters under which each held card's set is likeliest, given the user's other cards."""
@@ -139,14 +163,10 @@ class Recommender:
 
     def _fit_affinity(self) -> float:
         """The share of votes under which each held card is likeliest, given the user's other cards."""
-        described = (
-            self._held.join(self._cards.select("card_id", "share"), "card_id")
-            .join(self._begun, ["user_id", "card_set_id"])
-            .join(self._votes, _PAIR, "left")
-        )
+        described = self._votes.where("is_held").join(self._begun, ["user_id", "card_set_id"])
         chances = skew_join(described, self._users, "user_id").selectExpr(
             f"{_chance_of_set(self.discount, self.strength)} * share / set_share AS by_sets",
-            "coalesce(try_divide(unaided, n_held - 1), 0) AS by_votes",
+            "coalesce(try_divide(votes, n_held - 1), 0) AS by_votes",
         )
         likelihoods = [f"coalesce(sum(ln({1 - share}D * by_sets + {share}D * by_votes)), 0)" for share in _AFFINITIES]
         return max(zip(chances.selectExpr(*likelihoods).first(), _AFFINITIES, strict=True))[1]
