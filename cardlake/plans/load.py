run_loader: match documents with stored cards once per load

Symptom: Every bulk load, sync and feed batch shuffled its card documents three times and scanned the stored cards twice: to pick one document per id, to find the new cards, and to find the card ids for faces, links and type lines.
Evidence: On the large input, run_loader read 6,716,789 rows and shuffled 331 MB in 52 exchanges and 123 stages. The joins with the stored cards made 118 MB of that.
Fix: Look the stored ids up in the shuffle that picks the documents, and use that result for both cards and children. New cards hand on the ids they were just given.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1021 -> 489 s, shuffle 3.18 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.83 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 212 -> 210 MB; at 6 GB of input CPU 2520 -> 1549 s, shuffle 20.51 -> 14.55 GB, spill 0.00 -> 0.00 GB, read 27.79 -> 29.15 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 523 -> 479 s, shuffle 3.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 212 -> 212 MB.

@@ -33,6 +33,9 @@ REJECTED_CARDS = Table("rejected_cards", {**normalise.STAGED_CARDS.fields, **tex
 
 CHILD_TABLES = {"faces": FACES, "links": LINKS, "type_lines": TYPE_LINES}
 
+# What child rows are made from, besides the oracle id, which a flat card has too.
+_CHILD_SOURCES = ("image_uris", "type_line", "card_faces", "all_parts")
+
 _SET_PROBLEM = "CASE WHEN shorthand IS NULL THEN 'no_code' WHEN set_type_id IS NULL THEN 'no_set_type' END"
 
 _CARD_PROBLEM = """
@@ -122,7 +125,7 @@ class CatalogLoad:
         new = sets.join(self.warehouse.read(SETS), "source_id", "anti")
         new = resolve_name(new, "set_type", self.warehouse.read(LOOKUPS), "set_type", "set_type_id")
         checked = new.selectExpr("*", f"{_SET_PROBLEM} AS reason")
-        self.warehouse.write(*self._admit("sets", checked, SETS, REJECTED_SETS))
+        self._admit("sets", checked, SETS, REJECTED_SETS)
 
     def backfill_sets(self, catalog: DataFrame) -> None:
         """Give each set that lacks an icon or a release date both from the upstream catalog."""
@@ -139,12 +142,29 @@ class CatalogLoad:
             self.warehouse.write(Replace(SETS, merged, CHANGED))
         self.report.updated["sets"] += changed.count
 
-    def add_cards(self, documents: DataFrame) -> None:
-        """Insert the cards, given once each, that are not stored. Their names and sets must be."""
-        self.warehouse.write(*self._admit_cards(normalise.project_cards(documents)))
+    def look_up_cards(self, documents: DataFrame, batch: DataFrame) -> DataFrame:
+        """Materialize documents, given once each, with ``card_id`` and ``is_stored``, both null for a new card.
+
+        A card that is stored twice gives two rows. The join shares the shuffle that chose one document per id.
+        ``batch`` has at least the documents' ids, and yields them without that shuffle.
+        """
+        stored = self._stored(CARDS, batch.select("id").distinct().toDF("source_id"), "source_id")
+        card_ids = stored.selectExpr("source_id AS id", "id AS card_id", "true AS is_stored")
+        return materialize(documents.join(card_ids, "id", "left"))
+
+    def add_cards(self, documents: DataFrame) -> DataFrame:
+        """Insert the cards that ``look_up_cards`` did not find. Their names and sets must be stored.
+
+        Returns the parents for ``add_children``: the documents whose card is stored now, by ``card_id``.
+        """
+        added = self._admit_cards(normalise.project_cards(documents.where("is_stored IS NULL"), _CHILD_SOURCES))
+        parents = documents.where("is_stored").select("card_id", "oracle_id", *_CHILD_SOURCES)
+        if not self.report.added["cards"]:
+            return parents
+        return parents.union(added.select("id", "oracle_id", *_CHILD_SOURCES))
 
     def merge_cards(self, documents: DataFrame) -> None:
-        """Like ``add_cards``, but stored cards also take over changed content, keeping their keys."""
+        """Insert the new ones of cards given once each. Stored ones take over changed content, keeping their keys."""
         cards, stored = normalise.project_cards(documents), self.warehouse.read(CARDS)
         content = f"struct({', '.join(CARD_CONTENT)})"
         corrected = measure(
@@ -153,20 +173,18 @@ class CatalogLoad:
             .select(*[f"upstream.{name}" if name in CARD_CONTENT else name for name in CARDS.fields])
         )
         merged = stored.join(corrected.rows, "id", "anti").unionByName(corrected.rows)
-        self.warehouse.write(*self._admit_cards(cards, merged if corrected.count else None))
+        new = cards.join(self._stored(CARDS, cards, "source_id"), "source_id", "anti")
+        self._admit_cards(new, merged if corrected.count else None)
         self.report.updated["cards"] += corrected.count
 
-    def add_children(self, documents: DataFrame, only: Sequence[str] = tuple(CHILD_TABLES)) -> None:
-        """Insert the missing faces, links and type lines of those documents whose card is stored.
+    def add_children(self, parents: DataFrame, only: Sequence[str] = tuple(CHILD_TABLES)) -> None:
+        """Insert the missing faces, links and type lines of the parents that ``add_cards`` returned.
 
         Links are compared one by one. Faces and type lines go in only for cards that have none,
         so that an upstream edit can't leave two rows at one position.
         """
-        card_ids = self.warehouse.read(CARDS).selectExpr("source_id AS id", "id AS card_id")
-        parents = documents.join(card_ids, "id").select(
-            "card_id", "oracle_id", "image_uris", "type_line", "card_faces", "all_parts"
-        )
-        if len(only) > 1:
+        # Without new cards, the parents are a plain scan already.
+        if len(only) > 1 and self.report.added["cards"]:
             parents = materialize(parents)
         missing = {"faces": self._missing_faces, "links": self._missing_links, "type_lines": self._missing_type_lines}
         counts = self.warehouse.write(*[Append(CHILD_TABLES[name], missing[name](parents), CHANGED) for name in only])
@@ -197,16 +215,15 @@ class CatalogLoad:
         words = normalise.type_tokens(without_line, keep=["card_id"])
         return resolve_name(words, "type_name", self.warehouse.read(LOOKUPS), "card_type", "type_id")
 
-    def _admit_cards(self, cards: DataFrame, new_base: DataFrame | None = None) -> list[Write]:
-        new = cards.join(self._stored(CARDS, cards, "source_id"), "source_id", "anti")
+    def _admit_cards(self, new: DataFrame, new_base: DataFrame | None = None) -> DataFrame:
         new = resolve_card_keys(new, self.warehouse.read(LOOKUPS), self.warehouse.read(SETS))
         checked = new.selectExpr("*", f"{_CARD_PROBLEM} AS reason")
         return self._admit("cards", checked, CARDS, REJECTED_CARDS, new_base)
 
     def _admit(
         self, label: str, checked: DataFrame, table: Table, quarantine: Table, new_base: DataFrame | None = None
-    ) -> list[Write]:
-        """The writes that give rows without a ``reason`` an id and a place, and quarantine the rest.
+    ) -> DataFrame:
+        """Give rows without a ``reason`` an id and a place, and return them. The rest go to quarantine.
 
         ``new_base`` replaces the stored rows in the same write.
         """
@@ -218,9 +235,9 @@ class CatalogLoad:
 
         writes: list[Write] = []
         notes = CHANGED | last_id_note(table, last_id + n_accepted)
-        accepted = rows.where("reason IS NULL").select(*table.fields)
+        accepted = rows.where("reason IS NULL")
         if new_base is not None:
-            writes.append(Replace(table, new_base.unionByName(accepted), notes))
+            writes.append(Replace(table, new_base.unionByName(accepted.select(*table.fields)), notes))
         elif n_accepted:
             writes.append(Append(table, accepted, notes))
         if figures["rejected"] or (count and self.warehouse.folders(quarantine)):
@@ -228,7 +245,8 @@ class CatalogLoad:
             untouched = earlier.join(rows, earlier["source_id"].eqNullSafe(rows["source_id"]), "anti")
             rejected = rows.where("reason IS NOT NULL").select(*quarantine.fields)
             writes.append(Replace(quarantine, untouched.unionByName(rejected)))
-        return writes
+        self.warehouse.write(*writes)
+        return accepted
 
 
 def incomplete_sets(sets: DataFrame) -> DataFrame:
@@ -249,12 +267,13 @@ def load_feed(
     The steps are ``names``, ``sets``, ``cards``, ``children`` and ``stamp``.
     """
     load, feed = CatalogLoad(warehouse, stamp=stamp), normalise.conform_cards(feed, BULK_CARD)
-    documents = cache(lambda: materialize(normalise.first_documents(feed).select(*CARD)))
+    documents = normalise.first_documents(feed).select(*CARD)
+    cards = cache(lambda: load.add_cards(load.look_up_cards(documents, feed)))
     steps = {
         "names": lambda: load.add_names(normalise.used_names(feed)),
         "sets": lambda: load.add_sets(normalise.bulk_sets(feed)),
-        "cards": lambda: load.add_cards(documents()),
-        "children": lambda: load.add_children(documents(), children),
+        "cards": cards,
+        "children": lambda: load.add_children(cards(), children),
         "stamp": load.stamp,
     }
     with scratch_scope(warehouse.spark):

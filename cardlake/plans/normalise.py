@@ -55,7 +55,7 @@ def first_documents(feed: DataFrame) -> DataFrame:
     return first_per_key(feed, ["id"], ["feed_pos"])
 
 
-def project_cards(documents: DataFrame) -> DataFrame:
+def project_cards(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A flat row per document, under the warehouse's column names. Nothing is taken from faces."""
     derived = {
         "source_id": "id",
@@ -65,7 +65,7 @@ def project_cards(documents: DataFrame) -> DataFrame:
         "converted_cost": "cmc",
         "image": card.CARD_IMAGE,
     }
-    return documents.selectExpr(*[f"{derived.get(name, name)} AS {name}" for name in STAGED_CARDS.fields])
+    return documents.selectExpr(*[f"{derived.get(name, name)} AS {name}" for name in STAGED_CARDS.fields], *keep)
 
 
 def flatten_faces(documents: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

@@ -1,6 +1,7 @@
 """Loading the catalog continuously, to the same end as one bulk load of everything that came."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.operators.diff import unseen_keys
@@ -9,7 +10,7 @@ from cardlake.plans import normalise
 from cardlake.plans.load import REJECTED_CARDS, CatalogLoad
 from cardlake.schemas import CARD, text
 from cardlake.sources.dumps import with_positions
-from cardlake.sources.scratch import Measured, materialize
+from cardlake.sources.scratch import Measured
 from cardlake.sources.store import Append, Replace, Store, Write
 from cardlake.streaming.runner import start_stream
 from cardlake.tables import SETS, Table
@@ -36,17 +37,20 @@ def _load_batch(warehouse: Store, batch: Measured) -> list[Write]:
     load.add_sets(new_sets)
 
     codes, waiting = warehouse.read(SETS).selectExpr("shorthand AS set_code"), warehouse.read(WAITING_CARDS)
-    new = normalise.first_documents(feed).join(matching(warehouse.read(SEEN_CARDS), feed, "id"), "id", "anti")
-    released = matching(waiting, codes, "set_code")
-    documents = materialize(new.selectExpr(*CARD, "true AS is_new").union(released.selectExpr(*CARD, "false")))
-    load.add_cards(documents)
-    load.add_children(documents)
+    # A released document came before all of this batch. Its null position sorts first.
+    released = matching(waiting, codes, "set_code").selectExpr(*CARD, "NULL AS feed_pos", "false AS is_new")
+    candidates = feed.selectExpr(*CARD, "feed_pos", "true AS is_new").union(released)
+    ids = batch.rows.select("id").union(waiting.select("id"))
+    seen = matching(warehouse.read(SEEN_CARDS), ids, "id").selectExpr("id AS seen_id")
+    due = normalise.first_documents(candidates).join(seen, F.expr("is_new AND id = seen_id"), "anti")
+    documents = load.look_up_cards(due.drop("feed_pos"), ids)
+    load.add_children(load.add_cards(documents))
     load.stamp()
 
     without_set = warehouse.read(REJECTED_CARDS).where("reason = 'unknown_set'").selectExpr("source_id AS id")
     now_waiting = documents.join(without_set, "id", "semi").select(*CARD)
     return [
         Append(SEEN_SETS, new_sets),
-        Append(SEEN_CARDS, documents.where("is_new")),
+        Append(SEEN_CARDS, documents.where("is_new").select("id").distinct()),
         Replace(WAITING_CARDS, unseen_keys(waiting, codes, "set_code").unionByName(now_waiting)),
     ]
