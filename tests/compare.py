@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 import duckdb
@@ -32,16 +32,25 @@ def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that afterwards holds the rows that each stage of the block wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteRecords")
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that afterwards holds the rows that each stage of the block read from files."""
+    return _per_stage(spark, "inputRecords")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, counter: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(stage):
-            counts.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+            counts.append(getattr(context.statusStore().lastStageAttempt(stage), counter)())
 
 
 def _has_zone(cell: object) -> bool:

@@ -2,13 +2,14 @@
 
 import pytest
 
+from cardlake.plans.ids import highest_id_in_use
 from cardlake.plans.load import REJECTED_CARDS, load_feed
 from cardlake.plans.sync import sync_catalog
 from cardlake.streaming.feed import SEEN_CARDS, WAITING_CARDS, stream_feed
 from cardlake.streaming.inbox import land, read_inbox
-from cardlake.tables import API_RESPONSES, CARD_FEED, CARDS, FACES, LINKS, TYPE_LINES
+from cardlake.tables import API_RESPONSES, CARD_FEED, CARDS, FACES, HOLDINGS, LINKS, TYPE_LINES
 from tests.builders import card, feed, fill, frame, page, response, set_entry, small_warehouse, stored_card
-from tests.compare import rows, shuffled_rows
+from tests.compare import rows, scanned_rows, shuffled_rows
 
 
 def by_bulk_load(store, documents):
@@ -74,3 +75,27 @@ def test_a_stream_remembers_each_card_once_and_releases_its_first_document(store
     assert rows(store.read(CARDS).where("id > 11"), "name") == [("Card early",)]
     assert rows(store.read(SEEN_CARDS)) == [("early",), ("stuck",), ("x",)]
     assert rows(store.read(WAITING_CARDS), "id", "set_code") == [("stuck", "ccc")]
+
+
+def test_the_next_id_is_found_without_reading_rows_that_point_to_stored_ids(spark, store):
+    fill(small_warehouse(store), {HOLDINGS: [(user, card_id, 1) for user in range(500) for card_id in (10, 20)]})
+    with scanned_rows(spark) as scanned:
+        assert highest_id_in_use(store, CARDS) == 20
+    assert sum(scanned) == 2
+
+
+@pytest.mark.parametrize(
+    ("stored", "pointers", "expected"),
+    [
+        ([], [], 0),
+        ([None], [None], 0),
+        ([], [None, -3, -4], -3),
+        ([-5], [-7], -5),
+        ([0], [-1], 0),
+        ([5, 5, None], [5, None, 2], 5),
+        ([5], [2, 6, 2**40, 2**40, None], 2**40),
+    ],
+)
+def test_the_highest_id_in_use_counts_orphans_and_passes_over_nulls(store, stored, pointers, expected):
+    fill(store, {CARDS: [{"id": key} for key in stored], LINKS: [{"card_id": key} for key in pointers]})
+    assert highest_id_in_use(store, CARDS) == expected
