@@ -10,7 +10,7 @@ from cardlake.plans import normalise
 from cardlake.plans.load import REJECTED_CARDS, CatalogLoad
 from cardlake.schemas import CARD, text
 from cardlake.sources.dumps import with_positions
-from cardlake.sources.scratch import Measured
+from cardlake.sources.scratch import Measured, materialize
 from cardlake.sources.store import Append, Replace, Store, Write
 from cardlake.streaming.runner import start_stream
 from cardlake.tables import SETS, Table
@@ -30,9 +30,11 @@ def stream_feed(warehouse: Store, feed: DataFrame, *, every: str | None = None)
 
 def _load_batch(warehouse: Store, batch: Measured) -> list[Write]:
     """The load steps can be repeated safely, so only what the stream remembers waits for the end."""
-    feed = with_positions(batch.rows, batch.rows.select("file").distinct())
+    # One task numbers the file names, so they are read as one partition.
+    files = materialize(batch.rows.select("file").distinct()).coalesce(1)
+    feed = with_positions(batch.rows, files)
     load = CatalogLoad(warehouse, small_batch=True)
-    new_sets = normalise.bulk_sets(feed).join(warehouse.read(SEEN_SETS), "source_id", "anti")
+    new_sets = materialize(normalise.bulk_sets(feed).join(warehouse.read(SEEN_SETS), "source_id", "anti"))
     load.add_names(normalise.used_names(feed))
     load.add_sets(new_sets)
 

@@ -3,11 +3,11 @@
 import pytest
 
 from cardlake.plans.ids import highest_id_in_use
-from cardlake.plans.load import REJECTED_CARDS, load_feed
+from cardlake.plans.load import REJECTED_CARDS, REJECTED_SETS, load_feed
 from cardlake.plans.sync import sync_catalog
-from cardlake.streaming.feed import SEEN_CARDS, WAITING_CARDS, stream_feed
+from cardlake.streaming.feed import SEEN_CARDS, SEEN_SETS, WAITING_CARDS, stream_feed
 from cardlake.streaming.inbox import land, read_inbox
-from cardlake.tables import API_RESPONSES, CARD_FEED, CARDS, FACES, HOLDINGS, LINKS, TYPE_LINES
+from cardlake.tables import API_RESPONSES, CARD_FEED, CARDS, FACES, HOLDINGS, LINKS, SETS, TYPE_LINES
 from tests.builders import card, feed, fill, frame, page, response, set_entry, small_warehouse, stored_card
 from tests.compare import rows, scanned_rows, shuffled_rows
 
@@ -77,6 +77,25 @@ def test_a_stream_remembers_each_card_once_and_releases_its_first_document(store
     assert rows(store.read(WAITING_CARDS), "id", "set_code") == [("stuck", "ccc")]
 
 
+def test_a_stream_derives_the_files_and_sets_of_a_batch_once(spark, store):
+    count = 1000
+    small_warehouse(store)
+    with scanned_rows(spark) as scanned:
+        by_stream(store, [card("new", "bbb")] * count)
+    assert rows(store.read(CARDS), "source_id") == [("new",), ("x",), ("y",)]
+    # One scan each for files, names, sets, ids and documents.
+    assert sum(scanned) < 6 * count
+
+
+def test_a_stream_goes_by_the_first_row_of_a_set_even_if_that_is_rejected(store):
+    by_stream(store, [card("a", "bbb", set_type=None), card("b", "bbb"), card("c", set_id=None)])
+    by_stream(store, [card("d", "bbb"), card(None, "ccc", set_name=None), card("e", "ccc")])
+    assert rows(store.read(SETS), "shorthand", "name") == [("ccc", None)]
+    assert rows(store.read(REJECTED_SETS), "shorthand", "reason") == [("bbb", "no_set_type")]
+    assert rows(store.read(SEEN_SETS)) == [("set-bbb",), ("set-ccc",)]
+    assert rows(store.read(CARDS), "source_id") == [("e",)]
+
+
 def test_the_next_id_is_found_without_reading_rows_that_point_to_stored_ids(spark, store):
     fill(small_warehouse(store), {HOLDINGS: [(user, card_id, 1) for user in range(500) for card_id in (10, 20)]})
     with scanned_rows(spark) as scanned:
